@@ -9,6 +9,7 @@ from loreloom.functions.ids import point_id
 from loreloom.functions.markup import without_tags
 from loreloom.functions.paths import extension, has_suffix, is_top_level, stem
 from loreloom.functions.text import first_non_empty, is_blank, or_empty, squeeze_blank_lines, title_case
+from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.validation import check
@@ -41,6 +42,7 @@ def index_articles(articles: DataFrame, kind: str, chunks: Column, workspace: Wo
     return indexed.withColumnsRenamed({"text": "content", **{stored: own for own, stored in stored_names.items()}})
 
 
+@job
 def pdf_word_ingest_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, provider: Plugin = DEFAULT_PROVIDER
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def pdf_word_ingest_job(
     return indexed.select(*FILE_KEY, "chunk", "slug", "title", "content")
 
 
+@job
 def pdf_article_ingest_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, provider: Plugin = DEFAULT_PROVIDER
 ) -> DataFrame:
@@ -68,6 +71,7 @@ def pdf_article_ingest_job(
     return indexed.select(*FILE_KEY, "chunk", "slug", "title", *stored_details, "content")
 
 
+@job
 def markdown_article_ingest_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, provider: Plugin = DEFAULT_PROVIDER
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from loreloom.functions.core import let
 from loreloom.functions.csv_text import cells, records, write_record
 from loreloom.functions.paths import has_suffix
 from loreloom.functions.text import decode_dropping
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.plans.knowledge.files import FILE_KEY, current_files
 from loreloom.sources.datasets import JSON_LINES, TEXT
@@ -32,6 +33,7 @@ def _with_records(files: DataFrame) -> DataFrame:
     return parsed.where(F.size("file_records") > 0)
 
 
+@job
 def csv_preview_chunk(spark: SparkSession, data_dir: str, *, max_records: int = PREVIEW_RECORDS) -> DataFrame:
     """Keep each CSV file as one chunk, its header and first records, so that a question can see the table whole."""
     record_count = F.size("file_records") - 1
@@ -60,6 +62,7 @@ def csv_objects(files: DataFrame) -> DataFrame:
     return rows.where(F.col("row_no") > 0).select(*FILE_KEY, F.col("row_no").cast("long"), record.alias("record"))
 
 
+@job
 def csv_to_json_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, job_name: str = "csv_to_json"
 ) -> DataFrame:
@@ -71,6 +74,7 @@ def csv_to_json_job(
     return written.select(*FILE_KEY, "row_no", F.explode("record").alias("field", "value"))
 
 
+@job
 def convert_csv(
     spark: SparkSession, job_name: str, input_path: str, output_path: str, *, shared_header: bool = False
 ) -> DataFrame:

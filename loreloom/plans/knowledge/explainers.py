@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import named
 from loreloom.functions.paths import base_name, safe_name
 from loreloom.functions.text import decode_replacing
+from loreloom.jobs import job
 from loreloom.operators.ordering import latest
 from loreloom.operators.validation import check, require_range
 from loreloom.plans.knowledge.files import FILE_KEY, VERSION_ORDER, current_files
@@ -79,6 +80,7 @@ def _publish(files: DataFrame, workspace: Workspace, mode: str, style: dict | No
     return prompts
 
 
+@job
 def explain_source_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, mode: str = "story", style: dict | None = None
 ) -> DataFrame:
@@ -86,6 +88,7 @@ def explain_source_job(
     return _publish(current_files(spark, data_dir), Workspace(spark, output_dir), mode, style)
 
 
+@job
 def explain_source(
     spark: SparkSession,
     output_dir: str,

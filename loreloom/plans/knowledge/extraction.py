@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.paths import extension
 from loreloom.functions.text import is_blank
+from loreloom.jobs import job
 from loreloom.operators.inference import call_each
 from loreloom.operators.validation import check
 from loreloom.plans.knowledge.files import FILE_KEY, UNSUPPORTED, current_files, reader_name
@@ -41,6 +42,7 @@ def extract_texts(files: DataFrame, extractors: Mapping[str, Plugin]) -> DataFra
     return extracted.select(*FILE_KEY, "ext", status.alias("status"), F.col("result").alias("text"), "error")
 
 
+@job
 def other_format_extraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, extractors: dict | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.markup import front_matter, html_to_markdown
 from loreloom.functions.paths import base_name, extension, has_suffix
 from loreloom.functions.text import decode_dropping, unix_line_ends
+from loreloom.jobs import job
 from loreloom.operators.evaluation import spread, with_computed
 from loreloom.operators.joins import lookup
 from loreloom.operators.ordering import latest
@@ -71,6 +72,7 @@ def describe_files(versions: DataFrame) -> DataFrame:
     )
 
 
+@job
 def file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every file with the reader it needs, flagging bad encodings and clashing base names.
 
@@ -86,11 +88,13 @@ def split_articles(files: DataFrame) -> DataFrame:
     return with_computed(decoded, article=front_matter("text")).select(*FILE_KEY, "article.*")
 
 
+@job
 def front_matter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the front matter of Markdown articles from their bodies. A malformed header costs only the metadata."""
     return split_articles(current_files(spark, data_dir))
 
 
+@job
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert fetched web pages to light Markdown, ready to be chunked by paragraph."""
     pages = spread(read_table(spark, data_dir, "pages").where(F.col("html").isNotNull()))

@@ -10,6 +10,7 @@ from loreloom.functions.ids import point_id
 from loreloom.functions.markup import html_to_markdown
 from loreloom.functions.paths import base_name, extension, has_suffix, stem
 from loreloom.functions.text import decode_dropping
+from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.ordering import first_per_group, latest
@@ -75,6 +76,7 @@ def index_files(files: DataFrame, workspace: Workspace, provider: Plugin = DEFAU
     return points
 
 
+@job
 def folder_ingest_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, provider: Plugin = DEFAULT_PROVIDER
 ) -> DataFrame:
@@ -82,6 +84,7 @@ def folder_ingest_job(
     return index_files(current_files(spark, data_dir), Workspace(spark, output_dir), provider)
 
 
+@job
 def ingest_folder(
     spark: SparkSession,
     input_folder: str,
@@ -94,6 +97,7 @@ def ingest_folder(
     return index_files(scan_folder(spark, input_folder, collection), Workspace(spark, store_dir), provider)
 
 
+@job
 def token_split_index_job(
     spark: SparkSession,
     data_dir: str,
@@ -148,6 +152,7 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     return decided.select(*FILE_KEY, "chunk", "decision.*")
 
 
+@job
 def incremental_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each note's last two versions chunk by chunk: what needs a new embedding, and which points are stale."""
     return compare_versions(read_table(spark, data_dir, "kb_files"))

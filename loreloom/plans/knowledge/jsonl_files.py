@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.json_values import parse_object, string_at
 from loreloom.functions.paths import has_suffix
 from loreloom.functions.text import decode_dropping, is_blank, lines, non_empty, strip
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.joins import lookup
 from loreloom.plans.knowledge.files import FILE_KEY, current_files
@@ -42,6 +43,7 @@ def route_items(files: DataFrame) -> DataFrame:
     return feed_lines(files).select(*FILE_KEY, "line_no", F.inline(F.array_compact(branches)))
 
 
+@job
 def jsonl_route(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route each feed item to the web-page branch, the text branch or both, passing over bad lines."""
     workspace = Workspace(spark, output_dir)
@@ -50,6 +52,7 @@ def jsonl_route(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return items
 
 
+@job
 def jsonl_strict_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the notes of every feed that has no bad line, and say for each file whether it was loaded."""
     workspace = Workspace(spark, output_dir)

@@ -9,6 +9,7 @@ from loreloom.functions.ids import point_id
 from loreloom.functions.markup import html_to_markdown
 from loreloom.functions.paths import has_suffix, is_top_level
 from loreloom.functions.text import decode_dropping
+from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER
 from loreloom.operators.joins import lookup
 from loreloom.operators.ordering import latest
@@ -74,6 +75,7 @@ def index_mixed(chunks: DataFrame, workspace: Workspace, collection: str | None,
     return indexed.select(chunks.columns)
 
 
+@job
 def mixed_source_ingest_job(
     spark: SparkSession,
     data_dir: str,
@@ -86,6 +88,7 @@ def mixed_source_ingest_job(
     return index_mixed(_table_chunks(spark, data_dir), Workspace(spark, output_dir), collection, provider)
 
 
+@job
 def ingest_mixed(
     spark: SparkSession,
     pdf_folder: str,
@@ -106,6 +109,7 @@ def ingest_mixed(
     return index_mixed(mixed_chunks(files, pages), Workspace(spark, store_dir), collection, provider)
 
 
+@job
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, for every folder and source type, how many items, chunks and characters a mixed ingest adds."""
     figures = {

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.sensitive import matched_kinds
+from loreloom.jobs import job
 from loreloom.operators.evaluation import spread, with_computed
 from loreloom.sources.tables import read_table
 
@@ -14,6 +15,7 @@ def with_secrets(rows: DataFrame, extra_terms: list | None = None) -> DataFrame:
     return with_computed(rows, kinds=kinds).where(F.size("kinds") > 0)
 
 
+@job
 def sensitive_scan(spark: SparkSession, data_dir: str, *, extra_terms: list | None = None) -> DataFrame:
     """Report which kinds of secrets and personal data each document holds; ``extra_terms`` are sought literally."""
     return with_secrets(spread(read_table(spark, data_dir, "documents")), extra_terms).select("doc_id", "kinds")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import named
 from loreloom.functions.ids import fingerprint
 from loreloom.functions.text import non_empty, strip
+from loreloom.jobs import job
 from loreloom.operators.inference import compute_missing
 from loreloom.operators.validation import accepted, check, missing
 from loreloom.plans.media.probes import read_media, with_media, with_streams
@@ -47,6 +48,7 @@ def merged_seconds(video: Column, voice: Column) -> Column:
     return F.when(F.col("mode") == KEEP_VIDEO, video).otherwise(F.least(video, voice))
 
 
+@job
 def voice_mux_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide for each video and voice track what to trim or pad, and how long the merged file runs."""
     checked = check(materialize(_with_durations(spark, data_dir, "video", "voice")), untimed("video", "voice"))
@@ -64,6 +66,7 @@ def voice_mux_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+@job
 def dub_audio_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how far each voice track must be stretched to fit its video, and how often the music loops under it."""
     timed = accepted(check(_with_durations(spark, data_dir, "video", "voice", "music"), untimed("video", "voice")))
@@ -104,6 +107,7 @@ def timeline() -> Column:
     return F.array(*[step(number, name) for number, name in enumerate(spans, start=1)])
 
 
+@job
 def full_merge_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay out each finished video: thumbnail, hook, disclaimer, body, tail and background music.
 

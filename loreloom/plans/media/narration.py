@@ -7,6 +7,7 @@ from loreloom.functions.core import let, named
 from loreloom.functions.numbers import clamp, round_half_even
 from loreloom.functions.paths import stem
 from loreloom.functions.text import render, strip, title_case, words
+from loreloom.jobs import job
 from loreloom.operators.joins import lookup
 from loreloom.operators.validation import check, missing, require_range
 from loreloom.plans.media.probes import file_metadata, read_media, read_videos, video_files, with_media
@@ -65,6 +66,7 @@ def draft_scripts(videos: DataFrame, video_outlines: DataFrame) -> DataFrame:
     return outlined.withColumns({"outline": outline, "draft": render(SCRIPT, steps=steps)}).drop("kept")
 
 
+@job
 def autoscript_job(
     spark: SparkSession,
     data_dir: str,
@@ -84,6 +86,7 @@ def autoscript_job(
     return Workspace(spark, output_dir).publish("voiceover_scripts", scripts, JSON_LINES).drop("metadata")
 
 
+@job
 def narration_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the speaking rate at which each script fits its video, and name the narration outputs."""
     media = read_media(spark, data_dir).select("media_id", "duration", stem("path").alias("stem"))
@@ -102,6 +105,7 @@ def narration_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+@job
 def produce_full_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from a screen recording to a narration plan: outline, script cut to the target time, and speaking rate."""
     workspace = Workspace(spark, output_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import collect_in_order, named
 from loreloom.functions.sensitive import SCREEN_PATTERNS, matched_kinds
 from loreloom.functions.text import render
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.intervals import join_touching
 from loreloom.operators.joins import lookup
@@ -32,6 +33,7 @@ def pii_marks(lines: DataFrame, min_line_length: int = MIN_LINE_LENGTH) -> DataF
     return without_resends(marks.select("media_id", "frame_path", "line_no", "t0", "bbox", "kinds"), "screen_lines")
 
 
+@job
 def screen_pii_marks(spark: SparkSession, data_dir: str, *, min_line_length: int = MIN_LINE_LENGTH) -> DataFrame:
     """Find the screen lines that show an e-mail address, a phone number or an identity number."""
     return pii_marks(read_table(spark, data_dir, "screen_lines"), min_line_length)
@@ -60,6 +62,7 @@ def frames_to_blur(videos: DataFrame, marks: DataFrame, radius: float = BLUR_RAD
     return frames.groupBy("media_id", "frame_no", "t").agg(F.flatten(collect_in_order("boxes", "t0")).alias("boxes"))
 
 
+@job
 def auto_blur_job(
     spark: SparkSession,
     data_dir: str,
@@ -97,6 +100,7 @@ def cleanup_edits(keeps: DataFrame, marks: DataFrame, radius: float = BLUR_RADIU
     )
 
 
+@job
 def video_cleanup_job(
     spark: SparkSession,
     data_dir: str,
@@ -133,6 +137,7 @@ def redaction_plan(videos: DataFrame, speech: DataFrame, lines: DataFrame) -> Da
     )
 
 
+@job
 def redaction_plan_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plan where to bleep, redact and blur secrets in each video, and report the kinds that each one holds."""
     workspace = Workspace(spark, output_dir)

@@ -8,6 +8,7 @@ from loreloom.functions.json_values import array_at, parse_object, string_at
 from loreloom.functions.numbers import MEGABYTE, is_finite, parse_decimal, round_half_even
 from loreloom.functions.paths import base_name
 from loreloom.functions.text import first_non_empty
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.joins import lookup
 from loreloom.sources.tables import read_table
@@ -94,6 +95,7 @@ def with_media(requests: DataFrame, media: DataFrame, *roles: str) -> DataFrame:
     return lookup(wanted, details, ["media_id"], "left").groupBy(requests.columns).agg(*files)
 
 
+@job
 def media_probe_props(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each probe into size, duration, picture and audio properties, with safe defaults for what is missing."""
     has_picture = F.col("picture").isNotNull()

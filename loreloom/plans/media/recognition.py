@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
+from loreloom.jobs import job
 from loreloom.operators.inference import call_each, compute_missing
 from loreloom.plans.media.probes import read_media, read_videos
 from loreloom.plans.media.speech import SPEECH_TRACK, recognised_speech
@@ -57,6 +58,7 @@ def backfill(
     return outcomes.select("media_id", *named(task=F.lit(task), status=status, rows=F.array_size("result")), "error")
 
 
+@job
 def media_recognition_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
+from loreloom.jobs import job
 from loreloom.operators.evaluation import repeat_rows
 from loreloom.operators.joins import lookup
 from loreloom.operators.validation import REASONS, accepted, check, is_accepted
@@ -35,6 +36,7 @@ def request_faults(*columns: str) -> dict[str, Column]:
     return {name: faults[name] for name in sorted(columns or faults)}
 
 
+@job
 def content_request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check production requests against the allowed values, naming every broken rule, and set the invalid aside."""
     workspace = Workspace(spark, output_dir)
@@ -47,6 +49,7 @@ def content_request_validation(spark: SparkSession, data_dir: str, output_dir: s
     return checked.select("job_id", *named(valid=is_accepted(), violations=F.col(REASONS)))
 
 
+@job
 def frame_sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the times at which each requested video must be sampled for screen text."""
     requests = accepted(check(read_table(spark, data_dir, "content_requests"), request_faults("sample_every")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.text import strip
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.joins import lookup
 from loreloom.operators.near_duplicates import leading_distinct_lines, near_copy_pairs
@@ -42,6 +43,7 @@ def outlines(
     return leading_distinct_lines(candidates, "media_id", ["frame_path", "line_no"], max_lines)
 
 
+@job
 def screen_outline(
     spark: SparkSession,
     data_dir: str,
@@ -61,6 +63,7 @@ def screen_outline(
     )
 
 
+@job
 def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, over all frames of each recording, the pairs of lines that are misreadings of one another."""
     return near_copy_pairs(readable_lines(read_table(spark, data_dir, "screen_lines")), "media_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import collect_in_order, named
 from loreloom.functions.sensitive import matched_kinds
 from loreloom.functions.text import collapse_spaces, first_non_empty, non_empty, render, sentence_per_line
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.joins import lookup
 from loreloom.operators.transcripts import block_of, merge_segments
@@ -34,6 +35,7 @@ def spoken_text() -> Column:
     return F.when((doubt > MAX_NO_SPEECH_PROBABILITY) & ~F.isnan(doubt), None).otherwise(F.col("text"))
 
 
+@job
 def transcript_merge_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each recording's speech into a readable transcript, without non-speech and words repeated at borders."""
     workspace = Workspace(spark, output_dir)
@@ -43,6 +45,7 @@ def transcript_merge_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return transcripts
 
 
+@job
 def redacted_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce transcripts that are safe to publish: each sensitive segment is replaced by a mark before merging."""
     media = read_table(spark, data_dir, "media_files")
@@ -72,6 +75,7 @@ def preferred_captions(segments: DataFrame, languages: list[str]) -> DataFrame:
     return gathered.select("media_id", "language", sentence_per_line(F.array_join(chosen, " ")).alias("transcript"))
 
 
+@job
 def caption_transcript_job(
     spark: SparkSession,
     data_dir: str,

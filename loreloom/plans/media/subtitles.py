@@ -7,6 +7,7 @@ from loreloom.functions.core import index_range, named
 from loreloom.functions.numbers import is_finite
 from loreloom.functions.subtitles import cue
 from loreloom.functions.text import is_blank, render, sentences, strip
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.intervals import join_touching
 from loreloom.operators.ordering import number_within
@@ -28,6 +29,7 @@ def timed_speech(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.select("media_id", "seg_no", "start_s", "end_s", strip("text").alias("text"))
 
 
+@job
 def segment_subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn speech segments into numbered cues; a recording's cues, one after the other, are its subtitle file."""
     segments = timed_speech(spark, data_dir).where(F.col("start_s") >= 0)
@@ -47,6 +49,7 @@ def move_onto_timeline(segments: DataFrame, timeline: DataFrame) -> DataFrame:
     return parts.select("media_id", "seg_no", "keep_no", *named(out_start=out_start, out_end=out_end), "text")
 
 
+@job
 def trimmed_subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move speech cues onto the timeline of the trimmed video, so that they stay in step after dead time is cut."""
     timeline = trimmed_timeline(keep_segments(read_videos(spark, data_dir)))
@@ -67,6 +70,7 @@ def even_subtitles(texts: Column, seconds: Column) -> Column:
     return F.when(total_ms.isNotNull(), F.array_join(cues, ""))
 
 
+@job
 def short_video_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plan short videos from scripts: one image prompt per slide, and subtitles spread evenly over the voice track."""
     workspace = Workspace(spark, output_dir)

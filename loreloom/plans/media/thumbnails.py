@@ -7,6 +7,7 @@ from loreloom.functions.core import let, named, or_empty_list
 from loreloom.functions.numbers import clamp, is_finite, round_half_even
 from loreloom.functions.paths import stem, without_query
 from loreloom.functions.text import cut, find_all, lines, or_empty, render, strip, words
+from loreloom.jobs import job
 from loreloom.operators.evaluation import repeat_rows, with_computed
 from loreloom.operators.validation import check, missing
 from loreloom.plans.media.probes import read_media, read_videos, with_media
@@ -49,6 +50,7 @@ def with_topic(requests: DataFrame) -> DataFrame:
     )
 
 
+@job
 def script_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each script's topic: its labelled title line, else its first real line, else a default."""
     requests = read_table(spark, data_dir, "content_requests").where(F.col("script").isNotNull())
@@ -71,6 +73,7 @@ def headline(topic: Column) -> Column:
     return strip(cut(F.coalesce(long_enough, F.upper(cut(topic, MAX_HEADLINE_LENGTH))), MAX_HEADLINE_LENGTH))
 
 
+@job
 def thumbnail_brief_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive from each script the headline, short id and image prompt of its thumbnail."""
     checked = check(read_table(spark, data_dir, "content_requests"), request_faults("script", "noise_no"))
@@ -86,6 +89,7 @@ def thumbnail_brief_job(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+@job
 def thumbnail_batch_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick the times and file names of each video's thumbnails: the given times, or else evenly spaced ones."""
     media = read_media(spark, data_dir).select(
@@ -145,6 +149,7 @@ def scenes(videos: DataFrame) -> DataFrame:
     )
 
 
+@job
 def scene_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn detected cuts into a numbered scene table with thumbnail and clip names, and export it as CSV."""
     table = scenes(read_videos(spark, data_dir))

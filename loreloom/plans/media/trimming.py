@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import named
 from loreloom.functions.numbers import clamp, is_finite, parse_decimal
 from loreloom.functions.text import NON_SPACE, SPACE, find_all, or_empty
+from loreloom.jobs import job
 from loreloom.operators.intervals import lay_end_to_end, merge_intervals
 from loreloom.operators.validation import check, missing
 from loreloom.plans.media.probes import read_videos
@@ -44,6 +45,7 @@ def detected_intervals() -> Column:
     return F.concat(*[of_kind(kind, *detector) for kind, detector in DETECTORS.items()])
 
 
+@job
 def detector_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw logs of the silence and black-frame detectors into numbered time intervals."""
     return read_table(spark, data_dir, "media_files").select("media_id", F.inline(detected_intervals()))
@@ -101,6 +103,7 @@ def publish_cut_list(videos: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.publish("cut_list", keep_segments(timed))
 
 
+@job
 def auto_trim_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work out from the silence and black-frame logs which segments of each video to keep, and write the cut list."""
     return publish_cut_list(read_videos(spark, data_dir), Workspace(spark, output_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import named, or_empty_list
 from loreloom.functions.json_values import array_at, parse_object, string_at
 from loreloom.functions.text import or_empty, render
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.sources.tables import read_table
 
@@ -48,6 +49,7 @@ def extend_drafts(requests: DataFrame) -> DataFrame:
     )
 
 
+@job
 def blog_seo_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the search facts for each blog topic, and extend its draft until it covers every keyword."""
     return extend_drafts(read_table(spark, data_dir, "content_requests"))

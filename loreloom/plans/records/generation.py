@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import named
 from loreloom.functions.ids import fingerprint
 from loreloom.functions.text import first_non_empty, is_blank, render
+from loreloom.jobs import job
 from loreloom.operators.inference import call_each, compute_missing
 from loreloom.operators.joins import lookup
 from loreloom.operators.validation import accepted
@@ -96,6 +97,7 @@ def generate(
     return replied.select("task", "item_id", *named(origin=origin, text=F.coalesce("result", "fallback")), "error")
 
 
+@job
 def llm_batch_generation(
     spark: SparkSession,
     data_dir: str,

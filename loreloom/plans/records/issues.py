@@ -10,6 +10,7 @@ from loreloom.functions.core import collect_in_order, named, or_empty_list, pair
 from loreloom.functions.ids import point_id
 from loreloom.functions.json_trees import canonical_text, flatten_rich_text, load_object, member, text_or_none
 from loreloom.functions.text import first_non_empty, non_empty, or_empty, render, strip
+from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER
 from loreloom.operators.matrices import SQUARED_EUCLIDEAN
 from loreloom.operators.ordering import latest
@@ -94,6 +95,7 @@ def current_issues(good_fetches: DataFrame) -> DataFrame:
     return cleaned.withColumn("acceptance_criteria", strip(F.regexp_extract("description", CRITERIA, 2)))
 
 
+@job
 def rich_text_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the rich-text description in every successful tracker reply, however deeply nested, to plain text."""
     fetches = check_fetches(read_table(spark, data_dir, "issue_fetches").where(F.col("http_status") < 400))
@@ -101,6 +103,7 @@ def rich_text_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.where(F.col("reply").isNotNull()).select("fetch_id", description)
 
 
+@job
 def issue_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse tracker replies into one current record per issue, with its acceptance criteria."""
     checked = check_fetches(read_table(spark, data_dir, "issue_fetches"))
@@ -128,6 +131,7 @@ def knowledge_items(issues: DataFrame, *kept: str) -> DataFrame:
     return issues.select("issue_key", *kept, F.inline(F.array(*items)))
 
 
+@job
 def issue_kb_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each issue into four knowledge items: summary, description, acceptance criteria and raw record."""
     checked = check_fetches(read_table(spark, data_dir, "issue_fetches"), keep_body=True)
@@ -171,6 +175,7 @@ def _item_points(issues: DataFrame) -> DataFrame:
     return chunks.withColumn("point_id", point_id("source", "chunk"))
 
 
+@job
 def issue_to_plan_job(
     spark: SparkSession,
     data_dir: str,

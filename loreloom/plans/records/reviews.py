@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.functions.text import lines
+from loreloom.jobs import job
 from loreloom.operators.joins import lookup
 from loreloom.operators.ordering import number_rows
 from loreloom.operators.validation import accepted, check, missing
@@ -72,11 +73,13 @@ def _publish_corpus(files: DataFrame, workspace: Workspace, seed: int) -> DataFr
     return corpus
 
 
+@job
 def review_corpus_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0) -> DataFrame:
     """Build one labelled, shuffled table from review files and their positional lists of addresses, as CSV too."""
     return _publish_corpus(read_table(spark, data_dir, "review_files"), Workspace(spark, output_dir), seed)
 
 
+@job
 def collect_reviews(spark: SparkSession, input_folder: str, output_dir: str, *, seed: int = 0) -> DataFrame:
     """Build the review corpus from a real folder that holds one subfolder per corpus."""
     return _publish_corpus(scan_text_tree(spark, input_folder), Workspace(spark, output_dir), seed)
@@ -106,6 +109,7 @@ def export_splits(corpus: DataFrame, workspace: Workspace) -> DataFrame:
     return reduce(DataFrame.union, run_together(workspace.spark, *exports))
 
 
+@job
 def review_split_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:

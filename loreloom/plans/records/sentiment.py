@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.functions.text import terms
+from loreloom.jobs import job
 from loreloom.operators.evaluation import spread
 from loreloom.plans.records.reviews import review_files
 from loreloom.sources.tables import read_table
@@ -54,6 +55,7 @@ def predict(reviews: DataFrame, weights: DataFrame) -> DataFrame:
     return scored.withColumn("sentiment", F.when(F.col("p_positive") >= 0.5, "Positive").otherwise("Negative"))
 
 
+@job
 def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from the labelled training reviews, and pre-label all other reviews for annotators."""
     reviews = review_files(read_table(spark, data_dir, "review_files")).where(F.col("content").isNotNull())

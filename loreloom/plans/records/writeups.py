@@ -7,6 +7,7 @@ from loreloom.functions.chunking import packed_lines
 from loreloom.functions.core import collect_in_order, let, named, or_empty_list, pairs, value_of
 from loreloom.functions.ids import point_id
 from loreloom.functions.text import cut, first_non_empty, is_blank, lines, non_empty, or_empty, render, strip
+from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.validation import accepted, check, missing
@@ -101,6 +102,7 @@ def summarize(records: DataFrame) -> DataFrame:
     return with_computed(records, summary=summary).select("record_id", "poc_key", "summary.*", page.alias("markdown"))
 
 
+@job
 def poc_summary_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise each write-up as a one-liner, bullets and a voice-over, and publish that with its knowledge page."""
     workspace = Workspace(spark, output_dir)
@@ -108,6 +110,7 @@ def poc_summary_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return workspace.publish("writeup_summaries", summarize(records)).drop("markdown")
 
 
+@job
 def poc_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each write-up as a Markdown knowledge page that pairs its issues with their fixes."""
     records = accepted(check_writeups(read_table(spark, data_dir, "poc_records")))
@@ -133,6 +136,7 @@ def check_attachments(records: DataFrame) -> DataFrame:
     return check(attachments, {**missing("poc_key"), **incomplete})
 
 
+@job
 def poc_docs_ingest_job(
     spark: SparkSession,
     data_dir: str,
@@ -162,6 +166,7 @@ def poc_docs_ingest_job(
     )
 
 
+@job
 def publish_pack_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each complete request to publish into a video title and description, posts and a posting plan."""
     requested = read_table(spark, data_dir, "poc_records").where(F.col("publish").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import collect_in_order, named, or_empty_list, pairs
 from loreloom.functions.text import cut, first_non_empty, is_blank, or_empty, render, replace, strip, strip_end
 from loreloom.functions.vectors import is_usable
+from loreloom.jobs import job
 from loreloom.operators.points import PointSet
 from loreloom.operators.validation import accepted
 from loreloom.plans.retrieval.requests import as_queries, check_requests, check_searchable, read_requests
@@ -58,6 +59,7 @@ def cited_prompts(requests: DataFrame, points: PointSet) -> DataFrame:
     )
 
 
+@job
 def ask_cited_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:
@@ -73,6 +75,7 @@ def route_of(best_score: Column) -> Column:
     return F.when(best_score >= STRONG_SCORE, "kb").when(may_use_web, "web").otherwise("weak_kb")
 
 
+@job
 def ask_routed_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:
@@ -114,6 +117,7 @@ def filtered_hits(requests: DataFrame, points: PointSet, k: int = FILTERED_HITS)
     return points.search(as_queries(requests, k, tags=_tags(wanted)), "request_id", point_tags=_tags(offered))
 
 
+@job
 def ask_filtered_job(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Answer each question with citations of the nearest points that satisfy all its metadata filters."""
     requests = read_requests(spark, data_dir).where(is_usable("question_vector"))
@@ -128,6 +132,7 @@ def ask_filtered_job(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     )
 
 
+@job
 def ask_passages_job(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Build for each question a prompt that lists the ten nearest article passages with their titles and slugs."""
     requests = accepted(check_searchable(read_requests(spark, data_dir))).withColumn("question", strip("question"))
@@ -145,6 +150,7 @@ def _joined(snippets: Column) -> Column:
     return F.array_join(F.transform(snippets, lambda snippet: strip(snippet)), "\n\n")
 
 
+@job
 def bounded_context_prompt(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, max_length: int = CONTEXT_LENGTH
 ) -> DataFrame:
@@ -162,6 +168,7 @@ def bounded_context_prompt(
     )
 
 
+@job
 def web_fallback_prompt(spark: SparkSession, data_dir: str, *, max_length: int = CONTEXT_LENGTH) -> DataFrame:
     """Build a question's fallback prompt from the first results of its recorded web search."""
     requests = read_requests(spark, data_dir).where(F.col("web_results").isNotNull() & ~is_blank("question"))

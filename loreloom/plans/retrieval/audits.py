@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import named
 from loreloom.functions.text import comparable_wording
 from loreloom.functions.vectors import is_usable
+from loreloom.jobs import job
 from loreloom.operators.points import POINT_KEY
 from loreloom.operators.validation import accepted
 from loreloom.plans.knowledge.privacy import with_secrets
@@ -15,6 +16,7 @@ from loreloom.plans.retrieval.search import HYBRID_HITS, MIN_SCORE, OVERFETCH, n
 from loreloom.sources.collections import open_points
 
 
+@job
 def filter_placement_loss(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, k: int = HYBRID_HITS
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def filter_placement_loss(
     )
 
 
+@job
 def served_secret_audit(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """List the stored chunks that hold secrets, and how often and how prominently retrieval hands each one out."""
     points = open_points(spark, data_dir, store_dir)
@@ -62,6 +65,7 @@ def served_secret_audit(spark: SparkSession, data_dir: str, *, store_dir: str |
     return secrets.join(exposure, POINT_KEY, "left").fillna(0, ["served"])
 
 
+@job
 def knowledge_gap_report(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """List the questions that a collection cannot answer well, grouped by wording, to show what to ingest next."""
     requests = accepted(check_searchable(read_requests(spark, data_dir)))

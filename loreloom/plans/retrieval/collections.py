@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.functions.vectors import divided, norm
+from loreloom.jobs import job
 from loreloom.operators.joins import lookup
 from loreloom.operators.ordering import latest
 from loreloom.operators.points import PAYLOAD, POINT_KEY, PointSet, check_writes, is_storable, with_one_vector
@@ -30,6 +31,7 @@ def apply_writes(store: CollectionStore, writes: DataFrame, label: str | None =
     run_together(writes.sparkSession, lambda: quarantine.upsert(refused, label), lambda: store.upsert(points, label))
 
 
+@job
 def point_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply a batch of vector writes to the stored collections, the last write winning, and return what is stored."""
     store = CollectionStore(Workspace(spark, output_dir))
@@ -73,6 +75,7 @@ def dimension_history(writes: DataFrame, stretch_writes: int = STRETCH_WRITES) -
     )
 
 
+@job
 def collection_recreate_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each collection at one dimension, starting it over whenever that changes, and report the points lost."""
     store = CollectionStore(Workspace(spark, output_dir))
@@ -88,6 +91,7 @@ def collection_recreate_job(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+@job
 def vector_normalize(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Scale the stored vectors to unit length, so that their dot products are cosines."""
     measured = open_points(spark, data_dir, store_dir).rows.withColumn("norm", norm("vector"))
@@ -131,11 +135,13 @@ def summarize_collections(writes: DataFrame) -> DataFrame:
     )
 
 
+@job
 def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each collection's size, dimensions and write history."""
     return summarize_collections(read_table(spark, data_dir, "point_writes"))
 
 
+@job
 def model_embedding_job(
     spark: SparkSession,
     data_dir: str,
@@ -158,6 +164,7 @@ def model_embedding_job(
     return indexed.select(*POINT_KEY, "previous_dim", F.size("vector").alias("dim"), "vector")
 
 
+@job
 def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Merge the versions of a collection store into one, so that reading it needs no shuffle; count its points."""
     store = CollectionStore(Workspace(spark, store_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.chunking import stripped_windows
 from loreloom.functions.text import TERM
+from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER, DOCUMENT, QUESTION, embed
 from loreloom.operators.evaluation import spread
 from loreloom.operators.neighbours import Search
@@ -13,6 +14,7 @@ from loreloom.plugins import Plugin
 from loreloom.sources.tables import read_table
 
 
+@job
 def text_embed(
     spark: SparkSession, data_dir: str, *, provider: Plugin = DEFAULT_PROVIDER, role: str = DOCUMENT
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def best_passages(questions: DataFrame, documents: DataFrame, search: Search, k:
     return hits.select("item_id", "rank", "doc_id", "chunk", "score", "text")
 
 
+@job
 def corpus_question_answering(
     spark: SparkSession,
     data_dir: str,

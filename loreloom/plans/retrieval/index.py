@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.functions.vectors import is_usable
+from loreloom.jobs import job
 from loreloom.operators.clustering import Cells, cluster, route_to_cells
 from loreloom.operators.joins import lookup
 from loreloom.operators.neighbours import Search
@@ -52,6 +53,7 @@ def stored_index(workspace: Workspace) -> Cells | None:
     )
 
 
+@job
 def vector_index_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +80,7 @@ def search_index(
     return search.merge(search.within_groups(materialize(visits), members, [*GROUP, "cell"]))
 
 
+@job
 def ann_search(
     spark: SparkSession,
     data_dir: str,
@@ -97,6 +100,7 @@ def ann_search(
     return hits.select("request_id", "rank", "point_id", "score")
 
 
+@job
 def ann_recall_report(
     spark: SparkSession,
     data_dir: str,

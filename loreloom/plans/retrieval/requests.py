@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import named
 from loreloom.functions.text import is_truthy, or_empty, strip
 from loreloom.functions.vectors import is_usable
+from loreloom.jobs import job
 from loreloom.operators.validation import REASONS, accepted, check, is_accepted, missing
 from loreloom.session import run_together
 from loreloom.sources.tables import read_distinct
@@ -50,6 +51,7 @@ def as_queries(requests: DataFrame, k: Column | int, **carried: Column) -> DataF
     )
 
 
+@job
 def ask_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Normalise question requests and split them into the accepted and a quarantine, giving every reason."""
     workspace = Workspace(spark, output_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.similarity import word_set_similarity
 from loreloom.functions.text import cut, non_empty, render
+from loreloom.jobs import job
 from loreloom.operators.matrices import SQUARED_EUCLIDEAN
 from loreloom.operators.ordering import first_per_group
 from loreloom.operators.points import PointSet
@@ -23,12 +24,14 @@ def nearest_points(requests: DataFrame, points: PointSet, k: Column | int | None
     return points.search(as_queries(requests, requested_k() if k is None else k), "request_id", **options)
 
 
+@job
 def vector_topk(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Find, exactly, the stored points of its collection that are nearest to each question by cosine."""
     hits = nearest_points(read_requests(spark, data_dir), open_points(spark, data_dir, store_dir))
     return hits.select("request_id", "rank", "point_id", "score")
 
 
+@job
 def ask_preview_job(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Search by squared Euclidean distance and show each hit as its number, its source and the start of its text."""
     points = open_points(spark, data_dir, store_dir)
@@ -61,6 +64,7 @@ def hybrid_hits(requests: DataFrame, points: PointSet, k: int = HYBRID_HITS, min
     return first_per_group(candidates, ["request_id"], [F.desc("blend"), "vector_rank"], k)
 
 
+@job
 def hybrid_retrieve(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.functions.json_trees import canonical_text, load_object
+from loreloom.jobs import job
 from loreloom.operators.joins import lookup
 from loreloom.operators.ordering import first_per_group
 from loreloom.operators.validation import check
@@ -74,6 +75,7 @@ def replay_calls(calls: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
+@job
 def cached_render_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run recorded calls through a cache that all hosts share and that lasts across runs; say how each was served."""
     workspace = Workspace(spark, output_dir)

@@ -7,6 +7,7 @@ from loreloom.functions.core import named
 from loreloom.functions.json_values import array_at, ascii_literal, at, number_at, object_literal, parse_object
 from loreloom.functions.numbers import MEGABYTE, is_finite, round_half_even
 from loreloom.functions.times import iso_milliseconds
+from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.ordering import number_within
 from loreloom.operators.validation import check
@@ -58,6 +59,7 @@ def telemetry_events(calls: DataFrame, slow_only_tags: dict[str, int]) -> DataFr
     )
 
 
+@job
 def resource_monitor_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, slow_only_tags: dict | None = None
 ) -> DataFrame:
@@ -82,6 +84,7 @@ def log_record() -> Column:
     )
 
 
+@job
 def json_log_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write calls as structured JSON log records, in text files divided by day."""
     calls = read_distinct(spark, data_dir, "service_calls")
@@ -91,6 +94,7 @@ def json_log_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.drop("day")
 
 
+@job
 def call_sampling(spark: SparkSession, data_dir: str, *, sample_rate: int = 10) -> DataFrame:
     """Take every ``sample_rate``-th call of each function on each host, counting them in order of start."""
     if sample_rate < 1:
@@ -125,6 +129,7 @@ def parse_embedding_replies(calls: DataFrame) -> DataFrame:
     return judged.select("call_id", "status", "found.shape", *named(dim=F.array_size(vector), vector=vector))
 
 
+@job
 def embedding_response_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the vectors from an embedding service's replies of three shapes, and quarantine the other replies."""
     is_reply = (F.col("function_name") == EMBEDDING_FUNCTION) & ~F.col("failed")

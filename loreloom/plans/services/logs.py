@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import named
 from loreloom.functions.json_values import integer_at, number_at, parse_object, string_at
 from loreloom.functions.times import parse_iso_milliseconds
+from loreloom.jobs import job
 from loreloom.operators.evaluation import spread, with_computed
 from loreloom.session import materialize
 from loreloom.sources.tables import read_table, without_resends
@@ -53,11 +54,13 @@ def parse_events(log_lines: DataFrame) -> DataFrame:
     return without_resends(events, "log_lines")
 
 
+@job
 def telemetry_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover typed telemetry events from the raw lines of rotated service logs."""
     return parse_events(spread(read_table(spark, data_dir, "log_lines")))
 
 
+@job
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each function's median and tail latency from mergeable sketches, to set slow-call thresholds."""
     timed = telemetry_parse(spark, data_dir).where(F.col("latency_ms").isNotNull())
@@ -90,6 +93,7 @@ def date_log_files(log_lines: DataFrame, retention_days: int = RETENTION_DAYS, a
     )
 
 
+@job
 def log_retention_job(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.functions.paths import extension
+from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER
 from loreloom.operators.points import POINT_KEY, PointSet
 from loreloom.operators.validation import accepted, is_accepted
@@ -40,6 +41,7 @@ def index_arriving_files(files: DataFrame, workspace: Workspace, provider: Plugi
     return points.select("folder", "point_id", "source", "chunk", "file_id", "text")
 
 
+@job
 def stream_folder_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +56,7 @@ def stream_folder_ingest(
     return index_arriving_files(files, Workspace(spark, output_dir), provider, every)
 
 
+@job
 def watch_folder(
     spark: SparkSession,
     input_folder: str,
@@ -68,6 +71,7 @@ def watch_folder(
     return index_arriving_files(files, Workspace(spark, store_dir), provider, every)
 
 
+@job
 def stream_point_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -99,6 +103,7 @@ def route_requests(requests: DataFrame, points: PointSet) -> DataFrame:
     )
 
 
+@job
 def stream_ask_routing(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.functions.times import start_of_hour
+from loreloom.jobs import job
 from loreloom.operators.joins import lookup
 from loreloom.plans.services.cache import CALL_ORDER, has_output, with_call_hash
 from loreloom.plans.services.logs import parse_events
@@ -33,6 +34,7 @@ def hourly_figures(events: DataFrame, slow_call_ms: int = SLOW_CALL_MS) -> DataF
     )
 
 
+@job
 def stream_telemetry_windows(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +74,7 @@ def updated_entries(calls: DataFrame, entries: DataFrame, fruitless: DataFrame)
     return counted.select("*", "holder.*", "holder.position.*").select(entries.columns)
 
 
+@job
 def stream_call_cache(
     spark: SparkSession,
     data_dir: str,

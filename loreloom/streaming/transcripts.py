@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
+from loreloom.jobs import job
 from loreloom.operators.transcripts import RUNS, block_of, fold_block, stitch_blocks
 from loreloom.plans.media.speech import SPEECH_TRACK, spoken_text
 from loreloom.session import materialize
@@ -15,6 +16,7 @@ _BLOCKS = f"media_id bigint, block bigint, segments int, last_seg_no int, runs {
 _TRANSCRIPTS = "media_id bigint, segments bigint, last_seg_no int, transcript string"
 
 
+@job
 def stream_transcript_merge(
     spark: SparkSession,
     data_dir: str,
