@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import ColumnOrName, let
-from loreloom.functions.text import non_empty, squeeze_blank_lines, strip
+from loreloom.functions.text import non_empty, replace, squeeze_blank_lines, strip
 
 # The named character references that are decoded.
 NAMED_CHARACTERS = {
@@ -59,8 +59,9 @@ def decode_characters(text: ColumnOrName) -> Column:
 def html_to_markdown(html: ColumnOrName) -> Column:
     """The readable text of a page: links and headings as Markdown, blocks as paragraphs, no scripts or styles."""
     text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, ""), _LINK, "[$2]($1)")
+    text = F.regexp_replace(text, f"<[hH]([1-6]){_REST_OF_TAG}", "<h$1>")
     for level in range(1, 7):
-        text = F.regexp_replace(text, f"<[hH]{level}{_REST_OF_TAG}", f"\n\n{'#' * level} ")
+        text = replace(text, f"<h{level}>", f"\n\n{'#' * level} ")
     text = F.regexp_replace(text, f"(?i)<br{_REST_OF_TAG}", "\n")
     text = F.regexp_replace(text, _BLOCK_BORDER, "\n\n")
     return squeeze_blank_lines(decode_characters(without_tags(text)))

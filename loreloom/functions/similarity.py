@@ -1,37 +1,46 @@
 """String similarities that Spark has no expression for, as Arrow UDFs over candidate pairs."""
 
+import re
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import ColumnOrName
-from loreloom.functions.text import collapse_spaces, or_empty
+from loreloom.functions.text import WHITE_SPACE, or_empty
+
+_WORD = re.compile(f"[^{WHITE_SPACE}]+")
+
+
+def code_points(text: str) -> np.ndarray:
+    """The characters of the text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 def common_subsequence_length(left: str, right: str) -> int:
     """The length of the longest common subsequence, by the bit-parallel method of Crochemore et al. (2001)."""
     shorter, longer = sorted((left, right), key=len)
-    positions: dict[str, int] = {}
-    for index, character in enumerate(shorter):
-        positions[character] = positions.get(character, 0) | 1 << index
-    everything = unmatched = (1 << len(shorter)) - 1
-    for mask in filter(None, map(positions.get, longer)):
-        matches = unmatched & mask
-        unmatched = ((unmatched + matches) | (unmatched - matches)) & everything
-    return len(shorter) - unmatched.bit_count()
+    letters = "".join(set(shorter))
+    bit_rows = np.packbits(code_points(letters)[:, None] == code_points(longer), axis=1, bitorder="little")
+    positions = {letter: int.from_bytes(bits.tobytes(), "little") for letter, bits in zip(letters, bit_rows)}
+    everything = unmatched = (1 << len(longer)) - 1
+    for letter in shorter:
+        matches = unmatched & positions[letter]
+        unmatched = (unmatched + matches) | (unmatched - matches)
+    return len(longer) - (unmatched & everything).bit_count()
 
 
 def word_set_ratio(left: str, right: str) -> float:
-    """How alike the word sets of two single-spaced texts are, from 0 to 1; order and repetition do not count.
+    """How alike the word sets of two texts are, from 0 to 1; order and repetition do not count.
 
     Three strings are compared by their longest common subsequence: the sorted shared words, and those followed by
     either side's own words. All start alike, so only the own words need to be aligned.
     """
-    if not (left and right):
+    left_words, right_words = set(_WORD.findall(left)), set(_WORD.findall(right))
+    if not (left_words and right_words):
         return 0.0
-    left_words, right_words = set(left.split(" ")), set(right.split(" "))
     left_own, right_own = " ".join(sorted(left_words - right_words)), " ".join(sorted(right_words - left_words))
     if not (left_own and right_own):
         return 1.0
@@ -79,5 +88,5 @@ def gestalt_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def word_set_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """``word_set_ratio`` of two text columns, whose words lie between any white space. Null text has no words."""
-    return _pairwise(word_set_ratio, collapse_spaces(or_empty(left)), collapse_spaces(or_empty(right)))
+    """``word_set_ratio`` of two text columns. Null text has no words."""
+    return _pairwise(word_set_ratio, or_empty(left), or_empty(right))

@@ -104,7 +104,7 @@ def collapse_spaces(text: ColumnOrName) -> Column:
 
 def squeeze_blank_lines(text: ColumnOrName) -> Column:
     """Leave at most one empty line between paragraphs, and strip the ends."""
-    return strip(F.regexp_replace(text, r"\n{3,}", "\n\n"))
+    return strip(F.regexp_replace(text, r"\n\n\n+", "\n\n"))
 
 
 def unix_line_ends(text: ColumnOrName) -> Column:

@@ -1,23 +1,23 @@
 """Spherical k-means for many groups at once: n points are divided into at most the square root of n cells.
 
-A group that fits in a task is settled there. Larger groups are settled together, each pass being a tiled search for
-the nearest centre and a sum per cell. Seeds are chosen by hash and sums across tasks are exact integers, so the
-cells are the same in every run.
+A group that fits in a task is settled there. Larger groups are cut into parts and settled together: in each pass every
+part meets its group's centres and returns one sum per cell. Seeds are chosen by hash and sums across tasks are exact
+integers, so the cells are the same in every run.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loreloom.functions.core import collect_in_order
+from loreloom.functions.core import collect_in_order, named
 from loreloom.functions.vectors import divided, norm
-from loreloom.operators.joins import Side, lookup, tile
+from loreloom.operators.joins import Side, Tiles, lookup, tile
 from loreloom.operators.matrices import blocks, matrix, unit_rows
 from loreloom.operators.neighbours import Search
 from loreloom.operators.ordering import number_within
@@ -27,7 +27,7 @@ MAX_TASK_POINTS = 32768
 
 # Cells have settled when moving the centres would raise the mean cosine by less than this. Every other pass raises
 # it by at least as much, and it cannot exceed 1, so the passes end.
-SETTLED_GAIN = 0.005
+SETTLED_GAIN = 0.008
 
 _DIRECTION_DECIMALS = 5
 _FIXED_POINT = float(1 << 24)
@@ -41,96 +41,120 @@ class Cells(NamedTuple):
     members: DataFrame
 
 
-def _settle(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lloyd's method on unit vectors: the centres, each row's cell, and its cosine to that centre."""
+class _Assignment(NamedTuple):
+    """Which centres are ``occupied``, each row's place among those, and their sizes, summed cosines and vectors."""
+
+    occupied: np.ndarray
+    cells: np.ndarray
+    sizes: np.ndarray
+    closeness: np.ndarray
+    totals: np.ndarray
+
+
+def _assign(units: np.ndarray, centres: np.ndarray) -> _Assignment:
+    nearest = np.concatenate([(units[block] @ centres.T).argmax(axis=1) for block in blocks(len(units), len(centres))])
+    occupied, cells, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+    totals = np.add.reduceat(units[np.argsort(cells, kind="stable")], np.cumsum(sizes) - sizes)
+    return _Assignment(occupied, cells, sizes, (totals * centres[occupied]).sum(axis=1), totals)
+
+
+def _settle(units: np.ndarray) -> tuple[np.ndarray, _Assignment]:
+    """Lloyd's method on unit vectors."""
     distinct = np.sort(np.unique(units.round(_DIRECTION_DECIMALS) + 0.0, axis=0, return_index=True)[1])
     centres = units[np.random.default_rng(0).permutation(distinct)[: math.isqrt(len(units) - 1) + 1]]
     while True:
-        cosines = units @ centres.T
-        occupied, cells = np.unique(cosines.argmax(axis=1), return_inverse=True)
-        centres, closeness = centres[occupied], cosines.max(axis=1)
-        sums = np.eye(len(centres))[cells].T @ units
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        if lengths.sum() - closeness.sum() < SETTLED_GAIN * len(units):
-            return centres, cells, closeness
-        centres = np.divide(sums, lengths, out=centres, where=lengths > 1e-9)
+        found = _assign(units, centres)
+        centres, lengths = centres[found.occupied], np.linalg.norm(found.totals, axis=1, keepdims=True)
+        if lengths.sum() - found.closeness.sum() < SETTLED_GAIN * len(units):
+            return centres, found
+        centres = np.divide(found.totals, lengths, out=centres, where=lengths > 1e-9)
+
+
+def _with_fields(rows: DataFrame, fields: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(fields)]).toNullable()
 
 
 def _settle_in_tasks(points: DataFrame, on: Sequence[str], key: str) -> Cells:
     def settle_group(group: pa.Table) -> pa.Table:
         group = group.sort_by(key)
-        centres, cells, closeness = _settle(unit_rows(matrix(group["vector"])))
-        sizes = np.bincount(cells)
+        centres, found = _settle(unit_rows(matrix(group["vector"])))
         summaries = pa.StructArray.from_arrays(
-            [pa.array(list(centres)), sizes, np.bincount(cells, closeness) / sizes], ["centre", "size", "cohesion"]
+            [pa.array(list(centres)), found.sizes, found.closeness / found.sizes], ["centre", "size", "cohesion"]
         )
         # Each cell's summary travels on its first member only.
-        is_later = np.ones(len(cells), bool)
-        is_later[np.unique(cells, return_index=True)[1]] = False
-        with_cell = group.append_column("cell", pa.array(cells, pa.int32()))
-        return with_cell.append_column("summary", summaries.take(pa.array(cells, mask=is_later)))
+        is_later = np.ones(len(group), bool)
+        is_later[np.unique(found.cells, return_index=True)[1]] = False
+        with_cell = group.append_column("cell", pa.array(found.cells, pa.int32()))
+        return with_cell.append_column("summary", summaries.take(pa.array(found.cells, mask=is_later)))
 
-    added = StructType.fromDDL("cell int, summary struct<centre: array<double>, size: bigint, cohesion: double>")
-    settled = materialize(points.groupBy(*on).applyInArrow(settle_group, StructType([*points.schema, *added])))
+    schema = _with_fields(points, "cell int, summary struct<centre: array<double>, size: bigint, cohesion: double>")
+    settled = materialize(points.groupBy(*on).applyInArrow(settle_group, schema))
     return Cells(settled.where(F.col("summary").isNotNull()).select(*on, "cell", "summary.*"), settled.drop("summary"))
 
 
-def _seeds(points: DataFrame, sizes: DataFrame, on: Sequence[str]) -> DataFrame:
+def _seeds(points: DataFrame, on: Sequence[str]) -> DataFrame:
     """As many distinct directions per group as it may have cells, picked by hash."""
-    unit = divided("vector", norm("vector"))
-    direction = F.transform(unit, lambda x: F.rint(x * 10**_DIRECTION_DECIMALS).cast("int"))
-    directions = points.select(*on, direction.alias("direction")).distinct()
-    numbered = lookup(number_within(directions, on, [F.xxhash64("direction"), "direction"], "cell"), sizes, on)
-    return numbered.where(F.col("cell") <= F.ceil(F.sqrt("count"))).select(
-        *on, "cell", divided("direction", norm("direction")).alias("vector")
-    )
+    scaled = divided("vector", norm("vector") / 10**_DIRECTION_DECIMALS)
+    directions = points.select(*on, "count", F.transform(scaled, lambda x: F.rint(x).cast("int")).alias("direction"))
+    distinct = directions.withColumn("draw", F.xxhash64("direction")).dropDuplicates(["draw", *on])
+    drawn = number_within(distinct, on, ["draw"], "cell").where(F.col("cell") <= F.ceil(F.sqrt("count")))
+    return drawn.select(*on, "count", F.col("cell").cast("int"), divided("direction", norm("direction")).alias("centre"))
 
 
-def _cell_sums(assigned: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Per cell: its ``size``, the summed cosine ``closeness`` and the summed unit vector ``total``."""
+def _part_sums(on: Sequence[str]) -> Callable[[pa.Table, pa.Table], dict]:
+    def add_up(points: pa.Table, centres: pa.Table) -> dict:
+        centres = centres.sort_by("cell")
+        found = _assign(np.rint(unit_rows(matrix(points["vector"])) * _FIXED_POINT), matrix(centres["centre"]))
+        sums = np.column_stack([found.sizes, found.totals]).astype(np.int64)
+        return {name: centres[name].take(found.occupied) for name in (*on, "cell")} | {"sums": list(sums)}
 
-    def exact_sum(value: Column) -> Column:
-        return F.sum(F.rint(value * _FIXED_POINT).cast("long")) / _FIXED_POINT
+    return add_up
 
-    elements = assigned.select(*on, "cell", "score", F.posexplode(divided("member", norm("member"))))
-    per_axis = elements.groupBy(*on, "cell", "pos").agg(
-        F.count("*").alias("size"), exact_sum(F.col("score")).alias("closeness"), exact_sum(F.col("col")).alias("total")
-    )
-    return per_axis.groupBy(*on, "cell").agg(
-        F.max("size").alias("size"),
-        F.max("closeness").alias("closeness"),
-        collect_in_order("total", "pos").alias("total"),
-    )
 
+def _label_part(points: pa.Table, centres: pa.Table) -> dict:
+    centres = centres.sort_by("cell")
+    found = _assign(np.rint(unit_rows(matrix(points["vector"])) * _FIXED_POINT), matrix(centres["centre"]))
+    return dict(zip(points.column_names, points.columns), cell=centres["cell"].take(found.occupied[found.cells]))
 
-def _settle_across_tasks(points: DataFrame, sizes: DataFrame, on: Sequence[str], key: str) -> Cells:
-    points = materialize(points)
-    queries = points.withColumns({"member": F.col("vector"), "k": F.lit(1)})
-    centres = materialize(_seeds(points, sizes, on))
+
+def _settle_across_tasks(points: DataFrame, on: Sequence[str], key: str, part_points: int) -> Cells:
+    """Lloyd's method on points that carry the ``count`` of their group."""
+    parts = F.ceil(F.col("count") / part_points)
+    dealt = points.withColumn("part", F.pmod(F.xxhash64(key), parts))
+
+    def meeting(centres: DataFrame) -> Tiles:
+        return Tiles(dealt, centres.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), [*on, "part"], True)
+
+    centres = _seeds(points, on)
+    sums_schema = _with_fields(centres.select(*on, "cell"), "sums array<bigint>")
+    total, closeness, length = F.col("total"), F.col("closeness"), F.col("length")
     while True:
-        assigned = Search([*on, key], ["cell"]).within_groups(queries, centres, on)
-        cells = materialize(_cell_sums(assigned, on).join(centres, [*on, "cell"]).withColumn("length", norm("total")))
-        if cells.select((F.sum("length") - F.sum("closeness")) / F.sum("size")).first()[0] < SETTLED_GAIN:
+        by_axis = meeting(centres).apply(_part_sums(on), sums_schema).select(*on, "cell", F.posexplode("sums"))
+        summed = by_axis.groupBy(*on, "cell", "pos").agg(F.sum("col").alias("sum"))
+        sums = collect_in_order("sum", "pos")
+        occupied = summed.groupBy(*on, "cell").agg(
+            *named(size=sums[0], total=divided(F.slice(sums, 2, F.size(sums)), F.lit(_FIXED_POINT)))
+        )
+        products = F.aggregate(F.zip_with(total, "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        cells = materialize(occupied.join(centres, [*on, "cell"]).withColumns({"closeness": products, "length": norm(total)}))
+        if cells.select(F.sum(length - closeness) / F.sum("size")).first()[0] < SETTLED_GAIN:
             break
-        moved = F.when(F.col("length") > 0, divided("total", F.col("length"))).otherwise(F.col("vector"))
-        centres = cells.select(*on, "cell", moved.alias("vector"))
+        moved = F.when(length > 0, divided(total, length)).otherwise(F.col("centre"))
+        centres = cells.select(*on, "count", "cell", moved.alias("centre"))
 
-    cells = cells.withColumn("number", F.row_number().over(Window.partitionBy(*on).orderBy("cell")) - 1)
-    members = lookup(assigned, cells.select(*on, "cell", "number"), [*on, "cell"]).withColumnRenamed("member", "vector")
-    cell, cohesion = F.col("number").alias("cell"), (F.col("closeness") / F.col("size")).alias("cohesion")
-    return Cells(
-        cells.select(*on, cell, F.col("vector").alias("centre"), "size", cohesion),
-        materialize(members.select(*points.columns, cell)),
-    )
+    cells = cells.withColumn("cell", F.row_number().over(Window.partitionBy(*on).orderBy("cell")) - 1)
+    members = meeting(cells).apply(_label_part, _with_fields(points.drop("count"), "cell int"))
+    return Cells(cells.select(*on, "cell", "centre", "size", (closeness / F.col("size")).alias("cohesion")), members)
 
 
 def cluster(points: DataFrame, on: Sequence[str], key: str, max_task_points: int = MAX_TASK_POINTS) -> Cells:
     """Divide each group of ``points``, whose usable vectors have one length, into cells of similar direction."""
-    large = materialize(points.groupBy(*on).count().where(F.col("count") > max_task_points))
+    points = materialize(points)
+    large = points.groupBy(*on).count().where(F.col("count") > max_task_points)
     if large.isEmpty():
         return _settle_in_tasks(points, on, key)
     in_tasks = _settle_in_tasks(lookup(points, large, on, "left_anti"), on, key)
-    across = _settle_across_tasks(lookup(points, large, on, "left_semi"), large, on, key)
+    across = _settle_across_tasks(materialize(lookup(points, large, on)), on, key, max_task_points // 2)
     return Cells(in_tasks.centres.unionByName(across.centres), in_tasks.members.unionByName(across.members))
 
 
@@ -139,35 +163,36 @@ def _promising(cosines: np.ndarray, wanted: np.ndarray, centres: pa.Table, lengt
     cohesion, sizes = centres["cohesion"].to_numpy(), centres["size"].to_numpy()
     expected = cohesion * cosines
     deviation = np.sqrt(np.clip(1 - cohesion**2, 0, 1) * np.clip(1 - cosines**2, 0, 1) / length)
-    order = np.argsort(-cosines, axis=1, kind="stable")
+    order = np.argsort(-cosines, axis=1)
     too_few_before = np.cumsum(sizes[order], axis=1) - sizes[order] < 4.0 * wanted[:, None]
     nearest = np.empty(cosines.shape, bool)
     np.put_along_axis(nearest, order, too_few_before | (np.arange(len(sizes)) < reach * len(sizes) ** 0.5), axis=1)
     return nearest | (expected + reach * deviation >= expected.max(axis=1, keepdims=True))
 
 
-def route_to_cells(queries: DataFrame, centres: DataFrame, on: Sequence[str], search: Search, reach: float) -> DataFrame:
-    """Repeat each query for every ``cell`` of its group that could hold one of its ``k`` nearest points.
+def route_to_cells(
+    queries: DataFrame, centres: DataFrame, on: Sequence[str], search: Search, reach: float
+) -> DataFrame:
+    """Repeat each query for every ``shard`` of its group, with the ``cells`` there that could hold a nearest point.
 
     A member's cosine to the query is about the centre's times the cell's cohesion, give or take the cell's spread.
     A cell is visited if ``reach`` standard deviations would lift it to the best cell's level, so a query on a clear
     topic visits few cells and a vague one more. The very nearest cells, with well over ``k`` points, always are.
     """
+    columns = queries.columns
 
-    def route(tile_queries: pa.Table, tile_centres: pa.Table) -> pa.Table:
-        rows, cells = [np.empty(0, int)], [np.empty(0, np.int32)]
-        if len(tile_queries) and len(tile_centres):
-            tile_centres = tile_centres.sort_by("cell")
-            units, directions = unit_rows(matrix(tile_queries["vector"])), matrix(tile_centres["centre"]).T
-            for block in blocks(len(units), len(tile_centres)):
-                wanted = tile_queries["k"][block].to_numpy()
-                visits = np.nonzero(_promising(units[block] @ directions, wanted, tile_centres, len(directions), reach))
-                rows.append(visits[0] + block.start)
-                cells.append(tile_centres["cell"].to_numpy()[visits[1]])
-        repeated = tile_queries.select(columns).take(np.concatenate(rows))
-        return repeated.append_column("cell", pa.array(np.concatenate(cells)))
+    def route(tile_queries: pa.Table, tile_centres: pa.Table) -> dict:
+        tile_centres = tile_centres.sort_by("cell")
+        units, directions = unit_rows(matrix(tile_queries["vector"])), matrix(tile_centres["centre"]).T
+        visits = [
+            _promising(units[block] @ directions, tile_queries["k"][block].to_numpy(), tile_centres, len(directions), reach)
+            for block in blocks(len(units), len(tile_centres))
+        ]
+        rows, visited = np.nonzero(np.concatenate(visits))
+        shards = tile_centres["shard"].to_numpy()[visited]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
+        cells = pa.ListArray.from_arrays([*starts, len(rows)], tile_centres["cell"].to_numpy()[visited])
+        return {name: tile_queries[name].take(rows[starts]) for name in columns} | dict(shard=shards[starts], cells=cells)
 
-    columns = queries.columns
     tiles = tile(Side(queries, search.query_key, search.tile_queries), Side(centres, ["cell"], search.tile_points), on)
-    paired = tiles.left.groupBy(tiles.key).cogroup(tiles.right.groupBy(tiles.key))
-    return paired.applyInArrow(route, StructType(list(queries.schema)).add("cell", "integer"))
+    return tiles.apply(route, _with_fields(queries, "shard bigint, cells array<int>"))

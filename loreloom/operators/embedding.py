@@ -32,13 +32,19 @@ def hashing_provider(dim: int | str = 256) -> Embedder:
     size = int(dim)
     find_words = re.compile(r"[^\W_]+").findall
 
-    @lru_cache(maxsize=1 << 18)
-    def bucket(word: str) -> int:
-        return int.from_bytes(hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4], "little") % size
+    def digest(word: str) -> bytes:
+        return hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4]
+
+    # Splitting at white space is much quicker than the pattern, which is left the few pieces not seen before.
+    @lru_cache(maxsize=1 << 19)
+    def digests(piece: str) -> bytes:
+        return digest(piece) if piece.isalnum() else b"".join(map(digest, find_words(piece)))
 
     def count_words(texts: list[str], role: str) -> np.ndarray:
-        buckets = (np.fromiter(map(bucket, find_words(text.lower()) or [text]), np.intp) for text in texts)
-        return np.stack([np.bincount(found, minlength=size) for found in buckets])
+        hashed = [b"".join(map(digests, text.lower().split())) or digest(text) for text in texts]
+        row_starts = np.repeat(np.arange(len(texts)) * size, [len(found) // 4 for found in hashed])
+        cells = row_starts + np.frombuffer(b"".join(hashed), "<u4") % size
+        return np.bincount(cells, minlength=len(texts) * size).reshape(len(texts), size)
 
     return count_words
 
@@ -89,15 +95,29 @@ def onnx_provider(model: str, tokenizer: str, max_tokens: int | str = 512, quest
 PROVIDERS = {"hashing": hashing_provider, "onnx": onnx_provider}
 
 
-def _embed_batch(embedder: Embedder, texts: list[str | None], role: str, normalize: bool) -> pa.Array:
-    distinct = [text for text in dict.fromkeys(texts) if text is not None]
-    vectors = {}
-    for text, given in zip(distinct, embedder(distinct, role) if distinct else (), strict=True):
-        vector = np.asarray(() if given is None else given, np.float64)
-        length = np.sqrt(vector @ vector)
-        if 0 < length < np.inf:
-            vectors[text] = (vector / length if normalize else vector).astype(np.float32)
-    return pa.array([vectors.get(text) for text in texts], pa.list_(pa.float32()))
+def _as_matrix(vectors: Sequence, count: int) -> np.ndarray:
+    """A provider's result as a matrix, with a row of zeros for each missing vector."""
+    if len(vectors) != count:
+        raise ValueError(f"the provider returned {len(vectors)} vectors for {count} texts")
+    if not isinstance(vectors, np.ndarray):
+        zeros = np.zeros(max((len(vector) for vector in vectors if vector is not None), default=0))
+        vectors = [zeros if vector is None or len(vector) == 0 else vector for vector in vectors]
+    return np.asarray(vectors, np.float64)
+
+
+def _embed_batch(embedder: Embedder, texts: pa.Array, role: str, normalize: bool) -> pa.Array:
+    encoded = texts.dictionary_encode()
+    distinct = encoded.dictionary.to_pylist()
+    if not distinct:
+        return pa.nulls(len(texts), pa.list_(pa.float32()))
+    vectors = _as_matrix(embedder(distinct, role), len(distinct))
+    lengths = np.linalg.norm(vectors, axis=1)
+    has_direction = np.isfinite(lengths) & (lengths > 0)
+    if normalize:
+        vectors = vectors / np.where(has_direction, lengths, 1)[:, None]
+    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
+    listed = pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel(), mask=pa.array(~has_direction))
+    return listed.take(encoded.indices)
 
 
 def embed(
@@ -116,7 +136,7 @@ def embed(
     def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         embedder = load()
         for batch in batches:
-            slices = (batch[start : start + batch_size].to_pylist() for start in range(0, len(batch), batch_size))
+            slices = (batch[start : start + batch_size] for start in range(0, len(batch), batch_size))
             yield pa.concat_arrays([_embed_batch(embedder, texts, role, normalize) for texts in slices])
 
     # Marked so that the optimizer does not copy the call into a filter and run the model twice.

@@ -1,11 +1,14 @@
 """Joins for keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BROADCAST_GROUPS = 100_000
 
@@ -25,8 +28,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
 class Side:
     """One side of a many-to-many comparison.
 
-    Rows are dealt out by a hash of ``key``, about ``tile_rows`` to a tile. Group sizes are counted on ``census`` if
-    given: a cheaper frame with at least as many rows in every group.
+    Rows are dealt out by a hash of ``key``, with one part for every ``tile_rows`` rows of a group. Those are counted
+    on ``census`` if given: a frame that is cheaper to read and whose groups are in about the same proportions.
     """
 
     rows: DataFrame
@@ -44,6 +47,18 @@ class Tiles:
     key: list[str]
     is_split: bool
 
+    def apply(self, function: Callable[[pa.Table, pa.Table], Mapping], schema: StructType) -> DataFrame:
+        """Call ``function`` on every tile that has rows on both sides. It returns the columns of ``schema`` by name."""
+        arrow_schema = to_arrow_schema(schema)
+
+        def on_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+            is_filled = len(left) and len(right)
+            return pa.table(function(left, right), schema=arrow_schema) if is_filled else arrow_schema.empty_table()
+
+        # Naming the columns anew keeps the two sides apart even if both stem from one frame.
+        left, right = (side.toDF(*side.columns).groupBy(self.key) for side in (self.left, self.right))
+        return left.cogroup(right).applyInArrow(on_tile, schema)
+
 
 def _grid(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
     """For each group that both sides have, the number of parts that each side needs."""
@@ -63,7 +78,9 @@ def _grid(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
     return parts.withColumn("_tiles", F.col("_left_parts") * F.col("_right_parts")).where(F.col("_tiles") > 0)
 
 
-def tile(left: Side, right: Side, on: Sequence[str], prune: bool = False, max_broadcast: int = BROADCAST_GROUPS) -> Tiles:
+def tile(
+    left: Side, right: Side, on: Sequence[str], prune: bool = False, max_broadcast: int = BROADCAST_GROUPS
+) -> Tiles:
     """Cut every group that is too large for one task into a grid of tiles of bounded size.
 
     The list of large groups is broadcast if it has at most ``max_broadcast`` entries, and joined otherwise. With

@@ -1,6 +1,5 @@
 """Task-side arithmetic on one bounded tile of vectors."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +10,8 @@ COSINE, SQUARED_EUCLIDEAN = "cosine", "squared_euclidean"
 SCORE_STEP = 1e-6
 
 # The most numbers that an intermediate matrix holds at a time.
-_BLOCK_CELLS = 1 << 20
+_BLOCK_CELLS = 1 << 21
+_LANE_DEPTH = 16
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -36,81 +36,145 @@ def _rounded(values: np.ndarray) -> np.ndarray:
 
 
 class _Cosine:
+    """``left @ right.T`` estimates the cosines to within ``error``; ``exact`` gives them for chosen pairs."""
+
     sign = 1
 
-    def __init__(self, queries: np.ndarray, points: np.ndarray):
+    def __init__(self, queries: np.ndarray, points: np.ndarray, precise: bool):
         self.queries, self.points = unit_rows(queries), unit_rows(points)
-        self.error = 0.0
-
-    def merits(self, block: slice) -> np.ndarray:
-        return self.queries[block] @ self.points.T
+        number = np.float64 if precise else np.float32
+        self.left, self.right = self.queries.astype(number), self.points.astype(number)
+        self.error = (points.shape[1] + 2) * np.finfo(number).eps
 
-    def exact(self, merits: np.ndarray, query_rows: np.ndarray, point_rows: np.ndarray) -> np.ndarray:
-        return merits
+    def exact(self, query_rows: np.ndarray, point_rows: np.ndarray) -> np.ndarray:
+        return (self.queries[query_rows] * self.points[point_rows]).sum(axis=1)
 
 
 class _SquaredEuclidean:
-    """Shortlists by a matrix product, which cancels digits, and then sums the shortlist's true differences."""
+    """Here the product is the negated distance plus a constant per query. It cancels digits, so it needs doubles."""
 
     sign = -1
 
-    def __init__(self, queries: np.ndarray, points: np.ndarray):
-        self.queries, self.points, self.point_squares = queries, points, np.square(points).sum(axis=1)
-        self.error = 1e-12 * (self.point_squares.max() + np.square(queries).sum(axis=1).max())
-
-    def merits(self, block: slice) -> np.ndarray:
-        return (2 * self.queries[block]) @ self.points.T - self.point_squares
+    def __init__(self, queries: np.ndarray, points: np.ndarray, precise: bool):
+        self.queries, self.points = queries, points
+        squares = np.square(points).sum(axis=1)
+        self.left = np.column_stack([2 * queries, -np.ones(len(queries))])
+        self.right = np.column_stack([points, squares])
+        self.error = 2 * (points.shape[1] + 2) * np.finfo(float).eps * (squares.max() + np.square(queries).sum(1).max())
 
-    def exact(self, merits: np.ndarray, query_rows: np.ndarray, point_rows: np.ndarray) -> np.ndarray:
-        distances = np.empty_like(merits)
-        for part in blocks(len(merits), self.points.shape[1]):
-            distances[part] = np.square(self.queries[query_rows[part]] - self.points[point_rows[part]]).sum(axis=1)
-        return distances
+    def exact(self, query_rows: np.ndarray, point_rows: np.ndarray) -> np.ndarray:
+        return np.square(self.queries[query_rows] - self.points[point_rows]).sum(axis=1)
 
 
 METRICS = {COSINE: _Cosine, SQUARED_EUCLIDEAN: _SquaredEuclidean}
 
 
-def _holders_by_tag(point_tags: pa.ChunkedArray) -> dict[str, np.ndarray]:
-    holders = defaultdict(list)
-    for row, tags in enumerate(point_tags.to_pylist()):
-        for tag in set(tags or ()) - {None}:
-            holders[tag].append(row)
-    return {tag: np.array(rows) for tag, rows in holders.items()}
+def _holders_by_tag(point_tags: pa.ChunkedArray, query_tags: pa.ChunkedArray) -> dict[str, np.ndarray]:
+    """For each tag that a query asks for, the rows of the points that have it."""
+    held = pa.table({"tag": pc.list_flatten(point_tags), "row": pc.list_parent_indices(point_tags)})
+    asked = held.filter(pc.is_in(held["tag"], pc.list_flatten(query_tags), skip_nulls=True))
+    listed = asked.group_by("tag", use_threads=False).aggregate([("row", "list")])
+    return {tag.as_py(): rows.values.to_numpy() for tag, rows in zip(listed["tag"], listed["row_list"])}
 
 
 def _hide_untagged(merits: np.ndarray, wanted_tags: list, holders: dict[str, np.ndarray]) -> None:
     for row, wanted in zip(merits, wanted_tags):
         for tag in wanted or ():
-            lacks_tag = np.ones(len(row), bool)
-            lacks_tag[holders.get(tag, [])] = False
-            row[lacks_tag] = -np.inf
+            holding = holders.get(tag, [])
+            visible = row[holding]
+            row.fill(-np.inf)
+            row[holding] = visible
+
+
+def _shortlist(merits: np.ndarray, count: int, floor: float, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns that include all merits within ``slack`` of both ``floor`` and a row's ``count`` best.
+
+    Columns are dealt into lanes. The ``count``-th best lane maximum is a bar that enough columns reach, so after one
+    quick pass for the maxima only the few lanes that reach the bar are looked into.
+    """
+    lanes = merits.reshape(len(merits), _LANE_DEPTH, -1)
+    maxima = lanes.max(axis=1)
+    bar = np.full((len(merits), 1), floor)
+    if count <= maxima.shape[1]:
+        bar = np.maximum(bar, np.partition(maxima, -count, axis=1)[:, [-count]])
+    rows, lane = np.nonzero(maxima >= bar - slack)
+    found, depth = np.nonzero(lanes[rows, :, lane] >= bar[rows] - slack)
+    return rows[found], depth * maxima.shape[1] + lane[found]
+
+
+def _merit_blocks(
+    measure: _Cosine | _SquaredEuclidean, queries: pa.Table, points: pa.Table, layout: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The estimated merits of the points, in the order ``layout``, for one block of queries after the other.
+
+    Columns are padded to whole lanes. Padding, and points that a query may not see, have minus infinity.
+    """
+    right = np.pad(measure.right[layout], ((0, -len(points) % _LANE_DEPTH), (0, 0)))
+    has_tags, has_cells = (name in queries.column_names for name in ("tags", "cells"))
+    holders = _holders_by_tag(points["tags"].take(layout), queries["tags"]) if has_tags else None
+    buffer = None
+    for block in blocks(len(queries), len(right)):
+        left = measure.left[block]
+        merits = buffer = np.empty((len(left), len(right)), left.dtype) if buffer is None else buffer[: len(left)]
+        if has_cells:
+            _multiply_in_cells(left, right, queries["cells"][block], points["cell"].to_numpy()[layout], merits)
+        else:
+            np.matmul(left, right.T, out=merits)
+            merits[:, len(points) :] = -np.inf
+        if has_tags:
+            _hide_untagged(merits, queries["tags"][block].to_pylist(), holders)
+        yield block, merits
+
+
+def _multiply_in_cells(
+    left: np.ndarray, right: np.ndarray, visits: pa.ChunkedArray, sorted_cells: np.ndarray, merits: np.ndarray
+) -> None:
+    merits.fill(-np.inf)
+    visitors, visited = pc.list_parent_indices(visits).to_numpy(), pc.list_flatten(visits).to_numpy()
+    for cell in np.unique(visited):
+        rows, members = visitors[visited == cell], slice(*np.searchsorted(sorted_cells, [cell, cell + 1]))
+        merits[rows, members] = left[rows] @ right[members].T
+
+
+def places_in_runs(sorted_values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come before it."""
+    return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
+
+
+def without_surplus_copies(points: pa.Table, count: int) -> pa.Table:
+    """Keep the first ``count`` points of each group with one and the same vector; later ones lose every tie."""
+    vectors = np.ascontiguousarray(pc.list_flatten(points["vector"])).reshape(len(points), -1)
+    as_bytes = vectors.view(f"V{vectors.strides[0]}").ravel()
+    order = np.argsort(as_bytes, kind="stable")
+    is_surplus = np.zeros(len(points), bool)
+    is_surplus[order[count:]] = as_bytes[order[count:]] == as_bytes[order[:-count]]
+    return points.filter(~is_surplus) if is_surplus.any() else points
 
 
 def best_pairs(
     queries: pa.Table, points: pa.Table, metric: str, min_score: float | None, count_candidates: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
-    """Each query's ``k`` best points, as query rows, point rows and their measures. The earlier point wins a tie."""
-    measure = METRICS[metric](matrix(queries["vector"]), matrix(points["vector"]))
+) -> dict[str, np.ndarray]:
+    """Each query's ``k`` best points: ``query_row``, ``point_row`` and the measures. The earlier point wins a tie.
+
+    A matrix product shortlists them. Only the shortlist is scored exactly, pair by pair, so a score does not depend
+    on which other rows share the tile.
+    """
+    measure = METRICS[metric](matrix(queries["vector"]), matrix(points["vector"]), precise=count_candidates)
+    layout = np.argsort(points["cell"].to_numpy()) if "cells" in queries.column_names else np.arange(len(points))
     wanted = queries["k"].to_numpy()
-    holders = _holders_by_tag(points["tags"]) if "tags" in queries.column_names else None
     floor = np.finfo(float).min if min_score is None else min_score - SCORE_STEP / 2
-    for block in blocks(len(queries), len(points)):
-        merits = measure.merits(block)
-        if holders is not None:
-            _hide_untagged(merits, queries["tags"][block].to_pylist(), holders)
-
-        # Whatever could round to the same score as the last place stays in the running.
-        last_place = -min(wanted[block].max(), len(points))
-        bar = np.partition(merits, last_place, axis=1)[:, last_place] - 2 * SCORE_STEP - measure.error
-        rows, columns = np.divmod(np.flatnonzero(merits >= np.maximum(bar, floor)[:, None]), len(points))
-        exact = measure.exact(merits[rows, columns], rows + block.start, columns)
+    parts = []
+    for block, merits in _merit_blocks(measure, queries, points, layout):
+        rows, columns = _shortlist(merits, wanted[block].max(), floor, SCORE_STEP + 2 * measure.error)
+        rows, columns, exact = rows + block.start, layout[columns], np.empty(len(rows))
+        for part in blocks(len(rows), measure.points.shape[1]):
+            exact[part] = measure.exact(rows[part], columns[part])
         scores = _rounded(exact)
 
-        ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        in_top = ranks <= wanted[block][rows]
-        chosen = np.lexsort((-measure.sign * scores, rows))[in_top]
-        measures = {"rank": ranks[in_top].astype(np.int32), "score": scores[chosen], "exact_score": exact[chosen]}
+        order, ranks = np.lexsort((columns, -measure.sign * scores, rows)), places_in_runs(rows) + 1
+        is_hit = (ranks <= wanted[rows]) & (exact[order] >= floor)
+        found = {"query_row": rows, "point_row": columns, "score": scores, "exact_score": exact}
         if count_candidates:
-            measures["candidates"] = np.count_nonzero(merits >= floor, axis=1)[rows[chosen]]
-        yield rows[chosen] + block.start, columns[chosen], measures
+            found["candidates"] = np.count_nonzero(merits >= floor, axis=1)[rows - block.start]
+        parts.append({name: values[order[is_hit]] for name, values in found.items()} | {"rank": ranks[is_hit]})
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

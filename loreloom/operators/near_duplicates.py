@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loreloom.functions.similarity import gestalt_ratio, gestalt_similarity
+from loreloom.functions.similarity import code_points, gestalt_ratio, gestalt_similarity
 from loreloom.operators.joins import Side, lookup, tile
+from loreloom.operators.matrices import places_in_runs
 from loreloom.operators.ordering import first_per_group
 from loreloom.session import materialize
 
@@ -18,11 +19,12 @@ NEAR_COPY = 0.85
 # Misreading 15% of a line leaves it about 40% of its trigrams in common. 48 bands of 3 MinHash values put such a
 # pair in a shared bucket 96 times in 100, and a pair with 50% in common 998 times in 1000.
 BANDS, HASHES_PER_BAND = 48, 3
+CENSUS_STEP = 32
 
 
-def _mix(values: np.ndarray, seed: int) -> np.ndarray:
-    """A different well-spread 64-bit hash for each seed."""
-    mixed = (values + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+def _mix(values: np.ndarray) -> np.ndarray:
+    """A well-spread 64-bit hash."""
+    mixed = (values + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -35,18 +37,18 @@ def _sketch(forms: pa.Array) -> pa.Array:
     padded = [f"\0\0{form}\0\0" for form in forms.to_pylist()]
     lengths = np.array([len(form) for form in padded])
     starts = np.cumsum(lengths) - lengths
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    codes = code_points("".join(padded)).astype(np.uint64)
 
     trigrams = codes << np.uint64(42) | np.roll(codes, -1) << np.uint64(21) | np.roll(codes, -2)
     between_lines = trigrams == 0
-    trigrams = _mix(np.where(between_lines, np.repeat(trigrams[starts], lengths), trigrams), 0)
-    buckets = np.zeros((len(padded), BANDS), np.uint64)
-    for seed in range(BANDS * HASHES_PER_BAND):
-        buckets[:, seed % BANDS] += _mix(np.minimum.reduceat(_mix(trigrams, seed), starts), seed)
+    trigrams = _mix(np.where(between_lines, np.repeat(trigrams[starts], lengths), trigrams))
+    shufflers = _mix(np.arange(BANDS * HASHES_PER_BAND, dtype=np.uint64)) | np.uint64(1)
+    minima = np.column_stack([np.minimum.reduceat(trigrams * shuffler, starts) for shuffler in shufflers])
+    buckets = _mix(minima).reshape(len(padded), BANDS, HASHES_PER_BAND).sum(axis=2)
 
     in_order = np.sort(np.repeat(np.arange(len(padded), dtype=np.uint64), lengths) << np.uint64(32) | codes)
-    occurrence = (np.arange(len(codes)) - np.searchsorted(in_order, in_order)).astype(np.uint64)
-    bits = np.uint64(1) << (_mix(in_order << np.uint64(32) | occurrence, 1) >> np.uint64(58))
+    occurrence = places_in_runs(in_order).astype(np.uint64)
+    bits = np.uint64(1) << (_mix(in_order << np.uint64(32) | occurrence) >> np.uint64(58))
     letters = np.bitwise_xor.reduceat(bits, starts)
     return pa.StructArray.from_arrays(
         [pa.array(list(buckets.view(np.int64))), letters.view(np.int64)], ["buckets", "letters"]
@@ -60,11 +62,18 @@ def near_copy_pairs(lines: DataFrame, key: str, threshold: float = NEAR_COPY, ti
     lossless bounds are measured. Every pair returned is true; a few may be missed.
     """
     sketch = F.arrow_udf(_sketch, "struct<buckets: array<bigint>, letters: bigint>")
-    sketched = materialize(lines.select(key, "form").distinct().withColumn("sketch", sketch("form")))
-    entries = sketched.select(
-        key, "form", F.length("form").alias("length"), "sketch.letters", F.explode("sketch.buckets").alias("bucket")
+    forms = lines.select(key, "form").distinct()
+    long_keys = forms.groupBy(key).count().where(F.col("count") > BANDS)
+    sketched = lookup(forms, long_keys, [key], "left").withColumn("sketch", sketch("form"))
+    # With no more lines than there are bands, a single bucket is both less work and exact.
+    buckets = F.when(F.col("count").isNull(), F.lit([0])).otherwise(F.col("sketch.buckets"))
+    entries = materialize(sketched.select(key, "form", "sketch.letters", buckets.alias("buckets"))).select(
+        key, "form", "letters", F.length("form").alias("length"), F.explode("buckets").alias("bucket")
     )
-    tiles = tile(Side(entries, ["form"], tile_lines), Side(entries, ["form"], tile_lines), [key, "bucket"])
+    # Counting one line in CENSUS_STEP is enough to spot the crowded buckets. All lines take part in the comparison.
+    census = entries.where(F.pmod(F.hash("form"), F.lit(CENSUS_STEP)) == 0)
+    side = Side(entries, ["form"], max(1, tile_lines // CENSUS_STEP), census)
+    tiles = tile(side, side, ["bucket", key])
 
     may_differ = (1 - threshold) * (F.col("a.length") + F.col("b.length")) + 1e-6
     candidates = (

@@ -10,13 +10,14 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loreloom.operators.joins import Side, tile
-from loreloom.operators.matrices import COSINE, METRICS, best_pairs
+from loreloom.operators.joins import Side, Tiles, tile
+from loreloom.operators.matrices import COSINE, METRICS, best_pairs, without_surplus_copies
 from loreloom.operators.ordering import first_per_group
 from loreloom.session import materialize
 
@@ -27,7 +28,8 @@ class Search:
 
     Queries have ``query_key``, ``vector`` and a positive ``k``; points have ``point_key`` and ``vector``. All vectors
     must be usable, and only those of equal length are compared. If both sides have a string array ``tags``, a query
-    sees only the points that have all of its tags. Other columns of both sides are copied to the hits, which add:
+    sees only the points that have all of its tags. If queries have an array ``cells``, each is compared only with the
+    points whose ``cell`` is in it. Other columns of both sides are copied to the hits, which add:
 
     * ``rank``, from 1;
     * ``score``, the rounded cosine (highest first) or squared distance (lowest first), and ``exact_score``;
@@ -58,11 +60,8 @@ class Search:
             on,
             prune=True,
         )
-        left, right = (
-            side.withColumn("_length", F.size("vector")).groupBy(*tiles.key, "_length")
-            for side in (tiles.left, tiles.right)
-        )
-        hits = left.cogroup(right).applyInArrow(*self._tile_scorer(queries, points))
+        left, right = (side.withColumn("_length", F.size("vector")) for side in (tiles.left, tiles.right))
+        hits = Tiles(left, right, [*tiles.key, "_length"], tiles.is_split).apply(*self._tile_scorer(queries, points))
         return self.merge(hits) if tiles.is_split else hits
 
     def over_corpus(self, queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
@@ -78,10 +77,12 @@ class Search:
 
         shared = queries.sparkSession.sparkContext.broadcast(few)
         score_tile, schema = self._tile_scorer(queries, points)
+        arrow_schema = to_arrow_schema(schema)
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from score_tile(shared.value, pa.table(batch)).to_batches()
+                if len(batch) and len(shared.value):
+                    yield from pa.table(score_tile(shared.value, pa.table(batch)), schema=arrow_schema).to_batches()
 
         return first_per_group(points.mapInArrow(score_batches, schema), self.query_key, self._best_first(), k)
 
@@ -98,24 +99,21 @@ class Search:
 
     def _tile_scorer(self, queries: DataFrame, points: DataFrame):
         """The function that turns one tile into hits, and the schema of those."""
-        from_query = [name for name in queries.columns if name not in ("vector", "tags")]
+        from_query = [name for name in queries.columns if name not in ("vector", "tags", "cells")]
         from_point = [name for name in points.columns if name not in ("vector", "tags", *from_query)]
         measured = "rank int, score double, exact_score double" + (", candidates long" if self.count_candidates else "")
         schema = StructType([*queries.select(from_query).schema, *points.select(from_point).schema])
         schema = StructType([*schema, *StructType.fromDDL(measured)]).toNullable()
-        arrow_schema = to_arrow_schema(schema)
         tie_order = [(name, "ascending") for name in self.point_key]
         settings = (self.metric, self.min_score, self.count_candidates)
+        copies_are_alike = "tags" not in queries.columns and not self.count_candidates
 
-        def score_tile(tile_queries: pa.Table, tile_points: pa.Table) -> pa.Table:
-            if not (len(tile_queries) and len(tile_points)):
-                return arrow_schema.empty_table()
+        def score_tile(tile_queries: pa.Table, tile_points: pa.Table) -> dict:
             tile_points = tile_points.sort_by(tie_order)
-            parts = []
-            for query_rows, point_rows, measures in best_pairs(tile_queries, tile_points, *settings):
-                copied = tile_queries.select(from_query).take(query_rows).columns
-                copied += tile_points.select(from_point).take(point_rows).columns
-                parts.append(pa.table([*copied, *measures.values()], schema=arrow_schema))
-            return pa.concat_tables(parts)
+            if copies_are_alike:
+                tile_points = without_surplus_copies(tile_points, pc.max(tile_queries["k"]).as_py())
+            found = best_pairs(tile_queries, tile_points, *settings)
+            found |= {name: tile_queries[name].take(found["query_row"]) for name in from_query}
+            return found | {name: tile_points[name].take(found["point_row"]) for name in from_point}
 
         return score_tile, schema

@@ -20,8 +20,9 @@ def first_per_group(
     """The first ``count`` rows of each group, ranked from 1.
 
     Spark applies the limit on both sides of the shuffle, so a hot group sends only ``count`` rows per input task.
+    The last key, usually the most varied, is sorted on first, because Spark's sort is quick on the leading column only.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 

@@ -63,5 +63,5 @@ class PointSet:
 
     def with_payload(self, hits: DataFrame, *columns: str) -> DataFrame:
         """Add payload ``columns`` to hits of ``search``."""
-        write_key = [*POINT_KEY, "write_seq"]
+        write_key = ["write_seq", *POINT_KEY]
         return lookup(hits, self.log.select(*write_key, *columns).dropDuplicates(write_key), write_key)

@@ -20,7 +20,7 @@ GROUP = ["collection_name", "dim"]
 
 # Up to this many points, comparing with all of them is quicker than choosing cells.
 FULL_SEARCH_POINTS = 1024
-DEFAULT_REACH = 2.0
+DEFAULT_REACH = 1.5
 
 _CENTRES = "collection_name string, dim int, cell int, centre array<double>, size bigint, cohesion double"
 _MEMBERS = "collection_name string, dim int, cell int, point_id string, vector array<float>"
@@ -29,12 +29,13 @@ _MEMBERS = "collection_name string, dim int, cell int, point_id string, vector a
 def build_index(points: PointSet, workspace: Workspace) -> Cells:
     """Cluster every collection, and publish the centres and the points, sorted by cell, as one version."""
     cells = cluster(points.rows.select(*POINT_KEY, "vector", F.size("vector").alias("dim")), GROUP, "point_id")
+    by_cell = cells.members.hint("rebalance", *GROUP, "cell").sortWithinPartitions(*GROUP, "cell")
 
     def write(folder: str) -> None:
         run_together(
             workspace.spark,
             lambda: cells.centres.write.parquet(f"{folder}/centres"),
-            lambda: cells.members.orderBy(*GROUP, "cell", "point_id").write.parquet(f"{folder}/members"),
+            lambda: by_cell.write.parquet(f"{folder}/members"),
         )
 
     workspace.dataset("vector_index").publish(write)
@@ -64,20 +65,32 @@ def vector_index_build(
 
 
 def search_index(
-    requests: DataFrame, index: Cells, reach: float = DEFAULT_REACH, full_search_points: int = FULL_SEARCH_POINTS
+    requests: DataFrame,
+    index: Cells,
+    reach: float = DEFAULT_REACH,
+    full_search_points: int = FULL_SEARCH_POINTS,
+    search: Search = Search(["request_id"], ["point_id"]),
 ) -> DataFrame:
-    """Each request's best points among the cells it visits. A small collection is searched as one cell, number -1."""
+    """Each request's best points among the cells it visits.
+
+    Cells are packed into shards of about a tile, so that a request travels once per shard and not once per cell. A
+    small collection is searched as a single cell.
+    """
     queries = as_queries(requests, requested_k(), dim=F.size("question_vector")).where(is_usable("vector"))
-    sized = index.centres.withColumn("points", F.sum("size").over(Window.partitionBy(*GROUP)))
-    centres = materialize(sized.where(F.col("points") > full_search_points))
-    indexed = centres.where(F.col("cell") == 0).select(*GROUP, F.lit(True).alias("is_indexed"))
-
-    search = Search(["request_id"], ["point_id"])
-    routed = route_to_cells(lookup(queries, indexed, GROUP, "left_semi"), centres, GROUP, search, reach)
-    visits = routed.unionByName(lookup(queries, indexed, GROUP, "left_anti").withColumn("cell", F.lit(-1)))
-    members = lookup(index.members, indexed, GROUP, "left")
-    members = members.withColumn("cell", F.when(F.col("is_indexed"), F.col("cell")).otherwise(-1)).drop("is_indexed")
-    return search.merge(search.within_groups(materialize(visits), members, [*GROUP, "cell"]))
+    group = Window.partitionBy(*GROUP)
+    points_before = F.sum("size").over(group.orderBy("cell")) - F.col("size")
+    packed = index.centres.withColumns(
+        {"points": F.sum("size").over(group), "shard": F.floor(points_before / (0.75 * search.tile_points))}
+    )
+    centres = materialize(packed.where(F.col("points") > full_search_points))
+
+    routed = route_to_cells(queries, centres, GROUP, search, reach)
+    unrouted = lookup(queries, centres.where(F.col("cell") == 0), GROUP, "left_anti")
+    visits = routed.unionByName(unrouted.withColumns({"shard": F.lit(0), "cells": F.lit([0])}))
+    members = lookup(index.members, centres.select(*GROUP, "cell", "shard"), [*GROUP, "cell"], "left").withColumns(
+        {"cell": F.when(F.col("shard").isNotNull(), F.col("cell")).otherwise(0), "shard": F.zeroifnull("shard")}
+    )
+    return search.merge(search.within_groups(materialize(visits), members, [*GROUP, "shard"]))
 
 
 @job
