@@ -20,7 +20,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     grouped by the same key would keep that partitioning and so pin a hot key to one task; restating its key as an
     expression prevents this.
     """
-    restated = {name: F.when(F.col(name).isNotNull(), F.col(name)) for name in on}
+    restated = {name: F.greatest(name, name) for name in on}
     return facts.join(dimension.withColumns(restated), list(on), how)
 
 

@@ -28,8 +28,9 @@ from loreloom.plans.knowledge.files import (
     reader_name,
 )
 from loreloom.plugins import Plugin
+from loreloom.session import materialize
 from loreloom.sources.collections import CollectionStore
-from loreloom.sources.folders import scan_folder
+from loreloom.sources.folders import DEFAULT_READER, scan_folder
 from loreloom.sources.tables import read_table, without_resends
 from loreloom.sources.workspace import Workspace
 
@@ -91,10 +92,12 @@ def ingest_folder(
     store_dir: str,
     *,
     collection: str | None = None,
+    reader: Plugin = DEFAULT_READER,
     provider: Plugin = DEFAULT_PROVIDER,
 ) -> DataFrame:
     """Index a folder of real files, at any depth, into a stored collection. A rerun embeds only what has changed."""
-    return index_files(scan_folder(spark, input_folder, collection), Workspace(spark, store_dir), provider)
+    files = scan_folder(spark, input_folder, collection, reader=reader)
+    return index_files(materialize(files), Workspace(spark, store_dir), provider)
 
 
 @job

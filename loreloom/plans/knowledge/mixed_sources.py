@@ -17,7 +17,7 @@ from loreloom.plans.knowledge.files import FILE_KEY, VERSION_ORDER, current_file
 from loreloom.plans.knowledge.jsonl_files import feed_lines
 from loreloom.plugins import Plugin
 from loreloom.sources.collections import CollectionStore
-from loreloom.sources.folders import scan_folder
+from loreloom.sources.folders import DEFAULT_READER, scan_folder
 from loreloom.sources.tables import read_table
 from loreloom.sources.workspace import Workspace
 
@@ -97,6 +97,7 @@ def ingest_mixed(
     store_dir: str,
     *,
     pages_dir: str | None = None,
+    reader: Plugin = DEFAULT_READER,
     provider: Plugin = DEFAULT_PROVIDER,
 ) -> DataFrame:
     """Index a folder of real PDFs and a JSON Lines feed into one collection.
@@ -104,7 +105,7 @@ def ingest_mixed(
     Addresses in the feed are looked up among the saved pages of the tables in ``pages_dir``; nothing is fetched.
     """
     feed = scan_folder(spark, jsonl_file, collection, suffix=".jsonl")
-    files = scan_folder(spark, pdf_folder, collection, suffix=".pdf").unionByName(feed)
+    files = scan_folder(spark, pdf_folder, collection, suffix=".pdf", reader=reader).unionByName(feed)
     pages = saved_pages(read_table(spark, pages_dir, "kb_files") if pages_dir else feed)
     return index_mixed(mixed_chunks(files, pages), Workspace(spark, store_dir), collection, provider)
 

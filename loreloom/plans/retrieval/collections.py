@@ -27,8 +27,9 @@ def apply_writes(store: CollectionStore, writes: DataFrame, label: str | None =
     """
     refused = without_resends(rejected(check_writes(writes)).select("write_seq", *POINT_KEY, REASONS), "point_writes")
     quarantine = store.workspace.table("quarantine/point_writes", refused.schema, ["write_seq"])
+    unseen = refused.join(quarantine.log(), "write_seq", "left_anti") if quarantine.exists else refused
     points = PointSet.from_writes(writes).rows
-    run_together(writes.sparkSession, lambda: quarantine.upsert(refused, label), lambda: store.upsert(points, label))
+    run_together(writes.sparkSession, lambda: quarantine.upsert(unseen, label), lambda: store.upsert(points, label))
 
 
 @job

@@ -9,9 +9,9 @@ from loreloom.operators.inference import call_each
 from loreloom.plugins import Plugin, resolve
 from loreloom.session import prepare
 from loreloom.sources.datasets import hadoop_path
-from loreloom.sources.extractors import page_reader
 
 PAGED_SUFFIXES = (".pdf", ".docx")
+DEFAULT_READER = "loreloom.sources.extractors:page_reader"
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _PAGES = (
@@ -42,18 +42,18 @@ def scan_folder(
     collection: str | None = None,
     *,
     suffix: str = "",
-    pages: Plugin = page_reader,
+    reader: Plugin = DEFAULT_READER,
     streaming: bool = False,
 ) -> DataFrame:
     """The files under ``location``, at any depth, or that one file, in the shape of the table ``kb_files``.
 
     ``folder`` is ``collection``, by default the folder's own name. With ``suffix``, other files are not opened. PDF
-    and Word files go through the plug-in ``pages``; those it cannot read have null ``page_texts``. Like every Spark
+    and Word files go through the plug-in ``reader``; those it cannot read have null ``page_texts``. Like every Spark
     source, this passes over empty files and names that start with '.' or '_'.
     """
     root = _root_folder(prepare(spark), location)
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILES)
-    found = reader.options(recursiveFileLookup=True, pathGlobFilter=_any_case_glob(suffix)).load(str(location))
+    source = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILES)
+    found = source.options(recursiveFileLookup=True, pathGlobFilter=_any_case_glob(suffix)).load(str(location))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     files = found.select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
@@ -68,7 +68,7 @@ def scan_folder(
     else:
         paged = F.when(extension("path").isin(*PAGED_SUFFIXES), F.col("content"))
         offered = files.withColumns({"suffix": extension("path"), "paged": paged})
-        read = call_each(offered, resolve(pages), ["suffix", "paged"], _PAGES)
+        read = call_each(offered, resolve(reader), ["suffix", "paged"], _PAGES)
     return read.select(
         *files.columns, "result.*", F.lit(None).cast("string").alias("url"), F.lit(None).cast("int").alias("http_status")
     )

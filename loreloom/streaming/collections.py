@@ -19,7 +19,7 @@ from loreloom.plans.retrieval.search import nearest_points
 from loreloom.plugins import Plugin
 from loreloom.session import materialize
 from loreloom.sources.collections import CollectionStore, open_points
-from loreloom.sources.folders import scan_folder
+from loreloom.sources.folders import DEFAULT_READER, scan_folder
 from loreloom.sources.tables import stream_table, without_resends
 from loreloom.sources.workspace import Workspace
 from loreloom.streaming.runner import run_stream
@@ -63,11 +63,12 @@ def watch_folder(
     store_dir: str,
     *,
     collection: str | None = None,
+    reader: Plugin = DEFAULT_READER,
     provider: Plugin = DEFAULT_PROVIDER,
     every: str | None = None,
 ) -> DataFrame:
     """Index the real files that appear in a folder. Spark reads each path once, so edits in place are not seen."""
-    files = scan_folder(spark, input_folder, collection, streaming=True)
+    files = scan_folder(spark, input_folder, collection, reader=reader, streaming=True)
     return index_arriving_files(files, Workspace(spark, store_dir), provider, every)
 
 

@@ -45,7 +45,7 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def add_rows(folder, name: str, rows) -> str:
