@@ -38,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--result-dir", help="publish the returned rows here instead of showing the first ones")
         command.add_argument("--result-format", choices=RESULT_FORMATS, default="parquet")
+        command.add_argument("--refuse-empty", action="store_true", help="fail instead of publishing no rows")
         command.set_defaults(function=function)
     return parser
 
@@ -45,10 +46,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    name, function, result_dir, result_format = map(options.pop, ("job", "function", "result_dir", "result_format"))
+    name, function = options.pop("job"), options.pop("function")
+    result_dir, result_format, refuse_empty = map(options.pop, ("result_dir", "result_format", "refuse_empty"))
     spark = build_session(f"loreloom {name}")
     result = function(spark, **options)
     if result_dir is None:
         result.show()
     else:
-        print(Dataset(spark, result_dir, RESULT_FORMATS[result_format]).write(result).path)
+        dataset = Dataset(spark, result_dir, RESULT_FORMATS[result_format])
+        print(dataset.write(result, allow_empty=not refuse_empty).path)

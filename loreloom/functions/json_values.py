@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loreloom.functions.core import ColumnOrName, as_column, let
 from loreloom.functions.text import find_all
@@ -54,6 +55,16 @@ def array_at(document: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
+def members(document: ColumnOrName, schema: str, path: str = "$") -> dict[str, Column]:
+    """The members of the object at ``path`` that a schema such as "name string, size bigint" declares.
+
+    Unlike ``from_json``, this converts nothing: a member of another JSON type is null.
+    """
+    readers = {"string": string_at, "bigint": integer_at, "double": number_at}
+    fields = StructType.fromDDL(schema)
+    return {field.name: readers[field.dataType.simpleString()](document, f"{path}.{field.name}") for field in fields}
+
+
 def _escape(character: Column) -> Column:
     short = F.create_map(*[F.lit(text) for pair in _SHORT_ESCAPES.items() for text in pair])
     code_units = F.regexp_replace(F.lower(F.hex(F.encode(character, "UTF-16BE"))), "(....)", r"\\u$1")

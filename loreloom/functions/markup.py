@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import ColumnOrName, let
 from loreloom.functions.text import non_empty, replace, squeeze_blank_lines, strip
 
-# The named character references that are decoded.
+# The named entities that are decoded.
 NAMED_CHARACTERS = {
     "&amp;": "&",
     "&lt;": "<",
@@ -42,7 +42,7 @@ def _numbered_character(escape: Column) -> Column:
 
 
 def decode_characters(text: ColumnOrName) -> Column:
-    """Decode numeric and common named character references in a single pass: "&amp;lt;" gives "&lt;"."""
+    """Decode numeric and common named entities in a single pass: "&amp;lt;" gives "&lt;"."""
     named = F.create_map(*[F.lit(item) for pair in NAMED_CHARACTERS.items() for item in pair])
 
     def decode_start(piece: Column, escape: Column) -> Column:

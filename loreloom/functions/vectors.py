@@ -30,3 +30,8 @@ def norm(vector: ColumnOrName) -> Column:
 def divided(vector: ColumnOrName, divisor: Column) -> Column:
     """Each element divided by ``divisor``, in double precision."""
     return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda x, by: x / by)
+
+
+def unit(vector: ColumnOrName) -> Column:
+    """The usable vector scaled to length 1, in double precision."""
+    return divided(vector, norm(vector))

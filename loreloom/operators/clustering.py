@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loreloom.functions.core import collect_in_order, named
-from loreloom.functions.vectors import divided, norm
+from loreloom.functions.vectors import divided, norm, unit
 from loreloom.operators.joins import Side, Tiles, lookup, tile
 from loreloom.operators.matrices import blocks, matrix, unit_rows
 from loreloom.operators.neighbours import Search
@@ -98,7 +98,7 @@ def _seeds(points: DataFrame, on: Sequence[str]) -> DataFrame:
     directions = points.select(*on, "count", F.transform(scaled, lambda x: F.rint(x).cast("int")).alias("direction"))
     distinct = directions.withColumn("draw", F.xxhash64("direction")).dropDuplicates(["draw", *on])
     drawn = number_within(distinct, on, ["draw"], "cell").where(F.col("cell") <= F.ceil(F.sqrt("count")))
-    return drawn.select(*on, "count", F.col("cell").cast("int"), divided("direction", norm("direction")).alias("centre"))
+    return drawn.select(*on, "count", *named(cell=F.col("cell").cast("int"), centre=unit("direction")))
 
 
 def _part_sums(on: Sequence[str]) -> Callable[[pa.Table, pa.Table], dict]:
@@ -136,7 +136,8 @@ def _settle_across_tasks(points: DataFrame, on: Sequence[str], key: str, part_po
             *named(size=sums[0], total=divided(F.slice(sums, 2, F.size(sums)), F.lit(_FIXED_POINT)))
         )
         products = F.aggregate(F.zip_with(total, "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        cells = materialize(occupied.join(centres, [*on, "cell"]).withColumns({"closeness": products, "length": norm(total)}))
+        measured = occupied.join(centres, [*on, "cell"]).withColumns({"closeness": products, "length": norm(total)})
+        cells = materialize(measured)
         if cells.select(F.sum(length - closeness) / F.sum("size")).first()[0] < SETTLED_GAIN:
             break
         moved = F.when(length > 0, divided(total, length)).otherwise(F.col("centre"))
@@ -158,11 +159,12 @@ def cluster(points: DataFrame, on: Sequence[str], key: str, max_task_points: int
     return Cells(in_tasks.centres.unionByName(across.centres), in_tasks.members.unionByName(across.members))
 
 
-def _promising(cosines: np.ndarray, wanted: np.ndarray, centres: pa.Table, length: int, reach: float) -> np.ndarray:
-    """Which cells each query should visit, given its cosines to their centres."""
+def _promising(units: np.ndarray, wanted: np.ndarray, centres: pa.Table, reach: float) -> np.ndarray:
+    """Which cells each query should visit."""
+    cosines = units @ matrix(centres["centre"]).T
     cohesion, sizes = centres["cohesion"].to_numpy(), centres["size"].to_numpy()
     expected = cohesion * cosines
-    deviation = np.sqrt(np.clip(1 - cohesion**2, 0, 1) * np.clip(1 - cosines**2, 0, 1) / length)
+    deviation = np.sqrt(np.clip(1 - cohesion**2, 0, 1) * np.clip(1 - cosines**2, 0, 1) / units.shape[1])
     order = np.argsort(-cosines, axis=1)
     too_few_before = np.cumsum(sizes[order], axis=1) - sizes[order] < 4.0 * wanted[:, None]
     nearest = np.empty(cosines.shape, bool)
@@ -183,16 +185,17 @@ def route_to_cells(
 
     def route(tile_queries: pa.Table, tile_centres: pa.Table) -> dict:
         tile_centres = tile_centres.sort_by("cell")
-        units, directions = unit_rows(matrix(tile_queries["vector"])), matrix(tile_centres["centre"]).T
+        units = unit_rows(matrix(tile_queries["vector"]))
         visits = [
-            _promising(units[block] @ directions, tile_queries["k"][block].to_numpy(), tile_centres, len(directions), reach)
+            _promising(units[block], tile_queries["k"][block].to_numpy(), tile_centres, reach)
             for block in blocks(len(units), len(tile_centres))
         ]
         rows, visited = np.nonzero(np.concatenate(visits))
         shards = tile_centres["shard"].to_numpy()[visited]
         starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
         cells = pa.ListArray.from_arrays([*starts, len(rows)], tile_centres["cell"].to_numpy()[visited])
-        return {name: tile_queries[name].take(rows[starts]) for name in columns} | dict(shard=shards[starts], cells=cells)
+        repeated = {name: tile_queries[name].take(rows[starts]) for name in columns}
+        return repeated | {"shard": shards[starts], "cells": cells}
 
     tiles = tile(Side(queries, search.query_key, search.tile_queries), Side(centres, ["cell"], search.tile_points), on)
     return tiles.apply(route, _with_fields(queries, "shard bigint, cells array<int>"))

@@ -15,9 +15,10 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has too few splits to occupy them. A large scan is left as it is."""
+    """Deal a scan of a few small files out over all cores. One that can occupy them is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def repeat_rows(rows: DataFrame, times: Column, name: str, stride: int = 10_000) -> DataFrame:

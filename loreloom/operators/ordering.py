@@ -1,5 +1,6 @@
 """Picking and numbering rows by an order, without sorting a whole group in one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -41,7 +42,8 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    return ranged.withColumn(name, F.lit(starts)[range_no] + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+    range_start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[range_no]
+    return ranged.withColumn(name, range_start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

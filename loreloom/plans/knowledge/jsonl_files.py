@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loreloom.functions.json_values import parse_object, string_at
+from loreloom.functions.json_values import members, parse_object
 from loreloom.functions.paths import has_suffix
 from loreloom.functions.text import decode_dropping, is_blank, lines, non_empty, strip
 from loreloom.jobs import job
@@ -12,6 +12,7 @@ from loreloom.operators.joins import lookup
 from loreloom.plans.knowledge.files import FILE_KEY, current_files
 from loreloom.sources.workspace import Workspace
 
+ITEM_SCHEMA = "url string, text string, source string"
 DEFAULT_SOURCE = "ad-hoc"
 
 
@@ -22,13 +23,14 @@ def feed_lines(files: DataFrame) -> DataFrame:
     """
     feeds = files.where(has_suffix("path", ".jsonl") & F.col("content").isNotNull())
     split = feeds.select(*FILE_KEY, F.posexplode_outer(lines(decode_dropping("content"))).alias("index", "line"))
+    item = members("item", ITEM_SCHEMA)
     return with_computed(split, item=parse_object(strip("line"))).select(
         *FILE_KEY,
         (F.col("index") + 1).alias("line_no"),
         (F.col("item").isNull() & ~is_blank("line")).alias("is_bad"),
-        non_empty(string_at("item", "$.url")).alias("url"),
-        non_empty(string_at("item", "$.text")).alias("text"),
-        F.coalesce(string_at("item", "$.source"), F.lit(DEFAULT_SOURCE)).alias("source"),
+        non_empty(item["url"]).alias("url"),
+        non_empty(item["text"]).alias("text"),
+        F.coalesce(item["source"], F.lit(DEFAULT_SOURCE)).alias("source"),
     )
 
 

@@ -3,8 +3,9 @@ articles AS (
     SELECT
         *,
         regexp_replace(source, '([^.]\.*)\.[^.]*$', '\1') AS slug,
-        regexp_replace(array_to_string([coalesce(page, '') FOR page IN page_texts], chr(10)), '<[^>]+>', '', 'g') AS bare,
-        regexp_replace(regexp_replace(bare, '(\n\n)\n+', '\1', 'g'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS body
+        array_to_string([coalesce(page, '') FOR page IN page_texts], chr(10)) AS joined,
+        regexp_replace(regexp_replace(joined, '<[^>]+>', '', 'g'), '(\n\n)\n+', '\1', 'g') AS bare,
+        regexp_replace(bare, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS body
     FROM files
     WHERE path ILIKE '%.pdf'
 )

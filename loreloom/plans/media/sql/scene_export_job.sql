@@ -1,6 +1,6 @@
 WITH {media},
 starts AS (
-    SELECT DISTINCT media_id, unnest([0.0::DOUBLE] || coalesce([t FOR t IN scene_cuts IF t > 0 AND t < duration], [])) AS start
+    SELECT DISTINCT media_id, unnest(list_append([t FOR t IN scene_cuts IF t > 0 AND t < duration], 0)) AS start
     FROM media
     WHERE kind = 'video' AND duration IS NOT NULL
 ),
@@ -18,7 +18,8 @@ SELECT
     printf('scene_%03d.jpg', scene_number) AS thumbnail,
     printf('scene_%03d.mp4', scene_number) AS clip,
     coalesce(
-        regexp_replace(array_to_string(regexp_extract_all(title, '[^\t-\r\x85\pZ]+')[:2], '_'), '[^\pL\pN_]', '', 'g'), ''
+        regexp_replace(array_to_string(regexp_extract_all(title, '[^\t-\r\x85\pZ]+')[:2], '_'), '[^\pL\pN_]', '', 'g'),
+        ''
     ) AS folder,
     regexp_extract(source_url, '^[^?]*') AS clean_url
 FROM scenes

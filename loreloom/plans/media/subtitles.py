@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import index_range, named
+from loreloom.functions.core import collect_in_order, index_range, named
 from loreloom.functions.numbers import is_finite
 from loreloom.functions.subtitles import cue
 from loreloom.functions.text import is_blank, render, sentences, strip
@@ -11,6 +11,7 @@ from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.intervals import join_touching
 from loreloom.operators.ordering import number_within
+from loreloom.operators.transcripts import block_of
 from loreloom.plans.media.probes import read_media, read_videos, with_media
 from loreloom.plans.media.speech import recognised_speech
 from loreloom.plans.media.trimming import keep_segments, trimmed_timeline
@@ -40,6 +41,21 @@ def segment_subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def subtitle_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each recording's speech as one subtitle file. Cues are joined block by block, and then the blocks."""
+    workspace = Workspace(spark, output_dir)
+    blocks = (
+        segment_subtitles(spark, data_dir)
+        .groupBy("media_id", block_of("cue_no"))
+        .agg(*named(cues=F.count("*"), srt=F.array_join(collect_in_order("cue", "cue_no"), "")))
+    )
+    whole = named(cues=F.sum("cues"), srt=F.array_join(collect_in_order("srt", "block"), ""))
+    subtitles = workspace.publish("speech_subtitles", blocks.groupBy("media_id").agg(*whole))
+    workspace.publish_files("speech_subtitle_files", subtitles, render("{media_id}.srt"), "srt")
+    return subtitles
+
+
 def move_onto_timeline(segments: DataFrame, timeline: DataFrame) -> DataFrame:
     """The part of each segment inside each keep, in the times of the trimmed video."""
     spoken = segments.withColumnsRenamed({"start_s": "from_s", "end_s": "to_s"})

@@ -53,6 +53,12 @@ PLAN = (
 )
 PLAN_SOURCES = 5
 
+# An issue as a page of its own.
+PAGE = (
+    "# {issue_key} — {title}\n\n**Status:** {status}\n**Assignee:** {assignee}\n**Reporter:** {reporter}\n\n"
+    "## Description\n{description}\n\n## Acceptance Criteria\n{acceptance_criteria}"
+)
+
 
 def _read_reply(keep_body: bool) -> Column:
     """The attributes and flattened description in ``body``; null unless that is a JSON object.
@@ -112,6 +118,14 @@ def issue_parse(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return current_issues(good).select("issue_key", "fetch_id", *RECORD)
 
 
+@job
+def issue_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each issue as a Markdown page, the document to commit for it when there is no plan."""
+    issues = current_issues(accepted(check_fetches(read_table(spark, data_dir, "issue_fetches"))))
+    page = render(PAGE, **{name: first_non_empty(name, default="N/A") for name in RECORD if name != "title"})
+    return issues.select("issue_key", *named(file_path=render("docs/jira/{issue_key}.md"), markdown=page))
+
+
 def knowledge_items(issues: DataFrame, *kept: str) -> DataFrame:
     """Four items per issue that kept its body. The 'raw' item's text goes on in ``raw_json``."""
     record = F.to_json(F.struct(F.col("issue_key").alias("key"), *RECORD), {"ignoreNullFields": "false"})

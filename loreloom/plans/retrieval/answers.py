@@ -175,7 +175,7 @@ def web_fallback_prompt(spark: SparkSession, data_dir: str, *, max_length: int =
     results = F.slice("web_results", 1, WEB_RESULTS)
     snippets = F.transform(
         results,
-        lambda result: render("{title}\n{start}", title=result["title"], start=cut(result["content"], WEB_SNIPPET_LENGTH)),
+        lambda item: render("{title}\n{start}", title=item["title"], start=cut(item["content"], WEB_SNIPPET_LENGTH)),
     )
     prompt = render(WEB_PROMPT, context=strip_end(cut(_joined(snippets), max_length)), question=strip("question"))
     return requests.select("request_id", *named(snippets=F.size(results), prompt=prompt))

@@ -16,9 +16,6 @@ from loreloom.sources.collections import CollectionStore, open_points
 from loreloom.sources.tables import read_table, without_resends
 from loreloom.sources.workspace import Workspace
 
-# Writes are replayed in stretches of this many sequence numbers, which bounds what one task sorts.
-STRETCH_WRITES = 1 << 20
-
 
 def apply_writes(store: CollectionStore, writes: DataFrame, label: str | None = None) -> None:
     """Merge one batch of writes into the store, and quarantine each write that cannot be stored.
@@ -36,18 +33,21 @@ def apply_writes(store: CollectionStore, writes: DataFrame, label: str | None =
 def point_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply a batch of vector writes to the stored collections, the last write winning, and return what is stored."""
     store = CollectionStore(Workspace(spark, output_dir))
-    apply_writes(store, read_table(spark, data_dir, "point_writes"))
+    writes = read_table(spark, data_dir, "point_writes")
+    if store.table.exists:
+        writes = lookup(writes, store.table.log(), ["write_seq", *POINT_KEY], "left_anti")
+    apply_writes(store, writes)
     return store.points().rows.select(*POINT_KEY, "write_seq", "vector", "text", "source", "chunk", "ext")
 
 
-def dimension_history(writes: DataFrame, stretch_writes: int = STRETCH_WRITES) -> DataFrame:
-    """Per collection: its final ``dim``, how often that changed, and the write that began the final one.
+def dimension_history(writes: DataFrame) -> DataFrame:
+    """Per collection of ``writes`` with a ``dim``: the final one, how often it changed, and the write that began it.
 
-    Changes are found inside each stretch of the log first. Only a stretch's summary meets its neighbours, so a hot
-    collection is never sorted in one task.
+    The log is cut into sorted stretches of even size, and changes are found inside each. Only a stretch's summary
+    meets its neighbours, so a hot collection is never sorted in one task.
     """
-    sized = writes.select("collection_name", "write_seq", F.size("vector").alias("dim")).distinct()
-    sized = sized.withColumn("stretch", F.floor(F.col("write_seq") / stretch_writes))
+    in_order = writes.select("collection_name", "write_seq", "dim").distinct()
+    sized = in_order.repartitionByRange("collection_name", "write_seq").withColumn("stretch", F.spark_partition_id())
     previous = F.lag("dim").over(Window.partitionBy("collection_name", "stretch").orderBy("write_seq"))
     stretches = (
         sized.withColumn("change", F.when(F.col("dim") != previous, F.col("write_seq")))
@@ -81,15 +81,18 @@ def collection_recreate_job(spark: SparkSession, data_dir: str, output_dir: str
     """Keep each collection at one dimension, starting it over whenever that changes, and report the points lost."""
     store = CollectionStore(Workspace(spark, output_dir))
     writes = with_one_vector(read_table(spark, data_dir, "point_writes")).where(is_storable())
-    history = materialize(dimension_history(writes))
-    last_writes = lookup(latest(writes, POINT_KEY, ["write_seq"]), history, ["collection_name"])
+    narrow = materialize(writes.select(*POINT_KEY, "write_seq", F.size("vector").alias("dim")))
+    history = materialize(dimension_history(narrow))
     survives = F.col("write_seq") >= F.col("since_write_seq")
 
-    survivors = last_writes.where(survives).select(*writes.columns, (F.col("recreations") > 0).alias("recreated"))
-    store.record_dimensions(store.upsert(survivors), "recreated")
-    return last_writes.groupBy(history.columns).agg(
-        *named(points=F.count_if(survives), points_lost=F.count_if(~survives))
-    )
+    def last_writes(rows: DataFrame) -> DataFrame:
+        return lookup(latest(rows, POINT_KEY, ["write_seq"]), history, ["collection_name"])
+
+    survivors = last_writes(writes).where(survives)
+    stored = store.upsert(survivors.select(*writes.columns, (F.col("recreations") > 0).alias("recreated")))
+    store.record_dimensions(stored, "recreated")
+    figures = named(points=F.count_if(survives), points_lost=F.count_if(~survives))
+    return last_writes(narrow.drop("dim")).groupBy(history.columns).agg(*figures)
 
 
 @job

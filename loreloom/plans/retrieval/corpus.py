@@ -32,7 +32,8 @@ def best_passages(questions: DataFrame, documents: DataFrame, search: Search, k:
 
     # Cosines are taken from the vectors as given: scaling them first would cost digits.
     def embedded(rows: DataFrame, role: str) -> DataFrame:
-        return rows.where(F.col("text").rlike(TERM)).withColumn("vector", embed("text", provider, role, normalize=False))
+        vector = embed("text", provider, role, normalize=False)
+        return rows.where(F.col("text").rlike(TERM)).withColumn("vector", vector).dropna(subset="vector")
 
     chunks = documents.select("doc_id", F.posexplode(stripped_windows("text")).alias("chunk", "text"))
     hits = search.over_corpus(embedded(questions, QUESTION).drop("text"), embedded(chunks, DOCUMENT), k)

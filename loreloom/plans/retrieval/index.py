@@ -124,7 +124,8 @@ def ann_recall_report(
     full_search_points: int = FULL_SEARCH_POINTS,
 ) -> DataFrame:
     """Report per collection the share of the index's hits that are as good as exact ones, to tune or rebuild it."""
-    found = ann_search(spark, data_dir, index_dir, store_dir=store_dir, reach=reach, full_search_points=full_search_points)
+    settings = {"store_dir": store_dir, "reach": reach, "full_search_points": full_search_points}
+    found = ann_search(spark, data_dir, index_dir, **settings)
     exact = nearest_points(read_requests(spark, data_dir), open_points(spark, data_dir, store_dir))
     bars = exact.groupBy("request_id", "collection_name").agg(*named(bar=F.min("score"), wanted=F.count("*")))
     per_request = (

@@ -42,11 +42,17 @@ def ask_preview_job(spark: SparkSession, data_dir: str, *, store_dir: str | None
     )
 
 
-def hybrid_hits(requests: DataFrame, points: PointSet, k: int = HYBRID_HITS, min_score: float = MIN_SCORE) -> DataFrame:
+def hybrid_hits(
+    requests: DataFrame,
+    points: PointSet,
+    k: int = HYBRID_HITS,
+    min_score: float = MIN_SCORE,
+    filter_first: bool = False,
+) -> DataFrame:
     """Each request's ``k`` best points by a ``blend`` of cosine and ``fuzzy`` word match, with their payloads.
 
     Only the ``OVERFETCH * k`` nearest points are candidates. The file-type filter applies to those, so it can leave
-    fewer than ``k``.
+    fewer than ``k``; with ``filter_first`` it applies inside the search instead.
     """
     queries = as_queries(
         requests.where(F.col("question").isNotNull()),
@@ -54,9 +60,13 @@ def hybrid_hits(requests: DataFrame, points: PointSet, k: int = HYBRID_HITS, min
         question=F.col("question"),
         wanted_ext=F.lower(non_empty("ext")),
     )
-    nearest = points.search(queries, "request_id", min_score=min_score).withColumnRenamed("rank", "vector_rank")
+    if filter_first:
+        queries = queries.withColumn("tags", F.array_compact(F.array("wanted_ext")))
+    file_types = F.array(F.lower("ext")) if filter_first else None
+    nearest = points.search(queries, "request_id", point_tags=file_types, min_score=min_score)
     candidates = (
         points.with_payload(nearest, "text", "source", "chunk", "ext")
+        .withColumnRenamed("rank", "vector_rank")
         .where(F.col("wanted_ext").isNull() | (F.lower("ext") == F.col("wanted_ext")))
         .withColumn("fuzzy", word_set_similarity("question", "text"))
         .withColumn("blend", VECTOR_WEIGHT * F.col("score") + WORDING_WEIGHT * F.col("fuzzy"))
@@ -72,7 +82,9 @@ def hybrid_retrieve(
     store_dir: str | None = None,
     k: int = HYBRID_HITS,
     min_score: float = MIN_SCORE,
+    filter_first: bool = False,
 ) -> DataFrame:
     """Retrieve by vector above a threshold, filter by file type, and rerank by cosine and wording together."""
-    hits = hybrid_hits(read_requests(spark, data_dir), open_points(spark, data_dir, store_dir), k, min_score)
+    points = open_points(spark, data_dir, store_dir)
+    hits = hybrid_hits(read_requests(spark, data_dir), points, k, min_score, filter_first)
     return hits.select("request_id", "rank", "point_id", "score", "fuzzy", "blend")

@@ -1,6 +1,7 @@
 WITH {points},
 replayed AS (
-    SELECT *, len(given) IS DISTINCT FROM lag(len(given)) OVER (PARTITION BY collection_name ORDER BY write_seq) AS creates
+    SELECT
+        *, len(given) IS DISTINCT FROM lag(len(given)) OVER (PARTITION BY collection_name ORDER BY write_seq) AS creates
     FROM writes
     WHERE storable
 ),

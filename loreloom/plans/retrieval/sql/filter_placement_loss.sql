@@ -5,7 +5,8 @@ found AS (
     SELECT
         request_id,
         count(*) AS candidates,
-        (list({'id': point_id, 'place': rank} ORDER BY rank) FILTER (lower(ranked.ext) = lower(requests.ext)))[:6] AS fitting
+        (list({'id': point_id, 'place': rank} ORDER BY rank) FILTER (lower(ranked.ext) = lower(requests.ext)))[:6]
+            AS fitting
     FROM ranked JOIN requests USING (request_id)
     WHERE score >= 0.25
     GROUP BY request_id

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
-from loreloom.functions.json_values import integer_at, number_at, parse_object, string_at
+from loreloom.functions.json_values import members, parse_object, string_at
 from loreloom.functions.times import parse_iso_milliseconds
 from loreloom.jobs import job
 from loreloom.operators.evaluation import spread, with_computed
@@ -15,6 +15,8 @@ from loreloom.sources.workspace import Workspace
 # TIME - LEVEL - LOGGER - MESSAGE - Line: N, divided at its first three separators and its last.
 RECORD_LINE = r"(?s)\A(?>.*? - ){3}(.*) - Line: \d+\z"
 EVENT_NAME = "resource_monitor"
+CONTEXT_SCHEMA = "tag string, status string, latency_ms bigint"
+PROCESS_SCHEMA = "cpu_percent_window double, rss_mb_start double, rss_mb_end double"
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -32,10 +34,9 @@ def parse_events(log_lines: DataFrame) -> DataFrame:
         ts=parse_iso_milliseconds(string_at("message", "$.TS")),
         function_name=string_at("message", "$.log_context.function"),
     )
-    cpu_percent, rss_start, rss_end = (
-        number_at("message", f"$.log_context.proc.{name}")
-        for name in ("cpu_percent_window", "rss_mb_start", "rss_mb_end")
-    )
+    context = members("message", CONTEXT_SCHEMA, "$.log_context")
+    process = members("message", PROCESS_SCHEMA, "$.log_context.proc")
+    growth = process["rss_mb_end"] - process["rss_mb_start"]
     events = identified.dropna(subset=["ts", "function_name"]).select(
         "host",
         "file_name",
@@ -43,13 +44,7 @@ def parse_events(log_lines: DataFrame) -> DataFrame:
         F.split("line", " - ", 3)[1].alias("level"),
         "ts",
         "function_name",
-        *named(
-            tag=string_at("message", "$.log_context.tag"),
-            status=string_at("message", "$.log_context.status"),
-            latency_ms=integer_at("message", "$.log_context.latency_ms"),
-            cpu_percent=cpu_percent,
-            rss_mb_growth=rss_end - rss_start,
-        ),
+        *named(**context, cpu_percent=process["cpu_percent_window"], rss_mb_growth=growth),
     )
     return without_resends(events, "log_lines")
 

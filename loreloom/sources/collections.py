@@ -94,7 +94,9 @@ class CollectionStore:
 
         refused = stored.where(F.col("dim").isNull()).select(*POINT_KEY, F.lit(["no_vector"]).alias(REASONS))
         quarantine = self.workspace.table("quarantine/embeddings", refused.schema, POINT_KEY)
-        run_together(stored.sparkSession, lambda: self.record_dimensions(stored), lambda: quarantine.upsert(refused, label))
+        run_together(
+            stored.sparkSession, lambda: self.record_dimensions(stored), lambda: quarantine.upsert(refused, label)
+        )
         if is_first_write:
             return stored.where(F.col("dim").isNotNull()).select(*chunks.columns, "vector")
         return chunks.join(self.points().rows.select(*POINT_KEY, "vector"), POINT_KEY)

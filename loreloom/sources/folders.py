@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loreloom.functions.core import named
 from loreloom.functions.paths import extension
 from loreloom.functions.text import decode_replacing
 from loreloom.operators.inference import call_each
@@ -70,12 +71,12 @@ def scan_folder(
         offered = files.withColumns({"suffix": extension("path"), "paged": paged})
         read = call_each(offered, resolve(reader), ["suffix", "paged"], _PAGES)
     return read.select(
-        *files.columns, "result.*", F.lit(None).cast("string").alias("url"), F.lit(None).cast("int").alias("http_status")
+        *files.columns, "result.*", *named(url=F.lit(None).cast("string"), http_status=F.lit(None).cast("int"))
     )
 
 
 def scan_text_tree(spark: SparkSession, location: str) -> DataFrame:
     """The .txt files under ``location``, as their relative ``path`` and their ``content`` as text."""
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.txt").load(str(location))
+    found = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.txt")
     path = _relative_path(_root_folder(spark, location))
     return found.select(path.alias("path"), decode_replacing("content").alias("content"))

@@ -1,5 +1,6 @@
 """Running a stream into stored tables, exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,18 +16,23 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the user has not set. A stream copies the settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_stream(
@@ -44,7 +50,9 @@ def run_stream(
 
     def store(batch: DataFrame, number: int) -> None:
         stream_id = workspace.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store_batch(batch, f"{name}.{stream_id}.{number}")
+        # A stateful stream turns adaptive execution off, but the joins of a batch need it to split hot keys.
+        with _with_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            store_batch(batch, f"{name}.{stream_id}.{number}")
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -52,7 +60,8 @@ def run_stream(
         .option("checkpointLocation", workspace.path(f"progress/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _defaults(workspace.spark, STATE_SETTINGS):
+    defaults = {key: workspace.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    with _STARTING, _with_settings(workspace.spark, defaults):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -45,8 +45,9 @@ def probed(file):
     picture, sound = (next((s for s in streams if dig(s, "codec_type") == kind), None) for kind in ("video", "audio"))
     parts = [decimal(part) for part in str(dig(picture, "r_frame_rate") or dig(picture, "avg_frame_rate")).split("/")]
     rate = parts[0] / parts[1] if len(parts) == 2 and all(parts) else 0
-    return file | dict(report=report, picture=picture, sound=sound, fps=picture and (rate if 0 < rate <= 240 else 30)) | {
-        "duration": seconds if seconds and seconds > 0 else None
+    return file | dict(report=report, picture=picture, sound=sound) | {
+        "fps": picture and (rate if 0 < rate <= 240 else 30),
+        "duration": seconds if seconds and seconds > 0 else None,
     }
 
 
@@ -267,7 +268,9 @@ def caption_transcript_job(tables):
 
 
 def cue(number, start_ms, end_ms, text):
-    clock = [f"{ms // 3600000:02}:{ms // 60000 % 60:02}:{ms // 1000 % 60:02},{ms % 1000:03}" for ms in (start_ms, end_ms)]
+    clock = [
+        f"{ms // 3600000:02}:{ms // 60000 % 60:02}:{ms // 1000 % 60:02},{ms % 1000:03}" for ms in (start_ms, end_ms)
+    ]
     return "\n".join([str(number), " --> ".join(clock), *filter(None, text.split("\n")), "", ""])
 
 
@@ -284,6 +287,12 @@ def segment_subtitles(tables):
             yield pick(row, "media_id seg_no", cue_no=number, cue=text)
 
 
+@model
+def subtitle_export_job(tables):
+    for cues in grouped(segment_subtitles(tables), "media_id").values():
+        yield pick(cues[0], "media_id", cues=len(cues), srt="".join(row["cue"] for row in cues))
+
+
 def scripted(tables):
     return [request for request in tables["content_requests"] if request["script"] is not None]
 
@@ -320,7 +329,8 @@ def outline(tables, media_id):
     for frame in list(grouped(screens(tables).get(media_id, []), "frame_path").values())[:500]:
         for line in frame:
             text = trim(line["text"])
-            if len(kept) < 16 and len(text) >= 10 and all(likeness(text.lower(), k["line"].lower()) < 0.85 for k in kept):
+            scores = (likeness(text.lower(), earlier["line"].lower()) for earlier in kept)
+            if len(kept) < 16 and len(text) >= 10 and all(score < 0.85 for score in scores):
                 kept.append(pick(line, "media_id frame_path line_no", line=text, outline_no=len(kept) + 1))
     return kept
 
@@ -369,7 +379,8 @@ def produce_full_job(tables):
 def narration_job(tables):
     for request in scripted(tables):
         if video := media(tables).get(request["video_id"]):
-            name, seconds = stem(video["path"]), request["target_seconds"] or int(round(video["duration"] or 0, 2)) or 60
+            name = stem(video["path"])
+            seconds = request["target_seconds"] or int(round(video["duration"] or 0, 2)) or 60
             names = dict(narration_file=f"{name}_narration.wav", video_file=f"{name}_narrated.mp4")
             yield pick(request, "job_id", **pace(request["script"], seconds), **names)
 
@@ -378,7 +389,8 @@ def violations(request):
     ranges = dict(noise_no=(0, 2**31 - 1), sample_every=(0.2, 5), scene_sensitivity=(0.05, 0.9))
     ranges |= dict(target_seconds=(20, 900), min_line_len=(3, 50), max_lines=(4, 40))
     holds = {name: low <= default(request[name], low) <= high for name, (low, high) in ranges.items()}
-    holds |= dict(script=len(request["script"] or "") >= 10, tell_mode=request["tell_mode"] in (None, "story", "script"))
+    holds["script"] = len(request["script"] or "") >= 10
+    holds["tell_mode"] = request["tell_mode"] in (None, "story", "script")
     return sorted(name for name in holds if not holds[name])
 
 

@@ -47,6 +47,16 @@ def issue_parse(tables):
         yield pick(issue, "issue_key fetch_id title description acceptance_criteria status assignee reporter")
 
 
+@model
+def issue_markdown(tables):
+    for issue in issues(tables):
+        key, shown = issue["issue_key"], {name: value or "N/A" for name, value in issue.items()}
+        people = "\n".join(f"**{name.title()}:** {shown[name]}" for name in ("status", "assignee", "reporter"))
+        texts = [f"## Description\n{shown['description']}", f"## Acceptance Criteria\n{shown['acceptance_criteria']}"]
+        page = "\n\n".join([f"# {key} — {issue['title']}", people, *texts])
+        yield dict(issue_key=key, file_path=f"docs/jira/{key}.md", markdown=page)
+
+
 @model
 def issue_kb_items(tables):
     for issue in issues(tables):
@@ -106,7 +116,8 @@ def poc_summary_job(tables):
 def poc_markdown(tables):
     for record in writeups(tables):
         steps, commands, problems, fixes, links, tags = (
-            [item or "" for item in record[name] or []] for name in "steps_taken commands issues fixes links tags".split()
+            [item or "" for item in record[name] or []]
+            for name in "steps_taken commands issues fixes links tags".split()
         )
         facts = {"POC Key": record["poc_key"], "Goal": record["goal"], "Context": record["context"] or ""}
         sections = {

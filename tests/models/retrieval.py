@@ -259,7 +259,9 @@ def ask_filtered_job(tables):
         hits = [hit for hit in by_cosine(tables, request) if all(meets(hit, *pair) for pair in conditions)][:6]
         notes = "\n".join(f"• {hit['doc_id'] or ''}#{hit['chunk'] or 0}" for hit in hits)
         yield pick(request, "request_id") | {
-            "citations": [dict(poc_key=h["poc_key"] or "", chunk_id=h["point_id"], doc_id=h["doc_id"] or "") for h in hits],
+            "citations": [
+                dict(poc_key=hit["poc_key"] or "", chunk_id=hit["point_id"], doc_id=hit["doc_id"] or "") for hit in hits
+            ],
             "answer_markdown": f"Top relevant notes:\n{notes}\n\nUse filters for exact POC key.",
         }
 
@@ -361,7 +363,7 @@ def corpus_question_answering(tables):
     ]
     for item in tables["benchmark"]:
         if (asked := word_counts(item["text"])).any():
-            cosines = [float(chunk["counts"] @ asked / math.sqrt(chunk["square"] * (asked @ asked))) for chunk in chunks]
+            cosines = [float(row["counts"] @ asked / math.sqrt(row["square"] * (asked @ asked))) for row in chunks]
             hits = [chunk | dict(score=round(cosine, 6)) for chunk, cosine in zip(chunks, cosines)]
             hits.sort(key=lambda hit: (-hit["score"], hit["doc_id"], hit["chunk"]))
             for rank, hit in enumerate([hit for hit in hits[:6] if hit["score"] >= 0.25], start=1):

@@ -132,7 +132,8 @@ def telemetry_parse(tables):
         front, _, digits = row["line"].rpartition(" - Line: ")
         parts = front.split(" - ", 3)
         message = json_object(parts[3]) if len(parts) == 4 and re.fullmatch("[0-9]+", digits) else None
-        ts, context = moment(dig(message, "TS", str), r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"), dig(message, "log_context")
+        ts = moment(dig(message, "TS", str), r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}")
+        context = dig(message, "log_context")
         if dig(message, "log_message") == "resource_monitor" and ts and dig(context, "function", str) is not None:
             start, end = (dig(context, f"proc.rss_mb_{side}", int, float) for side in ("start", "end"))
             yield pick(row, "host file_name line_no", level=parts[1], ts=ts, function_name=context["function"]) | {

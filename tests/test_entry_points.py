@@ -32,7 +32,8 @@ def test_every_job_has_a_command_with_help():
 
 
 def test_from_a_real_folder_to_cited_prompts(spark, tmp_path):
-    notes = {"deep er/tea ü.md": "Green tea steeps two minutes.", "prices.csv": "item,cost\n", "x.png": "?", "y.pdf": "?"}
+    notes = {"deep er/tea ü.md": "Green tea steeps two minutes.", "prices.csv": "item,cost\n"}
+    notes |= {"x.png": "?", "y.pdf": "?"}
     folder = write_files(tmp_path / "kitchen", notes)
     with zipfile.ZipFile(folder / "letter.docx", "w") as archive:
         archive.writestr("word/document.xml", '<d xmlns="w"><p><t>Dear </t><t>cook</t></p><p><t>Bye</t></p></d>')
@@ -43,7 +44,8 @@ def test_from_a_real_folder_to_cited_prompts(spark, tmp_path):
 
     for _ in range(2):
         run("ingest_folder", "--input-folder", folder, "--store-dir", store, "--provider", "hashing?dim=16")
-    run("model_embedding_job", "--data-dir", data_dir, "--store-dir", store, "--output-dir", store, "--provider", "hashing?dim=32")
+    in_place = ("--data-dir", data_dir, "--store-dir", store, "--output-dir", store)
+    run("model_embedding_job", *in_place, "--provider", "hashing?dim=32")
     run("compact_store", "--store-dir", store, "--result-dir", tmp_path / "sizes")
     run("ask_cited_job", "--data-dir", data_dir, "--store-dir", store, "--result-dir", tmp_path / "prompts")
 
@@ -74,7 +76,8 @@ def test_mixed_ingest_of_real_files(spark, tmp_path):
     feed = '{"text": "note"}\nbroken\n{"url": "u"}\n{"url": "unfetched"}'
     folder = write_files(tmp_path / "in", {"a.PDF": "paper", "sub/b.pdf": "too deep", "feed.jsonl": feed})
     pages_dir = add_rows(tmp_path, "kb_files", [dict(file_id=1, url="u", content=b"<p>page</p>")])
-    chunks = ingest_mixed(spark, folder, folder / "feed.jsonl", "docs", tmp_path / "store", pages_dir=pages_dir, reader=pages)
+    options = {"pages_dir": pages_dir, "reader": pages}
+    chunks = ingest_mixed(spark, folder, folder / "feed.jsonl", "docs", tmp_path / "store", **options)
     assert dict(chunks.select("type", "text").collect()) == {"pdf": "paper", "text": "note", "url": "page"}
 
 
@@ -83,7 +86,8 @@ def test_converting_csv_twice_leaves_one_output(spark, tmp_path, shared_header):
     folder = write_files(tmp_path / "in", {"a.csv": 'id,note\n007," a ""b"""\n', "sub/b.csv": "id,note\r\n8,\r\n"})
     for _ in range(2):
         convert_csv(spark, "nightly", folder, tmp_path / "out", shared_header=shared_header)
-    lines = sorted("".join(path.read_text() for path in published_files(spark, tmp_path / "out", "nightly")).splitlines())
+    paths = published_files(spark, tmp_path / "out", "nightly")
+    lines = sorted(line for path in paths for line in path.read_text().splitlines())
     assert list(map(json.loads, lines)) == [{"id": "007", "note": ' a "b"'}, {"id": "8"}]
 
 

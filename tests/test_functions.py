@@ -28,7 +28,8 @@ def random_texts(pieces, count=400, longest=12) -> list:
 
 
 PROSE = random_texts(["a", "B", "é", "ß", "😀", "3", "'", ".", "/", "_", " ", "\xa0", "\u2028", "\x1f", "\r", "\n", '"'])
-BYTES = random_texts([bytes([byte]) for byte in b"ab\x01\x80\xbf\xbd\xef\xed\xa0\xc2\xf0\x90"] + [b"\xef\xbf\xbd"], 3000)
+SINGLE_BYTES = [bytes([byte]) for byte in b"ab\x01\x80\xbf\xbd\xef\xed\xa0\xc2\xf0\x90"]
+BYTES = random_texts([*SINGLE_BYTES, b"\xef\xbf\xbd"], 3000)
 JSON = random_texts(["{", "}", '{"a":1}', '"a"', ":", ",", "[", "]", "1", "01", " ", "'", "NaN", "\n"], 5000, 5)
 LEAKS = random_texts(["1.", "23", "4", "a", "é", "@", ".co", "token", "=", " ", "\n", "-", "pan", "C:\\"], 5000)
 

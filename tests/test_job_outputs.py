@@ -142,6 +142,7 @@ def test_token_chunks_hold_each_document_whole(runs, tables, points):
         ("transcript_merge_job", "transcript_files", "{media_id}.txt", "{transcript}\n"),
         ("caption_transcript_job", "caption_files", "{video_code}.{media_id}.txt", "{transcript}\n"),
         ("short_video_job", "subtitle_files", "{job_id}.srt", "{srt}"),
+        ("subtitle_export_job", "speech_subtitle_files", "{media_id}.srt", "{srt}"),
         ("issue_to_plan_job", "issue_plan_documents", "{issue_key}-plan.md", "{plan_doc}"),
     ],
 )
@@ -165,7 +166,8 @@ def test_review_uids_are_dense_ordered_by_split_and_mixed(runs, files):
 
 def test_scenes_are_exported_with_a_header(runs, files):
     exported = [pick(row, "media_id clip") for row in csv_rows(files("scene_export_job", "scenes"))]
-    assert_same_rows(exported, [pick(row, "clip", media_id=str(row["media_id"])) for row in runs.rows("scene_export_job")])
+    scenes = [pick(row, "clip", media_id=str(row["media_id"])) for row in runs.rows("scene_export_job")]
+    assert_same_rows(exported, scenes)
 
 
 def test_call_logs_are_divided_by_day(runs, files):
@@ -226,7 +228,8 @@ def test_latency_estimates_are_near_their_ranks(runs, tables):
     for row in runs.rows("latency_quantiles"):
         values = latencies[row["function_name"]]
         for name, share in {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}.items():
-            first, last, slack = bisect_left(values, row[name]) + 1, bisect_right(values, row[name]), len(values) / 200 + 1
+            first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
+            slack = len(values) / 200 + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
@@ -245,7 +248,8 @@ def test_other_formats_are_extracted_or_explained(runs, tables):
 
 def test_batches_of_writes_may_come_in_any_order_or_twice(spark, tables, tmp_path):
     writes = tables["point_writes"]
-    early, late = add_rows(tmp_path / "a", "point_writes", writes[::2]), add_rows(tmp_path / "b", "point_writes", writes[1::2])
+    early = add_rows(tmp_path / "a", "point_writes", writes[::2])
+    late = add_rows(tmp_path / "b", "point_writes", writes[1::2])
     results = [point_upsert_job(spark, batch, tmp_path / "store") for batch in (late, early, late)]
     assert_same_rows(rows_of(results[-1]), retrieval.point_upsert_job(tables))
 

@@ -28,7 +28,10 @@ def test_sentiment_is_accurate_on_held_out_reviews(spark):
 @pytest.mark.parametrize("labels", [("pos", "neg", "neg"), ("pos",)])
 def test_sentiment_depends_on_the_text_alone(spark, tmp_path, labels):
     dice, telling = random.Random(1), {"pos": "superb", "neg": "dreary"}
-    training = {f"c/train/{label}/{no}_5.txt": f"a {telling[label]} film {dice.random()}" for no, label in enumerate(labels * 20)}
+    training = {
+        f"c/train/{label}/{no}_5.txt": f"a {telling[label]} film {dice.random()}"
+        for no, label in enumerate(labels * 20)
+    }
     others = {"c/test/pos/0_9.txt": "Superb!", "d/test/neg/1_1.txt": "Superb!", "c/train/unsup/2_0.txt": "so dreary"}
     others |= {"c/test/unsup/3_0.txt": "", "c/test/pos/4_9.txt": None, "c/README": "superb"}
     add_rows(tmp_path, "review_files", [dict(path=path, content=text) for path, text in (training | others).items()])
@@ -45,9 +48,11 @@ def test_generation_falls_back_and_a_rerun_asks_only_what_failed(spark, tmp_path
     def recovered():
         return lambda instructions, prompt: "second reply"
 
-    rows = [("answer", no, "be brief", prompt, "fallback") for no, prompt in enumerate(["fine", "fine", "mute", "down", None])]
+    prompts = ["fine", "fine", "mute", "down", None]
+    rows = [("answer", no, "be brief", prompt, "fallback") for no, prompt in enumerate(prompts)]
     tasks = frame(spark, "task string, item_id long, instructions string, prompt string, fallback string", rows)
-    first, second = (rows_of(generate(tasks, Workspace(spark, tmp_path), m).orderBy("item_id")) for m in (unreliable, recovered))
+    first = rows_of(generate(tasks, Workspace(spark, tmp_path), unreliable).orderBy("item_id"))
+    second = rows_of(generate(tasks, Workspace(spark, tmp_path), recovered).orderBy("item_id"))
     assert [row["origin"] for row in first] == ["model"] * 2 + ["fallback"] * 3
     assert [row["error"] for row in first[2:]] == ["empty reply", "KeyError: 'down'", None]
     assert [row["text"] for row in second] == ["first reply"] * 2 + ["second reply"] * 2 + ["fallback"]
@@ -61,7 +66,7 @@ def test_without_a_model_every_task_gets_its_fallback(runs, tables):
 
 
 def test_extractors_are_chosen_by_suffix(spark, tmp_path):
-    contents = {"a.REV": b"olleh", "b.py": b"\xff", "c.png": b"x", "d.rev": None, "e.txt": b"built in", "f.ini": b"\xe9"}
+    contents = {"a.REV": b"olleh", "b.py": b"\xff", "c.png": b"x", "d.rev": None, "e.txt": b"known", "f.ini": b"\xe9"}
     add_rows(tmp_path, "kb_files", [dict(file_id=no, path=p, content=c) for no, (p, c) in enumerate(contents.items())])
     extractors = {".rev": lambda: lambda content: content[::-1].decode(), ".ini": "text?encoding=latin-1"}
     found = other_format_extraction(spark, tmp_path, extractors=extractors).orderBy("path").select("status", "text")
@@ -81,7 +86,8 @@ def test_backfill_skips_what_is_known_or_done_and_retries_failures(spark, tmp_pa
 
     names = ["known", "talk", "silent", "broken"]
     kinds = {"talk": "video"}
-    add_rows(tmp_path, "media_files", [dict(media_id=no, path=n, kind=kinds.get(n, "audio")) for no, n in enumerate(names)])
+    files = [dict(media_id=no, path=name, kind=kinds.get(name, "audio")) for no, name in enumerate(names)]
+    add_rows(tmp_path, "media_files", files)
     add_rows(tmp_path, "speech_segments", [dict(media_id=0, seg_no=0), dict(media_id=1, seg_no=0, track="en")])
     add_rows(tmp_path, "screen_lines", [])
 

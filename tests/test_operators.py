@@ -125,13 +125,11 @@ def test_outline_looks_past_a_window_full_of_near_copies(spark, dice):
     assert dict(outlines.select("key", "kept.form").collect()) == {1: kept[:6], 2: ["only"]}
 
 
-@pytest.mark.parametrize("stretch_writes", [1, 4])
-def test_dimension_changes_are_found_across_stretches(spark, stretch_writes):
-    dims = {"steady": [2, 2, 2], "changing": [2, 2, 3, 3, 2, 2, 2, 3, 4, 4]}
-    rows = [(name, seq, [1.0] * dim) for name, series in dims.items() for seq, dim in enumerate(series)]
-    writes = frame(spark, "collection_name string, write_seq long, vector array<float>", rows * 2)
-    history = dimension_history(writes, stretch_writes).collect()
-    assert sorted(map(tuple, history)) == [("changing", 4, 4, 8), ("steady", 2, 0, 0)]
+def test_dimension_changes_are_found_across_stretches(uncoalesced):
+    dims = {"steady": [2, 2, 2], "changing": [2, 2, 3, 3, 2, 2, 2, 3, 4, 4] * 3}
+    rows = [(name, seq, dim) for name, series in dims.items() for seq, dim in enumerate(series)]
+    history = dimension_history(frame(uncoalesced, "collection_name string, write_seq long, dim int", rows * 2))
+    assert sorted(map(tuple, history.collect())) == [("changing", 4, 14, 28), ("steady", 2, 0, 0)]
 
 
 def test_calls_are_retried_and_failures_become_rows(spark):

@@ -9,9 +9,11 @@ from loreloom.operators.clustering import cluster, route_to_cells
 from loreloom.operators.matrices import COSINE, SQUARED_EUCLIDEAN, unit_rows
 from loreloom.operators.neighbours import Search
 from loreloom.plans.retrieval.index import GROUP, ann_search, search_index
+from loreloom.plans.retrieval.search import hybrid_retrieve
 from loreloom.sources.workspace import Workspace
 from tests.models import retrieval
 from tests.models.basics import grouped, ordered
+from tests.odd_rows import FIRST_ID
 from tests.support import assert_same_rows, frame, rows_of
 
 SMALL_TILES = {"tile_queries": 7, "tile_points": 150}
@@ -41,7 +43,10 @@ def queries(points) -> list[dict]:
     asked = [points[29]["vector"], *vectors(3, 20), *vectors(4, 2, dim=3)]
     rows = [("hot", vector) for vector in asked] + [("cold", asked[1]), ("unknown", asked[1])]
     tags = [["b3"], None, [], ["a1", "b2"], ["none"], [None]]
-    return [dict(key=key, query=no, k=(5, 1, 40, 900)[no % 4], vector=v, tags=tags[no % 6]) for no, (key, v) in enumerate(rows)]
+    return [
+        dict(key=key, query=no, k=(5, 1, 40, 900)[no % 4], vector=vector, tags=tags[no % 6])
+        for no, (key, vector) in enumerate(rows)
+    ]
 
 
 def brute_force(queries, points, metric=COSINE, min_score=-math.inf, tagged=False):
@@ -84,6 +89,14 @@ def test_corpus_search(spark, queries, points, tiling):
     assert_same_rows(rows_of(hits), brute_force(asked, corpus, min_score=0.9))
 
 
+def test_filtering_first_recovers_the_hits_beyond_the_candidate_cut(spark, runs, tables):
+    def found(rows):
+        return sorted(row["point_id"] for row in rows if row["request_id"] == FIRST_ID)
+
+    assert found(runs.rows("hybrid_retrieve")) == ["ring03"]
+    assert found(rows_of(hybrid_retrieve(spark, tables.folder, filter_first=True))) == ["ring03", "ring38", "ring45"]
+
+
 def test_unknown_metrics_are_refused():
     with pytest.raises(ValueError, match="metric"):
         Search(["query"], ["point"], "manhattan")
@@ -144,7 +157,7 @@ def test_groups_too_large_for_a_task_settle_the_same_way_every_time(spark, index
 
 
 def test_questions_visit_few_cells_and_find_their_neighbours(spark, index, members):
-    asked = [dict(key="hot", query=no, k=700 if no == 0 else 5, vector=v) for no, v in enumerate(vectors(7, 60, 16, 40))]
+    asked = [dict(key="hot", query=no, k=5 if no else 700, vector=v) for no, v in enumerate(vectors(7, 60, 16, 40))]
     requests = frame(spark, "query long, key string, k int, vector array<float>", asked).toDF(
         "request_id", "collection_name", "top_k", "question_vector"
     )
