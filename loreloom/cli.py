@@ -39,6 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result-dir", help="publish the returned rows here instead of showing the first ones")
         command.add_argument("--result-format", choices=RESULT_FORMATS, default="parquet")
         command.add_argument("--refuse-empty", action="store_true", help="fail instead of publishing no rows")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.set_defaults(function=function)
     return parser
 
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, function = options.pop("job"), options.pop("function")
     result_dir, result_format, refuse_empty = map(options.pop, ("result_dir", "result_format", "refuse_empty"))
-    spark = build_session(f"loreloom {name}")
+    spark = build_session(f"loreloom {name}", settings=dict(item.split("=", 1) for item in options.pop("conf")))
     result = function(spark, **options)
     if result_dir is None:
         result.show()

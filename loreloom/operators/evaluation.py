@@ -21,6 +21,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if is_narrow else scan
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are small but slow to process. Adaptive execution goes by bytes and would use few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def repeat_rows(rows: DataFrame, times: Column, name: str, stride: int = 10_000) -> DataFrame:
     """Repeat each row ``times`` times, counting from 0 in ``name``. Going by strides keeps every array short."""
     counted = rows.withColumn("_last", times.cast("long") - 1).where(F.col("_last") >= 0)

@@ -13,7 +13,11 @@ _LAST_SLOT = 100_000
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str], tolerance: float = 0.001) -> DataFrame:
-    """Merge the intervals of each key that overlap or lie within ``tolerance``; ``merged_no`` counts from 1."""
+    """Merge the intervals of each key that overlap or lie within ``tolerance``; ``merged_no`` counts from 1.
+
+    Other columns are taken to be the same for all intervals of a key, and are kept.
+    """
+    others = [F.first(name).alias(name) for name in intervals.columns if name not in (*keys, "start_s", "end_s")]
     in_order = Window.partitionBy(*keys).orderBy("start_s", "end_s")
     reach = F.max("end_s").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start_s") <= reach + tolerance, 0).otherwise(1)
@@ -21,7 +25,7 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], tolerance: float
         intervals.withColumn("_opens", opens)
         .withColumn("merged_no", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "merged_no")
-        .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"))
+        .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), *others)
     )
 
 

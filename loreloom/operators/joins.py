@@ -5,23 +5,26 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_GROUPS = 100_000
 
+# Up to this many groups are named in a filter, which lets Parquet skip the files and row groups of all others.
+LISTED_GROUPS = 32
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``facts`` to the few rows of their key, letting adaptive execution split the hot keys.
 
-    Spark splits a skewed partition only if both sides are shuffled for the join itself. A dimension that was just
-    grouped by the same key would keep that partitioning and so pin a hot key to one task; restating its key as an
-    expression prevents this.
+    Spark splits a skewed partition only if both sides are shuffled for the join itself and nothing later counts on
+    the join's partitioning. A dimension just grouped by the same key, or a grouping that follows, would pin a hot key
+    to one task. Restating the key as an expression, before and after the join, rules out both.
     """
     restated = {name: F.greatest(name, name) for name in on}
-    return facts.join(dimension.withColumns(restated), list(on), how)
+    return facts.join(dimension.withColumns(restated), list(on), how).withColumns(restated)
 
 
 @dataclass(frozen=True)
@@ -40,12 +43,16 @@ class Side:
 
 @dataclass(frozen=True)
 class Tiles:
-    """Both sides, ready to be joined or cogrouped on ``key``. Rows of one group meet in exactly one tile."""
+    """Both sides, ready to be joined or cogrouped on ``key``. Rows of one group meet in exactly one tile.
+
+    ``prune`` drops from any frame with the group columns those rows that are known to be in no tile.
+    """
 
     left: DataFrame
     right: DataFrame
     key: list[str]
     is_split: bool
+    prune: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def apply(self, function: Callable[[pa.Table, pa.Table], Mapping], schema: StructType) -> DataFrame:
         """Call ``function`` on every tile that has rows on both sides. It returns the columns of ``schema`` by name."""
@@ -78,6 +85,15 @@ def _grid(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
     return parts.withColumn("_tiles", F.col("_left_parts") * F.col("_right_parts")).where(F.col("_tiles") > 0)
 
 
+def _within(spark: SparkSession, groups: pa.Table) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps at least the rows of these few ``groups``, and needs no shuffle."""
+    names = groups.column_names
+    if len(groups) <= LISTED_GROUPS:
+        return lambda rows: rows.where(F.col(names[0]).isin(groups[names[0]].to_pylist()))
+    wanted = F.broadcast(spark.createDataFrame(groups))
+    return lambda rows: rows.join(wanted, names, "left_semi")
+
+
 def tile(
     left: Side, right: Side, on: Sequence[str], prune: bool = False, max_broadcast: int = BROADCAST_GROUPS
 ) -> Tiles:
@@ -90,13 +106,12 @@ def tile(
     grid = _grid(left, right, on)
     large = grid.where(F.col("_tiles") > 1)
     largest = (grid if prune else large).orderBy(F.desc("_tiles")).limit(max_broadcast + 1).toArrow()
-    spark, right_rows = grid.sparkSession, right.rows
-    if prune and len(largest) <= max_broadcast:
-        right_rows = right_rows.join(F.broadcast(spark.createDataFrame(largest, grid.schema)), on, "left_semi")
+    spark = grid.sparkSession
+    pruned = _within(spark, largest.select(on)) if prune and len(largest) <= max_broadcast else lambda rows: rows
 
     to_split = largest.filter(pc.field("_tiles") > 1)
     if len(to_split) == 0:
-        return Tiles(left.rows, right_rows, on, is_split=False)
+        return Tiles(left.rows, pruned(right.rows), on, is_split=False, prune=pruned)
     if len(to_split) <= max_broadcast:
         large = F.broadcast(spark.createDataFrame(to_split, grid.schema))
 
@@ -110,7 +125,8 @@ def tile(
 
     return Tiles(
         dealt(left.rows, left.key, "left", "right"),
-        dealt(right_rows, right.key, "right", "left"),
+        dealt(pruned(right.rows), right.key, "right", "left"),
         [*on, "_left_part", "_right_part"],
         is_split=True,
+        prune=pruned,
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loreloom.functions.similarity import code_points, gestalt_ratio, gestalt_similarity
+from loreloom.operators.evaluation import across_cores
 from loreloom.operators.joins import Side, lookup, tile
 from loreloom.operators.matrices import places_in_runs
 from loreloom.operators.ordering import first_per_group
@@ -85,9 +86,8 @@ def near_copy_pairs(lines: DataFrame, key: str, threshold: float = NEAR_COPY, ti
         .select(key, F.col("a.form").alias("line_a"), F.col("b.form").alias("line_b"))
         .distinct()
     )
-    return candidates.withColumn("similarity", gestalt_similarity("line_a", "line_b")).where(
-        F.col("similarity") >= threshold
-    )
+    measured = across_cores(candidates).withColumn("similarity", gestalt_similarity("line_a", "line_b"))
+    return measured.where(F.col("similarity") >= threshold)
 
 
 def _novel_positions(forms: Column, already_kept: Column, limit: int, threshold: float) -> Column:

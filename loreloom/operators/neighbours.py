@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loreloom.operators.joins import Side, Tiles, tile
+from loreloom.operators.joins import Side, Tiles, lookup, tile
 from loreloom.operators.matrices import COSINE, METRICS, best_pairs, without_surplus_copies
 from loreloom.operators.ordering import first_per_group
 from loreloom.session import materialize
@@ -51,9 +51,18 @@ class Search:
             raise ValueError("min_score applies to cosine only")
 
     def within_groups(
-        self, queries: DataFrame, points: DataFrame, on: Sequence[str], point_census: DataFrame | None = None
+        self,
+        queries: DataFrame,
+        points: DataFrame,
+        on: Sequence[str],
+        point_census: DataFrame | None = None,
+        payloads: DataFrame | None = None,
     ) -> DataFrame:
-        """The hits of each query among the points that equal it in the columns ``on``."""
+        """The hits of each query among the points that equal it in the columns ``on``.
+
+        ``payloads`` has the wide columns of the points. It is joined to the final hits, on the columns that it shares
+        with ``points``, and so does not travel to the tiles.
+        """
         tiles = tile(
             Side(queries, self.query_key, self.tile_queries),
             Side(points, self.point_key, self.tile_points, point_census),
@@ -62,7 +71,11 @@ class Search:
         )
         left, right = (side.withColumn("_length", F.size("vector")) for side in (tiles.left, tiles.right))
         hits = Tiles(left, right, [*tiles.key, "_length"], tiles.is_split).apply(*self._tile_scorer(queries, points))
-        return self.merge(hits) if tiles.is_split else hits
+        if tiles.is_split:
+            hits = self.merge(hits)
+        if payloads is None:
+            return hits
+        return lookup(hits, tiles.prune(payloads), [name for name in payloads.columns if name in points.columns])
 
     def over_corpus(self, queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
         """The ``k`` hits of each query among all points, whose vectors have one length.

@@ -1,12 +1,12 @@
 """Vector points in named collections: which writes count, and searching what they leave stored."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loreloom.functions.vectors import first_filled, is_usable
-from loreloom.operators.joins import lookup
 from loreloom.operators.neighbours import Search
 from loreloom.operators.ordering import latest
 from loreloom.operators.validation import check
@@ -54,14 +54,22 @@ class PointSet:
         """What a log of writes leaves stored: for each id, the storable write with the highest ``write_seq``."""
         return cls(latest(with_one_vector(writes).where(is_storable()), POINT_KEY, ["write_seq"]), writes)
 
-    def search(self, queries: DataFrame, *query_key: str, point_tags: Column | None = None, **options) -> DataFrame:
-        """The hits of each query in its collection; ``options`` are those of ``Search``. Payloads stay behind."""
-        tags = [] if point_tags is None else [point_tags.alias("tags")]
-        points = self.rows.select(*POINT_KEY, "write_seq", "vector", *tags)
-        search = Search(query_key, ["point_id"], **options)
-        return search.within_groups(queries.where(is_usable("vector")), points, ["collection_name"], self.log)
-
-    def with_payload(self, hits: DataFrame, *columns: str) -> DataFrame:
-        """Add payload ``columns`` to hits of ``search``."""
+    def search(
+        self,
+        queries: DataFrame,
+        *query_key: str,
+        payload: Sequence[str] = (),
+        point_tags: Column | None = None,
+        **options,
+    ) -> DataFrame:
+        """Each query's hits in its collection, with the columns ``payload``; ``options`` are those of ``Search``."""
         write_key = ["write_seq", *POINT_KEY]
-        return lookup(hits, self.log.select(*write_key, *columns).dropDuplicates(write_key), write_key)
+        tags = [] if point_tags is None else [point_tags.alias("tags")]
+        each_once = self.rows if self.log is self.rows else self.log.dropDuplicates(write_key)
+        return Search(query_key, ["point_id"], **options).within_groups(
+            queries.where(is_usable("vector")),
+            self.rows.select(*write_key, "vector", *tags),
+            ["collection_name"],
+            point_census=self.log,
+            payloads=each_once.select(*write_key, *payload) if payload else None,
+        )

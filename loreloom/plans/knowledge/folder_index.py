@@ -21,7 +21,6 @@ from loreloom.plans.knowledge.files import (
     FILE_KEY,
     UNSUPPORTED,
     VERSION_ORDER,
-    current_files,
     is_readable,
     paged_text,
     plain_text,
@@ -41,6 +40,11 @@ def check_files(files: DataFrame) -> DataFrame:
     return check(files, {"unsupported": ~is_supported, "unreadable": is_supported & ~is_readable()})
 
 
+def _checked_current_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions are checked before the newest is picked, so listing the quarantine shuffles no contents."""
+    return latest(check_files(read_table(spark, data_dir, "kb_files")), FILE_KEY, VERSION_ORDER)
+
+
 def _with_full_text(files: DataFrame) -> DataFrame:
     reader = F.col("reader")
     text = F.when(reader == "pages", paged_text()).when(reader == "html", html_to_markdown(plain_text()))
@@ -66,10 +70,10 @@ def window_chunks(files: DataFrame) -> DataFrame:
     return latest(chunks.withColumn("point_id", point_id("source", "chunk")), POINT_KEY, ["written_at", "file_id"])
 
 
-def index_files(files: DataFrame, workspace: Workspace, provider: Plugin = DEFAULT_PROVIDER) -> DataFrame:
-    """Index each folder's files into the collection of that name, and report the chunks per folder."""
-    readable = workspace.quarantine("files", check_files(files), *FILE_KEY)
-    indexed = CollectionStore(workspace).index(window_chunks(readable), provider)
+def index_files(checked: DataFrame, workspace: Workspace, provider: Plugin = DEFAULT_PROVIDER) -> DataFrame:
+    """Index each folder's checked files into the collection of that name, and report the chunks per folder."""
+    readable = workspace.quarantine("files", checked, *FILE_KEY)
+    indexed = CollectionStore(workspace).index(window_chunks(readable), provider, recreate=True)
     points = indexed.select(
         F.col("collection_name").alias("folder"), "point_id", "source", "chunk", "ext", "text", "vector"
     )
@@ -82,7 +86,7 @@ def folder_ingest_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, provider: Plugin = DEFAULT_PROVIDER
 ) -> DataFrame:
     """Index the knowledge folders: read files by type, cut overlapping chunks, embed them, upsert them by stable id."""
-    return index_files(current_files(spark, data_dir), Workspace(spark, output_dir), provider)
+    return index_files(_checked_current_files(spark, data_dir), Workspace(spark, output_dir), provider)
 
 
 @job
@@ -97,7 +101,7 @@ def ingest_folder(
 ) -> DataFrame:
     """Index a folder of real files, at any depth, into a stored collection. A rerun embeds only what has changed."""
     files = scan_folder(spark, input_folder, collection, reader=reader)
-    return index_files(materialize(files), Workspace(spark, store_dir), provider)
+    return index_files(check_files(materialize(files)), Workspace(spark, store_dir), provider)
 
 
 @job
@@ -113,7 +117,7 @@ def token_split_index_job(
     """Index every readable document, whole, as chunks of a chosen token size, and list the documents indexed."""
     texts = token_windows("full_text", chunk_tokens, overlap_tokens)
     workspace = Workspace(spark, output_dir)
-    readable = workspace.quarantine("files", check_files(current_files(spark, data_dir)), *FILE_KEY)
+    readable = workspace.quarantine("files", _checked_current_files(spark, data_dir), *FILE_KEY)
     chunks = _with_full_text(readable).select(
         F.col("folder").alias("collection_name"),
         F.col("path").alias("source"),

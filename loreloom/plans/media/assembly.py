@@ -67,12 +67,12 @@ def voice_mux_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 @job
-def dub_audio_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dub_audio_fit(spark: SparkSession, data_dir: str, *, tolerance: float = STRETCH_TOLERANCE) -> DataFrame:
     """Work out how far each voice track must be stretched to fit its video, and how often the music loops under it."""
     timed = accepted(check(_with_durations(spark, data_dir, "video", "voice", "music"), untimed("video", "voice")))
     video, voice = F.col("video.duration"), F.col("voice.duration")
     voice_ms, music_ms = (F.round(seconds * 1000).try_cast("long") for seconds in (voice, F.col("music.duration")))
-    stretched = F.abs(video - voice) > STRETCH_TOLERANCE
+    stretched = F.abs(video - voice) > tolerance
     loops = F.when(music_ms >= voice_ms, 1).otherwise(F.call_function("div", voice_ms, music_ms) + 1)
     return timed.select(
         "job_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.jobs import job
+from loreloom.operators.evaluation import across_cores
 from loreloom.operators.inference import call_each, compute_missing
 from loreloom.plans.media.probes import read_media, read_videos
 from loreloom.plans.media.speech import SPEECH_TRACK, recognised_speech
@@ -45,11 +46,10 @@ def backfill(
     if recogniser is None:
         outcomes = work.join(table.read(), "media_id", "left")
     else:
-        load, cores = resolve(recogniser), workspace.spark.sparkContext.defaultParallelism
+        load = resolve(recogniser)
 
         def recognise(files: DataFrame) -> DataFrame:
-            # A row is tiny but stands for minutes of work, so the number of tasks follows the cores.
-            found = call_each(files.repartition(cores, "media_id"), load, ["path", "duration"], RESULT_TYPES[task])
+            found = call_each(across_cores(files), load, ["path", "duration"], RESULT_TYPES[task])
             result = F.when(F.col("error").isNull(), F.coalesce("result", F.array()))
             return found.select("media_id", result.alias("result"), "error")
 

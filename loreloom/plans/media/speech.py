@@ -97,7 +97,8 @@ def caption_transcript_job(
     found = [F.when(has_code, F.col(name)).alias(name) for name in ("language", "transcript")]
     transcripts = workspace.publish("captions", joined.select("media_id", status.alias("status"), "video_code", *found))
 
-    # Two files may stem from one online video, so the code alone would not make names unique.
+    # The code alone would not do: two files may share it, and readers hide a name that starts with '_'.
+    file_name = render("video-{video_code}.{media_id}.txt")
     written = transcripts.where(F.col("status") == "ok")
-    workspace.publish_files("caption_files", written, render("{video_code}.{media_id}.txt"), render("{transcript}\n"))
+    workspace.publish_files("caption_files", written, file_name, render("{transcript}\n"))
     return transcripts

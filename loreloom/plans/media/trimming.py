@@ -77,9 +77,9 @@ def keep_segments(videos: DataFrame) -> DataFrame:
     """
     duration = F.col("duration")
     intervals = videos.where(duration.isNotNull()).select("media_id", "duration", F.inline_outer(detected_intervals()))
-    video = Window.partitionBy("media_id", "duration")
+    video = Window.partitionBy("media_id")
     in_order = video.orderBy("merged_no")
-    drops = merge_intervals(intervals, ["media_id", "duration"]).withColumns(
+    drops = merge_intervals(intervals, ["media_id"]).withColumns(
         {"resume": F.lag("end_s", 1, 0.0).over(in_order), "is_last": F.lead("merged_no").over(in_order).isNull()}
     )
     needs_stub = F.col("is_last") & (F.sum(F.size("keeps")).over(video) == 0)
@@ -87,7 +87,7 @@ def keep_segments(videos: DataFrame) -> DataFrame:
     listed = (
         drops.withColumn("keeps", _keeps_around_drop())
         .withColumn("keeps", F.when(needs_stub, stub).otherwise(F.col("keeps")))
-        .select("media_id", "duration", "merged_no", F.posexplode("keeps").alias("part", "keep"))
+        .select("media_id", "merged_no", F.posexplode("keeps").alias("part", "keep"))
     )
     return listed.select("media_id", F.row_number().over(video.orderBy("merged_no", "part")).alias("keep_no"), "keep.*")
 

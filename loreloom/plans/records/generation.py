@@ -10,6 +10,7 @@ from loreloom.functions.core import named
 from loreloom.functions.ids import fingerprint
 from loreloom.functions.text import first_non_empty, is_blank, render
 from loreloom.jobs import job
+from loreloom.operators.evaluation import across_cores
 from loreloom.operators.inference import call_each, compute_missing
 from loreloom.operators.joins import lookup
 from loreloom.operators.validation import accepted
@@ -84,9 +85,7 @@ def generate(
         distinct = tasks.where(F.col("prompt").isNotNull()).select("digest", "instructions", "prompt").distinct()
 
         def ask(prompts: DataFrame) -> DataFrame:
-            # Prompts are small and slow, so the number of tasks follows the cores and not the size of the data.
-            dealt = prompts.repartition(workspace.spark.sparkContext.defaultParallelism, "digest")
-            replies = call_each(dealt, load, ["instructions", "prompt"], "string", **call_options)
+            replies = call_each(across_cores(prompts), load, ["instructions", "prompt"], "string", **call_options)
             error = F.coalesce("error", F.when(is_blank("result"), "empty reply"))
             return replies.select("digest", *named(result=F.when(error.isNull(), F.col("result")), error=error))
 

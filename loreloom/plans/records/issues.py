@@ -94,11 +94,12 @@ def check_fetches(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
     return check(parsed.drop("body"), faults)
 
 
-def current_issues(good_fetches: DataFrame) -> DataFrame:
-    """One record per issue, from its latest good fetch."""
+def current_issues(good_fetches: DataFrame, whole_words: bool = False) -> DataFrame:
+    """One record per issue, from its latest good fetch. With ``whole_words``, "almanac notes" holds no criteria."""
+    criteria = rf"\b{CRITERIA}" if whole_words else CRITERIA
     newest = latest(good_fetches, ["issue_key"], ["fetched_at", "fetch_id"]).select("*", "reply.*").drop("reply")
     cleaned = newest.withColumns({"title": or_empty("title"), "description": strip(or_empty("description"))})
-    return cleaned.withColumn("acceptance_criteria", strip(F.regexp_extract("description", CRITERIA, 2)))
+    return cleaned.withColumn("acceptance_criteria", strip(F.regexp_extract("description", criteria, 2)))
 
 
 @job
@@ -110,12 +111,14 @@ def rich_text_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def issue_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def issue_parse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, whole_words: bool = False
+) -> DataFrame:
     """Parse tracker replies into one current record per issue, with its acceptance criteria."""
     checked = check_fetches(read_table(spark, data_dir, "issue_fetches"))
     parsed_once = materialize(checked.select("fetch_id", "fetched_at", "issue_key", "reply", REASONS))
     good = Workspace(spark, output_dir).quarantine("issue_fetches", parsed_once, "fetch_id")
-    return current_issues(good).select("issue_key", "fetch_id", *RECORD)
+    return current_issues(good, whole_words).select("issue_key", "fetch_id", *RECORD)
 
 
 @job
@@ -156,7 +159,7 @@ def plan_documents(issues: DataFrame, points: PointSet) -> DataFrame:
     """A plan per issue, listing its nearest sources and named after the first of them that is an issue."""
     wanted = named(vector=F.col("search_vector"), k=F.lit(PLAN_SOURCES))
     queries = issues.select("issue_key", "collection_name", *wanted)
-    hits = points.with_payload(points.search(queries, "issue_key", metric=SQUARED_EUCLIDEAN), "source")
+    hits = points.search(queries, "issue_key", payload=["source"], metric=SQUARED_EUCLIDEAN)
     found = hits.groupBy("issue_key").agg(collect_in_order(F.coalesce("source", F.lit("?")), "rank").alias("sources"))
 
     first_issue = F.get(F.filter("sources", lambda source: source.startswith(SOURCE_SCHEME)), 0)

@@ -149,7 +149,8 @@ def poc_docs_ingest_job(
     workspace = Workspace(spark, output_dir)
     checked = check_attachments(read_table(spark, data_dir, "poc_records"))
     attachments = workspace.quarantine("attachments", checked, "record_id", "doc_no")
-    chunks = attachments.select("*", "doc.doc_id", F.posexplode(packed_lines("doc.text")).alias("chunk", "text"))
+    texts = F.posexplode(packed_lines("doc.text")).alias("chunk", "text")
+    chunks = attachments.withColumn("doc_id", F.col("doc.doc_id")).select("*", texts)
     chunk_id = point_id(F.lit("attachment"), "record_id", "doc_no", "chunk")
     points = chunks.drop("doc").withColumns({"collection_name": F.lit(collection), "point_id": chunk_id})
     indexed = CollectionStore(workspace).index(points, provider)

@@ -83,17 +83,17 @@ def ask_routed_job(
     checked = check_requests(read_requests(spark, data_dir))
     requests = Workspace(spark, output_dir).quarantine("ask_requests", checked, "request_id")
     points = open_points(spark, data_dir, store_dir)
-    hits = nearest_points(requests, points, F.least("top_k", F.lit(LISTED_SOURCES)))
+    listed = F.least("top_k", F.lit(LISTED_SOURCES))
+    hits = nearest_points(requests, points, listed, payload=["doc_id", "title", "source"])
     line = render(
         "- [{id}] {name} (score={printed})",
         id=first_non_empty("point_id", "doc_id", render("s{rank}")),
         name=first_non_empty("title", "source", default="Untitled"),
         printed=F.format_number("score", 6),
     )
-    described = points.with_payload(hits, "doc_id", "title", "source")
     best_score = F.greatest(F.array_max("hits.score"), F.lit(0.0))
     sources = render("Sources:\n{lines}", lines=first_non_empty(F.array_join("hits.line", "\n"), default="(none)"))
-    return with_hits(requests, described, F.struct("score", line.alias("line"))).select(
+    return with_hits(requests, hits, F.struct("score", line.alias("line"))).select(
         "request_id", *named(best_score=best_score, route=route_of(best_score), sources=sources)
     )
 
@@ -114,15 +114,15 @@ def filtered_hits(requests: DataFrame, points: PointSet, k: int = FILTERED_HITS)
         F.filter(or_empty_list("meta"), lambda pair: ~pair["k"].isin(*COLUMN_FILTERS)),
         pairs(**{name: F.col(name) for name in COLUMN_FILTERS}),
     )
-    return points.search(as_queries(requests, k, tags=_tags(wanted)), "request_id", point_tags=_tags(offered))
+    queries = as_queries(requests, k, tags=_tags(wanted))
+    return points.search(queries, "request_id", payload=["poc_key", "doc_id", "chunk"], point_tags=_tags(offered))
 
 
 @job
 def ask_filtered_job(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Answer each question with citations of the nearest points that satisfy all its metadata filters."""
     requests = read_requests(spark, data_dir).where(is_usable("question_vector"))
-    points = open_points(spark, data_dir, store_dir)
-    hits = points.with_payload(filtered_hits(requests, points), "poc_key", "doc_id", "chunk")
+    hits = filtered_hits(requests, open_points(spark, data_dir, store_dir))
     citation = F.struct(*named(poc_key=or_empty("poc_key"), chunk_id=F.col("point_id"), doc_id=or_empty("doc_id")))
     note = render("• {doc_id}#{number}", number=F.coalesce("chunk", F.lit(0)))
     return with_hits(requests, hits, F.struct(*named(citation=citation, note=note))).select(
@@ -137,7 +137,7 @@ def ask_passages_job(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     """Build for each question a prompt that lists the ten nearest article passages with their titles and slugs."""
     requests = accepted(check_searchable(read_requests(spark, data_dir))).withColumn("question", strip("question"))
     points = open_points(spark, data_dir, store_dir)
-    hits = points.with_payload(nearest_points(requests, points, PASSAGES), "title", "doc_id", "text")
+    hits = nearest_points(requests, points, PASSAGES, payload=["title", "doc_id", "text"])
     return with_hits(requests, hits, render(PASSAGE)).select(
         "request_id",
         F.size("hits").alias("passages"),
@@ -157,7 +157,7 @@ def bounded_context_prompt(
     """Build each valid question's prompt from the texts of its hits, with the context cut to a fixed length."""
     requests = accepted(check_requests(read_requests(spark, data_dir)))
     points = open_points(spark, data_dir, store_dir)
-    hits = points.with_payload(nearest_points(requests, points), "text").where(F.col("text") != "")
+    hits = nearest_points(requests, points, payload=["text"]).where(F.col("text") != "")
     gathered = with_hits(requests, hits, F.col("text")).withColumn("joined", _joined(F.col("hits")))
     return gathered.withColumn("context", strip_end(cut("joined", max_length))).select(
         "request_id",

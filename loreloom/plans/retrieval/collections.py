@@ -90,7 +90,7 @@ def collection_recreate_job(spark: SparkSession, data_dir: str, output_dir: str
 
     survivors = last_writes(writes).where(survives)
     stored = store.upsert(survivors.select(*writes.columns, (F.col("recreations") > 0).alias("recreated")))
-    store.record_dimensions(stored, "recreated")
+    store.record_dimensions(stored, recreate=True, afresh="recreated")
     figures = named(points=F.count_if(survives), points_lost=F.count_if(~survives))
     return last_writes(narrow.drop("dim")).groupBy(history.columns).agg(*figures)
 
@@ -164,13 +164,13 @@ def model_embedding_job(
         *POINT_KEY, "write_seq", *PAYLOAD, F.size("vector").alias("previous_dim")
     )
     store = CollectionStore(Workspace(spark, output_dir))
-    indexed = store.index(chunks, provider, batch_size=batch_size)
+    indexed = store.index(chunks, provider, recreate=True, batch_size=batch_size)
     return indexed.select(*POINT_KEY, "previous_dim", F.size("vector").alias("dim"), "vector")
 
 
 @job
 def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Merge the versions of a collection store into one, so that reading it needs no shuffle; count its points."""
+    """Rewrite a store sorted by collection, so that a search reads only the collections asked; count its points."""
     store = CollectionStore(Workspace(spark, store_dir))
     store.table.compact()
     store.catalog.compact()

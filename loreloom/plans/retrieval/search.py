@@ -35,11 +35,9 @@ def vector_topk(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
 def ask_preview_job(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Search by squared Euclidean distance and show each hit as its number, its source and the start of its text."""
     points = open_points(spark, data_dir, store_dir)
-    hits = nearest_points(read_requests(spark, data_dir), points, metric=SQUARED_EUCLIDEAN)
+    hits = nearest_points(read_requests(spark, data_dir), points, metric=SQUARED_EUCLIDEAN, payload=["source", "text"])
     preview = render("[{rank}] {source}\n{start}...", start=cut("text", 600))
-    return points.with_payload(hits, "source", "text").select(
-        "request_id", "rank", "point_id", F.col("score").alias("distance"), preview.alias("preview")
-    )
+    return hits.select("request_id", "rank", "point_id", F.col("score").alias("distance"), preview.alias("preview"))
 
 
 def hybrid_hits(
@@ -63,9 +61,9 @@ def hybrid_hits(
     if filter_first:
         queries = queries.withColumn("tags", F.array_compact(F.array("wanted_ext")))
     file_types = F.array(F.lower("ext")) if filter_first else None
-    nearest = points.search(queries, "request_id", point_tags=file_types, min_score=min_score)
+    payload = ["text", "source", "chunk", "ext"]
     candidates = (
-        points.with_payload(nearest, "text", "source", "chunk", "ext")
+        points.search(queries, "request_id", payload=payload, point_tags=file_types, min_score=min_score)
         .withColumnRenamed("rank", "vector_rank")
         .where(F.col("wanted_ext").isNull() | (F.lower("ext") == F.col("wanted_ext")))
         .withColumn("fuzzy", word_set_similarity("question", "text"))

@@ -18,7 +18,12 @@ TUNING_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Text and vector work costs much per byte, so even small partitions are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The jobs build large expressions and add no JARs; these shorten planning and code generation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

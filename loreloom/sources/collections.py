@@ -40,7 +40,9 @@ class CollectionStore:
         log = self.table.log().where(F.col("dim").isNotNull())
         if self.catalog.exists:
             is_current = (F.col("dim") == F.col("dimension")) & (F.col("_version") >= F.col("since_version"))
-            listed = lookup(log, self.catalog.read(), ["collection_name"], "left")
+            # The join uses a copy of the name, so that a filter on the name itself still reaches the files.
+            entries = self.catalog.read().withColumnRenamed("collection_name", "entry")
+            listed = lookup(log.withColumn("entry", F.col("collection_name")), entries, ["entry"], "left")
             log = listed.where(F.coalesce(is_current, F.lit(True))).select(log.columns)
         rows = self.table.winners(log, POINT_KEY)
         return PointSet(rows, rows)
@@ -49,32 +51,42 @@ class CollectionStore:
         """Publish points, one row per id, and return them as stored. Columns that they lack are null."""
         return self.table.upsert(self._with_all_columns(points).withColumn("dim", F.array_size("vector")), label)
 
-    def record_dimensions(self, stored: DataFrame, recreated: str | None = None) -> None:
-        """Enter the collections of an upsert in the catalog, recreating those whose dimension has changed.
+    def record_dimensions(self, stored: DataFrame, recreate: bool, afresh: str | None = None) -> None:
+        """Enter the collections of an upsert in the catalog.
 
-        ``recreated`` names a boolean column that asks for a fresh start even at the same dimension.
+        A collection of another dimension starts over if ``recreate`` allows it. Otherwise this fails, and the new
+        points stay hidden. ``afresh`` names a boolean column that asks for a new start even at the same dimension.
         """
         written = stored.where(F.col("dim").isNotNull()).groupBy("collection_name")
         incoming = written.agg(
             F.max("dim").alias("dim"),
             F.max("_version").alias("version"),
-            F.bool_or(recreated or F.lit(False)).alias("afresh"),
+            F.bool_or(afresh or F.lit(False)).alias("afresh"),
         )
         is_new = F.col("dimension").isNull()
         starts_over = F.col("afresh") | (F.col("dim") != F.col("dimension"))
         changed = incoming.join(self.catalog.read(), "collection_name", "left").where(is_new | starts_over)
+        if not recreate and self.catalog.exists and (clash := changed.where(starts_over).first()):
+            raise ValueError(f"collection {clash.collection_name!r} has {clash.dimension} dimensions, not {clash.dim}")
         since = F.when(starts_over, F.col("version")).otherwise(0)
         self.catalog.upsert(
             changed.select("collection_name", F.col("dim").alias("dimension"), since.alias("since_version"))
         )
 
     def index(
-        self, chunks: DataFrame, provider: Plugin = DEFAULT_PROVIDER, *, label: str | None = None, batch_size: int = 64
+        self,
+        chunks: DataFrame,
+        provider: Plugin = DEFAULT_PROVIDER,
+        *,
+        recreate: bool = False,
+        label: str | None = None,
+        batch_size: int = 64,
     ) -> DataFrame:
         """Embed the ``text`` of ``chunks``, upsert them, and return the indexed ones with their ``vector``.
 
-        Chunks that get no vector are quarantined. Chunks that the same named provider has already stored unchanged
-        are not embedded again. A labelled batch of a stream skips that comparison, and so never reads the store.
+        Missing collections are created, and with ``recreate`` those of another dimension start over. Chunks that get
+        no vector are quarantined. Chunks that the same named provider has already stored unchanged are not embedded
+        again; a labelled batch of a stream skips that comparison, and so never reads the store.
         """
         is_first_write = not self.table.exists
         points = self._with_all_columns(chunks).withColumn(
@@ -95,7 +107,9 @@ class CollectionStore:
         refused = stored.where(F.col("dim").isNull()).select(*POINT_KEY, F.lit(["no_vector"]).alias(REASONS))
         quarantine = self.workspace.table("quarantine/embeddings", refused.schema, POINT_KEY)
         run_together(
-            stored.sparkSession, lambda: self.record_dimensions(stored), lambda: quarantine.upsert(refused, label)
+            stored.sparkSession,
+            lambda: self.record_dimensions(stored, recreate),
+            lambda: quarantine.upsert(refused, label),
         )
         if is_first_write:
             return stored.where(F.col("dim").isNotNull()).select(*chunks.columns, "vector")

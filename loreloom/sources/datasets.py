@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loreloom.operators.joins import lookup
 from loreloom.operators.ordering import latest
 
 _MARKERS = "_published"
@@ -163,7 +164,7 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """One row per key; with ``matching``, which has key columns only, just the rows that agree with one of its."""
-        log = self.log() if matching is None else self.log().join(matching, matching.columns, "left_semi")
+        log = self.log() if matching is None else lookup(self.log(), matching, matching.columns, "left_semi")
         return self.winners(log, self.key)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -177,16 +178,13 @@ class KeyedTable:
         if version is None:
             version = self.dataset.write(stamped, first=number, label=label)
             while self._is_even_run(recent := self.dataset.current[-self.MERGE_WIDTH :]):
-                self._merge(recent)
+                self.dataset.write(latest(self.log(recent), self.key, self.order), first=recent[0].first)
         return self.dataset.read(stamped.schema, [version])
 
     def compact(self) -> None:
-        """Merge all versions into one, after which reading needs no shuffle."""
-        if len(self.dataset.current) > 1:
-            self._merge(self.dataset.current)
+        """Rewrite the table as one version sorted by key: reading it needs no shuffle, and filters skip files."""
+        if self.exists:
+            self.dataset.write(latest(self.log(), self.key, self.order).orderBy(self.key))
 
     def _is_even_run(self, versions: Sequence[Version]) -> bool:
         return len(versions) == self.MERGE_WIDTH and len({version.number - version.first for version in versions}) == 1
-
-    def _merge(self, versions: Sequence[Version]) -> None:
-        self.dataset.write(latest(self.log(versions), self.key, self.order), first=versions[0].first)

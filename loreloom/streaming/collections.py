@@ -34,7 +34,7 @@ def index_arriving_files(files: DataFrame, workspace: Workspace, provider: Plugi
     store = CollectionStore(workspace)
 
     def index_batch(batch: DataFrame, label: str) -> None:
-        store.index(window_chunks(batch), provider, label=label)
+        store.index(window_chunks(batch), provider, recreate=True, label=label)
 
     run_stream(files.where(extension("path").isin(*WATCHED_SUFFIXES)), workspace, "files", index_batch, every)
     points = store.points().rows.withColumnRenamed("collection_name", "folder")

@@ -11,6 +11,7 @@ from loreloom.operators.embedding import QUESTION, hashing_provider
 from loreloom.plans.knowledge.csv_files import convert_csv
 from loreloom.plans.knowledge.explainers import explain_source
 from loreloom.plans.knowledge.mixed_sources import ingest_mixed
+from loreloom.plans.records.issues import issue_parse
 from loreloom.plans.records.reviews import collect_reviews
 from loreloom.streaming.collections import watch_folder
 from tests.support import add_rows, published, published_files, rows_of
@@ -62,6 +63,11 @@ def test_options_are_typed(spark, tmp_path):
     assert published(spark, tmp_path, "found") == [dict(doc_id=1, kinds=["extra"])]
 
 
+def test_criteria_can_be_sought_in_whole_words_only(spark, tables):
+    criteria = dict(issue_parse(spark, tables.folder, whole_words=True)["issue_key", "acceptance_criteria"].collect())
+    assert (criteria["ODD-0"], criteria["ODD-1"]) == ("bottom", "")
+
+
 def test_a_watched_folder_is_indexed_as_files_appear(spark, tmp_path):
     folder = write_files(tmp_path / "inbox", {"a.txt": "first", "skipped.csv": "a,b"})
     watch_folder(spark, folder, tmp_path / "store")

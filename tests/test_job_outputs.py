@@ -140,7 +140,7 @@ def test_token_chunks_hold_each_document_whole(runs, tables, points):
     "job_name, dataset, name, text",
     [
         ("transcript_merge_job", "transcript_files", "{media_id}.txt", "{transcript}\n"),
-        ("caption_transcript_job", "caption_files", "{video_code}.{media_id}.txt", "{transcript}\n"),
+        ("caption_transcript_job", "caption_files", "video-{video_code}.{media_id}.txt", "{transcript}\n"),
         ("short_video_job", "subtitle_files", "{job_id}.srt", "{srt}"),
         ("subtitle_export_job", "speech_subtitle_files", "{media_id}.srt", "{srt}"),
         ("issue_to_plan_job", "issue_plan_documents", "{issue_key}-plan.md", "{plan_doc}"),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from loreloom.jobs import all_jobs
 from loreloom.operators.joins import lookup
+from loreloom.plans.media.probes import read_videos
+from loreloom.plans.media.trimming import keep_segments, trimmed_timeline
 from loreloom.sources.tables import TABLES
 from tests.support import add_rows
 
@@ -28,13 +30,14 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)
 
 
-def test_a_hot_key_is_split_even_against_a_grouped_side(spark, plan_of):
+def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark, plan_of):
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     facts = session.range(60_000).withColumn("key", F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(0))
-    joined = lookup(facts, facts.groupBy("key").count(), ["key"])
+    joined = lookup(facts, facts.groupBy("key").count(), ["key"]).groupBy("key", "id").agg(F.max("count"))
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
 
@@ -45,6 +48,10 @@ def test_filters_reach_the_scan_and_a_transcript_takes_two_shuffles(plan_of):
     assert len(shuffles(plan)) == 2 and "Python" not in plan
 
 
+def test_trimming_takes_one_shuffle(spark, tables, plan_of):
+    assert len(shuffles(plan_of(trimmed_timeline(keep_segments(read_videos(spark, tables.folder)))))) == 1
+
+
 def test_search_moves_no_payload_and_forms_no_pairs(plan_of):
     plan = plan_of("vector_topk")
     assert not re.search("text#|CartesianProduct|NestedLoop", plan)

@@ -78,19 +78,28 @@ def test_indexing_embeds_only_changes_and_refuses_missing_vectors(spark, workspa
     assert [row["point_id"] for row in published(spark, workspace.root, "quarantine/embeddings")] == ["c"]
 
 
-def test_another_dimension_recreates_the_collection_in_one_step(spark, workspace, monkeypatch):
+def test_another_dimension_is_refused_or_recreates_the_collection(spark, workspace):
     CollectionStore(workspace).index(chunks(spark, a="a", b="b").union(chunks(spark, "other", z="z")), "hashing?dim=4")
-    with monkeypatch.context() as stopped_early:
-        stopped_early.setattr(CollectionStore, "record_dimensions", lambda *arguments: None)
-        CollectionStore(workspace).index(chunks(spark, a="a"), "hashing?dim=6")
+    with pytest.raises(ValueError, match="'notes' has 4 dimensions"):
+        CollectionStore(workspace).index(chunks(spark, a="a", y="y"), "hashing?dim=6")
     assert stored(spark, workspace) == {"a": ("a", 4), "b": ("b", 4), "z": ("z", 4)}
 
-    CollectionStore(workspace).index(chunks(spark, a="a"), "hashing?dim=6")
+    CollectionStore(workspace).index(chunks(spark, a="a"), "hashing?dim=6", recreate=True)
     assert stored(spark, workspace) == {"a": ("a", 6), "z": ("z", 4)}
-    CollectionStore(workspace).index(chunks(spark, c="c"), "hashing?dim=4")
+    CollectionStore(workspace).index(chunks(spark, c="c"), "hashing?dim=4", recreate=True)
     assert stored(spark, workspace) == {"c": ("c", 4), "z": ("z", 4)}
 
 
+def test_a_search_reads_vectors_and_payloads_of_the_asked_collections_only(spark, workspace, capsys):
+    store = CollectionStore(workspace)
+    store.index(chunks(spark, a="a").union(chunks(spark, "other", z="z")), "hashing?dim=2")
+    queries = frame(spark, "query int, collection_name string, k int, vector array<float>", [(1, "notes", 9, [1, 1])])
+    hits = store.points().search(queries, "query", payload=["text"])
+    hits.explain("formatted")
+    assert capsys.readouterr().out.count("EqualTo(collection_name,notes)") == 2
+    assert [hit["text"] for hit in rows_of(hits)] == ["a"]
+
+
 def test_a_missing_store_is_an_error(spark, workspace):
     with pytest.raises(FileNotFoundError):
         open_points(spark, "", workspace.root)
