@@ -12,6 +12,7 @@ SCORE_STEP = 1e-6
 # The most numbers that an intermediate matrix holds at a time.
 _BLOCK_CELLS = 1 << 21
 _LANE_DEPTH = 16
+_CROWD_POINTS = 64
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -92,7 +93,8 @@ def _shortlist(merits: np.ndarray, count: int, floor: float, slack: float) -> tu
     Columns are dealt into lanes. The ``count``-th best lane maximum is a bar that enough columns reach, so after one
     quick pass for the maxima only the few lanes that reach the bar are looked into.
     """
-    lanes = merits.reshape(len(merits), _LANE_DEPTH, -1)
+    has_many_lanes = merits.shape[1] // _LANE_DEPTH >= 4 * int(count)
+    lanes = merits.reshape(len(merits), _LANE_DEPTH if has_many_lanes else 1, -1)
     maxima = lanes.max(axis=1)
     bar = np.full((len(merits), 1), floor)
     if count <= maxima.shape[1]:
@@ -105,11 +107,11 @@ def _shortlist(merits: np.ndarray, count: int, floor: float, slack: float) -> tu
 def _merit_blocks(
     measure: _Cosine | _SquaredEuclidean, queries: pa.Table, points: pa.Table, layout: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """The estimated merits of the points, in the order ``layout``, for one block of queries after the other.
+    """The estimated merits of the point rows listed in ``layout``, for one block of queries after the other.
 
     Columns are padded to whole lanes. Padding, and points that a query may not see, have minus infinity.
     """
-    right = np.pad(measure.right[layout], ((0, -len(points) % _LANE_DEPTH), (0, 0)))
+    right = np.pad(measure.right[layout], ((0, -len(layout) % _LANE_DEPTH), (0, 0)))
     has_tags, has_cells = (name in queries.column_names for name in ("tags", "cells"))
     holders = _holders_by_tag(points["tags"].take(layout), queries["tags"]) if has_tags else None
     buffer = None
@@ -120,7 +122,7 @@ def _merit_blocks(
             _multiply_in_cells(left, right, queries["cells"][block], points["cell"].to_numpy()[layout], merits)
         else:
             np.matmul(left, right.T, out=merits)
-            merits[:, len(points) :] = -np.inf
+            merits[:, len(layout) :] = -np.inf
         if has_tags:
             _hide_untagged(merits, queries["tags"][block].to_pylist(), holders)
         yield block, merits
@@ -141,14 +143,19 @@ def places_in_runs(sorted_values: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
 
 
-def without_surplus_copies(points: pa.Table, count: int) -> pa.Table:
-    """Keep the first ``count`` points of each group with one and the same vector; later ones lose every tie."""
-    vectors = np.ascontiguousarray(pc.list_flatten(points["vector"])).reshape(len(points), -1)
+def _crowds(vectors: np.ndarray) -> list[np.ndarray]:
+    """The rows, in order, of each large group that has one and the same vector."""
     as_bytes = vectors.view(f"V{vectors.strides[0]}").ravel()
     order = np.argsort(as_bytes, kind="stable")
-    is_surplus = np.zeros(len(points), bool)
-    is_surplus[order[count:]] = as_bytes[order[count:]] == as_bytes[order[:-count]]
-    return points.filter(~is_surplus) if is_surplus.any() else points
+    borders = np.flatnonzero(np.r_[True, as_bytes[order[1:]] != as_bytes[order[:-1]], True])
+    return [order[borders[group] : borders[group + 1]] for group in np.flatnonzero(np.diff(borders) > _CROWD_POINTS)]
+
+
+def _hide_surplus_copies(merits: np.ndarray, crowd: np.ndarray, count: int) -> None:
+    """Leave each query the first ``count`` copies that it can see. Later ones would only crowd the shortlist."""
+    copies = merits.take(crowd, axis=1)
+    copies[np.cumsum(copies > -np.inf, axis=1, dtype=np.int32) > count] = -np.inf
+    merits[:, crowd] = copies
 
 
 def best_pairs(
@@ -160,11 +167,19 @@ def best_pairs(
     on which other rows share the tile.
     """
     measure = METRICS[metric](matrix(queries["vector"]), matrix(points["vector"]), precise=count_candidates)
-    layout = np.argsort(points["cell"].to_numpy()) if "cells" in queries.column_names else np.arange(len(points))
     wanted = queries["k"].to_numpy()
     floor = np.finfo(float).min if min_score is None else min_score - SCORE_STEP / 2
+    layout = np.argsort(points["cell"].to_numpy()) if "cells" in queries.column_names else np.arange(len(points))
+    crowds = [np.argsort(layout)[crowd] for crowd in _crowds(measure.points)]
+    if crowds and not (count_candidates or {"tags", "cells"} & set(queries.column_names)):
+        # All queries see the same copies, so the surplus need not even be multiplied.
+        layout, crowds = np.delete(layout, np.concatenate([crowd[wanted.max() :] for crowd in crowds])), []
+
     parts = []
     for block, merits in _merit_blocks(measure, queries, points, layout):
+        candidates = np.count_nonzero(merits >= floor, axis=1) if count_candidates else np.zeros(len(merits), int)
+        for crowd in crowds:
+            _hide_surplus_copies(merits, crowd, wanted[block].max())
         rows, columns = _shortlist(merits, wanted[block].max(), floor, SCORE_STEP + 2 * measure.error)
         rows, columns, exact = rows + block.start, layout[columns], np.empty(len(rows))
         for part in blocks(len(rows), measure.points.shape[1]):
@@ -174,7 +189,6 @@ def best_pairs(
         order, ranks = np.lexsort((columns, -measure.sign * scores, rows)), places_in_runs(rows) + 1
         is_hit = (ranks <= wanted[rows]) & (exact[order] >= floor)
         found = {"query_row": rows, "point_row": columns, "score": scores, "exact_score": exact}
-        if count_candidates:
-            found["candidates"] = np.count_nonzero(merits >= floor, axis=1)[rows - block.start]
+        found["candidates"] = candidates[rows - block.start]
         parts.append({name: values[order[is_hit]] for name, values in found.items()} | {"rank": ranks[is_hit]})
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from loreloom.operators import matrices
 from loreloom.operators.clustering import cluster, route_to_cells
 from loreloom.operators.matrices import COSINE, SQUARED_EUCLIDEAN, unit_rows
 from loreloom.operators.neighbours import Search
@@ -89,6 +91,23 @@ def test_corpus_search(spark, queries, points, tiling):
     assert_same_rows(rows_of(hits), brute_force(asked, corpus, min_score=0.9))
 
 
+@pytest.mark.parametrize("visibility", [None, "tags", "cells"])
+def test_a_tile_is_scored_the_same_in_many_small_blocks(monkeypatch, queries, points, visibility):
+    monkeypatch.setattr(matrices, "_BLOCK_CELLS", 2000)
+    asked, tile = ([r for r in rows if (r["key"], len(r["vector"])) == ("hot", 8)] for rows in (queries, points))
+    asked = [query | {"k": query["k"] % 9 + 1, "cells": [query["query"] % 7]} for query in asked]
+    tile = [point | {"cell": point["point"] % 7} for point in tile]
+    in_chunks = pa.Table.from_batches(pa.Table.from_pylist(asked).to_batches(max_chunksize=4))
+    columns = ["vector", "k", *filter(None, [visibility])]
+    found = matrices.best_pairs(in_chunks.select(columns), pa.Table.from_pylist(tile), COSINE, None, False)
+
+    if visibility == "cells":
+        asked = [query | {"tags": [f"b{query['cells'][0]}"]} for query in asked]
+    expected = brute_force(asked, tile, tagged=bool(visibility))
+    pairs = [(asked[q]["query"], tile[p]["point"]) for q, p in zip(found["query_row"], found["point_row"])]
+    assert pairs == [(hit["query"], hit["point"]) for hit in expected]
+
+
 def test_filtering_first_recovers_the_hits_beyond_the_candidate_cut(spark, runs, tables):
     def found(rows):
         return sorted(row["point_id"] for row in rows if row["request_id"] == FIRST_ID)
