@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Sequence
 
@@ -14,17 +15,32 @@ RESULT_FORMATS = {"parquet": PARQUET, "json": JSON_LINES, "csv": CSV}
 
 _PARSERS = {int: int, float: float, list: json.loads, dict: json.loads}
 
+# What the options mean that many jobs share.
+_MEANINGS = {
+    "data_dir": "the folder of the raw tables",
+    "output_dir": "where to store results, reports and quarantine; by default a new folder under spark.checkpoint.dir",
+    "store_dir": "the folder of a collection store",
+    "provider": "the embedding plug-in",
+    "commits": "publish the work in this many shares, so that a stop loses at most one",
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
+    "files_per_batch": "the most input files that one batch takes",
+}
+
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
     kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
-    if kind is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-    elif parameter.default is parameter.empty:
-        parser.add_argument(flag, type=_PARSERS.get(kind, str), required=True)
-    else:
-        hint = "as JSON" if kind in (list, dict) else "default: %(default)s"
-        parser.add_argument(flag, type=_PARSERS.get(kind, str), default=parameter.default, help=hint)
+    hints = [
+        _MEANINGS.get(parameter.name),
+        kind in (list, dict) and "as JSON",
+        parameter.default not in (None, parameter.empty) and "default: %(default)s",
+    ]
+    parser.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        required=parameter.default is parameter.empty,
+        default=parameter.default,
+        help="; ".join(filter(None, hints)),
+        **({"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS.get(kind, str)}),
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -46,6 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("loreloom").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     name, function = options.pop("job"), options.pop("function")
     result_dir, result_format, refuse_empty = map(options.pop, ("result_dir", "result_format", "refuse_empty"))

@@ -26,8 +26,11 @@ _CHARACTER = r"\A&(?:#\d+|#[xX]\p{XDigit}+|[a-z]+);"
 
 
 def without_tags(text: ColumnOrName) -> Column:
-    """Delete everything from a '<' to the next '>', even across lines."""
-    return F.regexp_replace(text, "<[^>]++>", "")
+    """Delete everything from a '<' to the next '>', even across lines.
+
+    What follows a '<' that is never closed is matched and put back, so that it is read once and not once per '<'.
+    """
+    return F.regexp_replace(text, r"<[^>]++>|(<[^>]*+\z)", "$1")
 
 
 def _numbered_character(escape: Column) -> Column:

@@ -5,6 +5,7 @@ Each write goes to a new, numbered subfolder. It becomes visible when an empty f
 job that stops leaves the previous result in place. A folder has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from loreloom.operators.joins import lookup
 from loreloom.operators.ordering import latest
 
+logger = logging.getLogger(__name__)
+
 _MARKERS = "_published"
 _VERSION_NAME = re.compile(r"v(\d+)-from(\d+)-[0-9a-f]+(?:-(.+))?")
 
@@ -105,6 +108,7 @@ class Dataset:
         file_system, marker = hadoop_path(self.spark, f"{self.root}/{_MARKERS}/{name}")
         file_system.create(marker, False).close()
         self.history.append(version)
+        logger.info("published %s", version.path)
         return version
 
     def write(

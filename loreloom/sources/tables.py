@@ -18,29 +18,34 @@ class Table(NamedTuple):
 
 
 TABLES = {
+    # Every version of the files in the knowledge folders. PDF and Word files come as the texts of their pages.
     "kb_files": Table(
         "file_id bigint, folder string, path string, modified_at timestamp_ntz, size_bytes bigint, content binary, "
         "page_texts array<string>, pdf_info struct<title: string, author: string, subject: string, keywords: string>, "
         "url string, http_status int",
         ("file_id",),
     ),
+    # The upserts sent to vector collections, ordered by write_seq. The vector comes under one of three names.
     "point_writes": Table(
         "write_seq bigint, collection_name string, point_id string, written_at timestamp_ntz, vector array<float>, "
         "embedding array<float>, vec_values array<float>, text string, source string, chunk int, ext string, "
         f"title string, doc_id string, poc_key string, meta {PAIRS}",
         ("write_seq",),
     ),
+    # Questions put to a collection, with their embedding and any recorded web search.
     "ask_requests": Table(
         "request_id bigint, asked_at timestamp_ntz, collection_name string, question string, "
         f"question_vector array<float>, top_k int, ext string, filters {PAIRS}, poc_key_hint string, "
         "web_fallback string, has_web_key boolean, web_results array<struct<title: string, content: string>>",
         ("request_id",),
     ),
+    # Replies of an issue tracker; body is JSON.
     "issue_fetches": Table(
         "fetch_id bigint, fetched_at timestamp_ntz, url string, http_status int, body string, "
         "collection_name string, search_vector array<float>",
         ("fetch_id",),
     ),
+    # Write-ups of proofs of concept, with attachments, a model's summary and a request to publish.
     "poc_records": Table(
         "record_id bigint, submitted_at timestamp_ntz, poc_key string, title string, goal string, context string, "
         "steps_taken array<string>, commands array<string>, issues array<string>, fixes array<string>, "
@@ -50,21 +55,25 @@ TABLES = {
         "audience: string>",
         ("record_id",),
     ),
+    # Video and audio files with the raw output of the probe (JSON) and of the detectors. Times are seconds.
     "media_files": Table(
         "media_id bigint, kind string, path string, size_bytes bigint, modified_at timestamp_ntz, probe string, "
         "title string, source_url string, silence_log string, black_log string, scene_cuts array<double>, "
         "extra_terms array<string>",
         ("media_id",),
     ),
+    # Recognised speech (track 'asr') and fetched captions (the track is their language).
     "speech_segments": Table(
         "media_id bigint, track string, seg_no int, start_s double, end_s double, text string, "
         "no_speech_prob double, received_at timestamp_ntz",
         ("media_id", "track", "seg_no"),
     ),
+    # Text read from video frames; bbox is x, y, width and height.
     "screen_lines": Table(
         "media_id bigint, frame_path string, line_no int, t0 double, t1 double, bbox array<int>, text string",
         ("media_id", "frame_path", "line_no"),
     ),
+    # Orders to produce a video, its thumbnails and a blog post. A null setting means the default.
     "content_requests": Table(
         "job_id bigint, requested_at timestamp_ntz, script string, video_id bigint, voice_id bigint, "
         "hook_video_id bigint, hook_voice_id bigint, music_id bigint, tail_id bigint, cut_mode string, "
@@ -74,17 +83,21 @@ TABLES = {
         "search_reply string",
         ("job_id",),
     ),
+    # Unpacked folders of labelled reviews and their lists of addresses.
     "review_files": Table("path string, content string", ("path",)),
+    # The lines of rotated service logs.
     "log_lines": Table(
         "host string, file_name string, line_no int, file_modified_at timestamp_ntz, line string",
         ("host", "file_name", "line_no"),
     ),
+    # Calls to costly functions, with what each gave without a cache; args and response are JSON.
     "service_calls": Table(
         "call_id bigint, started_at timestamp_ntz, host string, function_name string, tag string, args string, "
         "failed boolean, out_bytes bigint, response string, wall_s double, cpu_count int, "
         f"probe_start {_PROCESS_PROBE}, probe_end {_PROCESS_PROBE}, context_id string, cost decimal(10, 4)",
         ("call_id",),
     ),
+    # A raw corpus, questions to it, and fetched web pages.
     "documents": Table("doc_id bigint, text string", ("doc_id",)),
     "benchmark": Table("item_id bigint, text string", ("item_id",)),
     "pages": Table("page_id bigint, url string, html string", ("page_id",)),

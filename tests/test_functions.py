@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions import chunking, csv_text, json_trees, json_values, numbers, paths, similarity, text, times
 from loreloom.functions.ids import uuid5
-from loreloom.functions.markup import html_to_markdown
+from loreloom.functions.markup import html_to_markdown, without_tags
 from loreloom.functions.sensitive import SCREEN_PATTERNS, matched_kinds
 from tests.models import basics, knowledge, media, retrieval
 from tests.support import evaluate
@@ -43,6 +43,7 @@ LEAKS = random_texts(["1.", "23", "4", "a", "é", "@", ".co", "token", "=", " ",
         (text.title_case, basics.titled, PROSE),
         (text.decode_dropping, lambda raw: raw.decode(errors="ignore"), BYTES),
         (text.decode_replacing, lambda raw: raw.decode(errors="replace"), BYTES),
+        (without_tags, knowledge.untagged, random_texts(["<", ">", "a", "\n"])),
         (paths.extension, basics.suffix, PROSE),
         (paths.stem, basics.stem, PROSE),
         (uuid5, lambda name: str(uuid.uuid5(uuid.NAMESPACE_URL, name)), PROSE),
