@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loreloom.functions.core import named
+
 BROADCAST_GROUPS = 100_000
 
 # Up to this many groups are named in a filter, which lets Parquet skip the files and row groups of all others.
@@ -70,17 +72,13 @@ class Tiles:
 def _grid(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
     """For each group that both sides have, the number of parts that each side needs."""
 
-    def counted(side: Side, is_left: bool) -> DataFrame:
-        return (side.census or side.rows).select(*on, F.lit(is_left).alias("_is_left"))
+    def counted(side: Side) -> DataFrame:
+        return (side.census or side.rows).select(*on, *named(_left=F.lit(side is left), _right=F.lit(side is right)))
 
-    parts = (
-        counted(left, True)
-        .union(counted(right, False))
-        .groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_is_left") / left.tile_rows).alias("_left_parts"),
-            F.ceil(F.count_if(~F.col("_is_left")) / right.tile_rows).alias("_right_parts"),
-        )
+    both = counted(left) if left is right else counted(left).union(counted(right))
+    parts = both.groupBy(*on).agg(
+        F.ceil(F.count_if("_left") / left.tile_rows).alias("_left_parts"),
+        F.ceil(F.count_if("_right") / right.tile_rows).alias("_right_parts"),
     )
     return parts.withColumn("_tiles", F.col("_left_parts") * F.col("_right_parts")).where(F.col("_tiles") > 0)
 

@@ -20,7 +20,6 @@ NEAR_COPY = 0.85
 # Misreading 15% of a line leaves it about 40% of its trigrams in common. 48 bands of 3 MinHash values put such a
 # pair in a shared bucket 96 times in 100, and a pair with 50% in common 998 times in 1000.
 BANDS, HASHES_PER_BAND = 48, 3
-CENSUS_STEP = 32
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -71,9 +70,7 @@ def near_copy_pairs(lines: DataFrame, key: str, threshold: float = NEAR_COPY, ti
     entries = materialize(sketched.select(key, "form", "sketch.letters", buckets.alias("buckets"))).select(
         key, "form", "letters", F.length("form").alias("length"), F.explode("buckets").alias("bucket")
     )
-    # Counting one line in CENSUS_STEP is enough to spot the crowded buckets. All lines take part in the comparison.
-    census = entries.where(F.pmod(F.hash("form"), F.lit(CENSUS_STEP)) == 0)
-    side = Side(entries, ["form"], max(1, tile_lines // CENSUS_STEP), census)
+    side = Side(entries, ["form"], tile_lines)
     tiles = tile(side, side, ["bucket", key])
 
     may_differ = (1 - threshold) * (F.col("a.length") + F.col("b.length")) + 1e-6

@@ -44,12 +44,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="loreloom-")
     if context.getCheckpointDir() is None:

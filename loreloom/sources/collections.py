@@ -1,5 +1,6 @@
 """Vector collections stored as Parquet: the sink of the indexing jobs and a source for the searching ones."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from loreloom.operators.points import PAYLOAD, POINT_KEY, PointSet
 from loreloom.operators.validation import REASONS
 from loreloom.plugins import Plugin
 from loreloom.session import run_together
+from loreloom.sources.datasets import KeyedTable, Version
 from loreloom.sources.tables import PAIRS, read_table
 from loreloom.sources.workspace import Workspace
 
@@ -23,6 +25,25 @@ _POINTS = (
 _CATALOG = "collection_name string, dimension int, since_version bigint"
 
 
+class _PointTable(KeyedTable):
+    """Points, without those that have no vector or that the catalog hides. Merging versions drops them for good."""
+
+    def __init__(self, workspace: Workspace, catalog: KeyedTable):
+        order = ["write_seq", "written_at", "file_id"]
+        super().__init__(workspace.spark, workspace.path("points"), _POINTS, POINT_KEY, order)
+        self.catalog = catalog
+
+    def log(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        log = super().log(versions).where(F.col("dim").isNotNull())
+        if not self.catalog.exists:
+            return log
+        # The join uses a copy of the name, so that a filter on the name itself still reaches the files.
+        entries = self.catalog.read().withColumnRenamed("collection_name", "entry")
+        listed = lookup(log.withColumn("entry", F.col("collection_name")), entries, ["entry"], "left")
+        is_current = (F.col("dim") == F.col("dimension")) & (F.col("_version") >= F.col("since_version"))
+        return listed.where(F.coalesce(is_current, F.lit(True))).select(log.columns)
+
+
 class CollectionStore:
     """The collections of a workspace: a table of points, and a catalog with each collection's dimension.
 
@@ -32,19 +53,12 @@ class CollectionStore:
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
-        self.table = workspace.table("points", _POINTS, [*POINT_KEY, "dim"], ["write_seq", "written_at", "file_id"])
         self.catalog = workspace.table("catalog", _CATALOG, ["collection_name"])
+        self.table = _PointTable(workspace, self.catalog)
 
     def points(self) -> PointSet:
         """The points that are stored now."""
-        log = self.table.log().where(F.col("dim").isNotNull())
-        if self.catalog.exists:
-            is_current = (F.col("dim") == F.col("dimension")) & (F.col("_version") >= F.col("since_version"))
-            # The join uses a copy of the name, so that a filter on the name itself still reaches the files.
-            entries = self.catalog.read().withColumnRenamed("collection_name", "entry")
-            listed = lookup(log.withColumn("entry", F.col("collection_name")), entries, ["entry"], "left")
-            log = listed.where(F.coalesce(is_current, F.lit(True))).select(log.columns)
-        rows = self.table.winners(log, POINT_KEY)
+        rows = self.table.read()
         return PointSet(rows, rows)
 
     def upsert(self, points: DataFrame, label: str | None = None) -> DataFrame:

@@ -96,9 +96,9 @@ class Dataset:
                 kept.append(version)
         return kept[::-1]
 
-    def has(self, label: str) -> bool:
-        """Whether a version with this label was ever published."""
-        return any(version.label == label for version in self.history)
+    def find(self, label: str | None) -> Version | None:
+        """The version that was published under ``label``, if any, even if it has been replaced since."""
+        return next((version for version in self.history if label and version.label == label), None)
 
     def publish(self, write: Callable[[str], None], first: int = 1, label: str | None = None) -> Version:
         """Let ``write`` fill a new folder, then make it replace the versions from number ``first`` on."""
@@ -137,6 +137,10 @@ class Dataset:
         return self.spark.read.load(paths, self.format.name, schema, **self.format.options)
 
 
+def _with_version(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("_version", "long")
+
+
 class KeyedTable:
     """A stored table that takes upserts. For each key the row that is greatest in ``order`` wins, then the later.
 
@@ -160,30 +164,27 @@ class KeyedTable:
 
     def log(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """Every stored row, overwritten ones too."""
-        return self.dataset.read(StructType(list(self.schema)).add("_version", "long"), versions)
-
-    def winners(self, log: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The winning row of each ``key`` among rows of ``log()``. A single version needs no shuffle."""
-        return (latest(log, key, self.order) if len(self.dataset.current) > 1 else log).drop("_version")
+        return self.dataset.read(_with_version(self.schema), versions)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """One row per key; with ``matching``, which has key columns only, just the rows that agree with one of its."""
         log = self.log() if matching is None else lookup(self.log(), matching, matching.columns, "left_semi")
-        return self.winners(log, self.key)
+        has_rivals = len(self.dataset.current) > 1
+        return (latest(log, self.key, self.order) if has_rivals else log).drop("_version")
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Publish ``rows``, which hold each key at most once, and return them as stored, with their ``_version``.
 
         A batch whose ``label`` is already published is not written again, which makes a replay harmless.
         """
-        version = next((known for known in self.dataset.history if label and known.label == label), None)
-        number = self.dataset.next_number
-        stamped = rows.withColumn("_version", F.lit(number).cast("long"))
+        version = self.dataset.find(label)
         if version is None:
-            version = self.dataset.write(stamped, first=number, label=label)
             while self._is_even_run(recent := self.dataset.current[-self.MERGE_WIDTH :]):
                 self.dataset.write(latest(self.log(recent), self.key, self.order), first=recent[0].first)
-        return self.dataset.read(stamped.schema, [version])
+            number = self.dataset.next_number
+            stamped = rows.withColumn("_version", F.lit(number).cast("long"))
+            version = self.dataset.write(stamped, first=number, label=label)
+        return self.dataset.read(_with_version(rows.schema), [version])
 
     def compact(self) -> None:
         """Rewrite the table as one version sorted by key: reading it needs no shuffle, and filters skip files."""

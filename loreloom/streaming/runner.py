@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loreloom.session import is_local
 from loreloom.sources.workspace import Workspace
 
 # State has no time limit here, so it belongs on disk and not on the heap.
@@ -35,6 +36,17 @@ def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stream with: the user's own where there are any.
+
+    Every shuffle partition holds a state store and is never coalesced, so one machine gets one per core.
+    """
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 def run_stream(
     stream: DataFrame,
     workspace: Workspace,
@@ -60,8 +72,7 @@ def run_stream(
         .option("checkpointLocation", workspace.path(f"progress/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    defaults = {key: workspace.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-    with _STARTING, _with_settings(workspace.spark, defaults):
+    with _STARTING, _with_settings(workspace.spark, _stream_settings(workspace.spark)):
         query = writer.start()
     try:
         query.awaitTermination()

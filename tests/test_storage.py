@@ -74,7 +74,8 @@ def test_indexing_embeds_only_changes_and_refuses_missing_vectors(spark, workspa
     store = CollectionStore(workspace)
     store.index(chunks(spark, a="same", b="new", c=None), "hashing?dim=4")
     assert stored(spark, workspace) == {"a": ("same", 4), "b": ("new", 4), "c": ("kept", 4)}
-    assert {row["point_id"] for row in rows_of(store.table.log(store.table.dataset.history[-1:]))} == {"b", "c"}
+    last_write = store.table.dataset.read(versions=store.table.dataset.history[-1:])
+    assert {row["point_id"] for row in rows_of(last_write)} == {"b", "c"}
     assert [row["point_id"] for row in published(spark, workspace.root, "quarantine/embeddings")] == ["c"]
 
 
@@ -90,6 +91,18 @@ def test_another_dimension_is_refused_or_recreates_the_collection(spark, workspa
     assert stored(spark, workspace) == {"c": ("c", 4), "z": ("z", 4)}
 
 
+def test_merging_keeps_one_row_per_point_and_lets_no_hidden_row_win(spark, workspace, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MERGE_WIDTH", 2)
+    store = CollectionStore(workspace)
+    schema = "collection_name string, point_id string, write_seq long, text string, vector array<float>"
+    store.upsert(frame(spark, schema, [("mixed", "m", 2, "new", [1, 1, 1])]))
+    store.upsert(frame(spark, schema, [("mixed", "m", 1, "old", [1, 1])]))
+    store.index(chunks(spark, a="kept"), "hashing?dim=4")
+    store.index(chunks(spark, a=None), "hashing?dim=4")
+    store.table.compact()
+    assert sorted(point["text"] for point in rows_of(store.points().rows)) == ["kept", "new"]
+
+
 def test_a_search_reads_vectors_and_payloads_of_the_asked_collections_only(spark, workspace, capsys):
     store = CollectionStore(workspace)
     store.index(chunks(spark, a="a").union(chunks(spark, "other", z="z")), "hashing?dim=2")
