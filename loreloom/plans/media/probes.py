@@ -22,6 +22,11 @@ def _text_at(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, path, "string")
 
 
+def _whole_at(document: str, path: str) -> Column:
+    """A whole number, which probes write now as a number and now as a string."""
+    return _text_at(document, path).try_cast("int")
+
+
 def _duration(report: str) -> Column:
     seconds = parse_decimal(_text_at(report, "$.format.duration"))
     return let(seconds, lambda value: F.when((value > 0) & is_finite(value), value))
@@ -99,13 +104,13 @@ def with_media(requests: DataFrame, media: DataFrame, *roles: str) -> DataFrame:
 def media_probe_props(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each probe into size, duration, picture and audio properties, with safe defaults for what is missing."""
     has_picture = F.col("picture").isNotNull()
-    by_channels = F.when(F.try_variant_get("sound", "$.channels", "double") == 1, "mono").otherwise("stereo")
+    by_channels = F.when(_whole_at("sound", "$.channels") == 1, "mono").otherwise("stereo")
     properties = {
-        "width": F.try_variant_get("picture", "$.width", "int"),
-        "height": F.try_variant_get("picture", "$.height", "int"),
+        "width": _whole_at("picture", "$.width"),
+        "height": _whole_at("picture", "$.height"),
         "fps": F.col("fps"),
         "has_audio": F.col("has_audio"),
-        "sample_rate": F.coalesce(F.try_variant_get("sound", "$.sample_rate", "int"), F.lit(DEFAULT_SAMPLE_RATE)),
+        "sample_rate": F.coalesce(_whole_at("sound", "$.sample_rate"), F.lit(DEFAULT_SAMPLE_RATE)),
         "layout": first_non_empty(string_at("sound", "$.channel_layout"), by_channels),
     }
     status = F.when(has_picture, "ok").when(F.col("report").isNull(), "bad_probe").otherwise("no_video")

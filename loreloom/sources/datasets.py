@@ -44,6 +44,8 @@ CSV = Format(
     {
         "header": "true",
         "escape": '"',
+        # Left unset, this is NUL, which would then vanish from cells that hold a quote.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

@@ -80,14 +80,19 @@ def screens(tables):
     return {media_id: shown for (media_id,), shown in grouped(rows, "media_id").items()}
 
 
+def whole(value):
+    return int(value) if re.fullmatch("-?[0-9]+", str(value)) else None
+
+
 @model
 def media_probe_props(tables):
     for file in media(tables).values():
         sound = file["sound"]
-        details = dict(width=dig(file, "picture.width"), height=dig(file, "picture.height"), fps=file["fps"]) | {
+        details = {name: whole(dig(file["picture"], name)) for name in ("width", "height")} | {
+            "fps": file["fps"],
             "has_audio": sound is not None,
-            "sample_rate": int(default(decimal(str(dig(sound, "sample_rate"))), 44100)),
-            "layout": dig(sound, "channel_layout") or ("mono" if dig(sound, "channels") == 1 else "stereo"),
+            "sample_rate": default(whole(dig(sound, "sample_rate")), 44100),
+            "layout": dig(sound, "channel_layout", str) or ("mono" if whole(dig(sound, "channels")) == 1 else "stereo"),
         }
         yield (details if file["picture"] else dict.fromkeys(details)) | {
             "media_id": file["media_id"],

@@ -1,5 +1,6 @@
 """Versioned outputs, stored tables and the collection store."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -28,7 +29,7 @@ def test_a_failed_or_empty_write_leaves_the_last_result_current(spark, workspace
 
 
 def test_csv_keeps_awkward_text(spark, workspace):
-    texts = [' "a", b ', "c\r\nd\re\n", "\\", '\\"', "#e", "\t", "😀\x00"]
+    texts = ["".join(letters) for size in (1, 2, 3) for letters in product(' \n\r\t\0",\\#😀', repeat=size)]
     written = workspace.publish("texts", frame(spark, "text string", [(text,) for text in texts]), CSV)
     assert sorted(row["text"] for row in rows_of(written)) == sorted(texts)
 
