@@ -1,5 +1,6 @@
 """Near copies among short lines, by Ratcliff/Obershelp similarity. Lines are compared in their ``form`` column."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -90,18 +91,21 @@ def near_copy_pairs(lines: DataFrame, key: str, threshold: float = NEAR_COPY, ti
 def _novel_positions(forms: Column, already_kept: Column, limit: int, threshold: float) -> Column:
     """The positions of the first ``limit`` forms unlike all kept before them; the first ``already_kept`` are."""
 
-    def is_near_copy(form: str, kept: str) -> bool:
-        best_case = 2 * min(len(form), len(kept)) / max(1, len(form) + len(kept))
-        return best_case >= threshold and gestalt_ratio(form, kept) >= threshold
+    def with_letters(form: str) -> tuple[str, set]:
+        return form, {(letter, nth) for letter, count in Counter(form).items() for nth in range(count)}
+
+    def is_near_copy(form: str, letters: set, kept_form: str, kept_letters: set) -> bool:
+        best_case = 2 * len(letters & kept_letters) / max(1, len(form) + len(kept_form))
+        return best_case >= threshold and gestalt_ratio(form, kept_form) >= threshold
 
     def pick(candidates: list[str], settled: int) -> list[int]:
-        kept = list(range(settled))
-        for position in range(settled, len(candidates)):
-            if len(kept) >= limit:
+        kept = {}
+        for position, line in enumerate(map(with_letters, candidates)):
+            if position < settled or not any(is_near_copy(*line, *earlier) for earlier in reversed(kept.values())):
+                kept[position] = line
+            if len(kept) == limit:
                 break
-            if not any(is_near_copy(candidates[position], candidates[earlier]) for earlier in reversed(kept)):
-                kept.append(position)
-        return kept
+        return list(kept)
 
     @F.arrow_udf("array<int>")
     def pick_each(lists: pa.Array, counts: pa.Array) -> pa.Array:
