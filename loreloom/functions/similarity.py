@@ -1,7 +1,7 @@
 """String similarities that Spark has no expression for, as Arrow UDFs over candidate pairs."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,9 @@ from loreloom.functions.text import WHITE_SPACE, or_empty
 
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
+# The bits of a machine word, and the longest text for which a whole batch of pairs waits.
+_MACHINE_BITS, _MAX_STEPS = 64, 2000
+
 
 def code_points(text: str) -> np.ndarray:
     """The characters of the text as numbers."""
@@ -32,23 +35,43 @@ def common_subsequence_length(left: str, right: str) -> int:
     return len(longer) - (unmatched & everything).bit_count()
 
 
-def word_set_ratio(left: str, right: str) -> float:
-    """How alike the word sets of two texts are, from 0 to 1; order and repetition do not count.
+def common_subsequence_lengths(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
+    """The same for many pairs. Those whose shorter text fits a machine word advance together, a letter per step."""
+    texts = [sorted(pair, key=len) for pair in pairs]
+    widths, steps = np.array([[len(shorter), len(longer)] for shorter, longer in texts]).T
+    fits = (widths < _MACHINE_BITS) & (steps <= _MAX_STEPS)
+    lengths = np.array([0 if together else common_subsequence_length(*pair) for pair, together in zip(texts, fits)])
+
+    rows = np.flatnonzero(fits)[np.argsort(-steps[fits])]
+    patterns = code_points("".join(texts[row][0].ljust(_MACHINE_BITS) for row in rows)).reshape(-1, _MACHINE_BITS)
+    letters, starts = code_points("".join(texts[row][1] for row in rows)), np.cumsum(steps[rows]) - steps[rows]
+    unmatched = np.full(len(rows), ~np.uint64(0))
+    for step, active in enumerate(np.searchsorted(-steps[rows], -np.arange(steps[rows].max(initial=0)))):
+        equal = patterns[:active] == letters[starts[:active] + step, None]
+        state = unmatched[:active]
+        matches = state & np.packbits(equal, bitorder="little").view("<u8")
+        state[:] = (state + matches) | (state - matches)
+    lengths[rows] = np.bitwise_count(~unmatched & ((1 << widths[rows].astype(np.uint64)) - 1))
+    return lengths
+
+
+def word_set_ratios(lefts: Sequence[str], rights: Sequence[str]) -> np.ndarray:
+    """How alike the word sets of paired texts are, from 0 to 1; order and repetition do not count.
 
     Three strings are compared by their longest common subsequence: the sorted shared words, and those followed by
     either side's own words. All start alike, so only the own words need to be aligned.
     """
-    left_words, right_words = set(_WORD.findall(left)), set(_WORD.findall(right))
-    if not (left_words and right_words):
-        return 0.0
-    left_own, right_own = " ".join(sorted(left_words - right_words)), " ".join(sorted(right_words - left_words))
-    if not (left_own and right_own):
-        return 1.0
-    shared = len(" ".join(left_words & right_words))
-    lead = shared + 1 if shared else 0
-    against_shared = shared / (shared + lead + min(len(left_own), len(right_own)))
-    against_other = (lead + common_subsequence_length(left_own, right_own)) / (2 * lead + len(left_own + right_own))
-    return 2 * max(against_shared, against_other)
+    shared_lengths, own_words = [], []
+    for left, right in zip(lefts, rights):
+        left_words, right_words = set(_WORD.findall(left)), set(_WORD.findall(right))
+        shared_lengths.append(len(" ".join(left_words & right_words)))
+        own_words.append((" ".join(sorted(left_words - right_words)), " ".join(sorted(right_words - left_words))))
+
+    shared, own = np.array(shared_lengths), np.array([[len(left), len(right)] for left, right in own_words])
+    lead = shared + (shared > 0)
+    against_shared = shared / np.maximum(shared + lead + own.min(axis=1), 1)
+    against_other = (lead + common_subsequence_lengths(own_words)) / np.maximum(2 * lead + own.sum(axis=1), 1)
+    return np.where(own.min(axis=1) > 0, 2 * np.maximum(against_shared, against_other), shared > 0)
 
 
 def gestalt_ratio(left: str, right: str) -> float:
@@ -73,10 +96,10 @@ def gestalt_ratio(left: str, right: str) -> float:
     return 2 * matched / (len(left) + len(right)) if left or right else 1.0
 
 
-def _pairwise(measure: Callable[[str, str], float], left: ColumnOrName, right: ColumnOrName) -> Column:
+def _pairwise(measure: Callable[[list, list], Sequence[float]], left: ColumnOrName, right: ColumnOrName) -> Column:
     @F.arrow_udf("double")
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(map(measure, lefts.to_pylist(), rights.to_pylist()), pa.float64())
+        return pa.array(measure(lefts.to_pylist(), rights.to_pylist()), pa.float64())
 
     # Marked so that the optimizer does not copy the call into a filter and run it twice.
     return compare.asNondeterministic()(left, right)
@@ -84,9 +107,9 @@ def _pairwise(measure: Callable[[str, str], float], left: ColumnOrName, right: C
 
 def gestalt_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """``gestalt_ratio`` of two non-null text columns."""
-    return _pairwise(gestalt_ratio, left, right)
+    return _pairwise(lambda lefts, rights: list(map(gestalt_ratio, lefts, rights)), left, right)
 
 
 def word_set_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """``word_set_ratio`` of two text columns. Null text has no words."""
-    return _pairwise(word_set_ratio, or_empty(left), or_empty(right))
+    """``word_set_ratios`` of two text columns. Null text has no words."""
+    return _pairwise(word_set_ratios, or_empty(left), or_empty(right))

@@ -8,7 +8,6 @@ row per text, or a list in which None or an empty vector stands for a text that
 import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +23,39 @@ DEFAULT_PROVIDER = "hashing"
 Embedder = Callable[[list[str], str], Sequence]
 
 
+def _digest(word: bytes) -> bytes:
+    return hashlib.md5(word, usedforsecurity=False).digest()[:4]
+
+
+class _WordDigests(dict):
+    """Four bytes per word, remembered for a bounded number of pieces of text.
+
+    Cutting at ASCII separators is much quicker than a Unicode pattern, which is left the pieces not seen before.
+    """
+
+    CAPACITY = 1 << 20
+    SEPARATORS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.lower().encode().translate(self.SEPARATORS_TO_SPACES).split()))
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= self.CAPACITY:
+            self.clear()
+        letters = piece.decode()
+        words = [piece] if letters.isalnum() else map(str.encode, re.findall(r"[^\W_]+", letters))
+        return self.setdefault(piece, b"".join(map(_digest, words)))
+
+
 def hashing_provider(dim: int | str = 256) -> Embedder:
     """Count lower-cased words in ``dim`` buckets chosen by MD5. Needs no model and is the same on every machine.
 
     A text without words counts as a single word, so that every text has a direction.
     """
-    size = int(dim)
-    find_words = re.compile(r"[^\W_]+").findall
-
-    def digest(word: str) -> bytes:
-        return hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4]
-
-    # Splitting at white space is much quicker than the pattern, which is left the few pieces not seen before.
-    @lru_cache(maxsize=1 << 19)
-    def digests(piece: str) -> bytes:
-        return digest(piece) if piece.isalnum() else b"".join(map(digest, find_words(piece)))
+    size, digests = int(dim), _WordDigests()
 
     def count_words(texts: list[str], role: str) -> np.ndarray:
-        hashed = [b"".join(map(digests, text.lower().split())) or digest(text) for text in texts]
+        hashed = [digests.of_text(text) or _digest(text.encode()) for text in texts]
         row_starts = np.repeat(np.arange(len(texts)) * size, [len(found) // 4 for found in hashed])
         cells = row_starts + np.frombuffer(b"".join(hashed), "<u4") % size
         return np.bincount(cells, minlength=len(texts) * size).reshape(len(texts), size)

@@ -10,7 +10,7 @@ from difflib import SequenceMatcher
 
 import pytest
 import regex
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -122,17 +122,21 @@ SHORT = st.text("ab c😀", max_size=90)
 TREES = st.recursive(st.none() | st.booleans() | st.integers() | st.text(), lambda inner: st.lists(inner, max_size=3))
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.dictionaries(st.text(), TREES, max_size=4))
 def test_canonical_text_ignores_order_spacing_and_escapes(document):
     canonical = json_trees.canonical_text(json_trees.load_object(json.dumps(document, indent=2)))
     assert canonical == json.dumps(document, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-@given(SHORT, SHORT)
-def test_similarities_match_their_definitions(left, right):
-    assert similarity.gestalt_ratio(left, right) == SequenceMatcher(None, left, right, autojunk=False).ratio()
-    assert similarity.common_subsequence_length(left, right) == retrieval.subsequence_length(left, right)
-    assert similarity.word_set_ratio(left, right) == retrieval.fuzzy(left, right)
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.tuples(SHORT, SHORT), min_size=1, max_size=5))
+@example([("ab" * 31 + "a", "ba" * 40), ("ab" * 32, "ba" * 40), ("abc", "ca" * 1500), ("", "")])
+def test_similarities_match_their_definitions(pairs):
+    for left, right in pairs:
+        assert similarity.gestalt_ratio(left, right) == SequenceMatcher(None, left, right, autojunk=False).ratio()
+    assert list(similarity.common_subsequence_lengths(pairs)) == [retrieval.subsequence_length(*pair) for pair in pairs]
+    assert list(similarity.word_set_ratios(*zip(*pairs))) == [retrieval.fuzzy(*pair) for pair in pairs]
 
 
 def test_white_space_is_unicodes():
