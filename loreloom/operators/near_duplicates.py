@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loreloom.functions.core import named
 from loreloom.functions.similarity import code_points, gestalt_ratio, gestalt_similarity
-from loreloom.operators.evaluation import across_cores
+from loreloom.operators.evaluation import across_cores, with_computed
 from loreloom.operators.joins import Side, lookup, tile
 from loreloom.operators.matrices import places_in_runs
 from loreloom.operators.ordering import first_per_group
@@ -59,7 +60,7 @@ def _sketch(forms: pa.Array) -> pa.Array:
 def near_copy_pairs(lines: DataFrame, key: str, threshold: float = NEAR_COPY, tile_lines: int = 2048) -> DataFrame:
     """Pairs ``line_a`` < ``line_b`` of distinct forms of one ``key`` whose ``similarity`` reaches ``threshold``.
 
-    Only lines that share a MinHash bucket are compared, crowded buckets being tiled, and only those that pass two
+    Only lines that share a MinHash bucket are compared, crowded buckets being tiled, and only those that pass three
     lossless bounds are measured. Every pair returned is true; a few may be missed.
     """
     sketch = F.arrow_udf(_sketch, "struct<buckets: array<bigint>, letters: bigint>")
@@ -81,10 +82,13 @@ def near_copy_pairs(lines: DataFrame, key: str, threshold: float = NEAR_COPY, ti
         .where(F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= may_differ)
         .where(F.abs(F.col("a.length") - F.col("b.length")) <= may_differ)
         .where(F.col("a.form") < F.col("b.form"))
-        .select(key, F.col("a.form").alias("line_a"), F.col("b.form").alias("line_b"))
+        .select(key, *named(line_a=F.col("a.form"), line_b=F.col("b.form"), may_differ=may_differ.cast("int")))
         .distinct()
     )
-    measured = across_cores(candidates).withColumn("similarity", gestalt_similarity("line_a", "line_b"))
+    # The edit distance is at most the number of unmatched characters; Spark gives -1 beyond the limit.
+    edited = with_computed(candidates, edits=F.call_function("levenshtein", "line_a", "line_b", "may_differ"))
+    close = edited.where(F.col("edits") >= 0).select(key, "line_a", "line_b")
+    measured = across_cores(close).withColumn("similarity", gestalt_similarity("line_a", "line_b"))
     return measured.where(F.col("similarity") >= threshold)
 
 

@@ -15,7 +15,7 @@ from loreloom.operators.embedding import DEFAULT_PROVIDER
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.ordering import first_per_group, latest
 from loreloom.operators.points import POINT_KEY
-from loreloom.operators.validation import check
+from loreloom.operators.validation import accepted, check
 from loreloom.plans.knowledge.csv_files import preview_text
 from loreloom.plans.knowledge.files import (
     FILE_KEY,
@@ -27,7 +27,7 @@ from loreloom.plans.knowledge.files import (
     reader_name,
 )
 from loreloom.plugins import Plugin
-from loreloom.session import materialize
+from loreloom.session import materialize, run_together
 from loreloom.sources.collections import CollectionStore
 from loreloom.sources.folders import DEFAULT_READER, scan_folder
 from loreloom.sources.tables import read_table, without_resends
@@ -72,8 +72,11 @@ def window_chunks(files: DataFrame) -> DataFrame:
 
 def index_files(checked: DataFrame, workspace: Workspace, provider: Plugin = DEFAULT_PROVIDER) -> DataFrame:
     """Index each folder's checked files into the collection of that name, and report the chunks per folder."""
-    readable = workspace.quarantine("files", checked, *FILE_KEY)
-    indexed = CollectionStore(workspace).index(window_chunks(readable), provider, recreate=True)
+    indexed, _ = run_together(
+        workspace.spark,
+        lambda: CollectionStore(workspace).index(window_chunks(accepted(checked)), provider, recreate=True),
+        lambda: workspace.quarantine("files", checked, *FILE_KEY),
+    )
     points = indexed.select(
         F.col("collection_name").alias("folder"), "point_id", "source", "chunk", "ext", "text", "vector"
     )

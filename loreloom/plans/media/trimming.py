@@ -10,6 +10,7 @@ from loreloom.jobs import job
 from loreloom.operators.intervals import lay_end_to_end, merge_intervals
 from loreloom.operators.validation import check, missing
 from loreloom.plans.media.probes import read_videos
+from loreloom.session import run_together
 from loreloom.sources.tables import read_table
 from loreloom.sources.workspace import Workspace
 
@@ -99,8 +100,12 @@ def trimmed_timeline(keeps: DataFrame) -> DataFrame:
 
 def publish_cut_list(videos: DataFrame, workspace: Workspace) -> DataFrame:
     """Publish the keeps of ``videos``, quarantining those without a duration."""
-    timed = workspace.quarantine("videos", check(videos, missing("duration")), "media_id")
-    return workspace.publish("cut_list", keep_segments(timed))
+    cut_list, _ = run_together(
+        workspace.spark,
+        lambda: workspace.publish("cut_list", keep_segments(videos)),
+        lambda: workspace.quarantine("videos", check(videos, missing("duration")), "media_id"),
+    )
+    return cut_list
 
 
 @job

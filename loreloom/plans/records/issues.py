@@ -215,9 +215,10 @@ def issue_to_plan_job(
         workspace.publish_files("issue_plan_documents", plans, render("{issue_key}-plan.md"), "plan_doc")
         return plans
 
-    return run_together(
+    plans, _, _ = run_together(
         spark,
         write_plans,
         lambda: workspace.quarantine("issue_fetches", checked, "fetch_id"),
         lambda: CollectionStore(workspace).index(_item_points(issues), provider),
-    )[0]
+    )
+    return plans

@@ -11,6 +11,7 @@ from loreloom.operators.points import PointSet
 from loreloom.operators.validation import accepted
 from loreloom.plans.retrieval.requests import as_queries, check_requests, check_searchable, read_requests
 from loreloom.plans.retrieval.search import hybrid_hits, nearest_points
+from loreloom.session import run_together
 from loreloom.sources.collections import open_points
 from loreloom.sources.workspace import Workspace
 
@@ -65,8 +66,12 @@ def ask_cited_job(
 ) -> DataFrame:
     """Turn a table of questions into prompts with numbered citations, through hybrid retrieval."""
     checked = check_searchable(read_requests(spark, data_dir))
-    requests = Workspace(spark, output_dir).quarantine("cited_requests", checked, "request_id")
-    return cited_prompts(requests, open_points(spark, data_dir, store_dir))
+    prompts, _ = run_together(
+        spark,
+        lambda: cited_prompts(accepted(checked), open_points(spark, data_dir, store_dir)),
+        lambda: Workspace(spark, output_dir).quarantine("cited_requests", checked, "request_id"),
+    )
+    return prompts
 
 
 def route_of(best_score: Column) -> Column:
