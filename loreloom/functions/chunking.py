@@ -4,6 +4,8 @@ Windows are cut by one regular expression that looks ahead at a whole window and
 the text once, whereas ``substring`` would walk a UTF-8 text from its start for every window.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def _packing(closed: Column, current: Column, load: Column) -> Column:
     return F.struct(closed.alias("closed"), current.alias("current"), load.alias("load"))
 
 
-def _pack(items: Column, step) -> Column:
+def _pack(items: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Fold ``items`` over the closed chunks, the open one (null if there is none) and its load."""
     start = _packing(F.array().cast("array<string>"), F.lit(None).cast("string"), F.lit(0))
     return F.aggregate(items, start, step, lambda end: F.array_compact(F.array_append(end["closed"], end["current"])))

@@ -78,10 +78,10 @@ def ascii_literal(text: ColumnOrName) -> Column:
     return F.concat(F.lit('"'), F.when(text.rlike(r'[^ -~]|["\\]'), escaped).otherwise(text), F.lit('"'))
 
 
-def object_literal(members: dict[str, Column], keep_nulls: bool = False) -> Column:
+def object_literal(values: dict[str, Column], keep_nulls: bool = False) -> Column:
     """A JSON object from values that are already JSON text, with one space after each comma and colon."""
     pairs = [
         F.concat(F.lit(f'"{name}": '), F.coalesce(value, F.lit("null")) if keep_nulls else value)
-        for name, value in members.items()
+        for name, value in values.items()
     ]
     return F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}"))

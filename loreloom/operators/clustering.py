@@ -25,7 +25,7 @@ from loreloom.session import materialize
 
 MAX_TASK_POINTS = 32768
 
-# Cells have settled when moving the centres would raise the mean cosine by less than this. Every other pass raises
+# Cells have settled when moving the centres would raise the mean cosine by less than this. Any further pass raises
 # it by at least as much, and it cannot exceed 1, so the passes end.
 SETTLED_GAIN = 0.008
 
@@ -34,8 +34,11 @@ _FIXED_POINT = float(1 << 24)
 
 
 class Cells(NamedTuple):
-    """``centres`` has one row per cell, with its ``centre``, ``size`` and ``cohesion``, the members' mean cosine to
-    the centre. ``members`` has the points, each with its ``cell``. Cells count from 0 within a group."""
+    """Groups of points divided into cells, which count from 0 within a group.
+
+    ``centres`` has one row per cell, with its ``centre``, ``size`` and ``cohesion``, the members' mean cosine to the
+    centre. ``members`` has the points, each with its ``cell``.
+    """
 
     centres: DataFrame
     members: DataFrame

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loreloom.functions.core import named
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are evaluated exactly once per row.
@@ -11,7 +13,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     would be parsed again for each condition. The output of a generator is never copied, while filters on the other
     columns still reach the scan.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
 
 
 def spread(scan: DataFrame) -> DataFrame:

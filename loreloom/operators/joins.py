@@ -73,7 +73,8 @@ def _grid(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
     """For each group that both sides have, the number of parts that each side needs."""
 
     def counted(side: Side) -> DataFrame:
-        return (side.census or side.rows).select(*on, *named(_left=F.lit(side is left), _right=F.lit(side is right)))
+        rows = side.rows if side.census is None else side.census
+        return rows.select(*on, *named(_left=F.lit(side is left), _right=F.lit(side is right)))
 
     both = counted(left) if left is right else counted(left).union(counted(right))
     parts = both.groupBy(*on).agg(

@@ -6,7 +6,7 @@ lists are merged. Scores are rounded to six decimals and ties go to the lower po
 independent of the partitioning.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loreloom.functions.core import ColumnOrName
 from loreloom.operators.joins import Side, Tiles, lookup, tile
 from loreloom.operators.matrices import COSINE, METRICS, best_pairs
 from loreloom.operators.ordering import first_per_group
@@ -106,10 +107,10 @@ class Search:
             merged["candidates"] = F.sum(F.when(F.col("rank") == 1, F.col("candidates"))).over(per_query)
         return hits.withColumns(merged).where(F.col("rank") <= F.col("k"))
 
-    def _best_first(self) -> list:
+    def _best_first(self) -> list[ColumnOrName]:
         return [F.desc("score") if self.metric == COSINE else F.asc("score"), *self.point_key]
 
-    def _tile_scorer(self, queries: DataFrame, points: DataFrame):
+    def _tile_scorer(self, queries: DataFrame, points: DataFrame) -> tuple[Callable, StructType]:
         """The function that turns one tile into hits, and the schema of those."""
         from_query = [name for name in queries.columns if name not in ("vector", "tags", "cells")]
         from_point = [name for name in points.columns if name not in ("vector", "tags", *from_query)]

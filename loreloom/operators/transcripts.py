@@ -14,7 +14,7 @@ overlap per run. It never sees single segments, and holds little more than the t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import ColumnOrName, collect_in_order, let
+from loreloom.functions.core import ColumnOrName, collect_in_order, let, named
 from loreloom.functions.text import non_empty, sentence_per_line, words
 
 MAX_OVERLAP = 12
@@ -26,7 +26,7 @@ RUNS = f"array<{_RUN}>"
 
 
 def _struct(**fields: Column) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.struct(*named(**fields))
 
 
 def _last(items: Column, count: Column | int) -> Column:

@@ -1,6 +1,6 @@
 """Indexing whole folders as overlapping chunks, and planning what a changed file needs re-indexed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.chunking import count_tokens, stripped_windows, token_windows
@@ -151,7 +151,7 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     chunks_at = {age: F.max(F.when(F.col("age") == age, stripped_windows(plain_text()))) for age in (1, 2)}
     paired = last_two.groupBy(FILE_KEY).agg(chunks_at[1].alias("new"), or_empty_list(chunks_at[2]).alias("old"))
 
-    def decide(new, old):
+    def decide(new: Column, old: Column) -> Column:
         action = F.when(old.isNull(), "add").when(new.isNull(), "stale").when(new == old, "keep").otherwise("replace")
         is_unseen = F.coalesce(F.array_contains("unseen", new), F.lit(False))
         return F.struct(action.alias("action"), is_unseen.alias("needs_embedding"))

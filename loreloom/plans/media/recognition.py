@@ -68,7 +68,10 @@ def media_recognition_backfill(
     screen: Plugin | None = None,
     commits: int = 8,
 ) -> DataFrame:
-    """Run speech and screen-text recognisers over the files that lack segments or lines, resuming after a stop."""
+    """Run speech and screen-text recognisers over the files that lack segments or lines, resuming after a stop.
+
+    This returns each file's status; ``backfilled_segments`` and ``backfilled_lines`` give the recognised rows.
+    """
     workspace = Workspace(spark, output_dir)
     media, videos = read_media(spark, data_dir), read_videos(spark, data_dir)
     heard, seen = run_together(
