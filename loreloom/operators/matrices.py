@@ -87,57 +87,6 @@ def _hide_untagged(merits: np.ndarray, wanted_tags: list, holders: dict[str, np.
             row[holding] = visible
 
 
-def _shortlist(merits: np.ndarray, count: int, floor: float, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns that include all merits within ``slack`` of both ``floor`` and a row's ``count`` best.
-
-    Columns are dealt into lanes. The ``count``-th best lane maximum is a bar that enough columns reach, so after one
-    quick pass for the maxima only the few lanes that reach the bar are looked into.
-    """
-    has_many_lanes = merits.shape[1] // _LANE_DEPTH >= 4 * int(count)
-    lanes = merits.reshape(len(merits), _LANE_DEPTH if has_many_lanes else 1, -1)
-    maxima = lanes.max(axis=1)
-    bar = np.full((len(merits), 1), floor)
-    if count <= maxima.shape[1]:
-        bar = np.maximum(bar, np.partition(maxima, -count, axis=1)[:, [-count]])
-    rows, lane = np.nonzero(maxima >= bar - slack)
-    found, depth = np.nonzero(lanes[rows, :, lane] >= bar[rows] - slack)
-    return rows[found], depth * maxima.shape[1] + lane[found]
-
-
-def _merit_blocks(
-    measure: _Cosine | _SquaredEuclidean, queries: pa.Table, points: pa.Table, layout: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """The estimated merits of the point rows listed in ``layout``, for one block of queries after the other.
-
-    Columns are padded to whole lanes. Padding, and points that a query may not see, have minus infinity.
-    """
-    right = np.pad(measure.right[layout], ((0, -len(layout) % _LANE_DEPTH), (0, 0)))
-    has_tags, has_cells = (name in queries.column_names for name in ("tags", "cells"))
-    holders = _holders_by_tag(points["tags"].take(layout), queries["tags"]) if has_tags else None
-    buffer = None
-    for block in blocks(len(queries), len(right)):
-        left = measure.left[block]
-        merits = buffer = np.empty((len(left), len(right)), left.dtype) if buffer is None else buffer[: len(left)]
-        if has_cells:
-            _multiply_in_cells(left, right, queries["cells"][block], points["cell"].to_numpy()[layout], merits)
-        else:
-            np.matmul(left, right.T, out=merits)
-            merits[:, len(layout) :] = -np.inf
-        if has_tags:
-            _hide_untagged(merits, queries["tags"][block].to_pylist(), holders)
-        yield block, merits
-
-
-def _multiply_in_cells(
-    left: np.ndarray, right: np.ndarray, visits: pa.ChunkedArray, sorted_cells: np.ndarray, merits: np.ndarray
-) -> None:
-    merits.fill(-np.inf)
-    visitors, visited = pc.list_parent_indices(visits).to_numpy(), pc.list_flatten(visits).to_numpy()
-    for cell in np.unique(visited):
-        rows, members = visitors[visited == cell], slice(*np.searchsorted(sorted_cells, [cell, cell + 1]))
-        merits[rows, members] = left[rows] @ right[members].T
-
-
 def places_in_runs(sorted_values: np.ndarray) -> np.ndarray:
     """For each value, how many equal ones come before it."""
     return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)
@@ -158,37 +107,102 @@ def _hide_surplus_copies(merits: np.ndarray, crowd: np.ndarray, count: int) -> N
     merits[:, crowd] = copies
 
 
+def _meetings(queries: pa.Table, points: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query rows and the point rows to compare them with: each cell's visitors and members, or else all with all."""
+    if "cells" not in queries.column_names:
+        yield np.arange(len(queries)), np.arange(len(points))
+        return
+    visitors = pc.list_parent_indices(queries["cells"]).to_numpy()
+    visited, homes = pc.list_flatten(queries["cells"]).to_numpy(), points["cell"].to_numpy()
+    for cell in np.intersect1d(visited, homes):
+        yield visitors[visited == cell], np.flatnonzero(homes == cell)
+
+
+def _merit_blocks(
+    measure: _Cosine | _SquaredEuclidean, queries: pa.Table, points: pa.Table, count_from: float | None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | int]]:
+    """Query rows, point rows, their estimated merits, and how many of each query's merits reach ``count_from``.
+
+    Columns are padded to whole lanes. Padding, and points that a query may not see or cannot need, have minus infinity.
+    """
+    wanted, has_tags = queries["k"].to_numpy(), "tags" in queries.column_names
+    scratch = np.empty(max(_BLOCK_CELLS, len(points) + _LANE_DEPTH), measure.left.dtype)
+    for query_rows, point_rows in _meetings(queries, points):
+        crowds = _crowds(measure.points[point_rows])
+        if crowds and not has_tags and count_from is None:
+            # All queries see the same copies, so the surplus need not even be multiplied.
+            point_rows, crowds = np.delete(point_rows, np.concatenate([crowd[wanted.max() :] for crowd in crowds])), []
+        right = measure.right[np.append(point_rows, np.zeros(-len(point_rows) % _LANE_DEPTH, int))]
+        holders = _holders_by_tag(points["tags"].take(point_rows), queries["tags"]) if has_tags else None
+
+        for rows in (query_rows[block] for block in blocks(len(query_rows), len(right))):
+            merits = scratch[: len(rows) * len(right)].reshape(len(rows), -1)
+            np.matmul(measure.left[rows], right.T, out=merits)
+            merits[:, len(point_rows) :] = -np.inf
+            if has_tags:
+                _hide_untagged(merits, queries["tags"].take(rows).to_pylist(), holders)
+            counts = 0 if count_from is None else np.count_nonzero(merits >= count_from, axis=1)
+            for crowd in crowds:
+                _hide_surplus_copies(merits, crowd, wanted[rows].max())
+            yield rows, point_rows, merits, counts
+
+
+class _Shortlist:
+    """The pairs whose merit is within ``slack`` of a query's bar, a merit that ``wanted`` points are known to reach."""
+
+    def __init__(self, wanted: np.ndarray, floor: float, slack: float):
+        self.wanted, self.bars, self.slack = wanted.astype(np.int64), np.full(len(wanted), floor), slack
+        self.found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+
+    def add(self, query_rows: np.ndarray, point_rows: np.ndarray, merits: np.ndarray) -> None:
+        """Deal the columns into lanes, raise the bars by their maxima, and look only into lanes that reach them."""
+        wanted, depth = self.wanted[query_rows], _LANE_DEPTH
+        while depth > 1 and merits.shape[1] // depth < 2 * wanted.max():
+            depth //= 2
+        lanes = merits.reshape(len(merits), depth, -1)
+        maxima = lanes.max(axis=1)
+        width, enough = maxima.shape[1], np.flatnonzero(wanted <= maxima.shape[1])
+        reached = np.sort(maxima, axis=1)[enough, width - wanted[enough]]
+        self.bars[query_rows[enough]] = np.maximum(self.bars[query_rows[enough]], reached)
+
+        needed = self.bars[query_rows, None] - self.slack
+        rows, lane = np.divmod(np.flatnonzero(maxima >= needed), width)
+        inside = lanes[rows, :, lane]
+        kept, level = np.nonzero(inside >= needed[rows])
+        self.found.append((query_rows[rows[kept]], point_rows[level * width + lane[kept]], inside[kept, level]))
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The query rows and point rows that the final bars leave."""
+        rows, columns, merits = map(np.concatenate, zip(*self.found))
+        stays = merits >= self.bars[rows] - self.slack
+        return rows[stays], columns[stays]
+
+
 def best_pairs(
     queries: pa.Table, points: pa.Table, metric: str, min_score: float | None, count_candidates: bool
 ) -> dict[str, np.ndarray]:
     """Each query's ``k`` best points: ``query_row``, ``point_row`` and the measures. The earlier point wins a tie.
 
-    A matrix product shortlists them. Only the shortlist is scored exactly, pair by pair, so a score does not depend
+    Matrix products shortlist them. Only the shortlist is scored exactly, pair by pair, so a score does not depend
     on which other rows share the tile.
     """
     measure = METRICS[metric](matrix(queries["vector"]), matrix(points["vector"]), precise=count_candidates)
-    wanted = queries["k"].to_numpy()
+    wanted, candidates = queries["k"].to_numpy(), np.zeros(len(queries), np.int64)
     floor = np.finfo(float).min if min_score is None else min_score - SCORE_STEP / 2
-    layout = np.argsort(points["cell"].to_numpy()) if "cells" in queries.column_names else np.arange(len(points))
-    crowds = [np.argsort(layout)[crowd] for crowd in _crowds(measure.points)]
-    if crowds and not (count_candidates or {"tags", "cells"} & set(queries.column_names)):
-        # All queries see the same copies, so the surplus need not even be multiplied.
-        layout, crowds = np.delete(layout, np.concatenate([crowd[wanted.max() :] for crowd in crowds])), []
-
-    parts = []
-    for block, merits in _merit_blocks(measure, queries, points, layout):
-        candidates = np.count_nonzero(merits >= floor, axis=1) if count_candidates else np.zeros(len(merits), int)
-        for crowd in crowds:
-            _hide_surplus_copies(merits, crowd, wanted[block].max())
-        rows, columns = _shortlist(merits, wanted[block].max(), floor, SCORE_STEP + 2 * measure.error)
-        rows, columns, exact = rows + block.start, layout[columns], np.empty(len(rows))
-        for part in blocks(len(rows), measure.points.shape[1]):
-            exact[part] = measure.exact(rows[part], columns[part])
-        scores = _rounded(exact)
-
-        order, ranks = np.lexsort((columns, -measure.sign * scores, rows)), places_in_runs(rows) + 1
-        is_hit = (ranks <= wanted[rows]) & (exact[order] >= floor)
-        found = {"query_row": rows, "point_row": columns, "score": scores, "exact_score": exact}
-        found["candidates"] = candidates[rows - block.start]
-        parts.append({name: values[order[is_hit]] for name, values in found.items()} | {"rank": ranks[is_hit]})
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    shortlist = _Shortlist(wanted, floor, SCORE_STEP + 2 * measure.error)
+    for rows, columns, merits, counts in _merit_blocks(measure, queries, points, floor if count_candidates else None):
+        shortlist.add(rows, columns, merits)
+        candidates[rows] += counts
+
+    rows, columns = shortlist.pairs()
+    exact = np.empty(len(rows))
+    for part in blocks(len(rows), measure.points.shape[1]):
+        exact[part] = measure.exact(rows[part], columns[part])
+    scores = _rounded(exact)
+
+    order = np.lexsort((columns, -measure.sign * scores, rows))
+    ranks = places_in_runs(rows[order]) + 1
+    is_hit = (ranks <= wanted[rows[order]]) & (exact[order] >= floor)
+    found = {"query_row": rows, "point_row": columns, "score": scores, "exact_score": exact}
+    found["candidates"] = candidates[rows]
+    return {name: values[order[is_hit]] for name, values in found.items()} | {"rank": ranks[is_hit]}
