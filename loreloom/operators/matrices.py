@@ -172,8 +172,12 @@ class _Shortlist:
         self.found.append((query_rows[rows[kept]], point_rows[level * width + lane[kept]], inside[kept, level]))
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The query rows and point rows that the final bars leave."""
+        """The query rows and point rows that remain when each bar is raised to the query's last wanted merit."""
         rows, columns, merits = map(np.concatenate, zip(*self.found))
+        by_merit = np.argsort(-merits)
+        order = by_merit[np.argsort(rows[by_merit].astype(np.min_scalar_type(len(self.bars))), kind="stable")]
+        last_wanted = order[places_in_runs(rows[order]) + 1 == self.wanted[rows[order]]]
+        self.bars[rows[last_wanted]] = merits[last_wanted]
         stays = merits >= self.bars[rows] - self.slack
         return rows[stays], columns[stays]
 

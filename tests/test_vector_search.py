@@ -91,21 +91,32 @@ def test_corpus_search(spark, queries, points, tiling):
     assert_same_rows(rows_of(hits), brute_force(asked, corpus, min_score=0.9))
 
 
-@pytest.mark.parametrize("visibility", [None, "tags", "cells"])
-def test_a_tile_is_scored_the_same_in_many_small_blocks(monkeypatch, queries, points, visibility):
-    monkeypatch.setattr(matrices, "_BLOCK_CELLS", 2000)
-    asked, tile = ([r for r in rows if (r["key"], len(r["vector"])) == ("hot", 8)] for rows in (queries, points))
-    asked = [query | {"k": query["k"] % 9 + 1, "cells": [query["query"] % 7]} for query in asked]
-    tile = [point | {"cell": point["point"] % 7} for point in tile]
-    in_chunks = pa.Table.from_batches(pa.Table.from_pylist(asked).to_batches(max_chunksize=4))
-    columns = ["vector", "k", *filter(None, [visibility])]
-    found = matrices.best_pairs(in_chunks.select(columns), pa.Table.from_pylist(tile), COSINE, None, False)
-
-    if visibility == "cells":
-        asked = [query | {"tags": [f"b{query['cells'][0]}"]} for query in asked]
-    expected = brute_force(asked, tile, tagged=bool(visibility))
-    pairs = [(asked[q]["query"], tile[p]["point"]) for q, p in zip(found["query_row"], found["point_row"])]
-    assert pairs == [(hit["query"], hit["point"]) for hit in expected]
+@pytest.mark.parametrize("block_cells", [500, 1 << 21])
+def test_random_tiles_are_scored_like_all_pairs(monkeypatch, block_cells):
+    monkeypatch.setattr(matrices, "_BLOCK_CELLS", block_cells)
+    dice = np.random.default_rng(1)
+    for _ in range(300):
+        size, dim, metric = dice.choice([1, 17, 130, 900]), dice.choice([1, 2, 64]), dice.choice(list(matrices.METRICS))
+        # Small whole numbers make many ties, and two fifths of the rows are copies.
+        drawn = dice.normal(size=(size + 9, dim)) if dice.random() < 0.6 else dice.integers(1, 4, (size + 9, dim)) * 1.0
+        drawn[dice.random(size + 9) < 0.4] = drawn[0]
+        asked, stored = drawn[:9], drawn[9:]
+        homes, colours = dice.integers(3, size=(2, size))
+        columns, visible = {"vector": list(asked), "k": dice.choice([1, 2, 5, 36], 9)}, np.ones((9, size), bool)
+        if dice.random() < 0.4:
+            columns["cells"] = [np.flatnonzero(dice.random(4) < 0.5) for _ in asked]
+            visible &= [np.isin(homes, cells) for cells in columns["cells"]]
+        if dice.random() < 0.4:
+            columns["tags"] = [[str(colour)] for colour in dice.integers(4, size=9)]
+            visible &= np.array(columns["tags"]) == colours.astype(str)
+        tile = pa.table({"vector": list(stored), "cell": homes, "tags": [[str(colour)] for colour in colours]})
+        in_chunks = pa.Table.from_batches(pa.table(columns).to_batches(max_chunksize=4))
+        found = matrices.best_pairs(in_chunks, tile, metric, None, False)
+
+        apart = -unit_rows(asked) @ unit_rows(stored).T if metric == COSINE else ((asked[:, None] - stored) ** 2).sum(2)
+        nearest = [order[seen[order]] for order, seen in zip(np.argsort(apart.round(6), kind="stable"), visible)]
+        expected = [(row, point) for row, k in enumerate(columns["k"]) for point in nearest[row][:k]]
+        assert list(zip(found["query_row"], found["point_row"])) == expected
 
 
 def test_filtering_first_recovers_the_hits_beyond_the_candidate_cut(spark, runs, tables):
