@@ -46,7 +46,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
     while start < len(texts):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1 - start
         count = min(max(fitting, 1), 1 << ROW_BITS)
-        yield start, texts.slice(start, count).fill_null("").cast(pa.large_string())
+        # Some Arrow kernels misread a slice whose bytes do not begin at 0, so it gets offsets of its own.
+        yield start, binaries(utf8(texts.slice(start, count).fill_null(""))).view(pa.large_string())
         start += count
 
 
