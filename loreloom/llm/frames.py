@@ -14,13 +14,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` for at most ``max_examples`` ids of ``labels``, chosen by their hash.
-
-    Labels other than 0 and 1 are ignored, as are ids whose labels disagree.
-    """
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` per ``doc_id``. Labels other than 0 and 1 are ignored, as are ids whose labels disagree."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     votes = usable.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
-    agreed = votes.where(F.col("label") == F.col("highest")).drop("highest")
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    return votes.where(F.col("label") == F.col("highest")).drop("highest")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` for at most ``max_examples`` ids with usable labels, chosen by their hash."""
+    chosen = usable_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
