@@ -1,16 +1,34 @@
-"""Each corpus operator applied to the raw tables of a data folder, with the settings used in production."""
+"""Each corpus operator applied to the raw tables of a data folder, with the settings used in production.
+
+The models are evaluated on documents that they did not learn from: a fold chosen by the checksum of ``doc_id``.
+"""
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loreloom.functions.core import named
 from loreloom.llm.byte_pairs import BytePairEncoder, count_tokens
 from loreloom.llm.jaccard import jaccard_join
+from loreloom.llm.line_crf import fit_line_field
 from loreloom.llm.packing import cut_into_pieces, pack
-from loreloom.sources.tables import read_table
+from loreloom.llm.ppm import ppm_scores
+from loreloom.llm.quality_rules import apply_quality_rules
+from loreloom.llm.toxicity import fit_toxicity
+from loreloom.llm.unigram import unigram_scores
 
 CONTEXT_TOKENS = 2048
+MIN_QUALITY = 0.7
+TOXIC_FROM = 0.5
+
+# The fold that each model holds out, and the number of folds.
+_QUALITY_FOLD, _TOXICITY_FOLD, _LIKELIHOOD_FOLD = (2, 4), (0, 5), (1, 5)
+
+
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``, with all its columns."""
+    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
@@ -21,9 +39,58 @@ def _word_encoder(tokenizer_dir: str | None) -> BytePairEncoder:
     return BytePairEncoder(_tokenizer_file("word_bpe_49k.json", tokenizer_dir))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", *named(held_out=held_out, score=score))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_score(spark: SparkSession, data_dir: str) -> Column:
+    """The quality of the column ``text``, by a model fitted to the folder's labels outside the held-out fold."""
+    labels = _labels(spark, data_dir, "quality").where(~_in_fold(*_QUALITY_FOLD))
+    return fit_line_field(corpus_table(spark, data_dir, "documents"), labels).judge("text")["score"]
+
+
+def toxicity_score(spark: SparkSession, data_dir: str) -> Column:
+    """The toxicity of the column ``text``, by a model fitted to the folder's labels outside the held-out fold."""
+    labels = _labels(spark, data_dir, "toxic").where(~_in_fold(*_TOXICITY_FOLD))
+    return fit_toxicity(corpus_table(spark, data_dir, "documents"), labels).score("text")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality from its lines."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return _predictions(docs, _in_fold(*_QUALITY_FOLD), quality_score(spark, data_dir), MIN_QUALITY)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity after restoring disguised words."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return _predictions(docs, _in_fold(*_TOXICITY_FOLD), toxicity_score(spark, data_dir), TOXIC_FROM)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document under a byte-context model, beside a word unigram baseline."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(*_LIKELIHOOD_FOLD)
+    scores = unigram_scores(docs, ~held_out).join(ppm_scores(docs, ~held_out), "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by quality rules whose cutoffs are calibrated per language."""
+    return apply_quality_rules(corpus_table(spark, data_dir, "documents"), _labels(spark, data_dir, "quality"))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose five-word shingles are at least 80% alike."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(corpus_table(spark, data_dir, "documents"))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -34,10 +101,10 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into as few training sequences as best fit finds."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing_manifest(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens, and mark those that exceed the context."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), _word_encoder(tokenizer_dir))
-    return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+    counted = count_tokens(corpus_table(spark, data_dir, "documents"), _word_encoder(tokenizer_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
