@@ -33,12 +33,17 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort by ``order``, which must have no ties, and number the rows from 0 without gaps.
+    """Sort by ``order``, which must have no ties, and number the rows from 0 without gaps."""
+    return number_sorted(rows.orderBy(*order), name)
+
+
+def number_sorted(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 0, without gaps, in the order in which their partitions hold them.
 
     Each sorted range counts its own rows, and only one count per range is gathered. Range borders come from
     sampling, so the sorted rows are stored before they are counted.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ranged = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))

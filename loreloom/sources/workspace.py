@@ -5,14 +5,14 @@ from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loreloom.functions.core import ColumnOrName
 from loreloom.operators.validation import REASONS, accepted, rejected
 from loreloom.session import new_shared_folder
-from loreloom.sources.datasets import PARQUET, Dataset, Format, KeyedTable, hadoop_path
+from loreloom.sources.datasets import PARQUET, Dataset, Format, KeyedTable
+from loreloom.sources.task_files import open_file_system, task_uri
 
 
 class Workspace:
@@ -54,7 +54,7 @@ class Workspace:
         files = rows.select(file_name, text).toDF("name", "text")
 
         def write(folder: str) -> None:
-            uri = hadoop_path(self.spark, folder)[1].toUri().toASCIIString()
+            uri = task_uri(self.spark, folder)
             files.mapInArrow(lambda batches: _write_files(uri, batches), "files long").write.save(
                 format="noop", mode="append"
             )
@@ -64,7 +64,7 @@ class Workspace:
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file appears whole under its name, so a retried or duplicated task can only repeat the same result."""
-    file_system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    file_system, folder = open_file_system(folder_uri)
     file_system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"
     for batch in batches:
