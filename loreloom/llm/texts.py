@@ -16,7 +16,6 @@ from loreloom.llm.arrays import Ragged, mix, offsets_of, ranges
 
 # A task works on this much text at a time, or on one text if that is longer. Its arrays take some tens of times more.
 SLICE_BYTES = 2 << 20
-ROW_BITS = 15
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
@@ -39,16 +38,20 @@ def translate(data: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.frombuffer(bytearray(data).translate(table.tobytes()), table.dtype)
 
 
+def slice_borders(lengths: np.ndarray, max_total: int) -> Iterator[tuple[int, int]]:
+    """The start and end of consecutive slices of rows, each of at most ``max_total`` length or of one row."""
+    offsets, start = offsets_of(lengths), 0
+    while start < len(lengths):
+        end = max(int(np.searchsorted(offsets, offsets[start] + max_total, "right")) - 1, start + 1)
+        yield start, end
+        start = end
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of whole texts, each with the number of its first row. Null becomes the empty text."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1 - start
-        count = min(max(fitting, 1), 1 << ROW_BITS)
+    for start, end in slice_borders(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes):
         # Some Arrow kernels misread a slice whose bytes do not begin at 0, so it gets offsets of its own.
-        yield start, binaries(utf8(texts.slice(start, count).fill_null(""))).view(pa.large_string())
-        start += count
+        yield start, binaries(utf8(texts[start:end].fill_null(""))).view(pa.large_string())
 
 
 def text_function(
