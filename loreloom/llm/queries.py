@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.llm.byte_pairs import BytePairEncoder, count_tokens
+from loreloom.llm.capture_index import capture_histories
+from loreloom.llm.collision_search import nearest_neighbours
 from loreloom.llm.jaccard import jaccard_join
 from loreloom.llm.line_crf import fit_line_field
 from loreloom.llm.packing import cut_into_pieces, pack
 from loreloom.llm.ppm import ppm_scores
 from loreloom.llm.quality_rules import apply_quality_rules
+from loreloom.llm.sentence_pieces import PieceCodec
 from loreloom.llm.toxicity import fit_toxicity
 from loreloom.llm.unigram import unigram_scores
+from loreloom.llm.warc import read_archives, resolve_revisits, write_archives
+from loreloom.session import new_shared_folder
 
 CONTEXT_TOKENS = 2048
 MIN_QUALITY = 0.7
@@ -108,3 +113,24 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Count each document's bytes and tokens, and mark those that exceed the context."""
     counted = count_tokens(corpus_table(spark, data_dir, "documents"), _word_encoder(tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document as SentencePiece ids, and tell whether they decode to its text."""
+    codec = PieceCodec(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    coded = corpus_table(spark, data_dir, "documents").select("doc_id", codec.encode_checked("text").alias("coded"))
+    return coded.select("doc_id", "coded.*", F.size("coded.ids").cast("long").alias("n_tokens"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives, read those back, and index the captures by URL key and time."""
+    manifest = write_archives(corpus_table(spark, data_dir, "pages"), output_dir or new_shared_folder(spark))
+    captures = resolve_revisits(capture_histories(read_archives(manifest, with_payloads=False)))
+    history = ["url_key", "position", "capture_no", "n_captures"]
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *history)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors)
