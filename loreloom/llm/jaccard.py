@@ -110,10 +110,10 @@ def _build_groups(docs: DataFrame, seats: DataFrame, width: int, percent: int) -
     return materialize(groups.withColumn("group_id", F.monotonically_increasing_id()))
 
 
-def _with_shared_tokens(groups: DataFrame, percent: int) -> DataFrame:
-    """The groups that share enough tokens with other labels for a link, with those tokens, rarest first."""
+def _with_shared_tokens(groups: DataFrame, holder: str, percent: int) -> DataFrame:
+    """The groups that share enough tokens with another ``holder`` for a link, with those tokens, rarest first."""
     matrix = groups.select("group_id", "label", F.explode("group.tokens").alias("token"))
-    columns = matrix.groupBy("token").agg(*named(groups=F.count("*"), is_shared=F.min("label") != F.max("label")))
+    columns = matrix.groupBy("token").agg(*named(groups=F.count("*"), is_shared=F.min(holder) != F.max(holder)))
     shared = matrix.join(broadcast_if_small(columns.where("is_shared").select("token", "groups")), "token")
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "token")))["token"]
     enough = 100 * F.size("shared").cast("long") >= percent * F.array_min("group.sizes")
@@ -207,7 +207,7 @@ def jaccard_join(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = _sketch(docs, width, percent)
     groups = _build_groups(docs, _seats(_suspects(sketches), group_docs), width, percent)
-    sharing = _with_shared_tokens(groups, percent)
+    sharing = _with_shared_tokens(groups, "group_id" if count_links else "label", percent)
     postings = _postings(sharing, percent)
     components = _component_ids(groups, _linked_labels(postings, sharing, percent))
     found = sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")
