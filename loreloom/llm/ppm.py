@@ -67,13 +67,12 @@ def _after_escapes(grams: DataFrame, order: int) -> DataFrame:
         {
             "parent_count": F.sum(count).over(same_byte),
             "is_first": F.col("node") == F.min(F.when(count > 0, F.col("node"))).over(same_byte),
-            "excluded_total": F.sum(count).over(same_context),
-            "excluded_kinds": F.count_if(count > 0).over(same_context),
         }
     )
-    total = F.sum(count).over(family) - F.col("excluded_total")
-    kinds = F.count_if("is_first").over(family) - F.col("excluded_kinds")
-    uniform = -F.log10(_ALPHABET - F.col("excluded_kinds"))
+    excluded = F.count_if(count > 0).over(same_context)
+    total = F.sum(count).over(family) - F.sum(F.when(count > 0, F.col("parent_count")).otherwise(0)).over(same_context)
+    kinds = F.count_if("is_first").over(family) - excluded
+    uniform = -F.log10(_ALPHABET - excluded)
     charge = F.when(depth > 0, _coded(F.col("parent_count"), total, kinds)).otherwise(uniform)
     return counted.withColumn("score", charge).where(count == 0).select("depth", "node", "score")
 
