@@ -192,9 +192,14 @@ class PieceCodec:
         for start, end in slice_borders(lengths, _IDS_AT_ONCE):
             ids = rows[start:end].flatten().fill_null(-1).to_numpy()
             ids = np.where((ids >= 0) & (ids < self.size), ids, self.model.unk_id())
-            visible = Ragged.of_lengths(ids, lengths[start:end]).where(self.surfaces.lengths[ids] > 0)
-            for pieces, data in zip(visible.rows(), binaries(visible.expand(self.surfaces)).to_pylist()):
-                texts.append(_as_text(data[1:] if self.loses_space[pieces[:1]].any() else data))
+            sequences, is_control = Ragged.of_lengths(ids, lengths[start:end]), self.surfaces.lengths[ids] == 0
+            # A control piece has no text, but no character continues across it.
+            cuts = np.union1d(sequences.offsets, np.flatnonzero(is_control))
+            stretches = binaries(Ragged(ids, cuts).expand(self.surfaces)).to_pylist()
+            borders = pairwise(np.searchsorted(cuts, sequences.offsets))
+            for visible, (first, last) in zip(sequences.where(~is_control).rows(), borders):
+                text = "".join(map(_as_text, stretches[first:last]))
+                texts.append(text[1:] if self.loses_space[visible[:1]].any() else text)
         return pa.array(texts, pa.string())
 
 
