@@ -105,12 +105,12 @@ def write_archives(
     percent-encoded. A null id ranks last. Repeated rows give equal records. Other columns are ignored.
     """
     spark, payload = pages.sparkSession, F.coalesce("html", F.lit("")).cast("binary")
-    date = F.date_format(F.lit(captured_at), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    date = F.concat(F.translate(F.lit(captured_at).cast("string"), " ", "T"), F.lit("Z"))
     capture = named(
         lacks_id=F.col("page_id").isNull(),
         page_id=F.col("page_id"),
         url=F.coalesce("url", F.lit("about:blank")),
-        date=F.coalesce(date, F.lit("1970-01-01T00:00:00.000000Z")),
+        date=F.coalesce(date, F.lit("1970-01-01T00:00:00Z")),
     )
     captures = pages.select(*named(capture=F.struct(*capture), payload=payload, digest=F.sha1(payload)))
     equal = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
