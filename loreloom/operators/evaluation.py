@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
+from loreloom.session import materialize
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -23,9 +24,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if is_narrow else scan
 
 
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are small but slow to process. Adaptive execution goes by bytes and would use few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def across_cores(rows: DataFrame, task_rows: int) -> DataFrame:
+    """Deal out rows that are small but slow to process: over all cores, and at most ``task_rows`` to a task.
+
+    Adaptive execution goes by bytes and would use few tasks.
+    """
+    stored = materialize(rows)
+    return stored.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // task_rows)))
 
 
 def repeat_rows(rows: DataFrame, times: Column, name: str, stride: int = 10_000) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loreloom.functions.core import named
+from loreloom.session import materialize
 
 BROADCAST_GROUPS = 100_000
+BROADCAST_ROWS = 1_000_000
 
 # Up to this many groups are named in a filter, which lets Parquet skip the files and row groups of all others.
 LISTED_GROUPS = 32
@@ -29,6 +31,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return facts.join(dimension.withColumns(restated), list(on), how).withColumns(restated)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store narrow ``rows``, and mark them for broadcast if they are few. A join with more of them shuffles."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 @dataclass(frozen=True)
 class Side:
     """One side of a many-to-many comparison.

@@ -26,6 +26,8 @@ RESULT_TYPES = {
     "screen": "array<struct<frame_path: string, line_no: int, t0: double, t1: double, bbox: array<int>, text: string>>",
 }
 
+FILES_PER_TASK = 100
+
 
 def _results(workspace: Workspace, task: str) -> KeyedTable:
     schema = f"media_id bigint, result {RESULT_TYPES[task]}, error string"
@@ -49,7 +51,7 @@ def backfill(
         load = resolve(recogniser)
 
         def recognise(files: DataFrame) -> DataFrame:
-            found = call_each(across_cores(files), load, ["path", "duration"], RESULT_TYPES[task])
+            found = call_each(across_cores(files, FILES_PER_TASK), load, ["path", "duration"], RESULT_TYPES[task])
             result = F.when(F.col("error").isNull(), F.coalesce("result", F.array()))
             return found.select("media_id", result.alias("result"), "error")
 
