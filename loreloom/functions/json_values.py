@@ -1,13 +1,16 @@
 """Strict, typed access to JSON text through Spark's VARIANT type, and JSON output in plain ASCII."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loreloom.functions.core import ColumnOrName, as_column, let
+from loreloom.functions.json_trees import canonical_text, load_object
 from loreloom.functions.text import find_all
 
-_END_MARK = "end of document 7f3a9c"
+# Spark's parser refuses a thousand levels of nesting.
+_SAFE_DEPTH = 900
 
 # JSON's two-character escapes.
 _SHORT_ESCAPES = {'"': r"\"", "\\": r"\\", "\b": r"\b", "\t": r"\t", "\n": r"\n", "\f": r"\f", "\r": r"\r"}
@@ -17,12 +20,34 @@ def parse_object(text: ColumnOrName) -> Column:
     """The text as a VARIANT if it is exactly one valid JSON object, else null.
 
     Spark's parser stops after the first value and ignores the rest. Parsing ``[text, mark]`` instead, and finding
-    the mark in second place, proves that nothing followed the object.
+    the mark in second place, proves that nothing followed the object. The mark is a hash of the text, which the text
+    cannot contain.
     """
-    text = as_column(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = let(pair, lambda both: F.when(F.try_variant_get(both, "$[1]", "string") == _END_MARK, at(both, "$[0]")))
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), whole)
+
+    def parse(bound: Column) -> Column:
+        mark = F.xxhash64(bound).cast("string")
+        pair = F.try_parse_json(F.concat(F.lit("["), bound, F.lit(',"'), mark, F.lit('"]')))
+        whole = let(pair, lambda both: F.when(F.try_variant_get(both, "$[1]", "string") == mark, at(both, "$[0]")))
+        return F.when(bound.rlike(r"\A[ \t\r\n]*\{"), whole)
+
+    return let(text, parse)
+
+
+def within_parser_depth(text: ColumnOrName) -> Column:
+    """The text, except that a valid object too deep for ``parse_object`` loses its nested members."""
+
+    def flatten(document: str | None) -> str | None:
+        if (found := load_object(document)) is None:
+            return None
+        flat = canonical_text({name: value for name, value in found.items() if not isinstance(value, dict | list)})
+        return flat.encode(errors="replace").decode()
+
+    @F.arrow_udf("string")
+    def flatten_each(documents: pa.Array) -> pa.Array:
+        return pa.array(map(flatten, documents.to_pylist()), pa.string())
+
+    may_be_deep = F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH
+    return F.coalesce(flatten_each(F.when(may_be_deep, as_column(text))), text)
 
 
 def at(document: ColumnOrName, path: str) -> Column:

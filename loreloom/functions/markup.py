@@ -18,10 +18,18 @@ NAMED_CHARACTERS = {
     "&middot;": "·",
 }
 
-_REST_OF_TAG = r"(?=[\s/>])[^>]*+>"
-_HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_REST_OF_TAG}.*?(?:</\1{_REST_OF_TAG}|\z))"
-_LINK = rf'(?is)<a(?=\s)[^>]*?\shref="([^">]*+)"[^>]*+>(.*?)</a{_REST_OF_TAG}'
-_BLOCK_BORDER = rf"(?i)<(?:/h[1-6]|/?(?:p|div|li|ul|ol|tr|title)){_REST_OF_TAG}"
+# Each pattern reads a page once, however broken it is. Most go on from the last match (\G) and commit to the next
+# opening, because where one is never closed no later one is; the first puts the unclosed rest back as group 2.
+_NAME_END, _TAG_END = r"(?=[\s/>])", r"[^>]*+>"
+_HIDDEN = (
+    rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}{_TAG_END}.*?(?:</\1{_NAME_END}{_TAG_END}?|\z))"
+    rf"|(<(?:script|style){_NAME_END}.*?(?=<!--|\z))"
+)
+_ADDRESS = r'[^>]*?\shref="([^">]*+)"'
+_LINK = (
+    rf"(?is)\G((?:[^<]++|<(?!a\s)|<a(?!{_ADDRESS})[^>]*+)*+)"
+    rf"<a(?>{_ADDRESS}){_TAG_END}(?>(.*?)</a{_NAME_END}){_TAG_END}"
+)
 _CHARACTER = r"\A&(?:#\d+|#[xX]\p{XDigit}+|[a-z]+);"
 
 
@@ -59,14 +67,19 @@ def decode_characters(text: ColumnOrName) -> Column:
     return F.array_join(F.transform(F.split(text, "(?=&)"), decode_piece), "")
 
 
+def _replace_tags(text: Column, name: str, replacement: str) -> Column:
+    pattern = rf"(?i)\G((?:[^<]++|<(?!{name}{_NAME_END}))*+)<({name}){_NAME_END}{_TAG_END}"
+    return F.regexp_replace(text, pattern, f"$1{replacement}")
+
+
 def html_to_markdown(html: ColumnOrName) -> Column:
     """The readable text of a page: links and headings as Markdown, blocks as paragraphs, no scripts or styles."""
-    text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, ""), _LINK, "[$2]($1)")
-    text = F.regexp_replace(text, f"<[hH]([1-6]){_REST_OF_TAG}", "<h$1>")
+    text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, "$2"), _LINK, "$1[$4]($3)")
+    text = _replace_tags(text, "h[1-6]", "<$2>")
     for level in range(1, 7):
-        text = replace(text, f"<h{level}>", f"\n\n{'#' * level} ")
-    text = F.regexp_replace(text, f"(?i)<br{_REST_OF_TAG}", "\n")
-    text = F.regexp_replace(text, _BLOCK_BORDER, "\n\n")
+        text = replace(replace(text, f"<H{level}>", f"<h{level}>"), f"<h{level}>", f"\n\n{'#' * level} ")
+    text = _replace_tags(text, "br", "\n")
+    text = _replace_tags(text, "(?:/h[1-6]|/?(?:p|div|li|ul|ol|tr|title))", "\n\n")
     return squeeze_blank_lines(decode_characters(without_tags(text)))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loreloom.functions.json_values import members, parse_object
+from loreloom.functions.json_values import members, parse_object, within_parser_depth
 from loreloom.functions.paths import has_suffix
 from loreloom.functions.text import decode_dropping, is_blank, lines, non_empty, strip
 from loreloom.jobs import job
@@ -24,7 +24,7 @@ def feed_lines(files: DataFrame) -> DataFrame:
     feeds = files.where(has_suffix("path", ".jsonl") & F.col("content").isNotNull())
     split = feeds.select(*FILE_KEY, F.posexplode_outer(lines(decode_dropping("content"))).alias("index", "line"))
     item = members("item", ITEM_SCHEMA)
-    return with_computed(split, item=parse_object(strip("line"))).select(
+    return with_computed(split, item=parse_object(within_parser_depth(strip("line")))).select(
         *FILE_KEY,
         (F.col("index") + 1).alias("line_no"),
         (F.col("item").isNull() & ~is_blank("line")).alias("is_bad"),

@@ -17,7 +17,7 @@ from loreloom.sources.tables import read_table
 from loreloom.sources.workspace import Workspace
 
 # The topic of a script: a labelled line, else a line of some substance, else the default.
-TOPIC_LINE = r"(?imdU)^\s*(title|topic)\s*:\s*(.+?)\s*$"
+TOPIC_LINE = r"(?imdU)^[^\S\n]*+(title|topic)\s*+:\s*(.+)"
 MIN_TOPIC_LENGTH, MAX_TOPIC_LENGTH = 7, 140
 DEFAULT_TOPIC = "YouTube Automation Tutorial"
 

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+import time
 import uuid
 from datetime import datetime
 from difflib import SequenceMatcher
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from loreloom.functions import chunking, csv_text, json_trees, json_values, numbers, paths, similarity, text, times
 from loreloom.functions.ids import uuid5
+from loreloom.functions.json_values import parse_object, string_at, within_parser_depth
 from loreloom.functions.markup import html_to_markdown, without_tags
 from loreloom.functions.sensitive import SCREEN_PATTERNS, matched_kinds
+from loreloom.plans.media.thumbnails import with_topic
 from tests.models import basics, knowledge, media, retrieval
-from tests.support import evaluate
+from tests.support import evaluate, frame
 
 
 def random_texts(pieces, count=400, longest=12) -> list:
@@ -141,3 +144,27 @@ def test_similarities_match_their_definitions(pairs):
 
 def test_white_space_is_unicodes():
     assert set(text.WHITE_SPACE) == set(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x10000)))))
+
+
+@pytest.mark.parametrize(
+    "broken", ['<a href="x">link ', '<a href="x" ', "<a ", "</a ", "<p ", "<H1 ", "<br ", "<script ", "</script "]
+)
+def test_a_huge_broken_page_is_read_once(spark, broken):
+    # Pages that are broken on purpose, made up for the test.
+    body = broken * (1_000_000 // len(broken))
+    pages = [body + "end", body + "></a>end", '<a href="u">' + body + "end", "end<script>" + body]
+    started = time.monotonic()
+    assert all(page.endswith("end") or broken == "<script " for page in evaluate(spark, html_to_markdown, pages))
+    assert time.monotonic() - started < 30
+
+
+def test_long_blank_runs_do_not_stall_the_topic(spark):
+    scripts = frame(spark, "script string", [("\n" * 300_000 + "x\n Title : a" + " " * 300_000 + "b ",)])
+    assert with_topic(scripts).first().topic == "a" + " " * 300_000 + "b"
+
+
+def test_an_object_is_one_whole_value_at_any_depth(spark):
+    deep = '{"text": "x", "tree": ' + "[" * 1100 + "]" * 1100
+    documents = [deep + "}", deep, '{"text":"x"},"0"', '{"text":"x"},"0"]']
+    found = evaluate(spark, lambda line: string_at(parse_object(within_parser_depth(line)), "$.text"), documents)
+    assert found == ["x", None, None, None]
