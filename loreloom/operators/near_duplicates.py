@@ -6,10 +6,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import named
 from loreloom.functions.similarity import code_points, gestalt_ratio, gestalt_similarity
 from loreloom.operators.evaluation import across_cores, with_computed
 from loreloom.operators.joins import Side, lookup, tile
@@ -19,76 +19,42 @@ from loreloom.session import materialize
 
 NEAR_COPY = 0.85
 
-# Misreading 15% of a line leaves it about 40% of its trigrams in common. 48 bands of 3 MinHash values put such a
-# pair in a shared bucket 96 times in 100, and a pair with 50% in common 998 times in 1000.
-BANDS, HASHES_PER_BAND = 48, 3
+_LETTER_COLUMNS = 251
+_PAIRS_PER_TASK = 200_000
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """A well-spread 64-bit hash."""
-    mixed = (values + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _sketch(forms: pa.Array) -> pa.Array:
-    """Each line's MinHash ``buckets`` over character trigrams, and its ``letters``.
-
-    ``letters`` flips one of 64 bits for each occurrence of each character, so two lines differ in no more bits than
-    they have unmatched characters.
-    """
-    padded = [f"\0\0{form}\0\0" for form in forms.to_pylist()]
-    lengths = np.array([len(form) for form in padded])
-    starts = np.cumsum(lengths) - lengths
-    codes = code_points("".join(padded)).astype(np.uint64)
-
-    trigrams = codes << np.uint64(42) | np.roll(codes, -1) << np.uint64(21) | np.roll(codes, -2)
-    between_lines = trigrams == 0
-    trigrams = _mix(np.where(between_lines, np.repeat(trigrams[starts], lengths), trigrams))
-    shufflers = _mix(np.arange(BANDS * HASHES_PER_BAND, dtype=np.uint64)) | np.uint64(1)
-    minima = np.column_stack([np.minimum.reduceat(trigrams * shuffler, starts) for shuffler in shufflers])
-    buckets = _mix(minima).reshape(len(padded), BANDS, HASHES_PER_BAND).sum(axis=2)
-
-    in_order = np.sort(np.repeat(np.arange(len(padded), dtype=np.uint64), lengths) << np.uint64(32) | codes)
-    occurrence = places_in_runs(in_order).astype(np.uint64)
-    bits = np.uint64(1) << (_mix(in_order << np.uint64(32) | occurrence) >> np.uint64(58))
-    letters = np.bitwise_xor.reduceat(bits, starts)
-    return pa.StructArray.from_arrays(
-        [pa.array(list(buckets.view(np.int64))), letters.view(np.int64)], ["buckets", "letters"]
-    )
+def _letters(forms: list[str]) -> np.ndarray:
+    """A column for the n-th use of each character. The product of two rows is at least what the lines can match."""
+    owners = np.repeat(np.arange(len(forms)), list(map(len, forms)))
+    in_order = np.sort(owners << 32 | code_points("".join(forms)))
+    columns = ((in_order & 0xFFFFFFFF) + 27 * places_in_runs(in_order)) % _LETTER_COLUMNS
+    counts = np.bincount(owners * _LETTER_COLUMNS + columns, minlength=len(forms) * _LETTER_COLUMNS)
+    return counts.reshape(len(forms), -1).astype(np.float32)
 
 
 def near_copy_pairs(lines: DataFrame, key: str, threshold: float = NEAR_COPY, tile_lines: int = 2048) -> DataFrame:
-    """Pairs ``line_a`` < ``line_b`` of distinct forms of one ``key`` whose ``similarity`` reaches ``threshold``.
+    """All pairs ``line_a`` < ``line_b`` of distinct forms of one ``key`` whose ``similarity`` reaches ``threshold``.
 
-    Only lines that share a MinHash bucket are compared, crowded buckets being tiled, and only those that pass three
-    lossless bounds are measured. Every pair returned is true; a few may be missed.
+    The lines of a key meet in tiles of bounded size, each pair in one. A matrix product of their letters rules out
+    most pairs before they become rows, and the edit distance most of the rest. Neither bound loses a pair.
     """
-    sketch = F.arrow_udf(_sketch, "struct<buckets: array<bigint>, letters: bigint>")
-    forms = lines.select(key, "form").distinct()
-    long_keys = forms.groupBy(key).count().where(F.col("count") > BANDS)
-    sketched = lookup(forms, long_keys, [key], "left").withColumn("sketch", sketch("form"))
-    # With no more lines than there are bands, a single bucket is both less work and exact.
-    buckets = F.when(F.col("count").isNull(), F.lit([0])).otherwise(F.col("sketch.buckets"))
-    entries = materialize(sketched.select(key, "form", "sketch.letters", buckets.alias("buckets"))).select(
-        key, "form", "letters", F.length("form").alias("length"), F.explode("buckets").alias("bucket")
-    )
-    side = Side(entries, ["form"], tile_lines)
-    tiles = tile(side, side, ["bucket", key])
-
-    may_differ = (1 - threshold) * (F.col("a.length") + F.col("b.length")) + 1e-6
-    candidates = (
-        tiles.left.alias("a")
-        .join(tiles.right.alias("b").hint("merge"), tiles.key)
-        .where(F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= may_differ)
-        .where(F.abs(F.col("a.length") - F.col("b.length")) <= may_differ)
-        .where(F.col("a.form") < F.col("b.form"))
-        .select(key, *named(line_a=F.col("a.form"), line_b=F.col("b.form"), may_differ=may_differ.cast("int")))
-        .distinct()
-    )
+
+    def candidates(left: pa.Table, right: pa.Table) -> dict:
+        ours, theirs = (_letters(side["form"].to_pylist()) for side in (left, right))
+        needed = np.add.outer(ours.sum(axis=1), theirs.sum(axis=1)) * (threshold / 2 - 1e-6)
+        rows, columns = np.nonzero(ours @ theirs.T >= needed)
+        pairs = {key: left[key].take(rows), "line_a": left["form"].take(rows), "line_b": right["form"].take(columns)}
+        in_order = pc.less(pairs["line_a"], pairs["line_b"])
+        return {name: values.filter(in_order) for name, values in pairs.items()}
+
+    forms = materialize(lines.select(key, "form").distinct())
+    side = Side(forms, ["form"], tile_lines)
+    pairs = tile(side, side, [key]).apply(candidates, forms.selectExpr(key, "form AS line_a", "form AS line_b").schema)
     # The edit distance is at most the number of unmatched characters; Spark gives -1 beyond the limit.
-    edited = with_computed(candidates, edits=F.call_function("levenshtein", "line_a", "line_b", "may_differ"))
-    close = edited.where(F.col("edits") >= 0).select(key, "line_a", "line_b")
-    measured = across_cores(close).withColumn("similarity", gestalt_similarity("line_a", "line_b"))
+    may_differ = ((1 - threshold) * (F.length("line_a") + F.length("line_b")) + 1e-6).cast("int")
+    edited = with_computed(pairs, edits=F.call_function("levenshtein", "line_a", "line_b", may_differ))
+    close = across_cores(edited.where(F.col("edits") >= 0).drop("edits"), _PAIRS_PER_TASK)
+    measured = close.withColumn("similarity", gestalt_similarity("line_a", "line_b"))
     return measured.where(F.col("similarity") >= threshold)
 
 

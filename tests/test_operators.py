@@ -108,12 +108,12 @@ def misreadings(dice, originals: int, copies: int) -> list[str]:
 
 def test_near_copies_are_true_and_nearly_complete(spark, dice):
     recordings = {1: misreadings(dice, 60, 5) + misreadings(dice, 1, 120), 2: misreadings(dice, 8, 5)}
+    recordings[1] += ["branch select config", "b ra nch  se lec t  conf ig"]
     lines = frame(spark, "key int, form string", [(key, form) for key, forms in recordings.items() for form in forms])
     found = [tuple(row) for row in near_copy_pairs(lines, "key", tile_lines=32).collect()]
     pairs = [(key, *pair) for key, forms in recordings.items() for pair in combinations(sorted(set(forms)), 2)]
     true = {(key, a, b, similarity) for key, a, b in pairs if (similarity := media.likeness(a, b)) >= 0.85}
-    assert len(found) == len(set(found)) >= 0.95 * len(true)
-    assert {pair for pair in true if pair[0] == 2} <= set(found) <= true
+    assert sorted(found) == sorted(true)
 
 
 def test_outline_looks_past_a_window_full_of_near_copies(spark, dice):
