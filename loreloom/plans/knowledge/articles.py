@@ -29,7 +29,8 @@ def title_from_slug(slug: Column) -> Column:
 def index_articles(articles: DataFrame, kind: str, chunks: Column, workspace: Workspace, provider: Plugin) -> DataFrame:
     """Cut the ``body`` of each article into ``chunks`` and upsert them with its ``slug``, ``title`` and ``meta``.
 
-    Articles without text, such as scans, are quarantined. ``kind`` keeps the ids of different jobs apart.
+    Articles without text, such as scans, are quarantined. ``kind`` keeps the ids of different jobs apart. Chunks
+    that a readable article no longer has are retired.
     """
     with_text = workspace.quarantine(kind, check(articles, {"no_text": is_blank("body")}), *FILE_KEY)
     points = (
@@ -38,7 +39,13 @@ def index_articles(articles: DataFrame, kind: str, chunks: Column, workspace: Wo
         .withColumns({"point_id": point_id(F.lit(kind), "path", "chunk"), "ext": extension("path")})
     )
     stored_names = {"folder": "collection_name", "path": "source", "slug": "doc_id"}
-    indexed = CollectionStore(workspace).index(points.withColumnsRenamed(stored_names), provider)
+    readable = articles.where(F.col("body").isNotNull()).select(FILE_KEY).withColumnsRenamed(stored_names)
+
+    def owned(stored: DataFrame) -> DataFrame:
+        of_kind = stored.where(F.col("point_id") == point_id(F.lit(kind), "source", "chunk"))
+        return of_kind.join(readable, readable.columns, "left_semi")
+
+    indexed = CollectionStore(workspace).index(points.withColumnsRenamed(stored_names), provider, owned=owned)
     return indexed.withColumnsRenamed({"text": "content", **{stored: own for own, stored in stored_names.items()}})
 
 

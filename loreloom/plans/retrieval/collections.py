@@ -23,10 +23,11 @@ def apply_writes(store: CollectionStore, writes: DataFrame, label: str | None =
     The highest ``write_seq`` wins whichever batch brought it, so batches may come in any order, or twice.
     """
     refused = without_resends(rejected(check_writes(writes)).select("write_seq", *POINT_KEY, REASONS), "point_writes")
-    quarantine = store.workspace.table("quarantine/point_writes", refused.schema, ["write_seq"])
-    unseen = refused.join(quarantine.log(), "write_seq", "left_anti") if quarantine.exists else refused
+    quarantine = store.workspace.table("quarantine/point_writes", refused.schema, ["write_seq"], bucketed=True)
+    if quarantine.exists:
+        refused = refused.join(quarantine.read(matching=refused.select("write_seq")), "write_seq", "left_anti")
     points = PointSet.from_writes(writes).rows
-    run_together(writes.sparkSession, lambda: quarantine.upsert(unseen, label), lambda: store.upsert(points, label))
+    run_together(writes.sparkSession, lambda: quarantine.upsert(refused, label), lambda: store.upsert(points, label))
 
 
 @job
@@ -90,7 +91,7 @@ def collection_recreate_job(spark: SparkSession, data_dir: str, output_dir: str
 
     survivors = last_writes(writes).where(survives)
     stored = store.upsert(survivors.select(*writes.columns, (F.col("recreations") > 0).alias("recreated")))
-    store.record_dimensions(stored, recreate=True, afresh="recreated")
+    store.record_dimensions(stored, afresh="recreated")
     figures = named(points=F.count_if(survives), points_lost=F.count_if(~survives))
     return last_writes(narrow.drop("dim")).groupBy(history.columns).agg(*figures)
 

@@ -25,3 +25,8 @@ def resolve(plugin: Plugin, built_in: Mapping[str, Callable] | None = None) -> C
     else:
         raise ValueError(f"unknown plug-in {name!r}: use 'module:factory' or one of {sorted(built_in or ())}")
     return partial(factory, **dict(parse_qsl(options, keep_blank_values=True)))
+
+
+def name_of(plugin: Plugin) -> str | None:
+    """The string that names the plug-in in stored tables. A factory has none."""
+    return plugin if isinstance(plugin, str) else None

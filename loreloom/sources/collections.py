@@ -1,18 +1,19 @@
 """Vector collections stored as Parquet: the sink of the indexing jobs and a source for the searching ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loreloom.functions.core import named
 from loreloom.functions.ids import fingerprint
 from loreloom.operators.embedding import DEFAULT_PROVIDER, embed
-from loreloom.operators.joins import lookup
+from loreloom.operators.joins import broadcast_if_small, lookup
 from loreloom.operators.points import PAYLOAD, POINT_KEY, PointSet
 from loreloom.operators.validation import REASONS
-from loreloom.plugins import Plugin
-from loreloom.session import run_together
+from loreloom.plugins import Plugin, name_of
+from loreloom.session import materialize, run_together
 from loreloom.sources.datasets import KeyedTable, Version
 from loreloom.sources.tables import PAIRS, read_table
 from loreloom.sources.workspace import Workspace
@@ -20,35 +21,57 @@ from loreloom.sources.workspace import Workspace
 _POINTS = (
     "collection_name string, point_id string, write_seq bigint, written_at timestamp_ntz, vector array<float>, "
     f"text string, source string, chunk int, ext string, title string, doc_id string, poc_key string, meta {PAIRS}, "
-    "file_id bigint, digest string, dim int"
+    "file_id bigint, digest string, dim int, provider string, retired boolean, "
+    "precedence struct<write_seq: bigint, written_at: timestamp_ntz, file_id: bigint, revision: int>"
 )
-_CATALOG = "collection_name string, dimension int, since_version bigint"
+_CATALOG = "collection_name string, dimension int, since_version bigint, provider string"
+
+# Picks, from the stored points, those that an indexing job answers for.
+Ownership = Callable[[DataFrame], DataFrame]
 
 
 class _PointTable(KeyedTable):
-    """Points, without those that have no vector or that the catalog hides. Merging versions drops them for good."""
+    """Points, without rows that got no vector or date from before a recreation. Merging versions drops those for good.
+
+    A retired point leaves a row without vector, which goes on outranking its older versions.
+    """
 
     def __init__(self, workspace: Workspace, catalog: KeyedTable):
-        order = ["write_seq", "written_at", "file_id"]
-        super().__init__(workspace.spark, workspace.path("points"), _POINTS, POINT_KEY, order)
+        super().__init__(workspace.spark, workspace.path("points"), _POINTS, POINT_KEY, ["precedence"])
         self.catalog = catalog
 
     def log(self, versions: Sequence[Version] | None = None) -> DataFrame:
-        log = super().log(versions).where(F.col("dim").isNotNull())
+        log = super().log(versions).where(F.col("dim").isNotNull() | F.col("retired"))
         if not self.catalog.exists:
             return log
         # The join uses a copy of the name, so that a filter on the name itself still reaches the files.
-        entries = self.catalog.read().withColumnRenamed("collection_name", "entry")
+        entries = self.catalog.read().select(F.col("collection_name").alias("entry"), "since_version")
         listed = lookup(log.withColumn("entry", F.col("collection_name")), entries, ["entry"], "left")
-        is_current = (F.col("dim") == F.col("dimension")) & (F.col("_version") >= F.col("since_version"))
-        return listed.where(F.coalesce(is_current, F.lit(True))).select(log.columns)
+        return listed.where(F.col("_version") >= F.zeroifnull("since_version")).select(log.columns)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        return super().read(matching).where(F.col("retired").isNull())
+
+
+def _own_precedence() -> Column:
+    return F.struct("write_seq", "written_at", "file_id", F.lit(0).alias("revision"))
+
+
+def _outranking_stored() -> Column:
+    return F.col("precedence").withField("revision", F.col("precedence.revision") + 1).alias("precedence")
+
+
+def text_key() -> Column:
+    """Equal for points that can share a vector: those with one text and provider in one collection."""
+    return F.when(F.col("provider").isNotNull(), fingerprint("collection_name", "provider", "text")).alias("text_key")
 
 
 class CollectionStore:
-    """The collections of a workspace: a table of points, and a catalog with each collection's dimension.
+    """The collections of a workspace: a table of points, and a catalog with each one's dimension and provider.
 
-    Of several writes to one id, the highest ``write_seq`` wins, then the newest ``written_at`` and ``file_id``.
-    Recreating a collection only changes its catalog row, which hides all of its earlier points in one step.
+    Of several writes to one id, the highest ``write_seq`` wins, then the newest ``written_at`` and ``file_id``. A
+    batch of current chunks wins over whatever was stored before it. Recreating a collection only changes its catalog
+    row, which hides all of its earlier points in one step.
     """
 
     def __init__(self, workspace: Workspace):
@@ -63,29 +86,29 @@ class CollectionStore:
 
     def upsert(self, points: DataFrame, label: str | None = None) -> DataFrame:
         """Publish points, one row per id, and return them as stored. Columns that they lack are null."""
-        return self.table.upsert(self._with_all_columns(points).withColumn("dim", F.array_size("vector")), label)
+        completed = {
+            "dim": F.array_size("vector"),
+            "precedence": F.greatest("precedence", _own_precedence()),
+            "write_seq": F.zeroifnull("write_seq"),
+        }
+        return self.table.upsert(self._with_all_columns(points).withColumns(completed), label)
 
-    def record_dimensions(self, stored: DataFrame, recreate: bool, afresh: str | None = None) -> None:
-        """Enter the collections of an upsert in the catalog.
+    def record_dimensions(self, stored: DataFrame, afresh: str | None = None) -> None:
+        """Enter the collections of an upsert in the catalog. One that had another dimension starts over with it.
 
-        A collection of another dimension starts over if ``recreate`` allows it. Otherwise this fails, and the new
-        points stay hidden. ``afresh`` names a boolean column that asks for a new start even at the same dimension.
+        ``afresh`` names a boolean column that asks for a new start even at the same dimension.
         """
         written = stored.where(F.col("dim").isNotNull()).groupBy("collection_name")
         incoming = written.agg(
-            F.max("dim").alias("dim"),
-            F.max("_version").alias("version"),
+            *named(dim=F.max("dim"), version=F.max("_version"), embedder=F.max("provider")),
             F.bool_or(afresh or F.lit(False)).alias("afresh"),
         )
-        is_new = F.col("dimension").isNull()
         starts_over = F.col("afresh") | (F.col("dim") != F.col("dimension"))
-        changed = incoming.join(self.catalog.read(), "collection_name", "left").where(is_new | starts_over)
-        if not recreate and self.catalog.exists and (clash := changed.where(starts_over).first()):
-            raise ValueError(f"collection {clash.collection_name!r} has {clash.dimension} dimensions, not {clash.dim}")
-        since = F.when(starts_over, F.col("version")).otherwise(0)
-        self.catalog.upsert(
-            changed.select("collection_name", F.col("dim").alias("dimension"), since.alias("since_version"))
-        )
+        differs = F.col("dimension").isNull() | starts_over | (~F.col("embedder").eqNullSafe(F.col("provider")))
+        since = F.when(starts_over, F.col("version")).otherwise(F.zeroifnull("since_version"))
+        entry = named(dimension=F.col("dim"), since_version=since, provider=F.col("embedder"))
+        changed = incoming.join(self.catalog.read(), "collection_name", "left").where(differs)
+        self.catalog.upsert(changed.select("collection_name", *entry))
 
     def index(
         self,
@@ -93,41 +116,61 @@ class CollectionStore:
         provider: Plugin = DEFAULT_PROVIDER,
         *,
         recreate: bool = False,
+        owned: Ownership | None = None,
         label: str | None = None,
-        batch_size: int = 64,
+        **embed_options,
     ) -> DataFrame:
-        """Embed the ``text`` of ``chunks``, upsert them, and return the indexed ones with their ``vector``.
+        """Embed the ``text`` of ``chunks``, upsert them, and return those that are stored with their ``vector``.
 
-        Missing collections are created, and with ``recreate`` those of another dimension start over. Chunks that get
-        no vector are quarantined. Chunks that the same named provider has already stored unchanged are not embedded
-        again; a labelled batch of a stream skips that comparison, and so never reads the store.
+        Missing collections are created. One of another dimension starts over with ``recreate``; without it nothing is
+        written and this fails. Chunks that get no vector are quarantined, and ``owned`` points that no chunk renews
+        are retired. A named provider embeds only texts that it has not yet stored in the collection. A labelled batch
+        of a stream never reads the store: it is embedded whole, and competes by its own times.
         """
-        is_first_write = not self.table.exists
-        points = self._with_all_columns(chunks).withColumn(
-            "digest", fingerprint(F.lit(str(provider)), "file_id", *PAYLOAD)
-        )
-        if not is_first_write and label is None and isinstance(provider, str):
-            points = points.join(self.points().rows, [*POINT_KEY, "digest"], "left_anti")
+        is_merge = self.table.exists and label is None
+        points = self._with_all_columns(chunks).withColumn("provider", F.lit(name_of(provider)).cast("string"))
+        points = points.withColumn("digest", fingerprint("provider", "file_id", *PAYLOAD))
+        points = materialize(points) if is_merge else points
         now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-        embedded = points.withColumns(
-            {
-                "write_seq": F.coalesce("write_seq", F.lit(0)),
-                "written_at": F.coalesce("written_at", now),
-                "vector": embed("text", provider, batch_size=batch_size),
-            }
+        new_vector = embed(F.when(F.col("vector").isNull(), F.col("text")), provider, **embed_options)
+        rows = (self._changes(points) if is_merge else points).withColumns(
+            {"written_at": F.coalesce("written_at", now), "vector": F.coalesce("vector", new_vector)}
         )
-        stored = self.upsert(embedded, label)
+        if self.catalog.exists and not recreate:
+            self._refuse_other_dimensions(rows := materialize(rows))
+        if is_merge and owned:
+            stale = owned(self.points().rows).join(points, POINT_KEY, "left_anti")
+            marks = stale.select(*POINT_KEY, _outranking_stored(), F.lit(True).alias("retired"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        stored = self.upsert(rows, label).where(F.col("retired").isNull())
 
         refused = stored.where(F.col("dim").isNull()).select(*POINT_KEY, F.lit(["no_vector"]).alias(REASONS))
         quarantine = self.workspace.table("quarantine/embeddings", refused.schema, POINT_KEY)
         run_together(
-            stored.sparkSession,
-            lambda: self.record_dimensions(stored, recreate),
-            lambda: quarantine.upsert(refused, label),
+            stored.sparkSession, lambda: self.record_dimensions(stored), lambda: quarantine.upsert(refused, label)
         )
-        if is_first_write:
-            return stored.where(F.col("dim").isNotNull()).select(*chunks.columns, "vector")
-        return chunks.join(self.points().rows.select(*POINT_KEY, "vector"), POINT_KEY)
+        if is_merge:
+            content = [*POINT_KEY, "digest"]
+            stored = points.drop("vector").join(self.points().rows.select(*content, "vector"), content)
+        return stored.where(F.col("vector").isNotNull()).select(*chunks.columns, "vector")
+
+    def _changes(self, points: DataFrame) -> DataFrame:
+        """The points that are not stored as they are, ranked above what they replace, with any vector to reuse.
+
+        A point counts as stored only once the catalog names its provider, so a run that stopped before is repeated.
+        """
+        current = self.points().rows
+        settled = lookup(current, self.catalog.read(), ["collection_name", "provider"], "left_semi")
+        changed = points.drop("precedence", "vector").join(settled, [*POINT_KEY, "digest"], "left_anti")
+        ranked = materialize(changed.join(current.select(*POINT_KEY, _outranking_stored()), POINT_KEY, "left"))
+        wanted = broadcast_if_small(ranked.select(text_key()).distinct())
+        known = current.select(text_key(), "vector").join(wanted, "text_key").dropDuplicates(["text_key"])
+        return lookup(ranked.select("*", text_key()), known, ["text_key"], "left").drop("text_key")
+
+    def _refuse_other_dimensions(self, points: DataFrame) -> None:
+        incoming = points.select("collection_name", F.array_size("vector").alias("dim")).distinct()
+        if clash := incoming.join(self.catalog.read(), "collection_name").where("dim != dimension").first():
+            raise ValueError(f"collection {clash.collection_name!r} has {clash.dimension} dimensions, not {clash.dim}")
 
     def _with_all_columns(self, points: DataFrame) -> DataFrame:
         present = set(points.columns)
@@ -135,11 +178,16 @@ class CollectionStore:
         return points.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
+def open_store(spark: SparkSession, store_dir: str) -> CollectionStore:
+    """The store in ``store_dir``, which must exist."""
+    store = CollectionStore(Workspace(spark, store_dir))
+    if not store.table.exists:
+        raise FileNotFoundError(f"no collections are stored in {store_dir}")
+    return store
+
+
 def open_points(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> PointSet:
     """The points to search: those of the store in ``store_dir``, or else what the table of writes leaves stored."""
     if store_dir is None:
         return PointSet.from_writes(read_table(spark, data_dir, "point_writes"))
-    store = CollectionStore(Workspace(spark, store_dir))
-    if not store.table.exists:
-        raise FileNotFoundError(f"no collections are stored in {store_dir}")
-    return store.points()
+    return open_store(spark, store_dir).points()

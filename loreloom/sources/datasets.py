@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from loreloom.operators.ordering import latest
 logger = logging.getLogger(__name__)
 
 _MARKERS = "_published"
+_BUCKET = "_bucket"
 _VERSION_NAME = re.compile(r"v(\d+)-from(\d+)-[0-9a-f]+(?:-(.+))?")
 
 
@@ -170,9 +171,9 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """One row per key; with ``matching``, which has key columns only, just the rows that agree with one of its."""
-        log = self.log() if matching is None else lookup(self.log(), matching, matching.columns, "left_semi")
+        log = self.log() if matching is None else lookup(self._near(matching), matching, matching.columns, "left_semi")
         has_rivals = len(self.dataset.current) > 1
-        return (latest(log, self.key, self.order) if has_rivals else log).drop("_version")
+        return (latest(log, self.key, self.order) if has_rivals else log).drop("_version", _BUCKET)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Publish ``rows``, which hold each key at most once, and return them as stored, with their ``_version``.
@@ -182,10 +183,11 @@ class KeyedTable:
         version = self.dataset.find(label)
         if version is None:
             while self._is_even_run(recent := self.dataset.current[-self.MERGE_WIDTH :]):
-                self.dataset.write(latest(self.log(recent), self.key, self.order), first=recent[0].first)
+                merged = self._arranged(latest(self.log(recent), self.key, self.order))
+                self.dataset.write(merged, first=recent[0].first)
             number = self.dataset.next_number
             stamped = rows.withColumn("_version", F.lit(number).cast("long"))
-            version = self.dataset.write(stamped, first=number, label=label)
+            version = self.dataset.write(self._arranged(stamped), first=number, label=label)
         return self.dataset.read(_with_version(rows.schema), [version])
 
     def compact(self) -> None:
@@ -193,5 +195,40 @@ class KeyedTable:
         if self.exists:
             self.dataset.write(latest(self.log(), self.key, self.order).orderBy(self.key))
 
+    def _near(self, matching: DataFrame) -> DataFrame:
+        """Stored rows, among them all that agree with one of ``matching``."""
+        return self.log()
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to lie in the files."""
+        return rows
+
     def _is_even_run(self, versions: Sequence[Version]) -> bool:
         return len(versions) == self.MERGE_WIDTH and len({version.number - version.first for version in versions}) == 1
+
+
+class BucketedTable(KeyedTable):
+    """A table for looking up a few keys at a time, as the batches of a stream do.
+
+    Files are sorted by a hash bucket of the first key column. A lookup names its buckets in a filter, so Parquet skips
+    the row groups and pages of all others.
+    """
+
+    BUCKETS = 4096
+
+    def log(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        return self.dataset.read(_with_version(self.schema).add(_BUCKET, "long"), versions)
+
+    def compact(self) -> None:
+        if self.exists:
+            self.dataset.write(self._arranged(latest(self.log(), self.key, self.order)))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.BUCKETS))
+
+    def _near(self, matching: DataFrame) -> DataFrame:
+        touched = matching.agg(F.collect_set(self._bucket())).first()[0] if self.exists else []
+        return self.log().where(f"{_BUCKET} IN ({', '.join(map(str, touched or [-1]))})")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)

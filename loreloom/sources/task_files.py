@@ -1,5 +1,8 @@
 """Files that tasks open themselves, where Spark's readers and writers do not fit."""
 
+from string import punctuation
+from urllib.parse import quote
+
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -13,4 +16,4 @@ def task_uri(spark: SparkSession, path: str) -> str:
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system of a URI, and the path in it."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return FileSystem.from_uri(quote(uri, punctuation).replace("s3a://", "s3://", 1))

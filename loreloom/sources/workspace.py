@@ -2,16 +2,19 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loreloom.functions.core import ColumnOrName
 from loreloom.operators.validation import REASONS, accepted, rejected
 from loreloom.session import new_shared_folder
-from loreloom.sources.datasets import PARQUET, Dataset, Format, KeyedTable
+from loreloom.sources.datasets import PARQUET, BucketedTable, Dataset, Format, KeyedTable, Version
 from loreloom.sources.task_files import open_file_system, task_uri
 
 
@@ -30,9 +33,11 @@ class Workspace:
         """The versions published under ``name``."""
         return Dataset(self.spark, self.path(name), file_format)
 
-    def table(self, name: str, schema: StructType | str, key: Sequence[str], order: Sequence[str] = ()) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType | str, key: Sequence[str], order: Sequence[str] = (), bucketed: bool = False
+    ) -> KeyedTable:
         """The stored table ``name``, which keeps its rows from run to run."""
-        return KeyedTable(self.spark, self.path(name), schema, key, order)
+        return (BucketedTable if bucketed else KeyedTable)(self.spark, self.path(name), schema, key, order)
 
     def publish(self, name: str, rows: DataFrame, file_format: Format = PARQUET) -> DataFrame:
         """Replace the dataset ``name`` by ``rows`` and return them as read back, so nothing is computed twice."""
@@ -41,17 +46,23 @@ class Workspace:
         return dataset.read(rows.schema)
 
     def quarantine(self, name: str, checked: DataFrame, *key: str) -> DataFrame:
-        """Publish the key and the reasons of each rejected row under ``quarantine/name``; return the other rows."""
-        self.dataset(f"quarantine/{name}").write(rejected(checked).select(*key, REASONS))
+        """Publish each rejected row's key, reasons and any ``error`` under ``quarantine/name``; return the others."""
+        cause = {"error"} & set(checked.columns) - set(key)
+        self.dataset(f"quarantine/{name}").write(rejected(checked).select(*key, REASONS, *cause))
         return accepted(checked)
 
-    def publish_files(self, name: str, rows: DataFrame, file_name: Column, text: ColumnOrName) -> None:
+    def publish_files(
+        self, name: str, rows: DataFrame, file_name: Column, text: ColumnOrName, order: ColumnOrName | None = None
+    ) -> Version:
         """Replace the dataset ``name`` by one UTF-8 file per row, each with its own ``file_name``.
 
-        Tasks write the files themselves. A partitioned write would end by moving one folder per row from a single
-        process, and could not choose the file names.
+        With ``order``, the rows that share a name are streamed into one file in that order. Tasks write the files
+        themselves. A partitioned write would end by moving one folder per file from a single process, and could not
+        choose the file names.
         """
-        files = rows.select(file_name, text).toDF("name", "text")
+        files = rows.select(file_name, text, F.lit(0) if order is None else order).toDF("name", "text", "order")
+        if order is not None:
+            files = files.repartition("name").sortWithinPartitions("name", "order")
 
         def write(folder: str) -> None:
             uri = task_uri(self.spark, folder)
@@ -59,7 +70,7 @@ class Workspace:
                 format="noop", mode="append"
             )
 
-        self.dataset(name).publish(write)
+        return self.dataset(name).publish(write)
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,9 +78,10 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     file_system, folder = open_file_system(folder_uri)
     file_system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"
-    for batch in batches:
-        for name, text in zip(batch["name"].to_pylist(), batch["text"].to_pylist()):
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(text.encode())
-            file_system.move(draft, f"{folder}/{quote(name, safe='')}")
-        yield pa.record_batch({"files": [len(batch)]})
+    parts = (part for batch in batches for part in zip(batch["name"].to_pylist(), batch["text"].to_pylist()))
+    count = 0
+    for count, (name, texts) in enumerate(groupby(parts, itemgetter(0)), 1):
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            stream.writelines(text.encode() for _, text in texts)
+        file_system.move(draft, f"{folder}/{quote(name, safe='')}")
+    yield pa.record_batch({"files": [count]})

@@ -1,5 +1,6 @@
 """Versioned outputs, stored tables and the collection store."""
 
+from datetime import timedelta
 from itertools import product
 from pathlib import Path
 
@@ -7,10 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loreloom.plans.knowledge.articles import markdown_article_ingest_job
+from loreloom.plans.knowledge.folder_index import folder_ingest_job
+from loreloom.plans.retrieval.collections import point_upsert_job
 from loreloom.sources.collections import CollectionStore, open_points
 from loreloom.sources.datasets import CSV, EmptyOutputError, KeyedTable
 from loreloom.sources.workspace import Workspace
-from tests.support import frame, published, published_files, rows_of
+from tests.support import NOON, add_rows, frame, published, published_files, rows_of
 
 
 @pytest.fixture
@@ -114,6 +118,49 @@ def test_a_search_reads_vectors_and_payloads_of_the_asked_collections_only(spark
     assert [hit["text"] for hit in rows_of(hits)] == ["a"]
 
 
+def test_no_accepted_write_is_lost_between_ingests_and_upserts(spark, workspace, tmp_path):
+    def ingest(text: str, days: int) -> str:
+        file = dict(file_id=days, path="a.md", content=text.encode(), modified_at=NOON + timedelta(days))
+        (point,) = rows_of(folder_ingest_job(spark, add_rows(tmp_path / text, "kb_files", [file]), workspace.root))
+        assert (point["text"], len(point["vector"])) == stored(spark, workspace)[point["point_id"]] == (text, 256)
+        return point["point_id"]
+
+    def upsert(seq: int, *point_ids: str) -> None:
+        writes = [
+            dict(write_seq=seq + no, point_id=name, vector=[1, 2], text="sent") for no, name in enumerate(point_ids)
+        ]
+        point_upsert_job(spark, add_rows(tmp_path / "writes", "point_writes", writes), workspace.root)
+
+    chunk_id = ingest("first", 5)
+    upsert(10, chunk_id, "other")
+    assert stored(spark, workspace) == {chunk_id: ("sent", 2), "other": ("sent", 2)}
+    ingest("edited", 6)
+    ingest("restored", 1)
+    upsert(10, chunk_id)
+    assert stored(spark, workspace)[chunk_id] == ("restored", 256)
+    upsert(20, chunk_id)
+    assert stored(spark, workspace) == {chunk_id: ("sent", 2), "other": ("sent", 2)}
+
+
+def test_a_shortened_article_loses_its_tail_for_good(spark, workspace, tmp_path):
+    for version, words in enumerate([3000, 5]):
+        file = dict(file_id=version, path="a.md", content=b"word " * words)
+        markdown_article_ingest_job(spark, add_rows(tmp_path, "kb_files", [file]), workspace.root)
+        assert len(stored(spark, workspace)) == (3, 1)[version]
+    CollectionStore(workspace).table.compact()
+    assert len(stored(spark, workspace)) == 1
+
+
+def test_a_lookup_names_its_buckets_to_the_files(spark, workspace, capsys):
+    table = workspace.table("rows", "id long", ["id"], bucketed=True)
+    for start in (0, 500):
+        table.upsert(spark.range(start, 1000))
+    found = table.read(matching=spark.range(499, 501))
+    found.explain("formatted")
+    assert "In(_bucket, [" in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [(499,), (500,)]
+
+
 def test_a_missing_store_is_an_error(spark, workspace):
     with pytest.raises(FileNotFoundError):
         open_points(spark, "", workspace.root)
