@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import let
 from loreloom.functions.csv_text import cells, records, write_record
+from loreloom.functions.ids import fingerprint
 from loreloom.functions.paths import has_suffix
-from loreloom.functions.text import decode_dropping
+from loreloom.functions.text import decode_dropping, render
 from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
+from loreloom.operators.validation import check
 from loreloom.plans.knowledge.files import FILE_KEY, current_files
-from loreloom.sources.datasets import JSON_LINES, TEXT
+from loreloom.session import materialize
+from loreloom.sources.datasets import TEXT
 from loreloom.sources.folders import scan_folder
 from loreloom.sources.workspace import Workspace
 
@@ -18,14 +21,14 @@ PREVIEW_RECORDS = 2000
 
 
 def preview_text(file_records: Column, max_records: int = PREVIEW_RECORDS) -> Column:
-    """The header and the first records, all of the header's width; null for a file without records."""
+    """The header and the first records, or all for 0, at the header's width; null for a file without records."""
 
     def write(kept: Column) -> Column:
         widths = F.array_repeat(F.size(cells(kept[0])), F.size(kept))
         written = F.zip_with(kept, widths, lambda record, width: write_record(cells(record), width))
         return F.when(F.size(kept) > 0, F.array_join(written, ""))
 
-    return let(F.slice(file_records, 1, max_records + 1), write)
+    return let(F.slice(file_records, 1, max_records + 1) if max_records else file_records, write)
 
 
 def _with_records(files: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def csv_preview_chunk(spark: SparkSession, data_dir: str, *, max_records: int =
     return _with_records(current_files(spark, data_dir)).select(
         *FILE_KEY,
         record_count.cast("long").alias("records"),
-        F.least(record_count, F.lit(max_records)).alias("kept"),
+        F.least(record_count, F.lit(max_records or None)).alias("kept"),
         preview_text(F.col("file_records"), max_records).alias("text"),
     )
 
@@ -62,16 +65,29 @@ def csv_objects(files: DataFrame) -> DataFrame:
     return rows.where(F.col("row_no") > 0).select(*FILE_KEY, F.col("row_no").cast("long"), record.alias("record"))
 
 
+def convert_files(files: DataFrame, workspace: Workspace, name: str) -> DataFrame:
+    """Publish each CSV file as a JSON Lines file of flat objects, and return its lines as read back, in ``value``.
+
+    Line n holds record n. The dataset ``NAME_sources`` tells which ``file`` came from which folder and path.
+    """
+    file_name = render("{digest}.json", digest=fingerprint(*FILE_KEY)).alias("file")
+    lines = materialize(csv_objects(files).withColumn("record", F.to_json("record")))
+    version = workspace.publish_files(name, lines, file_name, render("{record}\n"), order="row_no")
+    sources = workspace.publish(f"{name}_sources", lines.where(F.col("row_no") == 1).select(*FILE_KEY, file_name))
+    written = workspace.spark.read.text(version.path, wholetext=True).withColumn("file", F.col("_metadata.file_name"))
+    each_line = F.posexplode(F.split("value", "\n")).alias("at", "value")
+    numbered = written.join(sources, "file").select(*FILE_KEY, each_line).where(F.col("value") != "")
+    return numbered.select(*FILE_KEY, (F.col("at") + 1).cast("long").alias("row_no"), "value")
+
+
 @job
 def csv_to_json_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, job_name: str = "csv_to_json"
 ) -> DataFrame:
-    """Convert the CSV files of the knowledge folders to JSON Lines, and list every member that was written.
-
-    Each line holds one record together with the file and the row it came from.
-    """
-    written = Workspace(spark, output_dir).publish(job_name, csv_objects(current_files(spark, data_dir)), JSON_LINES)
-    return written.select(*FILE_KEY, "row_no", F.explode("record").alias("field", "value"))
+    """Convert the CSV files of the knowledge folders to JSON Lines, and list every member that was written."""
+    written = convert_files(current_files(spark, data_dir), Workspace(spark, output_dir), job_name)
+    members = F.explode(F.from_json("value", "map<string, string>")).alias("field", "value")
+    return written.select(*FILE_KEY, "row_no", members)
 
 
 @job
@@ -80,13 +96,13 @@ def convert_csv(
 ) -> DataFrame:
     """Convert the CSV files at a path to JSON Lines, one object of strings per record, replacing the job's last output.
 
-    By default every file has its own header and is read by one task. If all files have the same header and no cell
-    holds a line break, ``shared_header`` lets Spark split files of any size.
+    By default every file has its own header and is read by one task; one that cannot be read so is quarantined. If
+    all files have the same header and no cell holds a line break, ``shared_header`` lets Spark's own reader split
+    files of any size. That reader passes over names that start with '.' or '_'.
     """
     workspace = Workspace(spark, output_path)
     if shared_header:
         table = spark.read.csv(str(input_path), header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
-        lines = table.select(F.to_json(F.struct("*")).alias("value"))
-    else:
-        lines = csv_objects(scan_folder(spark, input_path, suffix=".csv")).select(F.to_json("record").alias("value"))
-    return workspace.publish(job_name, lines, TEXT)
+        return workspace.publish(job_name, table.select(F.to_json(F.struct("*")).alias("value")), TEXT)
+    checked = check(scan_folder(spark, input_path, suffix=".csv"), {"unreadable": F.col("content").isNull()})
+    return convert_files(workspace.quarantine(job_name, checked, *FILE_KEY), workspace, job_name)

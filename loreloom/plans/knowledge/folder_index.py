@@ -16,7 +16,7 @@ from loreloom.operators.evaluation import with_computed
 from loreloom.operators.ordering import first_per_group, latest
 from loreloom.operators.points import POINT_KEY
 from loreloom.operators.validation import accepted, check
-from loreloom.plans.knowledge.csv_files import preview_text
+from loreloom.plans.knowledge.csv_files import PREVIEW_RECORDS, preview_text
 from loreloom.plans.knowledge.files import (
     FILE_KEY,
     UNSUPPORTED,
@@ -40,7 +40,7 @@ def check_files(files: DataFrame) -> DataFrame:
     return check(files, {"unsupported": ~is_supported, "unreadable": is_supported & ~is_readable()})
 
 
-def _checked_current_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_current_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions are checked before the newest is picked, so listing the quarantine shuffles no contents."""
     return latest(check_files(read_table(spark, data_dir, "kb_files")), FILE_KEY, VERSION_ORDER)
 
@@ -51,45 +51,54 @@ def _with_full_text(files: DataFrame) -> DataFrame:
     return files.withColumn("reader", reader_name()).withColumn("full_text", text.otherwise(plain_text()))
 
 
-def window_chunks(files: DataFrame) -> DataFrame:
+def window_chunks(files: DataFrame, max_records: int = PREVIEW_RECORDS) -> DataFrame:
     """The points of readable files: overlapping windows, or one chunk for a CSV file.
 
-    Ids come from base name and chunk number. Where they collide, the newest file that has the chunk wins.
+    Ids come from base name and chunk number. Where they collide, the newest file that has the chunk wins. A table's
+    chunk holds its first ``max_records`` records, or all for 0, and says in ``records_cut`` how many it lacks.
     """
-    whole_table = F.array_compact(F.array(preview_text(records(decode_dropping("content")))))
-    texts = F.when(F.col("reader") == "csv", whole_table).otherwise(stripped_windows("full_text"))
+    is_table, table = F.col("reader") == "csv", F.col("table")
+    whole_table = F.array_compact(F.array(preview_text(table, max_records)))
+    texts = F.when(is_table, whole_table).otherwise(stripped_windows("full_text"))
+    records_cut = F.greatest(F.array_size(table) - 1 - max_records, F.lit(0)) if max_records else F.lit(0)
     named = _with_full_text(files).withColumns({"source": base_name("path"), "ext": extension("path")})
-    chunks = named.select(
+    chunks = with_computed(named, table=F.when(is_table, records(decode_dropping("content")))).select(
         F.col("folder").alias("collection_name"),
         "source",
         "ext",
         F.col("modified_at").alias("written_at"),
         "file_id",
+        records_cut.alias("records_cut"),
         F.posexplode(texts).alias("chunk", "text"),
     )
     return latest(chunks.withColumn("point_id", point_id("source", "chunk")), POINT_KEY, ["written_at", "file_id"])
 
 
-def index_files(checked: DataFrame, workspace: Workspace, provider: Plugin = DEFAULT_PROVIDER) -> DataFrame:
-    """Index each folder's checked files into the collection of that name, and report the chunks per folder."""
+def index_files(checked: DataFrame, workspace: Workspace, provider: Plugin, max_records: int) -> DataFrame:
+    """Index each folder's checked files into the collection of that name; report its chunks and cut CSV records."""
+    chunks = window_chunks(accepted(checked), max_records)
     indexed, _ = run_together(
         workspace.spark,
-        lambda: CollectionStore(workspace).index(window_chunks(accepted(checked)), provider, recreate=True),
+        lambda: CollectionStore(workspace).index(chunks, provider, recreate=True),
         lambda: workspace.quarantine("files", checked, *FILE_KEY),
     )
-    points = indexed.select(
-        F.col("collection_name").alias("folder"), "point_id", "source", "chunk", "ext", "text", "vector"
-    )
-    workspace.publish("reports/folders", points.groupBy("folder").agg(F.count("*").alias("chunks_indexed")))
-    return points
+    points = indexed.withColumnRenamed("collection_name", "folder")
+    figures = F.count("*").alias("chunks_indexed"), F.sum("records_cut").alias("csv_records_cut")
+    workspace.publish("reports/folders", points.groupBy("folder").agg(*figures))
+    return points.select("folder", "point_id", "source", "chunk", "ext", "text", "vector")
 
 
 @job
 def folder_ingest_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, provider: Plugin = DEFAULT_PROVIDER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    provider: Plugin = DEFAULT_PROVIDER,
+    max_records: int = PREVIEW_RECORDS,
 ) -> DataFrame:
     """Index the knowledge folders: read files by type, cut overlapping chunks, embed them, upsert them by stable id."""
-    return index_files(_checked_current_files(spark, data_dir), Workspace(spark, output_dir), provider)
+    return index_files(checked_current_files(spark, data_dir), Workspace(spark, output_dir), provider, max_records)
 
 
 @job
@@ -101,10 +110,11 @@ def ingest_folder(
     collection: str | None = None,
     reader: Plugin = DEFAULT_READER,
     provider: Plugin = DEFAULT_PROVIDER,
+    max_records: int = PREVIEW_RECORDS,
 ) -> DataFrame:
     """Index a folder of real files, at any depth, into a stored collection. A rerun embeds only what has changed."""
     files = scan_folder(spark, input_folder, collection, reader=reader)
-    return index_files(check_files(materialize(files)), Workspace(spark, store_dir), provider)
+    return index_files(check_files(materialize(files)), Workspace(spark, store_dir), provider, max_records)
 
 
 @job
@@ -120,7 +130,7 @@ def token_split_index_job(
     """Index every readable document, whole, as chunks of a chosen token size, and list the documents indexed."""
     texts = token_windows("full_text", chunk_tokens, overlap_tokens)
     workspace = Workspace(spark, output_dir)
-    readable = workspace.quarantine("files", _checked_current_files(spark, data_dir), *FILE_KEY)
+    readable = workspace.quarantine("files", checked_current_files(spark, data_dir), *FILE_KEY)
     chunks = _with_full_text(readable).select(
         F.col("folder").alias("collection_name"),
         F.col("path").alias("source"),

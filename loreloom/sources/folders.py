@@ -1,40 +1,127 @@
-"""Folders of real files, read into the same shapes as the raw tables, so that every job can run on either."""
+"""Folders of real files, read into the same shapes as the raw tables, so that every job can run on either.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's own file sources pass over empty files and over names that start with '.' or '_', such as ``_index.md``. Here
+tasks list the folders, a level at a time, and then read the files, so that every file is accounted for.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loreloom.functions.core import named
 from loreloom.functions.paths import extension
 from loreloom.functions.text import decode_replacing
 from loreloom.operators.inference import call_each
 from loreloom.plugins import Plugin, resolve
-from loreloom.session import prepare
+from loreloom.session import materialize, prepare
 from loreloom.sources.datasets import hadoop_path
+from loreloom.sources.task_files import open_file_system
 
 PAGED_SUFFIXES = (".pdf", ".docx")
 DEFAULT_READER = "loreloom.sources.extractors:page_reader"
 
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = "path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint"
 _PAGES = (
     "struct<page_texts: array<string>, "
     "pdf_info: struct<title: string, author: string, subject: string, keywords: string>>"
 )
 
+# What one task lists or reads, what it passes on at a time, and the most that one cell can hold.
+_TASK_ENTRIES, _TASK_BYTES, _BATCH_BYTES, _MAX_FILE_BYTES = 1000, 64 << 20, 8 << 20, (1 << 31) - (16 << 20)
+
+
+def _list(root_uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies in each folder; a path that is a file lists itself."""
+    file_system, root = open_file_system(root_uri)
+    prefix = root.rstrip("/") + "/"
+    for batch in batches:
+        for own in file_system.get_file_info([(prefix + path).rstrip("/") for path in batch["path"].to_pylist()]):
+            entries = [
+                {
+                    "path": entry.path.removeprefix(prefix),
+                    "is_folder": entry.type == FileType.Directory,
+                    "modified_at": (entry.mtime_ns or 0) // 1000,
+                    "size_bytes": entry.size or 0,
+                }
+                for entry in ([own] if own.is_file else file_system.get_file_info(FileSelector(own.path)))
+            ]
+            yield pa.RecordBatch.from_pylist(entries, schema)
+
+
+def _read(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = open_file_system(root_uri)
+
+    def load(file: dict) -> dict:
+        if file["size_bytes"] > _MAX_FILE_BYTES:
+            return {"error": "too large to be read as one document"}
+        try:
+            with file_system.open_input_file(f"{root.rstrip('/')}/{file['path']}") as stream:
+                return {"content": stream.read()}
+        except OSError as failure:
+            return {"error": f"{type(failure).__name__}: {failure}"}
+
+    for batch in batches:
+        schema = pa.schema([*batch.schema, ("content", pa.binary()), ("error", pa.string())])
+        rows, size = [], 0
+        for file in batch.to_pylist():
+            rows.append(file | load(file))
+            if (size := size + file["size_bytes"]) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+class Folder:
+    """The files under ``location``, at any depth, or that one file. ``name`` is by default the folder's own."""
 
-def _root_folder(spark: SparkSession, location: str):
-    """``location`` itself, or the folder that holds it if it is a file."""
-    file_system, path = hadoop_path(spark, str(location))
-    if not file_system.exists(path):
-        raise FileNotFoundError(f"no such file or folder: {location}")
-    return path.getParent() if file_system.getFileStatus(path).isFile() else path
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+        file_system, path = hadoop_path(prepare(spark), str(location))
+        if not file_system.exists(path):
+            raise FileNotFoundError(f"no such file or folder: {location}")
+        is_file = file_system.getFileStatus(path).isFile()
+        root, self.start = (path.getParent(), path.getName()) if is_file else (path, "")
+        self.spark, self.uri, self.name = spark, root.toUri().toASCIIString(), name or root.getName()
 
+    def list(self, suffix: str = "") -> DataFrame:
+        """The files that end in ``suffix``, in any case. ``file_id`` changes whenever a file's time or size does."""
+        list_level = partial(_list, self.uri, to_arrow_schema(StructType.fromDDL(_ENTRIES)))
+        folders, count, levels = self.spark.range(1).select(F.lit(self.start).alias("path")), 1, []
+        while count:
+            levels.append(materialize(self._dealt(folders, count, 0).mapInArrow(list_level, _ENTRIES)))
+            folders = levels[-1].where("is_folder")
+            count = folders.count()
+        files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.lower("path").endswith(suffix.lower()))
+        facts = ["path", "modified_at", "size_bytes"]
+        return files.select(*named(file_id=F.xxhash64(F.lit(self.uri), *facts), folder=F.lit(self.name)), *facts)
 
-def _relative_path(root) -> Column:
-    return F.substr("path", F.lit(len(root.toString().rstrip("/")) + 2))
+    def read(self, listed: DataFrame, reader: Plugin | None = DEFAULT_READER) -> DataFrame:
+        """The ``listed`` files in the shape of the table ``kb_files``, with the ``error`` of any that is unreadable.
 
+        PDF and Word files get their ``page_texts`` from the plug-in ``reader``.
+        """
+        count, size = listed.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+        schema = StructType([*listed.schema, *StructType.fromDDL("content binary, error string")])
+        files = self._dealt(listed, count, size).mapInArrow(partial(_read, self.uri), schema)
+        if reader is None:
+            read = files.withColumn("result", F.lit(None).cast(_PAGES))
+        else:
+            paged = F.when(extension("path").isin(*PAGED_SUFFIXES), F.col("content"))
+            offered = files.withColumns({"suffix": extension("path"), "paged": paged})
+            offered = offered.withColumnRenamed("error", "unread")
+            read = call_each(offered, resolve(reader), ["suffix", "paged"], _PAGES)
+            read = read.withColumn("error", F.coalesce("unread", "error"))
+        from_web = named(url=F.lit(None).cast("string"), http_status=F.lit(None).cast("int"))
+        return read.select(*listed.columns, "content", "result.*", *from_web, "error")
 
-def _any_case_glob(suffix: str) -> str:
-    return "*" + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
+    def _dealt(self, entries: DataFrame, count: int, size: int) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        return entries.repartition(max(1, min(count, max(cores, count // _TASK_ENTRIES, size // _TASK_BYTES))))
 
 
 def scan_folder(
@@ -44,39 +131,12 @@ def scan_folder(
     *,
     suffix: str = "",
     reader: Plugin = DEFAULT_READER,
-    streaming: bool = False,
 ) -> DataFrame:
-    """The files under ``location``, at any depth, or that one file, in the shape of the table ``kb_files``.
-
-    ``folder`` is ``collection``, by default the folder's own name. With ``suffix``, other files are not opened. PDF
-    and Word files go through the plug-in ``reader``; those it cannot read have null ``page_texts``. Like every Spark
-    source, this passes over empty files and names that start with '.' or '_'.
-    """
-    root = _root_folder(prepare(spark), location)
-    source = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILES)
-    found = source.options(recursiveFileLookup=True, pathGlobFilter=_any_case_glob(suffix)).load(str(location))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    files = found.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.lit(collection or root.getName()).alias("folder"),
-        _relative_path(root).alias("path"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-    if suffix and suffix.lower() not in PAGED_SUFFIXES:
-        read = files.withColumn("result", F.lit(None).cast(_PAGES))
-    else:
-        paged = F.when(extension("path").isin(*PAGED_SUFFIXES), F.col("content"))
-        offered = files.withColumns({"suffix": extension("path"), "paged": paged})
-        read = call_each(offered, resolve(reader), ["suffix", "paged"], _PAGES)
-    return read.select(
-        *files.columns, "result.*", *named(url=F.lit(None).cast("string"), http_status=F.lit(None).cast("int"))
-    )
+    """Read all files of a ``Folder`` named ``collection``. With ``suffix``, other files are not opened."""
+    folder = Folder(spark, location, collection)
+    return folder.read(folder.list(suffix), reader if suffix.lower() in ("", *PAGED_SUFFIXES) else None)
 
 
 def scan_text_tree(spark: SparkSession, location: str) -> DataFrame:
     """The .txt files under ``location``, as their relative ``path`` and their ``content`` as text."""
-    found = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.txt")
-    path = _relative_path(_root_folder(spark, location))
-    return found.select(path.alias("path"), decode_replacing("content").alias("content"))
+    return scan_folder(spark, location, suffix=".txt").select("path", decode_replacing("content").alias("content"))
