@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
@@ -10,8 +10,9 @@ from loreloom.functions.paths import extension
 from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER
 from loreloom.operators.points import POINT_KEY, PointSet
-from loreloom.operators.validation import accepted, is_accepted
-from loreloom.plans.knowledge.folder_index import window_chunks
+from loreloom.operators.validation import REASONS, accepted, is_accepted, rejected
+from loreloom.plans.knowledge.files import FILE_KEY
+from loreloom.plans.knowledge.folder_index import check_files, window_chunks
 from loreloom.plans.retrieval.answers import route_of
 from loreloom.plans.retrieval.collections import apply_writes
 from loreloom.plans.retrieval.requests import check_requests
@@ -19,7 +20,7 @@ from loreloom.plans.retrieval.search import nearest_points
 from loreloom.plugins import Plugin
 from loreloom.session import materialize
 from loreloom.sources.collections import CollectionStore, open_points
-from loreloom.sources.folders import DEFAULT_READER, scan_folder
+from loreloom.sources.folders import DEFAULT_READER, Folder
 from loreloom.sources.tables import stream_table, without_resends
 from loreloom.sources.workspace import Workspace
 from loreloom.streaming.runner import run_stream
@@ -29,14 +30,11 @@ WATCHED_SUFFIXES = (".md", ".txt", ".pdf", ".docx")
 _ROUTES = "request_id bigint, route string, best_point_id string, best_score double"
 
 
-def index_arriving_files(files: DataFrame, workspace: Workspace, provider: Plugin, every: str | None) -> DataFrame:
-    """Index every arriving version. Points carry their file's time, so a late old version overwrites nothing newer."""
-    store = CollectionStore(workspace)
+def _is_watched() -> Column:
+    return extension("path").isin(*WATCHED_SUFFIXES)
 
-    def index_batch(batch: DataFrame, label: str) -> None:
-        store.index(window_chunks(batch), provider, recreate=True, label=label)
 
-    run_stream(files.where(extension("path").isin(*WATCHED_SUFFIXES)), workspace, "files", index_batch, every)
+def _stored_chunks(store: CollectionStore) -> DataFrame:
     points = store.points().rows.withColumnRenamed("collection_name", "folder")
     return points.select("folder", "point_id", "source", "chunk", "file_id", "text")
 
@@ -51,9 +49,18 @@ def stream_folder_ingest(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep collections up to date as notes, PDFs and Word files arrive or change."""
+    """Keep collections up to date as notes, PDFs and Word files arrive or change.
+
+    Points carry their file's time, so a late old version overwrites nothing newer.
+    """
+    store = CollectionStore(Workspace(spark, output_dir))
+
+    def index_batch(batch: DataFrame, label: str) -> None:
+        store.index(window_chunks(batch), provider, recreate=True, label=label)
+
     files = stream_table(spark, data_dir, "kb_files", files_per_batch)
-    return index_arriving_files(files, Workspace(spark, output_dir), provider, every)
+    run_stream(files.where(_is_watched()), store.workspace, "files", index_batch, every)
+    return _stored_chunks(store)
 
 
 @job
@@ -67,9 +74,25 @@ def watch_folder(
     provider: Plugin = DEFAULT_PROVIDER,
     every: str | None = None,
 ) -> DataFrame:
-    """Index the real files that appear in a folder. Spark reads each path once, so edits in place are not seen."""
-    files = scan_folder(spark, input_folder, collection, reader=reader, streaming=True)
-    return index_arriving_files(files, Workspace(spark, store_dir), provider, every)
+    """Index the real files that appear or change in a folder. Each look lists it, and reads only unseen versions."""
+    workspace, folder = Workspace(spark, store_dir), Folder(spark, input_folder, collection)
+    store = CollectionStore(workspace)
+    seen = workspace.table("seen_files", "folder string, file_id bigint, path string", FILE_KEY)
+
+    def look(*_) -> None:
+        unseen = materialize(folder.list().where(_is_watched()).join(seen.read(), seen.schema.names, "left_anti"))
+        if not unseen.isEmpty():
+            checked = check_files(materialize(folder.read(unseen, reader)))
+            refused = rejected(checked).select(*FILE_KEY, REASONS, "error")
+            workspace.table("quarantine/watched_files", refused.schema, FILE_KEY).upsert(refused)
+            store.index(window_chunks(accepted(checked)), provider, recreate=True)
+            seen.upsert(unseen.select(seen.schema.names))
+
+    if every:
+        run_stream(spark.readStream.load(format="rate"), workspace, "looks", look, every)
+    else:
+        look()
+    return _stored_chunks(store)
 
 
 @job
@@ -114,9 +137,15 @@ def stream_ask_routing(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Score and route questions as they arrive, against the points stored at the start, answering each one once."""
+    """Score and route questions as they arrive, against the points stored at the start, answering each one once.
+
+    The points are resolved once and stored by collection, so a batch reads only the collections that it asks.
+    """
     workspace = Workspace(spark, output_dir)
-    points = open_points(spark, data_dir, store_dir)
+    vectors = open_points(spark, data_dir, store_dir).rows.select(*POINT_KEY, "write_seq", "vector")
+    by_collection = vectors.hint("rebalance", "collection_name").sortWithinPartitions("collection_name")
+    resolved = workspace.publish("routing_points", by_collection)
+    points = PointSet(resolved, resolved)
     routes = workspace.table("routes", _ROUTES, ["request_id"])
 
     def route_batch(batch: DataFrame, label: str) -> None:

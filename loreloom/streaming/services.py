@@ -85,8 +85,8 @@ def stream_call_cache(
 ) -> DataFrame:
     """Maintain the result cache's index from a stream of calls, with the hits and the time that each entry saves."""
     workspace = Workspace(spark, output_dir)
-    index = workspace.table("cache_index", _ENTRIES, ["call_hash"])
-    fruitless = workspace.table("fruitless_calls", _CALL, ["call_hash", "call_id"])
+    index = workspace.table("cache_index", _ENTRIES, ["call_hash"], bucketed=True)
+    fruitless = workspace.table("fruitless_calls", _CALL, ["call_hash", "call_id"], bucketed=True)
 
     def update(batch: DataFrame, label: str) -> None:
         calls = materialize(batch)

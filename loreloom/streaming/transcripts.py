@@ -31,7 +31,7 @@ def stream_transcript_merge(
     stitches their recordings anew from the stored blocks.
     """
     workspace = Workspace(spark, output_dir)
-    blocks = workspace.table("transcript_blocks", _BLOCKS, ["media_id", "block"])
+    blocks = workspace.table("transcript_blocks", _BLOCKS, ["media_id", "block"], bucketed=True)
     transcripts = workspace.table("live_transcripts", _TRANSCRIPTS, ["media_id"])
 
     def update(batch: DataFrame, label: str) -> None:
