@@ -1,8 +1,8 @@
 """Spherical k-means for many groups at once: n points are divided into at most the square root of n cells.
 
 A group that fits in a task is settled there. Larger groups are cut into parts and settled together: in each pass every
-part meets its group's centres and returns one sum per cell. Seeds are chosen by hash and sums across tasks are exact
-integers, so the cells are the same in every run.
+part meets its group's centres and returns one sum per cell. Both ways draw the same seeds, add exact integers and
+stop by the group's own gain, so a group's cells depend on its points alone.
 """
 
 import math
@@ -11,12 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loreloom.functions.core import collect_in_order, named
-from loreloom.functions.vectors import divided, norm, unit
+from loreloom.functions.vectors import divided, norm
 from loreloom.operators.joins import Side, Tiles, lookup, tile
 from loreloom.operators.matrices import blocks, matrix, unit_rows
 from loreloom.operators.neighbours import Search
@@ -29,7 +29,7 @@ MAX_TASK_POINTS = 32768
 # it by at least as much, and it cannot exceed 1, so the passes end.
 SETTLED_GAIN = 0.008
 
-_DIRECTION_DECIMALS = 5
+_DIRECTION_SCALE = 1e5
 _FIXED_POINT = float(1 << 24)
 
 
@@ -61,16 +61,31 @@ def _assign(units: np.ndarray, centres: np.ndarray) -> _Assignment:
     return _Assignment(occupied, cells, sizes, (totals * centres[occupied]).sum(axis=1), totals)
 
 
-def _settle(units: np.ndarray) -> tuple[np.ndarray, _Assignment]:
-    """Lloyd's method on unit vectors."""
-    distinct = np.sort(np.unique(units.round(_DIRECTION_DECIMALS) + 0.0, axis=0, return_index=True)[1])
-    centres = units[np.random.default_rng(0).permutation(distinct)[: math.isqrt(len(units) - 1) + 1]]
+def _rounded_units(vectors: pa.Array, scale: float) -> np.ndarray:
+    return np.rint(unit_rows(matrix(vectors)) * scale)
+
+
+def _draws(vectors: pa.Array) -> pa.Array:
+    """A hash of each vector's direction. The directions with the lowest are the seeds."""
+    directions = _rounded_units(vectors, _DIRECTION_SCALE).astype(np.int64)
+    return pa.array(directions @ np.random.default_rng(0).integers(1 << 63, size=directions.shape[1]))
+
+
+def _seed_centres(vectors: pa.Array) -> pa.Array:
+    return pa.array(list(unit_rows(_rounded_units(vectors, _DIRECTION_SCALE))))
+
+
+def _settle(vectors: pa.Array) -> tuple[np.ndarray, _Assignment]:
+    """Lloyd's method in one task."""
+    units = _rounded_units(vectors, _FIXED_POINT)
+    seeds = np.unique(_draws(vectors), return_index=True)[1][: math.isqrt(len(units) - 1) + 1]
+    centres = matrix(_seed_centres(vectors.take(seeds)))
     while True:
         found = _assign(units, centres)
         centres, lengths = centres[found.occupied], np.linalg.norm(found.totals, axis=1, keepdims=True)
-        if lengths.sum() - found.closeness.sum() < SETTLED_GAIN * len(units):
+        if lengths.sum() - found.closeness.sum() < SETTLED_GAIN * len(units) * _FIXED_POINT:
             return centres, found
-        centres = np.divide(found.totals, lengths, out=centres, where=lengths > 1e-9)
+        centres = np.divide(found.totals, lengths, out=centres, where=lengths > 0)
 
 
 def _with_fields(rows: DataFrame, fields: str) -> StructType:
@@ -80,9 +95,10 @@ def _with_fields(rows: DataFrame, fields: str) -> StructType:
 def _settle_in_tasks(points: DataFrame, on: Sequence[str], key: str) -> Cells:
     def settle_group(group: pa.Table) -> pa.Table:
         group = group.sort_by(key)
-        centres, found = _settle(unit_rows(matrix(group["vector"])))
+        centres, found = _settle(group["vector"])
+        cohesion = found.closeness / _FIXED_POINT / found.sizes
         summaries = pa.StructArray.from_arrays(
-            [pa.array(list(centres)), found.sizes, found.closeness / found.sizes], ["centre", "size", "cohesion"]
+            [pa.array(list(centres)), found.sizes, cohesion], ["centre", "size", "cohesion"]
         )
         # Each cell's summary travels on its first member only.
         is_later = np.ones(len(group), bool)
@@ -95,19 +111,29 @@ def _settle_in_tasks(points: DataFrame, on: Sequence[str], key: str) -> Cells:
     return Cells(settled.where(F.col("summary").isNotNull()).select(*on, "cell", "summary.*"), settled.drop("summary"))
 
 
+def _of_vectors(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Apply to the column ``vector`` a function that needs vectors of one length."""
+
+    def by_length(vectors: pa.Array) -> pa.Array:
+        lengths = vectors.value_lengths().to_numpy()
+        results = pa.concat_arrays([function(vectors.filter(lengths == length)) for length in np.unique(lengths)])
+        return results.take(np.argsort(np.argsort(lengths, kind="stable")))
+
+    return F.arrow_udf(by_length, result_type)("vector")
+
+
 def _seeds(points: DataFrame, on: Sequence[str]) -> DataFrame:
     """As many distinct directions per group as it may have cells, picked by hash."""
-    scaled = divided("vector", norm("vector") / 10**_DIRECTION_DECIMALS)
-    directions = points.select(*on, "count", F.transform(scaled, lambda x: F.rint(x).cast("int")).alias("direction"))
-    distinct = directions.withColumn("draw", F.xxhash64("direction")).dropDuplicates(["draw", *on])
+    distinct = points.withColumn("draw", _of_vectors(_draws, "long")).dropDuplicates(["draw", *on])
     drawn = number_within(distinct, on, ["draw"], "cell").where(F.col("cell") <= F.ceil(F.sqrt("count")))
-    return drawn.select(*on, "count", *named(cell=F.col("cell").cast("int"), centre=unit("direction")))
+    centre = _of_vectors(_seed_centres, "array<double>")
+    return materialize(drawn.select(*on, "count", *named(cell=F.col("cell").cast("int"), centre=centre)))
 
 
 def _part_sums(on: Sequence[str]) -> Callable[[pa.Table, pa.Table], dict]:
     def add_up(points: pa.Table, centres: pa.Table) -> dict:
         centres = centres.sort_by("cell")
-        found = _assign(np.rint(unit_rows(matrix(points["vector"])) * _FIXED_POINT), matrix(centres["centre"]))
+        found = _assign(_rounded_units(points["vector"], _FIXED_POINT), matrix(centres["centre"]))
         sums = np.column_stack([found.sizes, found.totals]).astype(np.int64)
         return {name: centres[name].take(found.occupied) for name in (*on, "cell")} | {"sums": list(sums)}
 
@@ -116,7 +142,7 @@ def _part_sums(on: Sequence[str]) -> Callable[[pa.Table, pa.Table], dict]:
 
 def _label_part(points: pa.Table, centres: pa.Table) -> dict:
     centres = centres.sort_by("cell")
-    found = _assign(np.rint(unit_rows(matrix(points["vector"])) * _FIXED_POINT), matrix(centres["centre"]))
+    found = _assign(_rounded_units(points["vector"], _FIXED_POINT), matrix(centres["centre"]))
     return dict(zip(points.column_names, points.columns), cell=centres["cell"].take(found.occupied[found.cells]))
 
 
@@ -130,6 +156,7 @@ def _settle_across_tasks(points: DataFrame, on: Sequence[str], key: str, part_po
 
     centres = _seeds(points, on)
     sums_schema = _with_fields(centres.select(*on, "cell"), "sums array<bigint>")
+    group = Window.partitionBy(*on)
     total, closeness, length = F.col("total"), F.col("closeness"), F.col("length")
     while True:
         by_axis = meeting(centres).apply(_part_sums(on), sums_schema).select(*on, "cell", F.posexplode("sums"))
@@ -140,20 +167,20 @@ def _settle_across_tasks(points: DataFrame, on: Sequence[str], key: str, part_po
         )
         products = F.aggregate(F.zip_with(total, "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
         measured = occupied.join(centres, [*on, "cell"]).withColumns({"closeness": products, "length": norm(total)})
-        cells = materialize(measured)
-        if cells.select(F.sum(length - closeness) / F.sum("size")).first()[0] < SETTLED_GAIN:
+        gain = F.sum(length - closeness).over(group) / F.sum("size").over(group)
+        cells = materialize(measured.withColumn("moves", gain >= SETTLED_GAIN))
+        if cells.where("moves").isEmpty():
             break
-        moved = F.when(length > 0, divided(total, length)).otherwise(F.col("centre"))
+        moved = F.when(F.col("moves") & (length > 0), divided(total, length)).otherwise(F.col("centre"))
         centres = cells.select(*on, "count", "cell", moved.alias("centre"))
 
-    cells = cells.withColumn("cell", F.row_number().over(Window.partitionBy(*on).orderBy("cell")) - 1)
+    cells = cells.withColumn("cell", F.row_number().over(group.orderBy("cell")) - 1)
     members = meeting(cells).apply(_label_part, _with_fields(points.drop("count"), "cell int"))
     return Cells(cells.select(*on, "cell", "centre", "size", (closeness / F.col("size")).alias("cohesion")), members)
 
 
 def cluster(points: DataFrame, on: Sequence[str], key: str, max_task_points: int = MAX_TASK_POINTS) -> Cells:
-    """Divide each group of ``points``, whose usable vectors have one length, into cells of similar direction."""
-    points = materialize(points)
+    """Divide each group of stored ``points``, whose usable vectors have one length, into cells of similar direction."""
     large = points.groupBy(*on).count().where(F.col("count") > max_task_points)
     if large.isEmpty():
         return _settle_in_tasks(points, on, key)
@@ -180,6 +207,8 @@ def route_to_cells(
 ) -> DataFrame:
     """Repeat each query for every ``shard`` of its group, with the ``cells`` there that could hold a nearest point.
 
+    ``centres`` has a row for each shard of each cell.
+
     A member's cosine to the query is about the centre's times the cell's cohesion, give or take the cell's spread.
     A cell is visited if ``reach`` standard deviations would lift it to the best cell's level, so a query on a clear
     topic visits few cells and a vague one more. The very nearest cells, with well over ``k`` points, always are.
@@ -187,18 +216,19 @@ def route_to_cells(
     columns = queries.columns
 
     def route(tile_queries: pa.Table, tile_centres: pa.Table) -> dict:
-        tile_centres = tile_centres.sort_by("cell")
-        units = unit_rows(matrix(tile_queries["vector"]))
+        tile_centres = tile_centres.sort_by("shard")
+        _, firsts, cell_of_row = np.unique(tile_centres["cell"].to_numpy(), return_index=True, return_inverse=True)
+        units, each_cell = unit_rows(matrix(tile_queries["vector"])), tile_centres.take(firsts)
         visits = [
-            _promising(units[block], tile_queries["k"][block].to_numpy(), tile_centres, reach)
+            _promising(units[block], tile_queries["k"][block].to_numpy(), each_cell, reach)[:, cell_of_row]
             for block in blocks(len(units), len(tile_centres))
         ]
         rows, visited = np.nonzero(np.concatenate(visits))
-        shards = tile_centres["shard"].to_numpy()[visited]
+        shards = np.unique(tile_centres["shard"].to_numpy(), return_inverse=True)[1][visited]
         starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
-        cells = pa.ListArray.from_arrays([*starts, len(rows)], tile_centres["cell"].to_numpy()[visited])
+        cells = pa.ListArray.from_arrays(np.append(starts, len(rows)), tile_centres["cell"].to_numpy()[visited])
         repeated = {name: tile_queries[name].take(rows[starts]) for name in columns}
-        return repeated | {"shard": shards[starts], "cells": cells}
+        return repeated | {"shard": tile_centres["shard"].take(visited[starts]), "cells": cells}
 
     tiles = tile(Side(queries, search.query_key, search.tile_queries), Side(centres, ["cell"], search.tile_points), on)
-    return tiles.apply(route, _with_fields(queries, "shard bigint, cells array<int>"))
+    return tiles.apply(route, _with_fields(queries, "shard string, cells array<int>"))

@@ -10,14 +10,14 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loreloom.functions.core import ColumnOrName
 from loreloom.operators.joins import Side, Tiles, lookup, tile
-from loreloom.operators.matrices import COSINE, METRICS, best_pairs
+from loreloom.operators.matrices import COSINE, METRICS, best_pairs, places_in_runs
 from loreloom.operators.ordering import first_per_group
 from loreloom.session import materialize
 
@@ -34,6 +34,8 @@ class Search:
     * ``rank``, from 1;
     * ``score``, the rounded cosine (highest first) or squared distance (lowest first), and ``exact_score``;
     * ``candidates`` with ``count_candidates``: how many points the query saw with a cosine of at least ``min_score``.
+
+    ``max_k`` is a bound on every ``k``, if one is known. With it, short lists are cut before they are shuffled.
     """
 
     query_key: Sequence[str]
@@ -41,6 +43,7 @@ class Search:
     metric: str = COSINE
     min_score: float | None = None
     count_candidates: bool = False
+    max_k: int | None = None
     tile_queries: int = 4096
     tile_points: int = 16384
 
@@ -57,11 +60,12 @@ class Search:
         on: Sequence[str],
         point_census: DataFrame | None = None,
         payloads: DataFrame | None = None,
+        keep: Column | str = "true",
     ) -> DataFrame:
         """The hits of each query among the points that equal it in the columns ``on``.
 
-        ``payloads`` has the wide columns of the points. It is joined to the final hits, on the columns that it shares
-        with ``points``, and so does not travel to the tiles.
+        ``payloads`` has the wide columns of the points. It is joined to the final hits that satisfy ``keep``, on the
+        columns that it shares with ``points``, and so does not travel to the tiles.
         """
         tiles = tile(
             Side(queries, self.query_key, self.tile_queries),
@@ -70,9 +74,8 @@ class Search:
             prune=True,
         )
         left, right = (side.withColumn("_length", F.size("vector")) for side in (tiles.left, tiles.right))
-        hits = Tiles(left, right, [*tiles.key, "_length"], tiles.is_split).apply(*self._tile_scorer(queries, points))
-        if tiles.is_split:
-            hits = self.merge(hits)
+        hits = Tiles(left, right, [*tiles.key, "_length"], tiles.is_split).apply(*self.tile_scorer(queries, points))
+        hits = (self.merge(hits) if tiles.is_split else hits).where(keep)
         if payloads is None:
             return hits
         return lookup(hits, tiles.prune(payloads), [name for name in payloads.columns if name in points.columns])
@@ -81,6 +84,7 @@ class Search:
         """The ``k`` hits of each query among all points, whose vectors have one length.
 
         Queries that fit in one tile are broadcast, and then the corpus is scored where it lies, without a shuffle.
+        Each task keeps a running best ``k``. Points should carry no wide columns: join those to the hits.
         """
         queries = queries.withColumn("k", F.lit(k))
         few = queries.limit(self.tile_queries + 1).toArrow()
@@ -89,13 +93,19 @@ class Search:
             return self.within_groups(*one_group, ["_corpus"]).drop("_corpus")
 
         shared = queries.sparkSession.sparkContext.broadcast(few)
-        score_tile, schema = self._tile_scorer(queries, points)
-        arrow_schema = to_arrow_schema(schema)
+        score_tile, schema = self.tile_scorer(queries, points)
+        numbered = to_arrow_schema(schema).append(pa.field("query_row", pa.int64()))
+        by_score = ("score", "descending" if self.metric == COSINE else "ascending")
+        order = [("query_row", "ascending"), by_score, *((name, "ascending") for name in self.point_key)]
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = numbered.empty_table()
             for batch in batches:
                 if len(batch) and len(shared.value):
-                    yield from pa.table(score_tile(shared.value, pa.table(batch)), schema=arrow_schema).to_batches()
+                    found = pa.table(score_tile(shared.value, pa.table(batch)), schema=numbered)
+                    best = pa.concat_tables([best, found]).sort_by(order)
+                    best = best.filter(places_in_runs(best["query_row"].to_numpy()) < k)
+            yield from best.drop_columns("query_row").to_batches()
 
         return first_per_group(points.mapInArrow(score_batches, schema), self.query_key, self._best_first(), k)
 
@@ -105,12 +115,13 @@ class Search:
         merged = {"rank": F.row_number().over(per_query.orderBy(*self._best_first()))}
         if self.count_candidates:
             merged["candidates"] = F.sum(F.when(F.col("rank") == 1, F.col("candidates"))).over(per_query)
-        return hits.withColumns(merged).where(F.col("rank") <= F.col("k"))
+        ranked = hits.withColumns(merged).where(F.col("rank") <= F.col("k"))
+        return ranked.where(F.col("rank") <= self.max_k) if self.max_k else ranked
 
     def _best_first(self) -> list[ColumnOrName]:
         return [F.desc("score") if self.metric == COSINE else F.asc("score"), *self.point_key]
 
-    def _tile_scorer(self, queries: DataFrame, points: DataFrame) -> tuple[Callable, StructType]:
+    def tile_scorer(self, queries: DataFrame, points: DataFrame) -> tuple[Callable, StructType]:
         """The function that turns one tile into hits, and the schema of those."""
         from_query = [name for name in queries.columns if name not in ("vector", "tags", "cells")]
         from_point = [name for name in points.columns if name not in ("vector", "tags", *from_query)]

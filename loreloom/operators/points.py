@@ -12,6 +12,7 @@ from loreloom.operators.ordering import latest
 from loreloom.operators.validation import check
 
 POINT_KEY = ["collection_name", "point_id"]
+WRITE_KEY = ["write_seq", *POINT_KEY]
 PAYLOAD = ["text", "source", "chunk", "ext", "title", "doc_id", "poc_key", "meta"]
 
 # Clients send the vector under one of these names.
@@ -60,16 +61,27 @@ class PointSet:
         *query_key: str,
         payload: Sequence[str] = (),
         point_tags: Column | None = None,
+        carry: Sequence[str] = (),
+        keep: Column | str = "true",
         **options,
     ) -> DataFrame:
-        """Each query's hits in its collection, with the columns ``payload``; ``options`` are those of ``Search``."""
-        write_key = ["write_seq", *POINT_KEY]
+        """Each query's hits in its collection, with the columns ``payload``; ``options`` are those of ``Search``.
+
+        The narrow columns ``carry`` travel with the vectors, so that hits which fail ``keep`` fetch no payload.
+        """
         tags = [] if point_tags is None else [point_tags.alias("tags")]
-        each_once = self.rows if self.log is self.rows else self.log.dropDuplicates(write_key)
-        return Search(query_key, ["point_id"], **options).within_groups(
+        hits = self._hits(
+            Search(query_key, ["point_id"], **options),
             queries.where(is_usable("vector")),
-            self.rows.select(*write_key, "vector", *tags),
-            ["collection_name"],
-            point_census=self.log,
-            payloads=each_once.select(*write_key, *payload) if payload else None,
+            self.rows.select(*WRITE_KEY, "vector", *carry, *tags),
+            self.log.select(*WRITE_KEY, *payload) if payload else None,
+            keep,
         )
+        # Copies in the log are dropped from the hits, whose partitioning the per-query steps that follow can reuse.
+        has_copies = payload and self.log is not self.rows
+        return hits.repartition(*query_key).dropDuplicates([*query_key, "rank"]) if has_copies else hits
+
+    def _hits(
+        self, search: Search, queries: DataFrame, points: DataFrame, payloads: DataFrame | None, keep: Column | str
+    ) -> DataFrame:
+        return search.within_groups(queries, points, ["collection_name"], self.log, payloads, keep)

@@ -9,8 +9,8 @@ from loreloom.functions.vectors import is_usable
 from loreloom.jobs import job
 from loreloom.operators.points import PointSet
 from loreloom.operators.validation import accepted
-from loreloom.plans.retrieval.requests import as_queries, check_requests, check_searchable, read_requests
-from loreloom.plans.retrieval.search import hybrid_hits, nearest_points
+from loreloom.plans.retrieval.requests import MAX_TOP_K, as_queries, check_requests, check_searchable, read_requests
+from loreloom.plans.retrieval.search import hybrid_hits, nearest_points, searchable_points
 from loreloom.session import run_together
 from loreloom.sources.collections import open_points
 from loreloom.sources.workspace import Workspace
@@ -62,13 +62,18 @@ def cited_prompts(requests: DataFrame, points: PointSet) -> DataFrame:
 
 @job
 def ask_cited_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    store_dir: str | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Turn a table of questions into prompts with numbered citations, through hybrid retrieval."""
     checked = check_searchable(read_requests(spark, data_dir))
     prompts, _ = run_together(
         spark,
-        lambda: cited_prompts(accepted(checked), open_points(spark, data_dir, store_dir)),
+        lambda: cited_prompts(accepted(checked), searchable_points(spark, data_dir, store_dir, index_dir)),
         lambda: Workspace(spark, output_dir).quarantine("cited_requests", checked, "request_id"),
     )
     return prompts
@@ -80,6 +85,23 @@ def route_of(best_score: Column) -> Column:
     return F.when(best_score >= STRONG_SCORE, "kb").when(may_use_web, "web").otherwise("weak_kb")
 
 
+def source_line() -> Column:
+    """A hit's ``line`` in a list of sources."""
+    return render(
+        "- [{id}] {name} (score={printed})",
+        id=first_non_empty("point_id", "doc_id", render("s{rank}")),
+        name=first_non_empty("title", "source", default="Untitled"),
+        printed=F.format_number("score", 6),
+    ).alias("line")
+
+
+def routing() -> list[Column]:
+    """The ``best_score``, ``route`` and ``sources`` of a request whose ``hits`` have a ``score`` and a ``line``."""
+    best_score = F.greatest(F.array_max("hits.score"), F.lit(0.0))
+    lines = first_non_empty(F.array_join(F.slice("hits.line", 1, LISTED_SOURCES), "\n"), default="(none)")
+    return named(best_score=best_score, route=route_of(best_score), sources=render("Sources:\n{lines}", lines=lines))
+
+
 @job
 def ask_routed_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
@@ -89,18 +111,8 @@ def ask_routed_job(
     requests = Workspace(spark, output_dir).quarantine("ask_requests", checked, "request_id")
     points = open_points(spark, data_dir, store_dir)
     listed = F.least("top_k", F.lit(LISTED_SOURCES))
-    hits = nearest_points(requests, points, listed, payload=["doc_id", "title", "source"])
-    line = render(
-        "- [{id}] {name} (score={printed})",
-        id=first_non_empty("point_id", "doc_id", render("s{rank}")),
-        name=first_non_empty("title", "source", default="Untitled"),
-        printed=F.format_number("score", 6),
-    )
-    best_score = F.greatest(F.array_max("hits.score"), F.lit(0.0))
-    sources = render("Sources:\n{lines}", lines=first_non_empty(F.array_join("hits.line", "\n"), default="(none)"))
-    return with_hits(requests, hits, F.struct("score", line.alias("line"))).select(
-        "request_id", *named(best_score=best_score, route=route_of(best_score), sources=sources)
-    )
+    hits = nearest_points(requests, points, listed, payload=["doc_id", "title", "source"], max_k=LISTED_SOURCES)
+    return with_hits(requests, hits, F.struct("score", source_line())).select("request_id", *routing())
 
 
 def _tags(metadata: Column) -> Column:
@@ -155,6 +167,20 @@ def _joined(snippets: Column) -> Column:
     return F.array_join(F.transform(snippets, lambda snippet: strip(snippet)), "\n\n")
 
 
+def context_prompt(texts: Column, max_length: int = CONTEXT_LENGTH) -> Column:
+    """The prompt that answers ``question`` from these texts."""
+    return render(CONTEXT_PROMPT, context=strip_end(cut(_joined(texts), max_length)))
+
+
+def web_prompt(max_length: int = CONTEXT_LENGTH) -> Column:
+    """The prompt that answers ``question`` from the first ``web_results``."""
+    snippets = F.transform(
+        F.slice("web_results", 1, WEB_RESULTS),
+        lambda item: render("{title}\n{start}", title=item["title"], start=cut(item["content"], WEB_SNIPPET_LENGTH)),
+    )
+    return render(WEB_PROMPT, context=strip_end(cut(_joined(snippets), max_length)), question=strip("question"))
+
+
 @job
 def bounded_context_prompt(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, max_length: int = CONTEXT_LENGTH
@@ -162,14 +188,14 @@ def bounded_context_prompt(
     """Build each valid question's prompt from the texts of its hits, with the context cut to a fixed length."""
     requests = accepted(check_requests(read_requests(spark, data_dir)))
     points = open_points(spark, data_dir, store_dir)
-    hits = nearest_points(requests, points, payload=["text"]).where(F.col("text") != "")
+    hits = nearest_points(requests, points, payload=["text"], max_k=MAX_TOP_K).where(F.col("text") != "")
     gathered = with_hits(requests, hits, F.col("text")).withColumn("joined", _joined(F.col("hits")))
     return gathered.withColumn("context", strip_end(cut("joined", max_length))).select(
         "request_id",
         F.size("hits").alias("chunks"),
         (F.length("joined") > max_length).alias("truncated"),
         "context",
-        render(CONTEXT_PROMPT).alias("prompt"),
+        context_prompt(F.col("hits"), max_length).alias("prompt"),
     )
 
 
@@ -177,10 +203,5 @@ def bounded_context_prompt(
 def web_fallback_prompt(spark: SparkSession, data_dir: str, *, max_length: int = CONTEXT_LENGTH) -> DataFrame:
     """Build a question's fallback prompt from the first results of its recorded web search."""
     requests = read_requests(spark, data_dir).where(F.col("web_results").isNotNull() & ~is_blank("question"))
-    results = F.slice("web_results", 1, WEB_RESULTS)
-    snippets = F.transform(
-        results,
-        lambda item: render("{title}\n{start}", title=item["title"], start=cut(item["content"], WEB_SNIPPET_LENGTH)),
-    )
-    prompt = render(WEB_PROMPT, context=strip_end(cut(_joined(snippets), max_length)), question=strip("question"))
-    return requests.select("request_id", *named(snippets=F.size(results), prompt=prompt))
+    snippets = F.least(F.size("web_results"), F.lit(WEB_RESULTS))
+    return requests.select("request_id", *named(snippets=snippets, prompt=web_prompt(max_length)))

@@ -8,6 +8,7 @@ from loreloom.functions.text import TERM
 from loreloom.jobs import job
 from loreloom.operators.embedding import DEFAULT_PROVIDER, DOCUMENT, QUESTION, embed
 from loreloom.operators.evaluation import spread
+from loreloom.operators.joins import broadcast_if_small, lookup
 from loreloom.operators.neighbours import Search
 from loreloom.plans.retrieval.search import HYBRID_HITS, MIN_SCORE
 from loreloom.plugins import Plugin
@@ -28,16 +29,21 @@ def text_embed(
 
 
 def best_passages(questions: DataFrame, documents: DataFrame, search: Search, k: int, provider: Plugin) -> DataFrame:
-    """Chunk and embed ``documents``, embed ``questions``, and rank each question's ``k`` best chunks."""
+    """Chunk and embed ``documents``, embed ``questions``, and rank each question's ``k`` best chunks.
+
+    Only ids and vectors are searched. The texts of the winners are then cut from their documents again.
+    """
 
     # Cosines are taken from the vectors as given: scaling them first would cost digits.
     def embedded(rows: DataFrame, role: str) -> DataFrame:
         vector = embed("text", provider, role, normalize=False)
-        return rows.where(F.col("text").rlike(TERM)).withColumn("vector", vector).dropna(subset="vector")
+        return rows.where(F.col("text").rlike(TERM)).withColumn("vector", vector).dropna(subset="vector").drop("text")
 
-    chunks = documents.select("doc_id", F.posexplode(stripped_windows("text")).alias("chunk", "text"))
-    hits = search.over_corpus(embedded(questions, QUESTION).drop("text"), embedded(chunks, DOCUMENT), k)
-    return hits.select("item_id", "rank", "doc_id", "chunk", "score", "text")
+    chunks = spread(documents).select("doc_id", F.posexplode(stripped_windows("text")).alias("chunk", "text"))
+    hits = search.over_corpus(embedded(questions, QUESTION), embedded(chunks, DOCUMENT), k)
+    winners = broadcast_if_small(hits.select("item_id", "rank", "doc_id", "chunk", "score"))
+    passage = stripped_windows("text")[F.col("chunk")]
+    return lookup(documents, winners, ["doc_id"]).select(*winners.columns, passage.alias("text"))
 
 
 @job
@@ -50,6 +56,6 @@ def corpus_question_answering(
     provider: Plugin = DEFAULT_PROVIDER,
 ) -> DataFrame:
     """Run retrieval end to end: chunk and embed a corpus, embed the questions, and return each one's best passages."""
-    documents = spread(read_table(spark, data_dir, "documents"))
-    search = Search(["item_id"], ["doc_id", "chunk"], min_score=min_score)
+    documents = read_table(spark, data_dir, "documents")
+    search = Search(["item_id"], ["doc_id", "chunk"], min_score=min_score, max_k=k)
     return best_passages(read_table(spark, data_dir, "benchmark"), documents, search, k, provider)

@@ -1,98 +1,27 @@
 """Approximate search through an inverted index: cells of similar points, of which a question visits only some."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
-from loreloom.functions.vectors import is_usable
 from loreloom.jobs import job
-from loreloom.operators.clustering import Cells, cluster, route_to_cells
-from loreloom.operators.joins import lookup
-from loreloom.operators.neighbours import Search
-from loreloom.operators.points import POINT_KEY, PointSet
-from loreloom.plans.retrieval.requests import as_queries, read_requests, requested_k
+from loreloom.plans.retrieval.requests import read_requests
 from loreloom.plans.retrieval.search import nearest_points
-from loreloom.session import materialize, run_together
 from loreloom.sources.collections import open_points
+from loreloom.sources.vector_index import DEFAULT_REACH, GROUP, VectorIndex, through_index
 from loreloom.sources.workspace import Workspace
 
-GROUP = ["collection_name", "dim"]
-
-# Up to this many points, comparing with all of them is quicker than choosing cells.
-FULL_SEARCH_POINTS = 1024
-DEFAULT_REACH = 1.5
-
-_CENTRES = "collection_name string, dim int, cell int, centre array<double>, size bigint, cohesion double"
-_MEMBERS = "collection_name string, dim int, cell int, point_id string, vector array<float>"
-
-
-def build_index(points: PointSet, workspace: Workspace) -> Cells:
-    """Cluster every collection, and publish the centres and the points, sorted by cell, as one version."""
-    cells = cluster(points.rows.select(*POINT_KEY, "vector", F.size("vector").alias("dim")), GROUP, "point_id")
-    by_cell = cells.members.hint("rebalance", *GROUP, "cell").sortWithinPartitions(*GROUP, "cell")
-
-    def write(folder: str) -> None:
-        run_together(
-            workspace.spark,
-            lambda: cells.centres.write.parquet(f"{folder}/centres"),
-            lambda: by_cell.write.parquet(f"{folder}/members"),
-        )
-
-    workspace.dataset("vector_index").publish(write)
-    return stored_index(workspace)
-
-
-def stored_index(workspace: Workspace) -> Cells | None:
-    """The index last built in the workspace, if there is one."""
-    versions = workspace.dataset("vector_index").current
-    if not versions:
-        return None
-    folder, spark = versions[-1].path, workspace.spark
-    return Cells(
-        spark.read.schema(_CENTRES).parquet(f"{folder}/centres"),
-        spark.read.schema(_MEMBERS).parquet(f"{folder}/members"),
-    )
-
 
 @job
 def vector_index_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:
     """Learn and store a search index for each collection, and list its cells with their centres and members."""
-    index = build_index(open_points(spark, data_dir, store_dir), Workspace(spark, output_dir))
-    listed = index.members.groupBy(*GROUP, "cell").agg(F.sort_array(F.collect_list("point_id")).alias("point_ids"))
+    index = VectorIndex(Workspace(spark, output_dir)).refresh(open_points(spark, data_dir, store_dir), rebuild=True)
+    listed = index.new_members.groupBy(*GROUP, "cell").agg(F.sort_array(F.collect_list("point_id")).alias("point_ids"))
     return index.centres.join(listed, [*GROUP, "cell"]).select(*GROUP, "cell", "centre", "point_ids")
 
 
-def search_index(
-    requests: DataFrame,
-    index: Cells,
-    reach: float = DEFAULT_REACH,
-    full_search_points: int = FULL_SEARCH_POINTS,
-    search: Search = Search(["request_id"], ["point_id"]),
-) -> DataFrame:
-    """Each request's best points among the cells it visits.
-
-    Cells are packed into shards of about a tile, so that a request travels once per shard and not once per cell. A
-    small collection is searched as a single cell.
-    """
-    queries = as_queries(requests, requested_k(), dim=F.size("question_vector")).where(is_usable("vector"))
-    group = Window.partitionBy(*GROUP)
-    points_before = F.sum("size").over(group.orderBy("cell")) - F.col("size")
-    packed = index.centres.withColumns(
-        {"points": F.sum("size").over(group), "shard": F.floor(points_before / (0.75 * search.tile_points))}
-    )
-    centres = materialize(packed.where(F.col("points") > full_search_points))
-
-    routed = route_to_cells(queries, centres, GROUP, search, reach)
-    unrouted = lookup(queries, centres.where(F.col("cell") == 0), GROUP, "left_anti")
-    visits = routed.unionByName(unrouted.withColumns({"shard": F.lit(0), "cells": F.lit([0])}))
-    members = lookup(index.members, centres.select(*GROUP, "cell", "shard"), [*GROUP, "cell"], "left").withColumns(
-        {"cell": F.when(F.col("shard").isNotNull(), F.col("cell")).otherwise(0), "shard": F.zeroifnull("shard")}
-    )
-    return search.merge(search.within_groups(materialize(visits), members, [*GROUP, "shard"]))
-
-
 @job
 def ann_search(
     spark: SparkSession,
@@ -101,16 +30,13 @@ def ann_search(
     *,
     store_dir: str | None = None,
     reach: float = DEFAULT_REACH,
-    full_search_points: int = FULL_SEARCH_POINTS,
 ) -> DataFrame:
-    """Find near neighbours of every question through the index in ``index_dir``, which is built if it is missing.
+    """Find near neighbours of every question through the index in ``index_dir``, which is first brought up to date.
 
     Scores are true cosines. A greater ``reach`` visits more cells and misses fewer neighbours.
     """
-    workspace = Workspace(spark, index_dir)
-    index = stored_index(workspace) or build_index(open_points(spark, data_dir, store_dir), workspace)
-    hits = search_index(read_requests(spark, data_dir), index, reach, full_search_points)
-    return hits.select("request_id", "rank", "point_id", "score")
+    points = through_index(open_points(spark, data_dir, store_dir), index_dir, reach)
+    return nearest_points(read_requests(spark, data_dir), points).select("request_id", "rank", "point_id", "score")
 
 
 @job
@@ -121,11 +47,9 @@ def ann_recall_report(
     *,
     store_dir: str | None = None,
     reach: float = DEFAULT_REACH,
-    full_search_points: int = FULL_SEARCH_POINTS,
 ) -> DataFrame:
     """Report per collection the share of the index's hits that are as good as exact ones, to tune or rebuild it."""
-    settings = {"store_dir": store_dir, "reach": reach, "full_search_points": full_search_points}
-    found = ann_search(spark, data_dir, index_dir, **settings)
+    found = ann_search(spark, data_dir, index_dir, store_dir=store_dir, reach=reach)
     exact = nearest_points(read_requests(spark, data_dir), open_points(spark, data_dir, store_dir))
     bars = exact.groupBy("request_id", "collection_name").agg(*named(bar=F.min("score"), wanted=F.count("*")))
     per_request = (

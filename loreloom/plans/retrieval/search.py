@@ -11,6 +11,7 @@ from loreloom.operators.ordering import first_per_group
 from loreloom.operators.points import PointSet
 from loreloom.plans.retrieval.requests import as_queries, read_requests, requested_k
 from loreloom.sources.collections import open_points
+from loreloom.sources.vector_index import through_index
 
 # Hybrid retrieval: hits returned, candidates fetched per hit, the lowest cosine, and the weights of the blend.
 HYBRID_HITS = 6
@@ -19,9 +20,16 @@ MIN_SCORE = 0.25
 VECTOR_WEIGHT, WORDING_WEIGHT = 0.6, 0.4
 
 
+def searchable_points(spark: SparkSession, data_dir: str, store_dir: str | None, index_dir: str | None) -> PointSet:
+    """The stored points, to be searched exactly, or through the index in ``index_dir`` if one is named."""
+    points = open_points(spark, data_dir, store_dir)
+    return through_index(points, index_dir) if index_dir else points
+
+
 def nearest_points(requests: DataFrame, points: PointSet, k: Column | int | None = None, **options) -> DataFrame:
     """The hits of each request in its collection: ``k`` of them, by default as many as it asks for."""
-    return points.search(as_queries(requests, requested_k() if k is None else k), "request_id", **options)
+    queries = as_queries(requests, requested_k() if k is None else k)
+    return points.search(queries, "request_id", **{"max_k": k if isinstance(k, int) else None, **options})
 
 
 @job
@@ -61,11 +69,11 @@ def hybrid_hits(
     if filter_first:
         queries = queries.withColumn("tags", F.array_compact(F.array("wanted_ext")))
     file_types = F.array(F.lower("ext")) if filter_first else None
-    payload = ["text", "source", "chunk", "ext"]
+    has_wanted_type = F.col("wanted_ext").isNull() | (F.lower("ext") == F.col("wanted_ext"))
+    columns = {"payload": ["text", "source", "chunk"], "carry": ["ext"], "point_tags": file_types}
     candidates = (
-        points.search(queries, "request_id", payload=payload, point_tags=file_types, min_score=min_score)
+        points.search(queries, "request_id", keep=has_wanted_type, min_score=min_score, max_k=OVERFETCH * k, **columns)
         .withColumnRenamed("rank", "vector_rank")
-        .where(F.col("wanted_ext").isNull() | (F.lower("ext") == F.col("wanted_ext")))
         .withColumn("fuzzy", word_set_similarity("question", "text"))
         .withColumn("blend", VECTOR_WEIGHT * F.col("score") + WORDING_WEIGHT * F.col("fuzzy"))
     )
@@ -78,11 +86,12 @@ def hybrid_retrieve(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    index_dir: str | None = None,
     k: int = HYBRID_HITS,
     min_score: float = MIN_SCORE,
     filter_first: bool = False,
 ) -> DataFrame:
     """Retrieve by vector above a threshold, filter by file type, and rerank by cosine and wording together."""
-    points = open_points(spark, data_dir, store_dir)
+    points = searchable_points(spark, data_dir, store_dir, index_dir)
     hits = hybrid_hits(read_requests(spark, data_dir), points, k, min_score, filter_first)
     return hits.select("request_id", "rank", "point_id", "score", "fuzzy", "blend")

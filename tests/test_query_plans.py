@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from loreloom.jobs import all_jobs
 from loreloom.operators.joins import lookup
+from loreloom.operators.neighbours import Search
 from loreloom.plans.media.probes import read_videos
 from loreloom.plans.media.trimming import keep_segments, trimmed_timeline
+from loreloom.plans.retrieval.search import hybrid_retrieve
 from loreloom.sources.tables import TABLES
 from tests.support import add_rows
 
@@ -61,9 +63,28 @@ def test_file_contents_are_not_shuffled_for_a_listing(plan_of):
     assert not any("content#" in columns for columns in shuffles(plan_of("file_scan")))
 
 
-def test_a_corpus_is_searched_where_it_lies(plan_of):
-    plan = plan_of("corpus_question_answering")
-    assert plan.count(") ArrowEvalPython") == 1
+def test_stored_text_is_shuffled_once_and_never_reaches_a_tile(spark, tables, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with_text = [
+        columns for columns in shuffles(plan_of(hybrid_retrieve(session, tables.folder))) if "text#" in columns
+    ]
+    assert sum("request_id#" not in columns for columns in with_text) == 1
+    assert not any("vector#" in columns for columns in with_text)
+
+
+def test_a_corpus_is_searched_where_it_lies_and_without_its_text(plan_of, monkeypatch):
+    over_corpus, searches = Search.over_corpus, []
+
+    def recorded(search, queries, points, k):
+        searches.append((points.columns, over_corpus(search, queries, points, k)))
+        return searches[-1][1]
+
+    monkeypatch.setattr(Search, "over_corpus", recorded)
+    assert shuffles(plan_of("corpus_question_answering")) == []
+    ((columns, hits),) = searches
+    plan = plan_of(hits)
+    assert columns == ["doc_id", "chunk", "vector"] and plan.count(") ArrowEvalPython") == 1
     assert not any("vector#" in columns for columns in shuffles(plan))
 
 

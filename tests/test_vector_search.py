@@ -1,6 +1,7 @@
 """Exact search against brute force, and the promises of the index and of approximate search."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,14 @@ from loreloom.operators import matrices
 from loreloom.operators.clustering import cluster, route_to_cells
 from loreloom.operators.matrices import COSINE, SQUARED_EUCLIDEAN, unit_rows
 from loreloom.operators.neighbours import Search
-from loreloom.plans.retrieval.index import GROUP, ann_search, search_index
+from loreloom.plans.retrieval.index import ann_search
 from loreloom.plans.retrieval.search import hybrid_retrieve
+from loreloom.sources.vector_index import GROUP, VectorIndex
 from loreloom.sources.workspace import Workspace
 from tests.models import retrieval
 from tests.models.basics import grouped, ordered
 from tests.odd_rows import FIRST_ID
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import add_rows, assert_same_rows, frame, rows_of
 
 SMALL_TILES = {"tile_queries": 7, "tile_points": 150}
 POINTS = "key string, point int, vector array<float>, tags array<string>"
@@ -184,22 +186,25 @@ def test_groups_too_large_for_a_task_settle_the_same_way_every_time(spark, index
     assert all(cell["size"] == len(cell["point_ids"]) for cell in cells)
     reordered = frame(spark, MEMBERS, members[::-1]).repartition(3)
     assert listed_cells(cluster(reordered, GROUP, "point_id", max_task_points=500)) == cells
+    assert_same_rows(listed_cells(cluster(reordered, GROUP, "point_id")), cells)
 
 
-def test_questions_visit_few_cells_and_find_their_neighbours(spark, index, members):
+def test_questions_visit_few_cells_and_find_their_neighbours(spark, index, members, tmp_path):
     asked = [dict(key="hot", query=no, k=5 if no else 700, vector=v) for no, v in enumerate(vectors(7, 60, 16, 40))]
     requests = frame(spark, "query long, key string, k int, vector array<float>", asked).toDF(
-        "request_id", "collection_name", "top_k", "question_vector"
+        "request_id", "collection_name", "k", "vector"
     )
     search = Search(["request_id"], ["point_id"], tile_queries=25, tile_points=400)
-    found = grouped(rows_of(search_index(requests, index, full_search_points=100, search=search)), "request_id")
+    stored = VectorIndex(Workspace(spark, tmp_path / "ü x"))
+    stored.publish(index, spark.range(0), "first", shard_points=100)
+    found = grouped(rows_of(stored.search(requests, search)), "request_id")
     corpus = [dict(key=row["collection_name"], point=row["point_id"], vector=row["vector"]) for row in members]
     exact = grouped(brute_force(asked, corpus), "query")
     assert {key: len(hits) for key, hits in found.items()} == {key: len(hits) for key, hits in exact.items()}
     assert np.mean([np.mean([hit["score"] >= exact[key][-1]["score"] for hit in found[key]]) for key in exact]) >= 0.95
 
-    probes = requests.selectExpr("request_id", "collection_name", "5 AS k", "question_vector AS vector", "16 AS dim")
-    visits = rows_of(route_to_cells(probes, index.centres.selectExpr("*", "0L AS shard"), GROUP, search, 1.5))
+    probes = requests.selectExpr("request_id", "collection_name", "5 AS k", "vector", "16 AS dim")
+    visits = rows_of(route_to_cells(probes, index.centres.selectExpr("*", "'only' AS shard"), GROUP, search, 1.5))
     assert np.mean([len(visit["cells"]) for visit in visits]) < math.sqrt(2000) / 3
 
 
@@ -209,11 +214,38 @@ def test_index_job_keeps_its_promises(runs, tables):
 
 def test_a_stored_index_is_reused(spark, runs, tables):
     index_dir = runs.output_dir("vector_index_build")
-    hits = ann_search(spark, tables.folder, index_dir, full_search_points=10**9)
+    hits = ann_search(spark, tables.folder, index_dir, reach=1000)
     assert_same_rows(rows_of(hits), retrieval.vector_topk(tables))
     assert len(Workspace(spark, index_dir).dataset("vector_index").history) == 1
 
 
+def test_a_refresh_rebuilds_what_changed_and_a_search_opens_only_visited_shards(spark, tmp_path):
+    def write(seq: int, collection: str, point: str, vector: list) -> dict:
+        return dict(write_seq=seq, collection_name=collection, point_id=point, vector=vector)
+
+    def scores(*writes: dict) -> dict:
+        data_dir = add_rows(tmp_path / "da ta", "point_writes", writes)
+        return dict(ann_search(spark, data_dir, tmp_path / "index").select("point_id", "score").collect())
+
+    def shards() -> dict:
+        return dict(
+            VectorIndex(Workspace(spark, tmp_path / "index")).centres.select("collection_name", "shards").collect()
+        )
+
+    add_rows(tmp_path / "da ta", "ask_requests", [dict(request_id=1, collection_name="edited", question_vector=[1, 0])])
+    assert scores(write(1, "edited", "a", [1, 0]), write(2, "quiet", "q", [1, 0])) == {"a": 1.0}
+    before = shards()
+    Path(before["quiet"][0].removeprefix("file:")).write_bytes(b"damaged by the test")
+    assert scores(write(3, "edited", "a", [0, 1]), write(4, "edited", "b", [2, 0])) == {"a": 0.0, "b": 1.0}
+    assert shards()["quiet"] == before["quiet"] != shards()["edited"]
+
+
+def test_hybrid_retrieval_through_the_index(spark, runs, tables):
+    hits = rows_of(hybrid_retrieve(spark, tables.folder, index_dir=runs.output_dir("vector_index_build")))
+    found, exact = (grouped(rows, "request_id point_id blend").keys() for rows in (hits, runs.rows("hybrid_retrieve")))
+    assert len(found & exact) >= 0.95 * len(exact)
+
+
 def test_recall_report(runs, tables):
     report = runs.rows("ann_recall_report")
     assert sum(row["exact_hits"] for row in report) == len(list(retrieval.vector_topk(tables)))
