@@ -18,7 +18,7 @@ from loreloom.sources.workspace import Workspace
 IGNORED_ARGUMENTS = ("self", "con", "conn", "client", "cursor", "session")
 
 CALL_ORDER = ["started_at", "call_id"]
-_ENTRIES = "call_hash string, function_name string, stored_by bigint, out_bytes bigint"
+_ENTRIES = "call_hash string, function_name string, stored_at timestamp_ntz, stored_by bigint, out_bytes bigint"
 
 
 def _canonical_call(function_name: str, args: str | None) -> str | None:
@@ -50,22 +50,21 @@ def has_output() -> Column:
 def replay_calls(calls: DataFrame, workspace: Workspace) -> DataFrame:
     """What happens to each hashed call, in order of start, at the workspace's cache, which this extends.
 
-    Only a hash's first call with output matters: it stores the entry, and all later ones hit it. Entries from earlier
-    runs serve every call.
+    Only a hash's first call with output matters, whichever run brought it: it stores the entry, and all later ones
+    hit it. So a rerun gives the same rows.
     """
     cache = workspace.table("call_cache", _ENTRIES, ["call_hash"])
-    earlier = cache.read()
-    firsts = first_per_group(calls.where(has_output()), ["call_hash"], CALL_ORDER, 1).select(
-        "call_hash", "function_name", "out_bytes", *named(stored_by=F.col("call_id"), stored_at=F.col("started_at"))
-    )
-    added = cache.upsert(firsts.join(earlier, "call_hash", "left_anti"))
-
-    entries = added.unionByName(earlier, allowMissingColumns=True).select("call_hash", "stored_by", "stored_at")
-    stored_by, started_at, stored_at = F.col("stored_by"), F.col("started_at"), F.col("stored_at")
-    comes_first = (started_at < stored_at) | ((started_at == stored_at) & (F.col("call_id") < stored_by))
-    is_served = stored_by.isNotNull() & (stored_at.isNull() | ~comes_first)
+    position, stored_by, stored = F.struct(*CALL_ORDER), F.col("stored_by"), F.struct("stored_at", "stored_by")
+    firsts = first_per_group(calls.where(has_output()), ["call_hash"], CALL_ORDER, 1)
+    rivals = firsts.join(cache.read().select("call_hash", "stored_at", "stored_by"), "call_hash", "left")
+    entry = named(stored_at=F.col("started_at"), stored_by=F.col("call_id"))
+    earliest = rivals.where(stored_by.isNull() | (position < stored))
+    cache.upsert(earliest.select("call_hash", "function_name", *entry, "out_bytes"))
+
+    entries = cache.read().select("call_hash", "stored_by", "stored_at")
+    is_served = stored_by.isNotNull() & (position >= stored)
     outcome = (
-        F.when(stored_at.isNotNull() & (stored_by == F.col("call_id")), "stored")
+        F.when(stored_by == F.col("call_id"), "stored")
         .when(is_served, "hit")
         .when(F.col("failed"), "failed")
         .otherwise("empty")
