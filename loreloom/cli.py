@@ -21,6 +21,9 @@ _MEANINGS = {
     "output_dir": "where to store results, reports and quarantine; by default a new folder under spark.checkpoint.dir",
     "store_dir": "the folder of a collection store",
     "provider": "the embedding plug-in",
+    "index_dir": "the folder of a vector index, which is built or refreshed as needed",
+    "max_records": "the most records of a CSV file that its chunk holds; 0 for all",
+    "max_frames": "the most frames of a recording that are read; 0 for all",
     "commits": "publish the work in this many shares, so that a stop loses at most one",
     "every": "keep running, with a batch at this interval, such as '1 minute'",
     "files_per_batch": "the most input files that one batch takes",

@@ -11,20 +11,21 @@ from loreloom.jobs import job
 from loreloom.operators.joins import lookup
 from loreloom.operators.validation import check, missing, require_range
 from loreloom.plans.media.probes import file_metadata, read_media, read_videos, video_files, with_media
-from loreloom.plans.media.screen_text import MIN_LINE_LENGTH, OUTLINE_LINES, outlines
+from loreloom.plans.media.screen_text import MIN_LINE_LENGTH, OUTLINE_FRAMES, OUTLINE_LINES, outlines, unread_frames
 from loreloom.sources.datasets import JSON_LINES
 from loreloom.sources.tables import read_table
 from loreloom.sources.workspace import Workspace
 
 # The script, and the steps that stand in for a recording without readable text.
 SCRIPT = (
-    "{topic}: here’s a fast, practical walkthrough in a confident tone.\n"
+    "{topic}{audience}: here’s a fast, practical walkthrough{tone}.\n"
     "You’ll learn what it is, why it matters, and exactly how to do it.\n"
     "- {steps}\n"
     "Recap: follow these steps in order and you’ll avoid the common pitfalls.\n"
     "Pause where needed, replay tricky parts, and try it now."
 )
 DEFAULT_STEPS = "Step 1: Open {topic}\n- Step 2: Configure the key option\n- Step 3: Validate and ship"
+DEFAULT_TONE = "confident"
 SCRIPT_STEPS = 10
 FULL_OUTLINE_LINES = 18
 
@@ -55,7 +56,7 @@ def fitted(draft: Column, seconds: Column) -> Column:
     return F.coalesce(shortened, draft)
 
 
-def draft_scripts(videos: DataFrame, video_outlines: DataFrame) -> DataFrame:
+def draft_scripts(videos: DataFrame, video_outlines: DataFrame, audience: str, tone: str) -> DataFrame:
     """For each video: its ``metadata``, the ``topic`` in its name, its ``outline`` and the uncut ``draft``."""
     named_videos = videos.select("media_id", *named(metadata=file_metadata(), stem=stem("path")))
     topic = title_case(strip(F.regexp_replace(stem("stem"), "[_-]+", " ")))
@@ -63,7 +64,8 @@ def draft_scripts(videos: DataFrame, video_outlines: DataFrame) -> DataFrame:
     steps = F.coalesce(F.array_join(F.slice(seen, 1, SCRIPT_STEPS), "\n- "), render(DEFAULT_STEPS))
     outline = F.coalesce(seen, F.array(render("Overview of {stem}")))
     outlined = named_videos.withColumn("topic", topic).join(video_outlines, "media_id", "left")
-    return outlined.withColumns({"outline": outline, "draft": render(SCRIPT, steps=steps)}).drop("kept")
+    voice = {"audience": F.lit(audience and f" for {audience}"), "tone": F.lit(tone and f" in a {tone} tone")}
+    return outlined.withColumns({"outline": outline, "draft": render(SCRIPT, steps=steps, **voice)}).drop("kept")
 
 
 @job
@@ -75,15 +77,20 @@ def autoscript_job(
     target_seconds: int = DEFAULT_TARGET_SECONDS,
     max_lines: int = OUTLINE_LINES,
     min_line_length: int = MIN_LINE_LENGTH,
+    max_frames: int = OUTLINE_FRAMES,
+    audience: str = "",
+    tone: str = DEFAULT_TONE,
 ) -> DataFrame:
     """Write a voice-over script for each screen recording from the distinct lines seen on screen."""
     require_range("target_seconds", target_seconds, MIN_TARGET_SECONDS, 900)
-    video_outlines = outlines(read_table(spark, data_dir, "screen_lines"), max_lines, min_line_length)
+    workspace, lines = Workspace(spark, output_dir), read_table(spark, data_dir, "screen_lines")
+    video_outlines = outlines(lines, max_lines, min_line_length, max_frames)
+    workspace.publish("reports/unread_frames", unread_frames(lines, max_frames))
     script = fitted(F.col("draft"), F.lit(target_seconds)).alias("script")
-    scripts = draft_scripts(read_videos(spark, data_dir), video_outlines).select(
+    scripts = draft_scripts(read_videos(spark, data_dir), video_outlines, audience, tone).select(
         "media_id", "metadata", "topic", "outline", script
     )
-    return Workspace(spark, output_dir).publish("voiceover_scripts", scripts, JSON_LINES).drop("metadata")
+    return workspace.publish("voiceover_scripts", scripts, JSON_LINES).drop("metadata")
 
 
 @job
@@ -106,7 +113,15 @@ def narration_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 @job
-def produce_full_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def produce_full_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_frames: int = OUTLINE_FRAMES,
+    audience: str = "",
+    tone: str = DEFAULT_TONE,
+) -> DataFrame:
     """Go from a screen recording to a narration plan: outline, script cut to the target time, and speaking rate."""
     workspace = Workspace(spark, output_dir)
     requests = read_table(spark, data_dir, "content_requests").select("job_id", "video_id", "target_seconds")
@@ -115,7 +130,9 @@ def produce_full_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
     wanted = requests.select(F.col("video_id").alias("media_id")).distinct()
     lines = lookup(read_table(spark, data_dir, "screen_lines"), wanted, ["media_id"], "left_semi")
-    drafts = draft_scripts(read_videos(spark, data_dir), outlines(lines, FULL_OUTLINE_LINES))
+    workspace.publish("reports/unread_frames", unread_frames(lines, max_frames))
+    video_outlines = outlines(lines, FULL_OUTLINE_LINES, max_frames=max_frames)
+    drafts = draft_scripts(read_videos(spark, data_dir), video_outlines, audience, tone)
     scripts = (
         lookup(requests.withColumnRenamed("video_id", "media_id"), drafts, ["media_id"])
         .withColumn("seconds", F.coalesce("target_seconds", F.lit(DEFAULT_TARGET_SECONDS)))

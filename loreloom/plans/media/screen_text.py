@@ -26,20 +26,30 @@ def readable_lines(lines: DataFrame, min_line_length: int = MIN_LINE_LENGTH) ->
     )
 
 
+def _opening(lines: DataFrame, max_frames: int) -> DataFrame:
+    """The lines of each recording's first frames by path."""
+    all_frames = lines.select("media_id", "frame_path").distinct()
+    frames = first_per_group(all_frames, ["media_id"], ["frame_path"], max_frames)
+    last_frames = frames.where(F.col("rank") >= max_frames).select("media_id", F.col("frame_path").alias("last_frame"))
+    bounded = lookup(lines, last_frames, ["media_id"], "left")
+    return bounded.where(F.col("last_frame").isNull() | (F.col("frame_path") <= F.col("last_frame")))
+
+
+def unread_frames(lines: DataFrame, max_frames: int) -> DataFrame:
+    """The recordings of which ``outlines`` leaves frames unread, with their number as ``frames_cut``."""
+    surplus = lines.groupBy("media_id").agg((F.count_distinct("frame_path") - max_frames).alias("frames_cut"))
+    return surplus.where((F.col("frames_cut") > 0) & F.lit(max_frames > 0))
+
+
 def outlines(
     lines: DataFrame,
     max_lines: int = OUTLINE_LINES,
     min_line_length: int = MIN_LINE_LENGTH,
     max_frames: int = OUTLINE_FRAMES,
 ) -> DataFrame:
-    """Per recording, the array ``kept`` of the first distinct lines in its first ``max_frames`` frames by path."""
+    """Per recording, the array ``kept`` of the first distinct lines in its first ``max_frames`` frames (0: all)."""
     require_range("max_lines", max_lines, 4, 40)
-    all_frames = lines.select("media_id", "frame_path").distinct()
-    frames = first_per_group(all_frames, ["media_id"], ["frame_path"], max_frames)
-    last_frames = frames.where(F.col("rank") >= max_frames).select("media_id", F.col("frame_path").alias("last_frame"))
-    bounded = lookup(lines, last_frames, ["media_id"], "left")
-    opening = bounded.where(F.col("last_frame").isNull() | (F.col("frame_path") <= F.col("last_frame")))
-    candidates = readable_lines(opening, min_line_length)
+    candidates = readable_lines(_opening(lines, max_frames) if max_frames else lines, min_line_length)
     return leading_distinct_lines(candidates, "media_id", ["frame_path", "line_no"], max_lines)
 
 

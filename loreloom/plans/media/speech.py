@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import collect_in_order, named
+from loreloom.functions.core import collect_in_order
 from loreloom.functions.sensitive import matched_kinds
 from loreloom.functions.text import collapse_spaces, first_non_empty, non_empty, render, sentence_per_line
 from loreloom.jobs import job
@@ -61,18 +61,17 @@ def preferred_captions(segments: DataFrame, languages: list[str]) -> DataFrame:
 
     Captions are joined block by block first, so the last step gathers a few texts and not every segment.
     """
+    offered = segments.where(F.col("track").isin(languages))
+    preference = F.array_position(F.lit(languages), F.col("track"))
+    chosen = offered.groupBy("media_id").agg(F.min_by("track", preference).alias("track"))
     blocks = (
-        segments.where(F.col("track").isin(languages))
+        lookup(offered, chosen, ["media_id", "track"], "left_semi")
         .groupBy("media_id", "track", block_of("seg_no"))
         .agg(F.sort_array(F.collect_set(F.struct("seg_no", "text")))["text"].alias("texts"))
         .withColumn("text", non_empty(collapse_spaces(F.array_join("texts", " "))))
     )
-    preference = F.array_position(F.lit(languages), F.col("track"))
-    gathered = blocks.groupBy("media_id").agg(
-        *named(language=F.min_by("track", preference), blocks=collect_in_order(F.struct("track", "text"), "block"))
-    )
-    chosen = F.filter("blocks", lambda block: block["track"] == F.col("language"))["text"]
-    return gathered.select("media_id", "language", sentence_per_line(F.array_join(chosen, " ")).alias("transcript"))
+    transcript = sentence_per_line(F.array_join(collect_in_order("text", "block"), " "))
+    return blocks.groupBy("media_id", F.col("track").alias("language")).agg(transcript.alias("transcript"))
 
 
 @job

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import collect_in_order, index_range, named
+from loreloom.functions.core import index_range, named
 from loreloom.functions.numbers import is_finite
 from loreloom.functions.subtitles import cue
 from loreloom.functions.text import is_blank, render, sentences, strip
@@ -11,7 +11,7 @@ from loreloom.jobs import job
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.intervals import join_touching
 from loreloom.operators.ordering import number_within
-from loreloom.operators.transcripts import block_of
+from loreloom.operators.validation import check
 from loreloom.plans.media.probes import read_media, read_videos, with_media
 from loreloom.plans.media.speech import recognised_speech
 from loreloom.plans.media.trimming import keep_segments, trimmed_timeline
@@ -43,17 +43,10 @@ def segment_subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def subtitle_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each recording's speech as one subtitle file. Cues are joined block by block, and then the blocks."""
-    workspace = Workspace(spark, output_dir)
-    blocks = (
-        segment_subtitles(spark, data_dir)
-        .groupBy("media_id", block_of("cue_no"))
-        .agg(*named(cues=F.count("*"), srt=F.array_join(collect_in_order("cue", "cue_no"), "")))
-    )
-    whole = named(cues=F.sum("cues"), srt=F.array_join(collect_in_order("srt", "block"), ""))
-    subtitles = workspace.publish("speech_subtitles", blocks.groupBy("media_id").agg(*whole))
-    workspace.publish_files("speech_subtitle_files", subtitles, render("{media_id}.srt"), "srt")
-    return subtitles
+    """Write each recording's speech as one subtitle file, a cue at a time, and list the files with their sizes."""
+    cues = segment_subtitles(spark, data_dir).withColumn("file", render("{media_id}.srt"))
+    Workspace(spark, output_dir).publish_files("speech_subtitle_files", cues, F.col("file"), "cue", order="cue_no")
+    return cues.groupBy("media_id", "file").agg(*named(cues=F.count("*"), size_bytes=F.sum(F.octet_length("cue"))))
 
 
 def move_onto_timeline(segments: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -72,12 +65,17 @@ def trimmed_subtitles(spark: SparkSession, data_dir: str) -> DataFrame:
     return move_onto_timeline(timed_speech(spark, data_dir), timeline)
 
 
+def _milliseconds(seconds: Column) -> Column:
+    """As a decimal; null from 10^12 seconds on."""
+    return (seconds.try_cast("decimal(27, 15)") * 1000).cast("decimal(27, 12)")
+
+
 def even_subtitles(texts: Column, seconds: Column) -> Column:
     """A subtitle file in which the texts share ``seconds`` equally; null if that is.
 
     Borders are computed in decimals, so a border that is a whole millisecond never slips to the one before.
     """
-    total_ms = (seconds.try_cast("decimal(27, 15)") * 1000).cast("decimal(27, 12)")
+    total_ms = _milliseconds(seconds)
 
     def border(cues_before: Column) -> Column:
         return F.call_function("div", total_ms * cues_before, F.size(texts))
@@ -101,5 +99,7 @@ def short_video_job(spark: SparkSession, data_dir: str, output_dir: str | None =
         "job_id", *named(key_prompts=key_prompts, srt=even_subtitles(said, F.col("voice.duration")))
     )
     plans = workspace.publish("short_videos", planned)
+    is_endless = F.col("voice.duration").isNotNull() & _milliseconds(F.col("voice.duration")).isNull()
+    workspace.quarantine("short_videos", check(voiced, {"voice_too_long_to_time": is_endless}), "job_id")
     workspace.publish_files("subtitle_files", plans.where(F.col("srt").isNotNull()), render("{job_id}.srt"), "srt")
     return plans

@@ -295,7 +295,7 @@ def segment_subtitles(tables):
 @model
 def subtitle_export_job(tables):
     for cues in grouped(segment_subtitles(tables), "media_id").values():
-        yield pick(cues[0], "media_id", cues=len(cues), srt="".join(row["cue"] for row in cues))
+        yield pick(cues[0], "media_id", cues=len(cues), size_bytes=sum(len(row["cue"].encode()) for row in cues))
 
 
 def scripted(tables):

@@ -142,7 +142,6 @@ def test_token_chunks_hold_each_document_whole(runs, tables, points):
         ("transcript_merge_job", "transcript_files", "{media_id}.txt", "{transcript}\n"),
         ("caption_transcript_job", "caption_files", "video-{video_code}.{media_id}.txt", "{transcript}\n"),
         ("short_video_job", "subtitle_files", "{job_id}.srt", "{srt}"),
-        ("subtitle_export_job", "speech_subtitle_files", "{media_id}.srt", "{srt}"),
         ("issue_to_plan_job", "issue_plan_documents", "{issue_key}-plan.md", "{plan_doc}"),
     ],
 )
@@ -263,6 +262,24 @@ def test_the_cache_lasts_across_runs_and_holds_no_empty_output(spark, tmp_path):
     assert sorted(entry["stored_by"] for entry in published(spark, tmp_path / "out", "call_cache")) == [1, 4]
 
 
+def test_a_rerun_of_the_cache_gives_the_same_rows(spark, runs, tables):
+    again = cached_render_job(spark, tables.folder, runs.output_dir("cached_render_job"))
+    assert_same_rows(rows_of(again), runs.rows("cached_render_job"))
+
+
+def test_subtitle_files_hold_their_cues_in_order(runs, files):
+    cues = grouped(ordered(runs.rows("segment_subtitles"), "cue_no"), "media_id")
+    written = {path.name: path.read_bytes().decode() for path in files("subtitle_export_job", "speech_subtitle_files")}
+    assert written == {f"{media_id}.srt": "".join(row["cue"] for row in rows) for (media_id,), rows in cues.items()}
+
+
+def test_csv_records_are_written_as_flat_objects(runs, files, output):
+    lines = {path.name: path.read_bytes().splitlines() for path in files("csv_to_json_job", "csv_to_json")}
+    names = {(row["folder"], row["path"]): row["file"] for row in output("csv_to_json_job", "csv_to_json_sources")}
+    for (*source, row_no), members in grouped(runs.rows("csv_to_json_job"), "folder path row_no").items():
+        assert json.loads(lines[names[*source]][row_no - 1]) == {row["field"]: row["value"] for row in members}
+
+
 def test_timelines_are_laid_out_again_only_if_a_file_changed(spark, tmp_path):
     files = odd_rows.media_files()
     touched = [files[0] | {"modified_at": NOON + timedelta(days=1)}, *files[1:]]
