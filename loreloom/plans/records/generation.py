@@ -1,25 +1,20 @@
-"""Sending prepared prompts to a language model in bulk.
-
-The model is a plug-in whose factory returns a function ``(instructions, prompt) -> reply``.
-"""
+"""Sending prepared prompts to a language model in bulk, and reading summaries from its replies."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import named
-from loreloom.functions.ids import fingerprint
-from loreloom.functions.text import first_non_empty, is_blank, render
+from loreloom.functions.core import let, named, or_empty_list
+from loreloom.functions.json_values import array_at, parse_object, string_at
+from loreloom.functions.text import first_non_empty, or_empty, render
 from loreloom.jobs import job
-from loreloom.operators.evaluation import across_cores
-from loreloom.operators.inference import call_each, compute_missing
-from loreloom.operators.joins import lookup
+from loreloom.operators.evaluation import with_computed
+from loreloom.operators.language_models import LanguageModel
 from loreloom.operators.validation import accepted
 from loreloom.plans.records.blog import extend_drafts
-from loreloom.plans.records.writeups import check_writeups, rule_summary
+from loreloom.plans.records.writeups import check_writeups, knowledge_page, rule_summary, summary_from
 from loreloom.plans.retrieval.answers import NO_ANSWER, cited_prompts
 from loreloom.plans.retrieval.requests import check_searchable, read_requests
-from loreloom.plugins import Plugin, resolve
-from loreloom.session import materialize
+from loreloom.plugins import Plugin
 from loreloom.sources.collections import open_points
 from loreloom.sources.tables import read_table
 from loreloom.sources.workspace import Workspace
@@ -35,6 +30,11 @@ INSTRUCTIONS = {
 SUMMARY_PROMPT = "{title}\nGoal: {goal}\nSteps: {steps_taken}\nIssues: {issues}\nFixes: {fixes}\nOutcome: {outcome}"
 ARTICLE_PROMPT = "{prompt}\n\nFacts:\n{facts}"
 
+# What the two models that summarise a write-up are given.
+BRIEF = "{title}\n{goal}\nSteps: {steps_taken}\nIssues: {issues}\nFixes: {fixes}\nOutcome: {outcome}"
+JSON_INSTRUCTIONS = "Summarise as one JSON object: tldr (one line), bullets (five strings) and a short voiceover."
+TEXT_PROMPT = "Summarize concisely:\n{brief}\nReturn TLDR (1 line) + 5 bullets + 1 short voiceover."
+
 
 def _tasks(rows: DataFrame, task: str, item_id: str, prompt: Column, fallback: Column) -> DataFrame:
     return rows.select(
@@ -69,31 +69,11 @@ def prepared_prompts(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
-def generate(
-    tasks: DataFrame, workspace: Workspace, model: Plugin | None, commits: int = 1, **call_options: float
-) -> DataFrame:
-    """Each task's ``text``, its ``origin`` ('model' or 'fallback') and the model's ``error``, if any.
-
-    Equal prompts are sent once. Replies are stored as they come, so a rerun sends only what has no reply yet.
-    """
-    if model is None:
-        replied = tasks.withColumns({"result": F.lit(None).cast("string"), "error": F.lit("no model is configured")})
-    else:
-        load = resolve(model)
-        model_name = F.lit(model if isinstance(model, str) else "")
-        tasks = materialize(tasks.withColumn("digest", fingerprint(model_name, "instructions", "prompt")))
-        distinct = tasks.where(F.col("prompt").isNotNull()).select("digest", "instructions", "prompt").distinct()
-
-        def ask(prompts: DataFrame) -> DataFrame:
-            replies = call_each(across_cores(prompts), load, ["instructions", "prompt"], "string", **call_options)
-            error = F.coalesce("error", F.when(is_blank("result"), "empty reply"))
-            return replies.select("digest", *named(result=F.when(error.isNull(), F.col("result")), error=error))
-
-        table = workspace.table("model_replies", "digest string, result string, error string", ["digest"])
-        stored = compute_missing(table, distinct, ["digest"], ask, commits, is_done=F.col("error").isNull())
-        replied = lookup(tasks, stored, ["digest"], "left")
-    origin = F.when(F.col("result").isNotNull(), "model").otherwise("fallback")
-    return replied.select("task", "item_id", *named(origin=origin, text=F.coalesce("result", "fallback")), "error")
+def generate(tasks: DataFrame, workspace: Workspace, model: LanguageModel) -> DataFrame:
+    """Each task's ``text``, its ``origin`` ('model' or 'fallback') and the model's ``error``, if any."""
+    reply = F.when(F.col("error").isNull(), F.col("reply"))
+    outcome = named(origin=F.when(reply.isNotNull(), "model").otherwise("fallback"), text=F.coalesce(reply, "fallback"))
+    return model.ask(tasks, workspace).select("task", "item_id", *outcome, "error")
 
 
 @job
@@ -103,14 +83,63 @@ def llm_batch_generation(
     output_dir: str | None = None,
     *,
     model: Plugin | None = None,
+    model_id: str | None = None,
     store_dir: str | None = None,
     attempts: int = 3,
     retry_seconds: float = 1.0,
     concurrency: int = 4,
-    commits: int = 1,
+    commits: int = 4,
 ) -> DataFrame:
     """Have a language model write every answer, summary and article, and store them, with fallbacks where it fails."""
     workspace = Workspace(spark, output_dir)
-    call_options = {"attempts": attempts, "retry_seconds": retry_seconds, "concurrency": concurrency}
-    texts = generate(prepared_prompts(spark, data_dir, store_dir), workspace, model, commits, **call_options)
+    writer = LanguageModel(model, model_id, attempts, retry_seconds, concurrency, commits)
+    texts = generate(prepared_prompts(spark, data_dir, store_dir), workspace, writer)
     return workspace.publish("generated_texts", texts)
+
+
+def _json_summary(document: str) -> Column:
+    listed = F.transform(array_at(document, "$.bullets"), lambda bullet: string_at(bullet, "$"))
+    bullets = let(listed, lambda texts: F.when(F.forall(texts, lambda text: text.isNotNull()), texts))
+    tldr, voiceover = (or_empty(string_at(document, f"$.{name}")) for name in ("tldr", "voiceover"))
+    return F.struct(*named(method=F.lit("json"), tldr=tldr, bullets=or_empty_list(bullets), voiceover=voiceover))
+
+
+def generate_summaries(
+    records: DataFrame, workspace: Workspace, json_model: LanguageModel, text_model: LanguageModel
+) -> DataFrame:
+    """Each record's summary and ``markdown`` page, with the ``reply`` that they stem from.
+
+    The text model is asked only where the other gave no JSON object, and the rule applies only where neither replied.
+    """
+    brief = render(BRIEF, **{name: F.array_join(name, "; ", "") for name in ("steps_taken", "issues", "fixes")})
+    text_prompt, has_json = render(TEXT_PROMPT, brief=brief), F.col("json_reply").isNotNull()
+    first = json_model.ask(records.withColumns({"instructions": F.lit(JSON_INSTRUCTIONS), "prompt": brief}), workspace)
+    json_reply = F.when(parse_object("reply").isNotNull(), F.col("reply"))
+    first = with_computed(first, json_reply=json_reply).drop("reply", "error")
+    unanswered = {"instructions": F.lit(INSTRUCTIONS["summary"]), "prompt": F.when(~has_json, text_prompt)}
+    second = text_model.ask(first.withColumns(unanswered), workspace)
+    second = with_computed(second, document=parse_object("json_reply"))
+    summary = F.when(has_json, _json_summary("document")).otherwise(summary_from(F.col("reply")))
+    return with_computed(second, summary=summary).select(
+        "record_id",
+        "poc_key",
+        *named(prompt=text_prompt, reply=F.coalesce("json_reply", "reply")),
+        "summary.*",
+        knowledge_page(F.col("summary.tldr")).alias("markdown"),
+    )
+
+
+@job
+def generated_summary_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    json_model: str | LanguageModel | None = None,
+    text_model: str | LanguageModel | None = None,
+) -> DataFrame:
+    """Have models summarise each write-up, falling back from JSON to free text to rule; publish it with its page."""
+    workspace = Workspace(spark, output_dir)
+    records = workspace.quarantine("writeups", check_writeups(read_table(spark, data_dir, "poc_records")), "record_id")
+    summaries = generate_summaries(records, workspace, LanguageModel.of(json_model), LanguageModel.of(text_model))
+    return workspace.publish("generated_summaries", summaries).drop("markdown")

@@ -79,17 +79,22 @@ def rule_summary() -> Column:
     return _summary("rule", first_non_empty("title", default=NO_TITLE), bullets, F.lit(RULE_VOICEOVER))
 
 
-def summarize(records: DataFrame) -> DataFrame:
-    """Each record's summary, from the model's reply if there is one and else by rule, and its ``markdown`` page."""
+def summary_from(reply: Column) -> Column:
+    """The summary in a model's free text, or the one by rule if there is no reply."""
+    return F.when(reply.isNotNull(), model_summary(reply)).otherwise(rule_summary())
+
+
+def knowledge_page(tldr: Column) -> Column:
+    """A record as Markdown."""
 
     def each(template: str, items: Column | str) -> Column:
         return F.array_join(F.transform(items, lambda item: render(f"{template}\n", item=item)), "")
 
     paired = F.least(F.size(or_empty_list("issues")), F.size(or_empty_list("fixes")))
     fixed = F.zip_with("issues", "fixes", lambda issue, fix: render("{issue} → Fix: {fix}", issue=issue, fix=fix))
-    page = render(
+    return render(
         PAGE,
-        tldr=F.col("summary.tldr"),
+        tldr=tldr,
         steps=each("1. {item}", "steps_taken"),
         commands=each("{item}", "commands"),
         fixed_issues=each("- Issue: {item}", F.slice(fixed, 1, paired)),
@@ -97,9 +102,13 @@ def summarize(records: DataFrame) -> DataFrame:
         links=each("- {item}", "links"),
         tags=F.array_join("tags", ", ", ""),
     )
-    reply = F.col("llm_reply")
-    summary = F.when(reply.isNotNull(), model_summary(reply)).otherwise(rule_summary())
-    return with_computed(records, summary=summary).select("record_id", "poc_key", "summary.*", page.alias("markdown"))
+
+
+def summarize(records: DataFrame) -> DataFrame:
+    """Each record's summary, from its recorded reply or by rule, and its ``markdown`` page."""
+    summarized = with_computed(records, summary=summary_from(F.col("llm_reply")))
+    page = knowledge_page(F.col("summary.tldr"))
+    return summarized.select("record_id", "poc_key", "summary.*", page.alias("markdown"))
 
 
 @job

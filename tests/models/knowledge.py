@@ -108,6 +108,23 @@ def folder_ingest_job(tables):
         yield pick(point, "folder point_id source chunk text", ext=suffix(point["path"]))
 
 
+@model
+def folder_resync_job(tables):
+    def is_readable(file):
+        return file["page_texts" if READERS.get(suffix(file["path"])) == "pages" else "content"] is not None
+
+    readable = {file["file_id"]: file for file in tables["kb_files"] if is_readable(file)}.values()
+    histories = grouped(ordered(readable, AGE), "folder path").values()
+    states = (stored_chunks([versions[-age] for versions in histories if len(versions) >= age]) for age in (2, 1))
+    old, new = ({(point["folder"], point["point_id"]): point for point in state} for state in states)
+    known = {(point["folder"], point["text"]) for point in old.values()}
+    for key, point in (old | new).items():
+        before, after = (state.get(key, {}).get("text") for state in (old, new))
+        action = "add" if before is None else "retire" if after is None else "keep" if before == after else "replace"
+        embedded = after is not None and (point["folder"], after) not in known
+        yield pick(point, "folder point_id source chunk", action=action, embedded=embedded, text=after)
+
+
 @model
 def stream_folder_ingest(tables):
     watched = [file for file in tables["kb_files"] if READERS.get(suffix(file["path"])) in ("text", "pages")]

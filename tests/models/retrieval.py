@@ -27,6 +27,7 @@ from tests.models.basics import (
     trim,
     words,
 )
+from tests.support import Tables
 
 
 def usable(vector):
@@ -368,3 +369,24 @@ def corpus_question_answering(tables):
             hits.sort(key=lambda hit: (-hit["score"], hit["doc_id"], hit["chunk"]))
             for rank, hit in enumerate([hit for hit in hits[:6] if hit["score"] >= 0.25], start=1):
                 yield pick(hit, "doc_id chunk score text", item_id=item["item_id"], rank=rank)
+
+
+@model
+def ask_text_job(tables):
+    embedded = Tables(tables.folder)
+    embedded.loaded = {
+        "point_writes": [point | {"vector": list(word_counts(point["text"]))} for point in stored(tables)],
+        "ask_requests": [row | {"question_vector": list(word_counts(row["question"]))} for row in requests(tables)],
+    }
+    by_context, by_web = (
+        {
+            row["request_id"]: row["prompt"] for row in job(embedded)
+        } for job in (bounded_context_prompt, web_fallback_prompt)
+    )
+    for row in ask_routed_job(embedded):
+        if row["route"] == "web":
+            prompt, notice = by_web.get(row["request_id"]), "Web fallback failed"
+        else:
+            prompt = None if row["sources"] == "Sources:\n(none)" else by_context[row["request_id"]]
+            notice = "No strong KB match and web fallback disabled."
+        yield row | dict(prompt=prompt, notice=None if prompt else notice)

@@ -10,9 +10,13 @@ from loreloom.jobs import all_jobs
 from loreloom.operators.embedding import QUESTION, hashing_provider
 from loreloom.plans.knowledge.csv_files import convert_csv
 from loreloom.plans.knowledge.explainers import explain_source
+from loreloom.plans.knowledge.folder_index import ingest_folder
 from loreloom.plans.knowledge.mixed_sources import ingest_mixed
+from loreloom.plans.knowledge.resync import resync_folder
+from loreloom.plans.media.narration import autoscript_job
 from loreloom.plans.records.issues import issue_parse
 from loreloom.plans.records.reviews import collect_reviews
+from loreloom.plans.retrieval.questions import ask
 from loreloom.streaming.collections import watch_folder
 from tests.support import add_rows, published, published_files, rows_of
 
@@ -57,6 +61,77 @@ def test_from_a_real_folder_to_cited_prompts(spark, tmp_path):
     assert refused == {"x.png": ["unsupported"], "y.pdf": ["unreadable"]}
 
 
+def test_every_file_of_a_tree_is_indexed_or_quarantined_with_its_cause(spark, tmp_path):
+    notes = {name: name for name in ("a.md", "_index.md", "_posts/.deep/b.md", ".notes.txt", "100% [a]*:.md")}
+    folder = write_files(tmp_path / "site", notes | {"_x.pdf": "?", ".empty": "", "t.csv": "h\n1\n2\n3\n"})
+    with open(folder / "sparse.md", "wb") as too_large:
+        too_large.truncate(3 << 30)
+    points = ingest_folder(spark, folder, tmp_path / "store", max_records=1)
+    assert {point.text for point in points.collect()} == {*notes, "h\n1\n"}
+    refused = {row["path"]: bool(row["error"]) for row in published(spark, tmp_path / "store", "quarantine/files")}
+    assert refused == {"_x.pdf": True, ".empty": False, "sparse.md": True}
+    assert published(spark, tmp_path / "store", "reports/folders")[0]["csv_records_cut"] == 2
+    whole = ingest_folder(spark, folder / "t.csv", tmp_path / "store", max_records=0)
+    assert [point.text for point in whole.collect()] == ["h\n1\n2\n3\n"]
+
+
+def logging_provider(log: str):
+    embedder = hashing_provider(64)
+
+    def embed_and_log(texts: list[str], role: str):
+        with open(log, "a") as lines:
+            lines.writelines(f"{text}\n" for text in texts if role != QUESTION)
+        return embedder(texts, role)
+
+    return embed_and_log
+
+
+def test_a_resync_embeds_only_new_text_and_questions_in_text_find_only_what_is_left(spark, tmp_path):
+    def resync(version: str, files: dict) -> dict:
+        options = {
+            "collection": "notes", "provider": f"{__name__}:logging_provider?log={tmp_path}/log", "reader": pages
+        }
+        changes = resync_folder(spark, write_files(tmp_path / version, files), tmp_path / "store", **options)
+        return {row.source: (row.action, row.embedded) for row in changes.collect()}
+
+    def pages():
+        return lambda suffix, content: content and {"page_texts": [content.decode("ascii")]}
+
+    def answers() -> list[dict]:
+        return rows_of(
+            ask(spark, ["The vault code?", "Tea steeps how long?"], "notes", tmp_path / "store").orderBy("request_id")
+        )
+
+    old = {
+        "a.md": "The vault code is nine.", "b.md": "Moved text.", "c.md": "Tea steeps two minutes.", "d.pdf": "Paper."
+    }
+    new = {"e.md": "Moved text.", "c.md": "Tea steeps three minutes.", "d.pdf": "unreadable é"}
+    resync("old", old)
+    assert [row["answer"] for row in answers()] == [old["a.md"], old["c.md"]]
+    retired = dict.fromkeys(["a.md", "b.md"], ("retire", False))
+    assert resync("new", new) == retired | {"c.md": ("replace", True), "d.pdf": ("keep", False), "e.md": ("add", False)}
+    assert resync("new", {}) == dict.fromkeys(new, ("keep", False))
+    assert sorted((tmp_path / "log").read_text().splitlines()) == sorted([*old.values(), new["c.md"]])
+    vault, tea = answers()
+    assert "nine" not in vault["prompt"] and (
+        tea["route"], tea["answer"]
+    ) == ("kb", new["c.md"]) and "c.md" in tea["sources"]
+
+
+def test_scripts_take_an_audience_and_a_tone_and_report_unread_frames(spark, tmp_path):
+    texts = ["open the settings page", "quit everything now"]
+    add_rows(tmp_path, "screen_lines", [dict(media_id=1, frame_path=text, text=text) for text in texts])
+    data_dir = add_rows(tmp_path, "media_files", [dict(media_id=1)])
+    for max_frames, report in ((1, [dict(media_id=1, frames_cut=1)]), (0, [])):
+        (row,) = rows_of(
+            autoscript_job(spark, data_dir, tmp_path / "out", max_frames=max_frames, audience="cooks", tone="")
+        )
+        assert row["script"].startswith("Clip for cooks: here’s a fast, practical walkthrough.\n")
+        assert (
+            row["outline"], published(spark, tmp_path / "out", "reports/unread_frames")
+        ) == (texts[: max_frames or 2], report)
+
+
 def test_options_are_typed(spark, tmp_path):
     data_dir = add_rows(tmp_path, "documents", [dict(doc_id=1, text="project a.c"), dict(doc_id=2, text="abc")])
     run("sensitive_scan", "--data-dir", data_dir, "--extra-terms", '["a.c"]', "--result-dir", tmp_path / "found")
@@ -73,6 +148,8 @@ def test_a_watched_folder_is_indexed_as_files_appear(spark, tmp_path):
     watch_folder(spark, folder, tmp_path / "store")
     points = watch_folder(spark, write_files(folder, {"sub/b.md": "second"}), tmp_path / "store")
     assert sorted(map(tuple, points.select("folder", "text").collect())) == [("inbox", "first"), ("inbox", "second")]
+    points = watch_folder(spark, write_files(folder, {"a.txt": "edited", "_c.md": "third"}), tmp_path / "store")
+    assert sorted(point.text for point in points.collect()) == ["edited", "second", "third"]
 
 
 def test_mixed_ingest_of_real_files(spark, tmp_path):

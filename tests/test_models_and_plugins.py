@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 
 from loreloom.operators import inference
+from loreloom.operators.language_models import LanguageModel
 from loreloom.plans.knowledge.extraction import other_format_extraction
 from loreloom.plans.media.recognition import backfilled_lines, backfilled_segments, media_recognition_backfill
-from loreloom.plans.records.generation import generate
+from loreloom.plans.records.generation import generate, generated_summary_job
 from loreloom.plans.records.sentiment import review_sentiment_model
 from loreloom.sources.workspace import Workspace
 from tests.models import MODELS
 from tests.models.basics import grouped
-from tests.support import add_rows, frame, rows_of
+from tests.support import add_rows, frame, published, rows_of
 
 
 def test_sentiment_is_accurate_on_held_out_reviews(spark):
@@ -51,11 +52,48 @@ def test_generation_falls_back_and_a_rerun_asks_only_what_failed(spark, tmp_path
     prompts = ["fine", "fine", "mute", "down", None]
     rows = [("answer", no, "be brief", prompt, "fallback") for no, prompt in enumerate(prompts)]
     tasks = frame(spark, "task string, item_id long, instructions string, prompt string, fallback string", rows)
-    first = rows_of(generate(tasks, Workspace(spark, tmp_path), unreliable).orderBy("item_id"))
-    second = rows_of(generate(tasks, Workspace(spark, tmp_path), recovered).orderBy("item_id"))
+    first = rows_of(generate(tasks, Workspace(spark, tmp_path), LanguageModel(unreliable, "a", 1)).orderBy("item_id"))
+    second = rows_of(generate(tasks, Workspace(spark, tmp_path), LanguageModel(recovered, "a")).orderBy("item_id"))
     assert [row["origin"] for row in first] == ["model"] * 2 + ["fallback"] * 3
     assert [row["error"] for row in first[2:]] == ["empty reply", "KeyError: 'down'", None]
     assert [row["text"] for row in second] == ["first reply"] * 2 + ["second reply"] * 2 + ["fallback"]
+    another = rows_of(generate(tasks, Workspace(spark, tmp_path), LanguageModel(recovered, "b")))
+    assert {row["text"] for row in another} == {"second reply", "fallback"}
+    with pytest.raises(ValueError, match="model_id"):
+        LanguageModel(recovered)
+
+
+def test_summaries_fall_back_from_json_to_text_to_rule(spark, tmp_path):
+    as_json = {"full": ' {"tldr": "t", "bullets": ["b"], "voiceover": "v"}'}
+    as_json |= {"typed": '{"tldr": 1, "bullets": ["b", 2]}', "list": "[]"}
+    as_text = {"list": "- one\n• two", "blank": " "}
+    titles = ["full", "typed", "list", "blank", "down", None]
+    records = [
+        dict(record_id=no, poc_key="k", title=title, goal="g", fixes=[None, "f"]) for no, title in enumerate(titles)
+    ]
+    models = {
+        "json_model": LanguageModel(lambda: lambda _, brief: as_json[brief.split("\n")[0]], "json", attempts=1),
+        "text_model": LanguageModel(lambda: lambda _, prompt: as_text[prompt.split("\n")[1]], "text", attempts=1),
+    }
+    summaries = generated_summary_job(spark, add_rows(tmp_path, "poc_records", records), tmp_path / "out", **models)
+    rows = rows_of(summaries.orderBy("record_id"))
+    assert [(row["reply"], row["method"], row["tldr"], row["bullets"][:1]) for row in rows] == [
+        (as_json["full"], "json", "t", ["b"]),
+        (as_json["typed"], "json", "", []),
+        (as_text["list"], "model", "one", ["two"]),
+        (" ", "model", "Summary unavailable.", []),
+        (None, "rule", "down", ["Goal: g"]),
+    ]
+    assert rows[0]["prompt"].startswith(
+        "Summarize concisely:\nfull\ng\nSteps: \nIssues: \nFixes: ; f\nOutcome: \nReturn"
+    )
+    assert len(published(spark, tmp_path / "out", "model_replies")) == 5 + 3
+    pages = published(spark, tmp_path / "out", "generated_summaries")
+    assert all(f"**TL;DR:** {row['tldr']}\n" in row["markdown"] for row in pages)
+
+
+def test_every_question_in_text_gets_its_notice_or_a_reply(runs):
+    assert all(row["answer"] and row["notice"] in (None, row["answer"]) for row in runs.rows("ask_text_job"))
 
 
 def test_without_a_model_every_task_gets_its_fallback(runs, tables):
