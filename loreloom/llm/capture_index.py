@@ -82,7 +82,8 @@ def capture_histories(records: DataFrame, range_rows: int = RANGE_ROWS) -> DataF
     places = named(run=F.spark_partition_id(), place=F.monotonically_increasing_id())
     runs = materialize(entries.sortWithinPartitions("key").select("*", *places))
     ranges = max(-(-runs.count() // range_rows), records.sparkSession.sparkContext.defaultParallelism)
-    merged = runs.repartitionByRange(ranges, "key", "place").sortWithinPartitions("place").mapInArrow(_merge_range, runs.schema)
+    run_by_run = runs.repartitionByRange(ranges, "key", "place").sortWithinPartitions("place")
+    merged = run_by_run.mapInArrow(_merge_range, runs.schema)
     index = number_sorted(merged, "position").select("position", "capture", "capture.url_key")
     histories = index.groupBy("url_key").agg(*named(first=F.min("position"), n_captures=F.count("*")))
     capture_no = (F.col("position") - F.col("first") + 1).alias("capture_no")

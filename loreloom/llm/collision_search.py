@@ -95,7 +95,9 @@ class _Shard:
         return best
 
 
-def _search_tile(k: int, lines: int, threshold: int, seed: int, skip_own: bool, queries: pa.Table, rows: pa.Table) -> dict:
+def _search_tile(
+    k: int, lines: int, threshold: int, seed: int, skip_own: bool, queries: pa.Table, rows: pa.Table
+) -> dict:
     def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         vectors = table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
         return table["vec_id"].to_numpy(), vectors.astype(np.float64)
@@ -135,7 +137,8 @@ def nearest_neighbours(
     Rows without id take no part, nor do vectors that are null, zero, or hold a null or non-finite component. Only
     vectors of equal length are compared. Of rows that repeat an id, the least vector counts. Other columns are ignored.
     """
-    tiles = tile(Side(_usable(queries), ["vec_id"], block_queries), Side(_usable(vectors), ["vec_id"], shard_rows), ["dimension"])
+    blocks, shards = Side(_usable(queries), ["vec_id"], block_queries), Side(_usable(vectors), ["vec_id"], shard_rows)
+    tiles = tile(blocks, shards, ["dimension"])
     search = partial(_search_tile, k, lines, collision_threshold(lines, miss_chance), seed, skip_own)
     found = tiles.apply(search, StructType.fromDDL("query_id long, vec_id long, score double"))
-    return first_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    return first_per_group(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")

@@ -36,7 +36,7 @@ _LONGEST_LATTICE = 64
 # The model's 32 symbols: 0 ends a word, then come a-z, then five classes for the bytes of other letters.
 _BITS, _ORDER = 5, 4
 _HISTORY_MASK = (1 << _BITS * (_ORDER - 1)) - 1
-_SYMBOLS = np.array([27 + byte % 5 if byte > 127 else string.ascii_lowercase.find(chr(byte)) + 1 for byte in range(256)])
+_SYMBOLS = np.array([27 + at % 5 if at > 127 else string.ascii_lowercase.find(chr(at)) + 1 for at in range(256)])
 _IS_LATIN, _IS_LOOK_ALIKE, _IS_SPACER = (
     byte_set("".join(members).encode()) for members in (string.ascii_lowercase, LOOK_ALIKES, SPACERS)
 )
@@ -82,7 +82,8 @@ def _ambiguous_stretches(text: Ragged) -> Ragged:
     is_spacer = translate(data, _IS_SPACER) & np.roll(is_single, 1) & np.roll(is_single, -1)
     is_spacer &= np.roll(is_spacer, 2) | np.roll(is_spacer, -2)
     repeats = is_latin & (data == np.roll(data, 1))
-    is_odd = (is_look_alike | is_spacer) & (np.roll(is_latin, 1) | np.roll(is_latin, -1)) | repeats & np.roll(repeats, 1)
+    beside_letter = np.roll(is_latin, 1) | np.roll(is_latin, -1)
+    is_odd = ((is_look_alike | is_spacer) & beside_letter) | (repeats & np.roll(repeats, 1))
     found = runs(is_glyph | is_spacer, text.offsets)
     chosen = np.unique(np.searchsorted(found.ends, np.flatnonzero(is_odd), "right"))
     starts, lengths = found.starts[chosen], (found.ends - found.starts)[chosen]

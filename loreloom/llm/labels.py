@@ -1,18 +1,8 @@
-"""DataFrame steps that several operators share."""
+"""The labels that models and rules learn from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loreloom.session import materialize
-
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Store narrow ``rows``, and mark them for broadcast if they are few. A join with more of them shuffles."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
 
 def usable_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` per ``doc_id``. Labels other than 0 and 1 are ignored, as are ids whose labels disagree."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import ColumnOrName
 from loreloom.llm.arrays import Ragged
-from loreloom.llm.frames import labelled_sample
+from loreloom.llm.labels import labelled_sample
 from loreloom.llm.line_features import N_FEATURES, describe_lines
 from loreloom.llm.texts import map_slices, text_function
 

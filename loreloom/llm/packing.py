@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import named
+from loreloom.functions.core import collect_in_order, named
 from loreloom.llm.arrays import Ragged, ranges
 from loreloom.llm.byte_pairs import SLICE_BYTES, BytePairEncoder
 from loreloom.llm.texts import binaries, map_slices
@@ -103,7 +103,8 @@ def _match(state: DataFrame, step: _Step, capacity: int, next_sequence: int) ->
     )
     gap = F.struct("sequence", size.alias("room"))
     per_sequence = capacity // step.longest
-    opened = F.struct(*named(sequence=next_sequence + F.floor(-level / per_sequence), room=F.lit(capacity).cast("long")))
+    new_sequence = next_sequence + F.floor(-level / per_sequence)
+    opened = F.struct(*named(sequence=new_sequence, room=F.lit(capacity).cast("long")))
     # A level holds at most one gap and one piece of each size.
     top_of_stack = F.lag(gap).over(Window.partitionBy("level").orderBy("position"))
     home = F.when(is_gap, gap).when(level > 0, top_of_stack).when(-level < step.opened * per_sequence, opened)
@@ -141,11 +142,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     size, row = F.col("size"), F.col("row")
     columns = named(piece=F.struct(*carried), size=F.col("length"), row=F.monotonically_increasing_id())
     numbered = materialize(pieces.select(*columns))
-    state = numbered.where(size.between(1, capacity)).select(F.inline(F.array(_state_row(_WAITING, size=size, row=row))))
+    waiting = F.inline(F.array(_state_row(_WAITING, size=size, row=row)))
+    state = numbered.where(size.between(1, capacity)).select(waiting)
+    where_sorted = named(range=F.spark_partition_id(), position=F.monotonically_increasing_id())
     placed, sequences = state.limit(0), 0
     while True:
         ordered = state.orderBy(size.desc(), "kind", "sequence", "row")
-        state = materialize(ordered.select("*", *named(range=F.spark_partition_id(), position=F.monotonically_increasing_id())))
+        state = materialize(ordered.select("*", *where_sorted))
         placed = placed.union(state.where(F.col("kind") == _PLACED).select(placed.columns))
         open_rows = state.where(F.col("kind") != _PLACED)
         runs = open_rows.groupBy(_RUN).agg(*named(first=F.min("position"), rows=F.count("*"))).collect()
@@ -160,6 +163,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for the attention mask."""
-    ordered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("p"))
-    ids = F.aggregate("p.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    return ordered.select("sequence_id", *named(ids=ids, doc_ids=F.col("p.doc_id"), offsets=F.col("p.offset")))
+    pieces = collect_in_order(F.struct("offset", "doc_id", "ids"), "offset")
+    ordered = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    contents = named(ids=ids, doc_ids=F.col("pieces.doc_id"), offsets=F.col("pieces.offset"))
+    return ordered.select("sequence_id", *contents)

@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import named
 from loreloom.llm.arrays import Ragged
 from loreloom.llm.key_sums import HEAD_ROWS, count_keys, sum_by_key
 from loreloom.llm.texts import eight_bytes, utf8
@@ -62,7 +61,8 @@ def _after_escapes(grams: DataFrame, order: int) -> DataFrame:
     trie = _with_suffixes(grams, order).groupBy("depth", "node").agg(F.sum(count).alias("count"))
     parent = _last_bytes(context, F.greatest(depth - 1, F.lit(0)))
     trie = trie.withColumns({"parent": parent, "context": context, "byte": _last_bytes(F.col("node"), F.lit(1))})
-    family, same_byte, same_context = (Window.partitionBy("depth", "parent", *key) for key in ([], ["byte"], ["context"]))
+    family = Window.partitionBy("depth", "parent")
+    same_byte, same_context = (Window.partitionBy("depth", "parent", key) for key in ("byte", "context"))
     counted = trie.repartition("depth", "parent").withColumns(
         {
             "parent_count": F.sum(count).over(same_byte),
@@ -98,4 +98,5 @@ def ppm_scores(docs: DataFrame, is_training: Column, order: int = 5, head_rows:
     grams_of = partial(_grams, order)
     table = materialize(code_lengths(count_keys(docs, is_training, grams_of), order))
     bits_per_byte = -F.col("score") * np.log2(10) / F.col("n_keys")
-    return sum_by_key(docs, table, ["score"], grams_of, head_rows).select("doc_id", "score", bits_per_byte.alias("bits_per_byte"))
+    sums = sum_by_key(docs, table, ["score"], grams_of, head_rows)
+    return sums.select("doc_id", "score", bits_per_byte.alias("bits_per_byte"))

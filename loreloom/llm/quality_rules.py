@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loreloom.functions.core import index_range, let, named
-from loreloom.llm.frames import usable_labels
+from loreloom.functions.text import or_empty
+from loreloom.llm.labels import usable_labels
 from loreloom.operators.evaluation import with_computed
 from loreloom.operators.joins import lookup
 from loreloom.session import materialize
@@ -31,7 +32,10 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose ``key`` another has too. Sorting them must bring equal keys together."""
 
     def with_twin(ordered: Column) -> Column:
-        return F.filter(ordered, lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(entries), with_twin)
 
@@ -46,14 +50,15 @@ def _repeated_words(words: Column) -> Column:
         at = entry.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
         return F.struct(*named(window=F.concat_ws(" ", words[at], words[at + 1], words[at + 2]), at=at))
 
-    suspects = _recurring(F.transform(index_range(F.size(words) - 2), hashed), lambda entry: F.shiftright(entry, _PLACE_BITS))
+    windows = F.transform(index_range(F.size(words) - 2), hashed)
+    suspects = _recurring(windows, lambda entry: F.shiftright(entry, _PLACE_BITS))
     places = _recurring(F.transform(suspects, spelled), lambda entry: entry["window"])["at"]
     return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def text_counts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """``doc_id``, ``stratum`` and the counts of each whole ``text`` that rules are made of. Null counts as empty."""
-    texts = docs.select("doc_id", "text", F.col(stratum).cast("string").alias("stratum")).fillna("", ["text", "stratum"])
+    texts = docs.select("doc_id", *named(text=or_empty("text"), stratum=or_empty(F.col(stratum).cast("string"))))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     split = with_computed(texts, words=F.regexp_extract_all("text", F.lit(WORD), 0), lines=lines)
 
@@ -106,7 +111,11 @@ def _broken(measures: Mapping[str, Column]) -> Column:
 
 
 def calibrate(
-    counts: DataFrame, labels: DataFrame, measures: Mapping[str, Column], max_false_rejection: float, error_chance: float
+    counts: DataFrame,
+    labels: DataFrame,
+    measures: Mapping[str, Column],
+    max_false_rejection: float,
+    error_chance: float,
 ) -> DataFrame:
     """The ``cutoffs`` of each ``stratum`` that has a certified level, with the holdout's evidence for them."""
     is_good, proposes = F.col("label") == 1, F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
@@ -128,7 +137,8 @@ def calibrate(
     outcomes = materialize(trials.groupBy("stratum", "level", "cutoffs").agg(*tallies))
     strata = max(outcomes.count() // len(LEVELS), 1)
     n_good, good_rejected = F.col("n_good"), F.col("good_rejected")
-    p_value = F.when(good_rejected < n_good * max_false_rejection, binomial_tail(good_rejected, n_good, max_false_rejection))
+    could_pass = good_rejected < n_good * max_false_rejection
+    p_value = F.when(could_pass, binomial_tail(good_rejected, n_good, max_false_rejection))
     certified = outcomes.withColumn("p_value", p_value).where(F.col("p_value") <= error_chance / strata)
     evidence = F.struct("level", "cutoffs", "n_good", "good_rejected", "p_value")
     best = F.min_by(evidence, F.struct("errors", -F.col("level")))

@@ -93,7 +93,9 @@ class PieceCodec:
         self.pattern_ids = np.array([self.ids[piece] for piece in made], np.int32)
         self.first_step = np.zeros(self.size, np.int64)
         self.first_step[self.pattern_ids[1:]] = np.cumsum([len(steps) for steps in made.values()])[:-1]
-        rows = [(self.ids[symbols[0]], self.ids[symbols[-1]], score) for steps in made.values() for symbols, score in steps]
+        rows = [
+            (self.ids[symbols[0]], self.ids[symbols[-1]], score) for steps in made.values() for symbols, score in steps
+        ]
         self.step_first, self.step_last, self.step_score = map(np.array, zip(*rows))
         joins = {
             self.ids[piece[:cut]] * self.size + self.ids[piece[cut:]]: score
@@ -104,7 +106,9 @@ class PieceCodec:
         self.joins, self.join_scores = pd.Index(list(joins)), np.array([*joins.values(), -np.inf])
 
     def _tabulate_surfaces(self, spelled: list[str]) -> None:
-        surfaces = [(piece if piece in self.ids else self.model.decode([at])).encode() for at, piece in enumerate(spelled)]
+        surfaces = [
+            (piece if piece in self.ids else self.model.decode([at])).encode() for at, piece in enumerate(spelled)
+        ]
         for byte, number in enumerate(self.byte_ids):
             surfaces[number] = bytes([byte])
         self.surfaces = Ragged.of_lists(surfaces, np.uint8)

@@ -94,7 +94,7 @@ class Group:
         """Which of the ``shared`` tokens lie in a member's long prefix, and which in a member's short one.
 
         The tokens come in an order that all groups agree on, after those that are not shared. The first common token
-        of two linked sets lies in the long prefix of the larger and the short prefix of the smaller (Xiao et al., 2008).
+        of linked sets lies in the long prefix of the larger and the short prefix of the smaller (Xiao et al., 2008).
         """
         in_long, in_short = np.zeros((2, len(shared)), bool)
         for size, holds in zip(self.sizes, self.open()[:, np.searchsorted(self.tokens, shared)]):

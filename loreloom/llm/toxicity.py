@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loreloom.functions.core import ColumnOrName, named
 from loreloom.llm.arrays import Ragged
 from loreloom.llm.deobfuscation import Deobfuscator, fit_deobfuscator, letters
-from loreloom.llm.frames import labelled_sample
+from loreloom.llm.labels import labelled_sample
 from loreloom.llm.shingles import band_signatures, distinct_in_rows, shingle_sets
 from loreloom.llm.texts import eight_bytes, hash_spans, map_slices, runs, text_function
 from loreloom.session import materialize

@@ -29,5 +29,6 @@ def unigram_scores(docs: DataFrame, is_training: Column, head_rows: int = HEAD_R
     chance = (count + 0.5) / (total + 0.5 * (kinds + 1))
     table = counts.withColumns({"n_known": F.signum(count), "base_score": F.log10(chance)})
     sums = sum_by_key(docs, table, ["n_known", "base_score"], _tokens, head_rows)
-    sizes = named(n_tokens=F.col("n_keys"), n_known=F.col("n_known").cast("long"), train_tokens=F.lit(total).cast("long"))
+    known, train_tokens = F.col("n_known").cast("long"), F.lit(total).cast("long")
+    sizes = named(n_tokens=F.col("n_keys"), n_known=known, train_tokens=train_tokens)
     return sums.select("doc_id", *sizes, "base_score")

@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loreloom.functions.core import named
-from loreloom.llm.frames import broadcast_if_small
 from loreloom.llm.warc_records import (
     REVISIT_PROFILE,
     Record,
@@ -21,7 +20,7 @@ from loreloom.llm.warc_records import (
     payload_digest,
     read_records,
 )
-from loreloom.operators.joins import lookup
+from loreloom.operators.joins import broadcast_if_small, lookup
 from loreloom.sources.task_files import open_file_system, task_uri
 
 _RECORDS = (
@@ -78,7 +77,8 @@ def _write(folder_uri: str, max_bytes: int, level: int, batches: Iterator[pa.Rec
     pages = (row.as_py() for batch in batches for row in batch.to_struct_array())
     for first in pages:
         name, count = uuid.uuid4(), 0
-        with file_system.open_output_stream(f"{folder}/{name}.warc.gz", compression=None, buffer_size=1 << 20) as stream:
+        path = f"{folder}/{name}.warc.gz"
+        with file_system.open_output_stream(path, compression=None, buffer_size=1 << 20) as stream:
             size = stream.write(_opening_record(name, first["capture"]["date"], level))
             for page in chain([first], pages):
                 size, count = size + stream.write(_page_record(page, level)), count + 1

@@ -59,7 +59,9 @@ def test_marginals_are_those_of_all_labellings():
     weights = np.exp(labellings @ potentials + transitions[labellings[:, later - 1], labellings[:, later]].sum(axis=1))
     good, moves, log_sum = forward_backward(potentials, transitions, numbers)
     assert good == pytest.approx(weights @ labellings / weights.sum())
-    assert moves[0, 1] == pytest.approx(weights @ (labellings[:, later] > labellings[:, later - 1]).sum(1) / weights.sum())
+    assert moves[0, 1] == pytest.approx(
+        weights @ (labellings[:, later] > labellings[:, later - 1]).sum(1) / weights.sum()
+    )
     assert log_sum == pytest.approx(np.log(weights.sum()))
 
 
@@ -72,7 +74,9 @@ def test_lines_are_judged_and_weighted_by_length(spark):
     docs = documents(spark, texts)
     field = fit_line_field(docs.union(docs), labels.union(labels))
     mixed = text(503, " ") + "\n\n" + text(507, "### ")
-    judged, long, *odd = evaluate(spark, field.judge, [mixed, "\n".join(prose(line, 20) for line in range(20_000)), *ODD_TEXTS])
+    judged, long, *odd = evaluate(
+        spark, field.judge, [mixed, "\n".join(prose(line, 20) for line in range(20_000)), *ODD_TEXTS]
+    )
     assert [score > 0.5 for score in judged["line_scores"]] == [True] * 4 + [False] * 4
     lengths = [len(line) for line in mixed.split("\n") if line]
     assert judged["score"] == pytest.approx(np.average(judged["line_scores"], weights=lengths))

@@ -25,7 +25,9 @@ def recall(hits: list[dict], vectors: np.ndarray, query_ids) -> float:
 
 
 def test_recall_on_the_embeddings(spark):
-    vectors = np.array([row["embedding"] for row in sorted(table("embeddings", "sf0.1"), key=lambda row: row["vec_id"])])
+    vectors = np.array(
+        [row["embedding"] for row in sorted(table("embeddings", "sf0.1"), key=lambda row: row["vec_id"])]
+    )
     assert recall(rows_of(embedding_neighbours(spark, data_dir("sf0.1"))), vectors, range(0, len(vectors), 100)) >= 0.95
 
 

@@ -49,13 +49,17 @@ def unigram_rows(texts: list[tuple], training: list) -> list[dict]:
     for doc_id, text in texts:
         seen = [counts[token] for token in [*words_of(lower(text)), None]]
         score = sum(math.log10((count + 0.5) / (total + 0.5 * (len(counts) + 1))) for count in seen)
-        rows.append(dict(doc_id=doc_id, n_tokens=len(seen), n_known=sum(map(bool, seen)), train_tokens=total, base_score=score))
+        rows.append(
+            dict(doc_id=doc_id, n_tokens=len(seen), n_known=sum(map(bool, seen)), train_tokens=total, base_score=score)
+        )
     return rows
 
 
 def test_the_textbook_model_is_a_distribution():
     model = TextbookModel([prose(1)], 3)
-    assert [sum(model.chance(context, byte) for byte in range(256)) for context in (b" ba", b"zzz")] == pytest.approx([1, 1])
+    assert [
+        sum(model.chance(context, byte) for byte in range(256)) for context in (b" ba", b"zzz")
+    ] == pytest.approx([1, 1])
 
 
 @pytest.mark.parametrize("order, head_rows", [(0, 1000), (2, 0), (6, 200)])

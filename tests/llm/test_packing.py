@@ -41,11 +41,15 @@ def expected_pieces(encoder, texts: dict, capacity: int) -> dict:
     pieces = {}
     for doc_id, text in texts.items():
         ids = np.array([*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        pieces |= {(doc_id, at // capacity, at): ids[at : at + capacity].tobytes() for at in range(0, len(ids), capacity)}
+        pieces |= {
+            (doc_id, at // capacity, at): ids[at : at + capacity].tobytes() for at in range(0, len(ids), capacity)
+        }
     return pieces
 
 
-@pytest.mark.parametrize("lengths", [[7] * 3000, [51] * 40 + [1] * 2000, random.Random(0).choices(range(1, 101), k=2000)])
+@pytest.mark.parametrize(
+    "lengths", [[7] * 3000, [51] * 40 + [1] * 2000, random.Random(0).choices(range(1, 101), k=2000)]
+)
 def test_few_sequences_whatever_the_lengths(spark, lengths):
     rows = rows_of(pack(frame(spark, "length int", zip(lengths)), 100))
     assert sorted(row["length"] for row in rows) == sorted(lengths)
@@ -66,7 +70,9 @@ def test_assembled_sequences_hold_every_piece(spark, encoder):
     packed = pack(cut_into_pieces(documents(spark, ODD_TEXTS), encoder, 16), 16)
     sequences = {row["sequence_id"]: row["ids"] for row in rows_of(assemble_sequences(packed))}
     found = {
-        (row["doc_id"], row["piece"], row["start"]): sequences[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]]
+        (
+            row["doc_id"], row["piece"], row["start"]
+        ): sequences[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]]
         for row in rows_of(packed)
     }
     assert found == expected_pieces(encoder, dict(enumerate(ODD_TEXTS)), 16)

@@ -32,7 +32,9 @@ def counted(doc_id: int | None, text: str | None) -> dict:
 
 def test_counts_of_odd_rows_and_no_cutoffs_without_labels(spark, capsys):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, prose(1, 100_000), prose(2) + "#" * 999, *(" ".join(draw.choices("abC", k=12)) for _ in range(30))]
+    texts = [
+        *ODD_TEXTS, prose(1, 100_000), prose(2) + "#" * 999, *(" ".join(draw.choices("abC", k=12)) for _ in range(30))
+    ]
     ids = [None, 1, *range(1, len(texts) - 1)]
     docs = documents(spark, texts, ids, ["words", "stratum", "kept"]).withColumn("lang", F.lit(None))
     expected = [row | {"kept": not row["base_failed"]} for row in map(counted, ids, texts)]

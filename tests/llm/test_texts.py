@@ -11,7 +11,9 @@ from tests.llm.corpus import lower, words_of
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("aAb\0é \n", max_size=40), max_size=12), st.integers(1, 60))
 def test_words_hash_alike_exactly_if_equal_in_whichever_slice(texts, max_bytes):
-    hashed = [row.tolist() for _, part in slices(pa.array(texts, pa.string()), max_bytes) for row in word_hashes(part).rows()]
+    hashed = [
+        row.tolist() for _, part in slices(pa.array(texts, pa.string()), max_bytes) for row in word_hashes(part).rows()
+    ]
     expected = [words_of(lower(text)) for text in texts]
     assert list(map(len, hashed)) == list(map(len, expected))
     pairs = set(zip(sum(hashed, []), sum(expected, [])))

@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, TOKENIZERS, data_dir, documents, prose,
 from tests.support import evaluate, rows_of
 
 FRAGMENTS = [*"abetTÉßé'.,!<|=-19 \n\t ́ 日😀", "  ", "the", "'s", "tion", "<|endoftext|>", "=" * 20]
-TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=8)
+TRICKY_TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=8
+)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -44,7 +46,9 @@ def test_counts_of_odd_long_and_repeated_rows(spark, encoder):
     texts = [*ODD_TEXTS, prose(1, 30_000)] * 2
     docs = documents(spark, texts, [None] * len(texts), clashing=["n_tokens", "other"])
     found = [(row["n_bytes"], row["n_tokens"], row["other"]) for row in rows_of(count_tokens(docs, encoder))]
-    assert found == [(len((text or "").encode()), len(ids), "clash") for text, ids in zip(texts, library_ids(encoder, texts))]
+    assert found == [
+        (len((text or "").encode()), len(ids), "clash") for text, ids in zip(texts, library_ids(encoder, texts))
+    ]
     assert rows_of(count_tokens(documents(spark, []), encoder)) == []
 
 
@@ -68,7 +72,9 @@ def test_token_counts_of_the_documents(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab\0", max_size=40), max_size=6), st.lists(st.text("ab\0", min_size=1, max_size=20), min_size=1))
+@given(
+    st.lists(st.text("ab\0", max_size=40), max_size=6), st.lists(st.text("ab\0", min_size=1, max_size=20), min_size=1)
+)
 def test_the_suffix_array_finds_every_occurrence(words, patterns):
     words, patterns = [*words, "a" * 30 + "b", "ab" * 15], [*patterns, "a" * 17, "ab" * 9, "a" * 8 + "b"]
     data = b"".join(word.encode() + b"\xff" for word in words)

@@ -36,12 +36,14 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
 
 
 def test_spellings_of_one_address_share_a_key(spark):
-    urls = ["HTTP://www.Example.com:80/A?y=2&x=1#top", "https://me@example.com/a?x=1&y=2", "http://m.example.org:8080", "DNS:x", None]
+    urls = ["HTTP://www.Example.com:80/A?y=2&x=1#top", "https://me@example.com/a?x=1&y=2"]
+    urls += ["http://m.example.org:8080", "DNS:x", None]
     assert evaluate(spark, url_key, urls) == [*["com,example)/a?x=1&y=2"] * 2, "org,example,m:8080)/", "dns:x", ""]
 
 
 def test_payloads_come_back_from_their_offsets(spark, tmp_path):
-    rows = [(at, "http://a.example/é x\r\nWARC-Type: fake" if at % 2 else None, body, None) for at, body in enumerate(BODIES)]
+    forging = "http://a.example/é x\r\nWARC-Type: fake"
+    rows = [(at, forging if at % 2 else None, body, None) for at, body in enumerate(BODIES)]
     pages = frame(spark, PAGES, rows).coalesce(2).selectExpr("*", "1 AS payload", "2 AS digest")
     manifest = write_archives(pages, tmp_path / "out put", min_revisit_bytes=1, max_archive_bytes=1500)
     assert manifest.count() > 2
@@ -69,7 +71,8 @@ def test_damage_is_noticed(spark, tmp_path):
 def test_a_hot_address_has_one_ordered_history(spark, tmp_path):
     # The session's zone skips this hour.
     start = datetime(2025, 3, 30, 2, 30)
-    rows = [(at, f"http://{at % 7 * (at % 2)}.example/", str(at % 5), start + timedelta(seconds=at * 37 % 50 / 4)) for at in range(300)]
+    times = [start + timedelta(seconds=at * 37 % 50 / 4) for at in range(300)]
+    rows = [(at, f"http://{at % 7 * (at % 2)}.example/", str(at % 5), time) for at, time in enumerate(times)]
     rows += [rows[0], rows[9], (None, "http://0.example/x", "0", start)]
     manifest = write_archives(frame(spark, PAGES, rows).repartition(5), tmp_path / "out", F.col("fetched"))
     index = sorted(rows_of(capture_histories(read_archives(manifest, False), 20)), key=lambda row: row["position"])
