@@ -33,6 +33,16 @@ def across_cores(rows: DataFrame, task_rows: int) -> DataFrame:
     return stored.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // task_rows)))
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows, without the planner's estimate of their size.
+
+    Spark takes what tasks read from a list of paths to be as small as the list, and would broadcast it on that guess.
+    An empty RDD has no estimate, so a union with one is broadcast only once its real size has been seen.
+    """
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def repeat_rows(rows: DataFrame, times: Column, name: str, stride: int = 10_000) -> DataFrame:
     """Repeat each row ``times`` times, counting from 0 in ``name``. Going by strides keeps every array short."""
     counted = rows.withColumn("_last", times.cast("long") - 1).where(F.col("_last") >= 0)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from loreloom.functions.core import named
 from loreloom.functions.paths import extension
 from loreloom.functions.text import decode_replacing
+from loreloom.operators.evaluation import of_unknown_size
 from loreloom.operators.inference import call_each
 from loreloom.plugins import Plugin, resolve
 from loreloom.session import materialize, prepare
@@ -96,7 +97,8 @@ class Folder:
             levels.append(materialize(self._dealt(folders, count, 0).mapInArrow(list_level, _ENTRIES)))
             folders = levels[-1].where("is_folder")
             count = folders.count()
-        files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.lower("path").endswith(suffix.lower()))
+        entries = of_unknown_size(reduce(DataFrame.union, levels))
+        files = entries.where(~F.col("is_folder") & F.lower("path").endswith(suffix.lower()))
         facts = ["path", "modified_at", "size_bytes"]
         return files.select(*named(file_id=F.xxhash64(F.lit(self.uri), *facts), folder=F.lit(self.name)), *facts)
 

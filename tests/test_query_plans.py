@@ -14,6 +14,7 @@ from loreloom.operators.neighbours import Search
 from loreloom.plans.media.probes import read_videos
 from loreloom.plans.media.trimming import keep_segments, trimmed_timeline
 from loreloom.plans.retrieval.search import hybrid_retrieve
+from loreloom.sources.folders import scan_folder
 from loreloom.sources.tables import TABLES
 from tests.support import add_rows
 
@@ -59,6 +60,11 @@ def test_search_moves_no_payload_and_forms_no_pairs(plan_of):
     assert not re.search("text#|CartesianProduct|NestedLoop", plan)
 
 
+def test_files_that_tasks_read_are_not_broadcast_on_a_guess(spark, tmp_path, plan_of):
+    files = scan_folder(spark, tmp_path)
+    assert "Broadcast" not in plan_of(files.join(files.select("path"), "path"))
+
+
 def test_file_contents_are_not_shuffled_for_a_listing(plan_of):
     assert not any("content#" in columns for columns in shuffles(plan_of("file_scan")))
 
