@@ -5,9 +5,9 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from loreloom.jobs import all_jobs
+from loreloom.jobs import Job, all_jobs
 from loreloom.session import build_session
 from loreloom.sources.datasets import CSV, JSON_LINES, PARQUET, Dataset
 
@@ -46,11 +46,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for ``jobs``, by default all that are listed."""
     parser = argparse.ArgumentParser(prog="loreloom", description="Run one of the jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -63,11 +63,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("loreloom").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, function = options.pop("job"), options.pop("function")
     result_dir, result_format, refuse_empty = map(options.pop, ("result_dir", "result_format", "refuse_empty"))
     spark = build_session(f"loreloom {name}", settings=dict(item.split("=", 1) for item in options.pop("conf")))
