@@ -26,11 +26,17 @@ _CHAIN_LINES = 32
 _PRIOR_BIAS = 2.0
 
 
-def _with_neighbours(features: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """A constant, then the features of each line, of the one before and of the one after. Absent lines give zeros."""
-    follows = (numbers > 0)[:, None]
-    before, after = np.roll(features, 1, axis=0) * follows, np.roll(features * follows, -1, axis=0)
-    return np.column_stack([np.ones(len(features)), features, before, after])
+def _potentials(features: np.ndarray, numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``weights`` holds a bias, then those for a line's own features, the previous line's and the next line's."""
+    own, to_next, to_previous = weights[1:].reshape(3, -1) @ features.T
+    follows = numbers > 0
+    return weights[0] + own + np.roll(to_next, 1) * follows + np.roll(to_previous * follows, -1)
+
+
+def _feature_totals(features: np.ndarray, numbers: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """The derivative of ``good @ _potentials`` by the weights."""
+    follows = numbers > 0
+    return np.append(good.sum(), np.stack([good, np.roll(good * follows, -1), np.roll(good, 1) * follows]) @ features)
 
 
 def forward_backward(potentials: np.ndarray, transitions: np.ndarray, numbers: np.ndarray) -> tuple:
@@ -94,7 +100,7 @@ class LineField:
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         lines = describe_lines(texts)
-        potentials = _with_neighbours((lines.features - self.centre) / self.scale, lines.numbers) @ self.weights
+        potentials = _potentials((lines.features - self.centre) / self.scale, lines.numbers, self.weights)
         good = forward_backward(potentials, self.transitions, lines.numbers)[0]
         good_bytes, all_bytes = (np.bincount(lines.rows, lines.lengths * share, len(texts)) for share in (good, 1))
         by_text = Ragged.of_lengths(good, np.bincount(lines.rows, minlength=len(texts))).to_arrow()
@@ -104,15 +110,17 @@ class LineField:
 def _fit(features: np.ndarray, numbers: np.ndarray, labels: np.ndarray, penalty: float) -> LineField:
     centre = features.sum(axis=0) / max(len(features), 1)
     scale = np.sqrt(np.square(features - centre).sum(axis=0) / max(len(features), 1)) + 0.05
-    inputs = _with_neighbours((features - centre) / scale, numbers)
+    features = (features - centre) / scale
     in_chain = np.arange(len(labels)) % _CHAIN_LINES
     later = np.flatnonzero(in_chain)
-    observed = np.concatenate([labels @ inputs, np.bincount(2 * labels[later - 1] + labels[later], minlength=4)])
+    moves = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
+    observed = np.append(_feature_totals(features, numbers, labels), moves)
     prior = np.append(_PRIOR_BIAS, np.zeros(len(observed) - 1))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        good, transitions, log_sum = forward_backward(inputs @ point[:-4], point[-4:].reshape(2, 2), in_chain)
-        expected, excess = np.concatenate([good @ inputs, transitions.ravel()]), point - prior
+        potentials = _potentials(features, numbers, point[:-4])
+        good, transitions, log_sum = forward_backward(potentials, point[-4:].reshape(2, 2), in_chain)
+        expected, excess = np.append(_feature_totals(features, numbers, good), transitions), point - prior
         return log_sum - observed @ point + penalty / 2 * excess @ excess, expected - observed + penalty * excess
 
     best = _minimize(loss, prior)

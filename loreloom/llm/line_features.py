@@ -62,7 +62,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         _seen_before(hashes, lines.owners),
         _seen_before(triples, row_of_word),
     ]
-    shares = np.column_stack([kind_counts / lengths[:, None], *map(per_word, word_marks)])
+    shares = np.column_stack([kind_counts / lengths[:, None], *map(per_word, word_marks)]).astype(np.float32)
     outline = [
         np.log(lengths),
         np.log(per_word(sizes)),
@@ -71,4 +71,4 @@ def describe_lines(texts: pa.Array) -> Lines:
         _seen_before(lines.sums(), rows),
     ]
     numbers = ranges(0, np.bincount(rows, minlength=len(texts)))
-    return Lines(rows, numbers, lengths, np.column_stack([*outline, shares, np.sqrt(shares)]).astype(np.float32))
+    return Lines(rows, numbers, lengths, np.hstack([np.array(outline, np.float32).T, shares, np.sqrt(shares)]))
