@@ -78,7 +78,7 @@ def capture_histories(records: DataFrame, range_rows: int = RANGE_ROWS) -> DataF
     """
     records = records.drop("position", "capture_no", "n_captures").withColumn("url_key", url_key("url"))
     parts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("url_key", "captured_at", "record_id")]
-    entries = records.select(*named(key=F.concat_ws("\0", *parts), capture=F.struct(*records.columns)))
+    entries = records.select(*named(key=F.concat_ws("\0", *parts), capture=F.struct("*")))
     places = named(run=F.spark_partition_id(), place=F.monotonically_increasing_id())
     runs = materialize(entries.sortWithinPartitions("key").select("*", *places))
     ranges = max(-(-runs.count() // range_rows), records.sparkSession.sparkContext.defaultParallelism)

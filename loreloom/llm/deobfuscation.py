@@ -159,7 +159,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
     """Learn the character model, with Witten-Bell smoothing, from every ``text``. It has 32^4 cells at any size."""
-    partial = docs.select("text").mapInArrow(_count_grams, "gram long, count long")
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    partial = texts.mapInArrow(_count_grams, "gram long, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((1 << _BITS,) * _ORDER)
     counts.put(totals["gram"].to_numpy(), totals["count"].to_numpy())

@@ -51,7 +51,7 @@ def count_keys(docs: DataFrame, is_training: Column, keys_of: Keys) -> DataFrame
                     totals = nothing
         yield pa.record_batch(list(totals), ["key", "count", "uses"])
 
-    marked = docs.select("text", F.coalesce(is_training, F.lit(False)).alias("trains"))
+    marked = docs.select(*named(text=F.make_valid_utf8("text"), trains=F.coalesce(is_training, F.lit(False))))
     partial = marked.mapInArrow(count, "key long, count long, uses long")
     return materialize(partial.groupBy("key").agg(*named(count=F.sum("count"), uses=F.sum("uses"))))
 

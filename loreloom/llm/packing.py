@@ -138,10 +138,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     are each placed. A row whose ``length`` is null or not from 1 to ``capacity`` gets nulls. Columns that already have
     the two names are replaced; all others pass through, and take no part in the steps.
     """
-    carried = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     size, row = F.col("size"), F.col("row")
-    columns = named(piece=F.struct(*carried), size=F.col("length"), row=F.monotonically_increasing_id())
-    numbered = materialize(pieces.select(*columns))
+    columns = named(piece=F.struct("*"), size=F.col("length"), row=F.monotonically_increasing_id())
+    numbered = materialize(pieces.drop("sequence_id", "offset").select(*columns))
     waiting = F.inline(F.array(_state_row(_WAITING, size=size, row=row)))
     state = numbered.where(size.between(1, capacity)).select(waiting)
     where_sorted = named(range=F.spark_partition_id(), position=F.monotonically_increasing_id())

@@ -1,4 +1,7 @@
-"""Batches of texts inside tasks: slices of bounded size, their bytes, their words and hashes of both."""
+"""Batches of texts inside tasks: slices of bounded size, their bytes, their words and hashes of both.
+
+Bytes that are not valid UTF-8 reach the tasks as U+FFFD.
+"""
 
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
@@ -62,7 +65,7 @@ def text_function(
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for _, part in slices(texts, max_bytes)])
 
-    return F.arrow_udf(on_batch, result_type)(text)
+    return F.arrow_udf(on_batch, result_type)(F.make_valid_utf8(text))
 
 
 def map_slices(
@@ -76,7 +79,7 @@ def map_slices(
             for start, texts in slices(batch["text"], max_bytes):
                 yield pa.record_batch(dict(function(batch.slice(start, len(texts)), texts)), schema=arrow_schema)
 
-    return docs.mapInArrow(on_partition, schema)
+    return docs.withColumn("text", F.make_valid_utf8("text")).mapInArrow(on_partition, schema)
 
 
 def utf8(texts: pa.Array) -> Ragged:

@@ -55,7 +55,7 @@ def prose(seed: int, words: int = 80) -> str:
     return " ".join("".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) for _ in range(words))
 
 
-def documents(spark, texts, ids=None, clashing=("row", "score", "label", "size", "key", "count")):
+def documents(spark, texts, ids=None, clashing=("row", "score", "label", "size", "key", "count", "a.b")):
     """Documents in three partitions, with further columns named like those that operators use inside."""
     docs = frame(spark, "doc_id long, text string", zip(range(len(texts)) if ids is None else ids, texts)).coalesce(3)
     return docs.selectExpr("*", *(f"'clash' AS `{name}`" for name in clashing))

@@ -80,6 +80,11 @@ def test_without_training_rows_or_any_rows(spark):
     assert rows_of(ppm_scores(empty, F.lit(True))) == rows_of(unigram_scores(empty, F.lit(True))) == []
 
 
+def test_invalid_bytes_count_as_the_replacement_character(spark):
+    docs = spark.sql("SELECT * FROM VALUES (1, string(x'61ff')), (2, 'a\ufffd') AS docs(doc_id, text)")
+    assert len({row["score"] for row in rows_of(ppm_scores(docs, F.col("doc_id") == 1))}) == 1
+
+
 def test_likelihoods_of_the_documents(spark):
     texts = [(doc["doc_id"], doc["text"]) for doc in table("documents", "sf0.001")]
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in texts}
