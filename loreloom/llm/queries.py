@@ -14,7 +14,7 @@ from loreloom.llm.capture_index import capture_histories
 from loreloom.llm.collision_search import nearest_neighbours
 from loreloom.llm.jaccard import jaccard_join
 from loreloom.llm.line_crf import fit_line_field
-from loreloom.llm.packing import cut_into_pieces, pack
+from loreloom.llm.packing import assemble_sequences, cut_into_pieces, pack
 from loreloom.llm.ppm import ppm_scores
 from loreloom.llm.quality_rules import apply_quality_rules
 from loreloom.llm.sentence_pieces import PieceCodec
@@ -109,6 +109,12 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_manifest(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents, and assemble each sequence's token ids with the borders of its documents."""
+    pieces = cut_into_pieces(corpus_table(spark, data_dir, "documents"), _word_encoder(tokenizer_dir), CONTEXT_TOKENS)
+    return assemble_sequences(pack(pieces, CONTEXT_TOKENS))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens, and mark those that exceed the context."""
     counted = count_tokens(corpus_table(spark, data_dir, "documents"), _word_encoder(tokenizer_dir))
@@ -134,3 +140,22 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest of all embeddings for each one whose id is divisible by 100."""
     vectors = corpus_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+# What the command line offers.
+JOBS = {
+    job.__name__: job
+    for job in (
+        archived_pages,
+        document_rule_verdicts,
+        document_quality,
+        document_toxicity,
+        document_likelihoods,
+        near_duplicate_components,
+        embedding_neighbours,
+        document_token_counts,
+        document_pieces,
+        packed_documents,
+        training_sequences,
+    )
+}

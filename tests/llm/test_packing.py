@@ -8,11 +8,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from loreloom.cli import main
 from loreloom.llm.byte_pairs import BytePairEncoder
 from loreloom.llm.packing import assemble_sequences, cut_into_pieces, pack
-from loreloom.llm.queries import packed_documents
+from loreloom.llm.queries import JOBS, packed_documents
 from tests.llm.corpus import ODD_TEXTS, TOKENIZERS, data_dir, documents, table
-from tests.support import frame, rows_of
+from tests.support import add_rows, frame, published, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,13 @@ def test_assembled_sequences_hold_every_piece(spark, encoder):
     assert found == expected_pieces(encoder, dict(enumerate(ODD_TEXTS)), 16)
 
 
+def test_sequences_from_the_command_line(spark, tmp_path):
+    folder = add_rows(tmp_path, "documents", [dict(doc_id=1, text="a a"), dict(doc_id=2)])
+    main(["training_sequences", "--data-dir", folder, "--result-dir", f"{folder}/out"], JOBS)
+    (sequence,) = published(spark, folder, "out")
+    assert (len(sequence["ids"]), sequence["doc_ids"], sequence["offsets"]) == (16, [1, 2], [0, 3])
+
+
 def test_packing_the_documents(spark, encoder):
     rows = rows_of(packed_documents(spark, data_dir("sf0.001")))
     pieces = expected_pieces(encoder, {doc["doc_id"]: doc["text"] for doc in table("documents", "sf0.001")}, 2048)
