@@ -39,33 +39,41 @@ def _map_groups(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[d
     )
 
 
-def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each row's bands and smallest tokens, and how many of those may be its own if it has a link."""
-
+def _sketch(docs: DataFrame, width: int) -> DataFrame:
     def sketch(rows: pa.RecordBatch, texts: pa.Array) -> dict:
         sets = shingle_sets(texts, width)
-        overlap = least_overlap(sets.lengths, percent)
-        # The first k common tokens of linked sets lie among the first size - overlap + k of each. A k of a twentieth
-        # of the set keeps a common footer from making a suspect of every document.
-        taken = np.minimum(sets.lengths - overlap + 1 + sets.lengths // 20, sets.lengths)
-        return {
-            "doc_id": rows["doc_id"],
-            "n_shingles": sets.lengths,
-            "prefix": Ragged.of_lengths(sets.values[ranges(sets.offsets[:-1], taken)], taken).to_arrow(),
-            "spare": taken - 1 - overlap // 20,
-            "bands": band_signatures(sets).to_arrow(),
-        }
-
-    schema = "doc_id long, n_shingles long, prefix array<long>, spare long, bands array<long>"
-    return materialize(map_slices(docs, sketch, schema).withColumn("row", F.monotonically_increasing_id()))
-
-
-def _suspects(sketches: DataFrame) -> DataFrame:
-    holders = sketches.select("row", F.explode("prefix").alias("token")).groupBy("token")
-    alone = holders.agg(*named(row=F.min("row"), holders=F.count("*"))).where(F.col("holders") == 1)
-    own = alone.groupBy("row").agg(F.count("*").alias("own"))
-    could_link = F.col("doc_id").isNotNull() & (F.coalesce("own", F.lit(0)) <= F.col("spare"))
-    return sketches.join(own, "row", "left").where(could_link).select("doc_id", "n_shingles", "bands")
+        return {"doc_id": rows["doc_id"], "n_shingles": sets.lengths, "bands": band_signatures(sets).to_arrow()}
+
+    return materialize(map_slices(docs, sketch, "doc_id long, n_shingles long, bands array<long>"))
+
+
+def _with_own_tokens(holders: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+    """Add ``own``: how many of the holder's ``tokens`` no other row of ``sets`` has. Hot tokens shrink map-side."""
+    held = sets.select(key, F.explode("tokens").alias("token")).groupBy("token")
+    alone = held.agg(F.min(key).alias(key), F.count("*").alias("holders")).where(F.col("holders") == 1)
+    return holders.join(alone.groupBy(key).agg(F.count("*").alias("own")), key, "left").fillna(0, ["own"])
+
+
+def _suspects(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
+    """The documents that share enough of their smallest tokens to have a link, and those whose id is repeated.
+
+    The first k common tokens of linked sets lie among the first size - overlap + k of each. A k of a twentieth of the
+    set keeps a common footer from making a suspect of every document.
+    """
+
+    def prefix(rows: pa.RecordBatch, texts: pa.Array) -> dict:
+        sets = shingle_sets(texts, width)
+        taken = np.minimum(sets.lengths - least_overlap(sets.lengths, percent) + 1 + sets.lengths // 20, sets.lengths)
+        tokens = Ragged.of_lengths(sets.values[ranges(sets.offsets[:-1], taken)], taken)
+        return {"doc_id": rows["doc_id"], "tokens": tokens.to_arrow()}
+
+    size = F.col("n_shingles")
+    by_id = sketches.where(F.col("doc_id").isNotNull() & (size > 0)).groupBy("doc_id")
+    holders = by_id.agg(*named(rows=F.count("*"), n_shingles=F.max(size), bands=F.max("bands")))
+    counted = _with_own_tokens(holders, map_slices(docs, prefix, "doc_id long, tokens array<long>"), "doc_id")
+    overlap = F.ceil(size * percent / 100)
+    spare = size - overlap + F.floor(size / 20) - F.floor(overlap / 20)
+    return counted.where((F.col("own") <= spare) | (F.col("rows") > 1)).select("doc_id", "n_shingles", "bands")
 
 
 def _seats(suspects: DataFrame, group_docs: int) -> DataFrame:
@@ -103,7 +111,8 @@ def _build_groups(docs: DataFrame, seats: DataFrame, width: int, percent: int) -
 
     every_part, own_part = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("doc_id"), "parts"))
     seated = docs.where(F.col("text").isNotNull()).join(broadcast_if_small(seats), "doc_id")
-    dealt = seated.withColumn("part", F.explode(F.when(F.col("doc_id") == F.col("anchor"), every_part).otherwise(own_part)))
+    is_anchor = F.col("doc_id") == F.col("anchor")
+    dealt = seated.withColumn("part", F.explode(F.when(is_anchor, every_part).otherwise(own_part)))
     parts = dealt.groupBy("anchor", "part").agg(F.collect_set(F.struct("doc_id", "text")).alias("members"))
     groups = _map_groups(parts, build, f"label long, group {GROUP_TYPE}")
     return materialize(groups.withColumn("group_id", F.monotonically_increasing_id()))
@@ -111,12 +120,17 @@ def _build_groups(docs: DataFrame, seats: DataFrame, width: int, percent: int) -
 
 def _with_shared_tokens(groups: DataFrame, holder: str, percent: int) -> DataFrame:
     """The groups that share enough tokens with another ``holder`` for a link, with those tokens, rarest first."""
+    room = F.size("group.tokens") - F.ceil(F.array_min("group.sizes") * percent / 100)
+    unions = groups.select("group_id", "group.tokens")
+    counted = _with_own_tokens(groups.select("group_id", room.alias("room")), unions, "group_id")
+    groups = materialize(groups.join(broadcast_if_small(counted.where("own <= room").select("group_id")), "group_id"))
     matrix = groups.select("group_id", "label", F.explode("group.tokens").alias("token"))
     columns = matrix.groupBy("token").agg(*named(groups=F.count("*"), is_shared=F.min(holder) != F.max(holder)))
-    shared = matrix.join(broadcast_if_small(columns.where("is_shared").select("token", "groups")), "token")
+    shared = lookup(matrix.drop("label"), columns.where("is_shared"), ["token"])
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "token")))["token"]
     enough = 100 * F.size("shared").cast("long") >= percent * F.array_min("group.sizes")
-    return materialize(groups.join(shared.groupBy("group_id").agg(rarest_first.alias("shared")), "group_id").where(enough))
+    rows = shared.groupBy("group_id").agg(rarest_first.alias("shared"))
+    return materialize(groups.join(rows, "group_id").where(enough))
 
 
 def _postings(groups: DataFrame, percent: int) -> DataFrame:
@@ -158,7 +172,8 @@ def _open(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 def _linked_labels(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """One link settles two labels, so one pair of their groups is tried before all that share a prefix token."""
     labels, ids = ["label", "other_label"], ["group_id", "other_group_id"]
-    by_label = postings.groupBy("token", "label").agg(*named(group_id=F.min("group_id"), in_short=F.bool_or("in_short")))
+    summary = named(group_id=F.min("group_id"), in_short=F.bool_or("in_short"))
+    by_label = postings.groupBy("token", "label").agg(*summary)
     indexed = _as_other(by_label.where("in_short").drop("in_short"))
     meetings = materialize(by_label.drop("in_short").join(indexed, "token").where("label != other_label"))
     tried = meetings.groupBy(labels).agg(*(F.min(name).alias(name) for name in ids))
@@ -182,10 +197,12 @@ def _link_counts(groups: DataFrame, sharing: DataFrame, postings: DataFrame, per
 
 
 def _component_ids(groups: DataFrame, links: DataFrame) -> DataFrame:
-    rooted = lookup(groups.select("label", "group.doc_ids"), connected_components(links).toDF("label", "root"), ["label"], "left")
+    roots = connected_components(links).toDF("label", "root")
+    rooted = lookup(groups.select("label", "group.doc_ids"), roots, ["label"], "left")
     rooted = materialize(rooted.select(F.coalesce("root", "label").alias("root"), "doc_ids"))
     least = rooted.groupBy("root").agg(F.min(F.array_min("doc_ids")).alias("component_id"))
-    return lookup(rooted, least, ["root"]).select(F.explode(F.array_distinct("doc_ids")).alias("doc_id"), "component_id")
+    doc_id = F.explode(F.array_distinct("doc_ids")).alias("doc_id")
+    return lookup(rooted, least, ["root"]).select(doc_id, "component_id")
 
 
 def jaccard_join(
@@ -204,8 +221,8 @@ def jaccard_join(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent from 1 to 100")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = _sketch(docs, width, percent)
-    groups = _build_groups(docs, _seats(_suspects(sketches), group_docs), width, percent)
+    sketches = _sketch(docs, width)
+    groups = _build_groups(docs, _seats(_suspects(docs, sketches, width, percent), group_docs), width, percent)
     sharing = _with_shared_tokens(groups, "group_id" if count_links else "label", percent)
     postings = _postings(sharing, percent)
     components = _component_ids(groups, _linked_labels(postings, sharing, percent))
@@ -227,9 +244,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(*named(is_copy=F.min("component_id") != F.col("doc_id"), is_repeated=F.count("*") > 1))
         .where("is_copy OR is_repeated")
     )
-    kept = docs.join(broadcast_if_small(fates.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    marked = broadcast_if_small(fates.select("doc_id"))
+    kept = docs.join(marked, docs["doc_id"] == marked["doc_id"], "left_anti")
     repeated = fates.where("NOT is_copy").select("doc_id")
     if repeated.count() == 0:
         return kept
-    chosen = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")
-    return kept.union(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(chosen).select("row.*"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
+    chosen = F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
+    return kept.union(rows.groupBy("doc_id").agg(chosen).select("row.*"))
