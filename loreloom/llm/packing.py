@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loreloom.functions.core import collect_in_order, named
+from loreloom.functions.core import collect_in_order, named, or_empty_list
 from loreloom.llm.arrays import Ragged, ranges
 from loreloom.llm.byte_pairs import SLICE_BYTES, BytePairEncoder
 from loreloom.llm.texts import binaries, map_slices
@@ -77,6 +77,8 @@ def _plan_step(runs: list[Row], capacity: int) -> _Step:
             waiting[run.size] += run.rows
             homeless[run.size] += unmatched
             depth, passed_over = depth - run.rows + unmatched, passed_over + unmatched
+    for carry in reversed(carries):
+        carry["lowest_later"], depth = depth, min(depth, carry["depth"])
 
     # Sequences open only as far as they are unavoidable, and only for long pieces, so that short ones fill the gaps.
     per_sequence = capacity // longest
@@ -93,13 +95,17 @@ def _match(state: DataFrame, step: _Step, capacity: int, next_sequence: int) ->
     # A gap is on the stack once for each longest piece that it could hold.
     slots = F.when(is_gap, F.greatest(F.lit(1), F.floor(size / step.longest))).otherwise(1)
     rank, depth = F.col("position") - F.col("first"), F.col("depth")
+    # Slots that the stack never sinks to are left out, except the first, which carries the gap into the next step.
+    below = depth + rank * slots
+    first_taken = F.greatest(F.col("lowest_later") - below + 1, F.lit(2))
+    further_slots = or_empty_list(F.when(first_taken <= slots, F.sequence(first_taken, slots)))
     # Pieces that find the stack empty count down from level 0.
     piece_level = depth - rank - F.when(rank >= depth, F.col("passed_over")).otherwise(0)
     stacked = (
         state.where(size >= step.shortest)
         .join(carries, _RUN)
-        .withColumn("slot", F.explode(F.sequence(F.lit(1), slots)))
-        .withColumn("level", F.when(is_gap, depth + rank * slots + F.col("slot")).otherwise(piece_level))
+        .withColumn("slot", F.explode(F.array_prepend(further_slots, 1)))
+        .withColumn("level", F.when(is_gap, below + F.col("slot")).otherwise(piece_level))
     )
     gap = F.struct("sequence", size.alias("room"))
     per_sequence = capacity // step.longest
