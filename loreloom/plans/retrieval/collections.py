@@ -36,7 +36,8 @@ def point_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None
     store = CollectionStore(Workspace(spark, output_dir))
     writes = read_table(spark, data_dir, "point_writes")
     if store.table.exists:
-        writes = lookup(writes, store.table.log(), ["write_seq", *POINT_KEY], "left_anti")
+        applied = store.table.log().select("precedence.write_seq", *POINT_KEY)
+        writes = lookup(writes, applied, applied.columns, "left_anti")
     apply_writes(store, writes)
     return store.points().rows.select(*POINT_KEY, "write_seq", "vector", "text", "source", "chunk", "ext")
 

@@ -25,16 +25,13 @@ INSTRUCTIONS = "Answer briefly, from the given context alone."
 
 
 def with_question_vectors(requests: DataFrame, store: CollectionStore) -> DataFrame:
-    """Embed each ``question`` that has a word with the provider that the catalog records for its collection.
+    """Embed each ``question`` that has a word with the ``provider`` that the catalog records for its collection.
 
-    Fails if an asked collection was filled with ready vectors or by an unnamed provider.
+    There is none for a collection that is unknown, or was filled with ready vectors or by an unnamed provider.
     """
-    stored = store.points().log.select("collection_name").distinct()
-    entries = stored.join(store.catalog.read(), "collection_name", "left").fillna("", ["provider"])
-    listed = materialize(lookup(requests, entries.select("collection_name", "provider"), ["collection_name"], "left"))
-    providers = dict(listed.dropna(subset="provider").groupBy("provider").agg(F.min("collection_name")).collect())
-    if "" in providers:
-        raise ValueError(f"no provider is recorded for collection {providers['']!r}; embed it with model_embedding_job")
+    entries = store.catalog.read().select("collection_name", "provider")
+    providers = entries.agg(F.collect_set("provider")).first()[0]
+    listed = lookup(requests, entries, ["collection_name"], "left")
     question = F.when(F.col("question").rlike(TERM), F.col("question"))
     vectors = [
         embed(F.when(F.col("provider") == name, question), name, QUESTION, normalize=False) for name in providers
@@ -45,9 +42,13 @@ def with_question_vectors(requests: DataFrame, store: CollectionStore) -> DataFr
 def answer_requests(
     requests: DataFrame, store: CollectionStore, workspace: Workspace, model: LanguageModel
 ) -> DataFrame:
-    """Search for each valid request, send the model its route's prompt, and publish the answer with its sources."""
+    """Search for each valid request, send the model its route's prompt, and publish the answer with its sources.
+
+    Collections that cannot be asked in text give no hits, and are listed in ``reports/without_provider``.
+    """
     checked = check_requests(requests.drop("question_vector"))
     asked = with_question_vectors(workspace.quarantine("ask_requests", checked, "request_id"), store)
+    workspace.publish("reports/without_provider", asked.where("provider IS NULL").groupBy("collection_name").count())
     hits = nearest_points(asked, store.points(), payload=["doc_id", "title", "source", "text"], max_k=MAX_TOP_K)
     routed = with_hits(asked, hits, F.struct("score", "text", source_line())).select("*", *routing())
     by_web = F.col("route") == "web"
@@ -94,4 +95,6 @@ def ask(
     ]
     requests = spark.createDataFrame(rows, TABLES["ask_requests"].schema)
     store = open_store(spark, store_dir)
+    if store.catalog.read().where(F.col("collection_name") == collection).dropna(subset="provider").isEmpty():
+        raise ValueError(f"no provider is recorded for collection {collection!r}; model_embedding_job can embed it")
     return answer_requests(requests, store, Workspace(spark, output_dir), LanguageModel.of(model))
