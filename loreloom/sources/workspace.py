@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from loreloom.functions.core import ColumnOrName
 from loreloom.operators.validation import REASONS, accepted, rejected
 from loreloom.session import new_shared_folder
-from loreloom.sources.datasets import PARQUET, BucketedTable, Dataset, Format, KeyedTable, Version
+from loreloom.sources.datasets import PARQUET, BucketedTable, Dataset, Format, KeyedTable, Version, hadoop_path
 from loreloom.sources.task_files import open_file_system, task_uri
 
 
@@ -65,6 +65,8 @@ class Workspace:
             files = files.repartition("name").sortWithinPartitions("name", "order")
 
         def write(folder: str) -> None:
+            file_system, path = hadoop_path(self.spark, folder)
+            file_system.mkdirs(path)
             uri = task_uri(self.spark, folder)
             files.mapInArrow(lambda batches: _write_files(uri, batches), "files long").write.save(
                 format="noop", mode="append"
@@ -76,7 +78,6 @@ class Workspace:
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file appears whole under its name, so a retried or duplicated task can only repeat the same result."""
     file_system, folder = open_file_system(folder_uri)
-    file_system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"
     parts = (part for batch in batches for part in zip(batch["name"].to_pylist(), batch["text"].to_pylist()))
     count = 0
