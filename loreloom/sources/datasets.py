@@ -1,6 +1,6 @@
 """Output folders whose readers never see a half-written result.
 
-Each write goes to a new, numbered subfolder. It becomes visible when an empty file of the same name appears in
+Each write goes to a new, numbered subfolder. It becomes visible when an empty file of the same name appears under
 ``_published``, which is a single atomic step on every file system. Nothing is renamed, overwritten or deleted, so a
 job that stops leaves the previous result in place. A folder has one writer at a time.
 """
@@ -73,13 +73,31 @@ def hadoop_path(spark: SparkSession, location: str):
 
 
 class Dataset:
-    """A folder of published versions."""
+    """A folder of published versions.
+
+    Markers lie in pages of ``PAGE`` versions. ``history`` holds only the last two pages and those with a current
+    version, so opening a dataset does not get slower as a stream publishes batch after batch.
+    """
+
+    PAGE = 500
 
     def __init__(self, spark: SparkSession, root: str, file_format: Format = PARQUET):
-        self.spark, self.root, self.format = spark, root, file_format
-        file_system, markers = hadoop_path(spark, f"{root}/{_MARKERS}")
-        listed = file_system.listStatus(markers) if file_system.exists(markers) else []
-        self.history = sorted(self._version(status.getPath().getName()) for status in listed)
+        self.spark, self.root, self.format, self.history = spark, root, file_format, []
+        for page in sorted(map(int, self._names(_MARKERS)))[-2:]:
+            self.history += self._page(page)
+        while self.history and (earlier := self.current[0].first - 1):
+            listed = self._page(earlier // self.PAGE)
+            if earlier not in {version.number for version in listed}:
+                raise FileNotFoundError(f"the marker of version {earlier} is missing from {root}")
+            self.history = listed + self.history
+
+    def _names(self, folder: str) -> list[str]:
+        file_system, path = hadoop_path(self.spark, f"{self.root}/{folder}")
+        is_unwritten = folder == _MARKERS and not file_system.exists(path)
+        return [] if is_unwritten else [status.getPath().getName() for status in file_system.listStatus(path)]
+
+    def _page(self, page: int) -> list[Version]:
+        return sorted(map(self._version, self._names(f"{_MARKERS}/{page}")))
 
     def _version(self, name: str) -> Version:
         number, first, label = _VERSION_NAME.fullmatch(name).groups()
@@ -100,7 +118,7 @@ class Dataset:
         return kept[::-1]
 
     def find(self, label: str | None) -> Version | None:
-        """The version that was published under ``label``, if any, even if it has been replaced since."""
+        """The recent version that was published under ``label``, if any, even if it has been replaced since."""
         return next((version for version in self.history if label and version.label == label), None)
 
     def publish(self, write: Callable[[str], None], first: int = 1, label: str | None = None) -> Version:
@@ -108,7 +126,7 @@ class Dataset:
         name = f"v{self.next_number:08d}-from{first}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
         version = self._version(name)
         write(version.path)
-        file_system, marker = hadoop_path(self.spark, f"{self.root}/{_MARKERS}/{name}")
+        file_system, marker = hadoop_path(self.spark, f"{self.root}/{_MARKERS}/{version.number // self.PAGE}/{name}")
         file_system.create(marker, False).close()
         self.history.append(version)
         logger.info("published %s", version.path)

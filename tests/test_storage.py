@@ -12,7 +12,7 @@ from loreloom.plans.knowledge.articles import markdown_article_ingest_job
 from loreloom.plans.knowledge.folder_index import folder_ingest_job
 from loreloom.plans.retrieval.collections import point_upsert_job
 from loreloom.sources.collections import CollectionStore, open_points
-from loreloom.sources.datasets import CSV, EmptyOutputError, KeyedTable
+from loreloom.sources.datasets import CSV, Dataset, EmptyOutputError, KeyedTable
 from loreloom.sources.workspace import Workspace
 from tests.support import NOON, add_rows, frame, published, published_files, rows_of
 
@@ -64,6 +64,15 @@ def test_upserts_merge_as_they_pile_up_and_replays_are_skipped(spark, workspace,
     assert sorted(map(tuple, table().read().collect())) == expected
 
 
+def test_opening_a_table_lists_only_the_markers_it_needs(spark, workspace, monkeypatch):
+    monkeypatch.setattr(Dataset, "PAGE", 3)
+    for first in [1] * 10 + [11] * 20 + [31]:
+        workspace.dataset("rows").publish(lambda folder: None, first)
+    reopened = workspace.dataset("rows")
+    assert [version.number for version in reopened.current] == [10, 30, 31]
+    assert len(reopened.history) == 8
+
+
 def chunks(spark, collection="notes", **texts):
     rows = [(collection, *item) for item in texts.items()]
     return frame(spark, "collection_name string, point_id string, text string", rows)
