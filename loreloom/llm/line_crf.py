@@ -77,6 +77,8 @@ def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
             direction += (share - turned @ direction / (moved @ turned)) * moved
         while (tried := loss(point - direction))[0] > value - 1e-4 * gradient @ direction:
             direction /= 2
+        if value - tried[0] < 1e-6:
+            break
         history = [*history[-19:], (-direction, tried[1] - gradient)]
         point, (value, gradient) = point - direction, tried
     return point
