@@ -50,8 +50,11 @@ class PieceCodec:
         self._tabulate_merges()
         self._tabulate_surfaces(spelled)
         spans_words = any(" " in piece.lstrip(" ") for piece in self.ids)
-        if spans_words or self._encode(pa.array([_PROBE])).to_pylist() != [model.encode(_PROBE)]:
+        # Pieces that no merges lead to show whether the model matches some strings by another rule.
+        probe = " ".join([_PROBE, *sorted(self.ids.keys() - set(self.patterns.to_pylist()))])
+        if spans_words or self._encode(pa.array([probe])).to_pylist() != [model.encode(probe)]:
             raise ValueError("only byte-pair models with byte fallback and pieces within words are supported")
+        del self._verdicts
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of the whole text, without begin or end marks. Null and empty texts have none."""
@@ -130,7 +133,7 @@ class PieceCodec:
 
     @cached_property
     def _verdicts(self) -> np.ndarray:
-        """Recently replayed pairs, each with its verdict in the lowest bit."""
+        """Recently replayed pairs, each with its verdict in the lowest bit. Every task starts its own."""
         return np.full(_REMEMBERED_PAIRS, -1)
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
