@@ -24,6 +24,7 @@ from loreloom.llm.components import connected_components
 from loreloom.llm.shingles import band_signatures, shingle_sets
 from loreloom.llm.texts import map_slices
 from loreloom.llm.token_groups import GROUP_TYPE, Group, least_overlap
+from loreloom.operators.evaluation import repeat_rows
 from loreloom.operators.joins import broadcast_if_small, lookup
 from loreloom.session import materialize
 
@@ -77,7 +78,10 @@ def _suspects(docs: DataFrame, sketches: DataFrame, width: int, percent: int) ->
 
 
 def _seats(suspects: DataFrame, group_docs: int) -> DataFrame:
-    """Each document joins the family of its most popular band, which is named after its most typical member."""
+    """Each document joins the family of its most popular band, which is named after its most typical member.
+
+    A large family is dealt into parts of bounded size, and that ``anchor`` has a seat in each.
+    """
     ballots = materialize(suspects).withColumn("band", F.explode("bands")).drop("bands")
     counted = lookup(ballots, ballots.groupBy("band").agg(F.count("*").alias("votes")), ["band"])
     weight = F.greatest(F.max("n_shingles") / GROUP_TOKENS, F.lit(1 / group_docs))
@@ -85,14 +89,16 @@ def _seats(suspects: DataFrame, group_docs: int) -> DataFrame:
     voters = materialize(counted.groupBy("doc_id").agg(*choices))
     parts = F.least(F.ceil(F.sum("weight")), F.count("*"))
     families = voters.groupBy("family").agg(*named(anchor=F.max_by("doc_id", F.struct("votes", "doc_id")), parts=parts))
-    return lookup(voters, families, ["family"]).select("doc_id", "anchor", "parts")
+    others = lookup(voters, families, ["family"]).where("doc_id != anchor")
+    anchors = repeat_rows(families, F.col("parts"), "part").select("anchor", "anchor", "part")
+    return others.select("doc_id", "anchor", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")).union(anchors)
 
 
 def _build_groups(docs: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
     """``group_id``, ``label`` and ``group``. All documents under one label are known to be connected.
 
-    A large family is dealt into parts, and its anchor visits each. Whatever is linked with the anchor takes it as its
-    label, so the groups of a million near copies never need to be compared with each other.
+    Whatever is linked with the anchor in its part takes the anchor as its label, so the groups of a million near
+    copies never need to be compared with each other.
     """
 
     def build(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -109,11 +115,9 @@ def _build_groups(docs: DataFrame, seats: DataFrame, width: int, percent: int) -
                 elif len(residents):
                     yield {"label": label, "group": vars(Group.of(doc_ids[residents], sets.take(residents)))}
 
-    every_part, own_part = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("doc_id"), "parts"))
-    seated = docs.where(F.col("text").isNotNull()).join(broadcast_if_small(seats), "doc_id")
-    is_anchor = F.col("doc_id") == F.col("anchor")
-    dealt = seated.withColumn("part", F.explode(F.when(is_anchor, every_part).otherwise(own_part)))
-    parts = dealt.groupBy("anchor", "part").agg(F.collect_set(F.struct("doc_id", "text")).alias("members"))
+    seated = lookup(docs.where(F.col("text").isNotNull()), broadcast_if_small(seats), ["doc_id"])
+    member = F.struct("doc_id", F.make_valid_utf8("text").alias("text"))
+    parts = seated.groupBy("anchor", "part").agg(F.collect_set(member).alias("members"))
     groups = _map_groups(parts, build, f"label long, group {GROUP_TYPE}")
     return materialize(groups.withColumn("group_id", F.monotonically_increasing_id()))
 
@@ -178,7 +182,7 @@ def _linked_labels(postings: DataFrame, groups: DataFrame, percent: int) -> Data
     meetings = materialize(by_label.drop("in_short").join(indexed, "token").where("label != other_label"))
     tried = meetings.groupBy(labels).agg(*(F.min(name).alias(name) for name in ids))
     settled = materialize(_open(tried, groups, percent).select(labels))
-    unsettled = meetings.drop(*ids).join(settled, labels, "left_anti")
+    unsettled = meetings.drop(*ids).join(settled.union(settled.select(labels[::-1])), labels, "left_anti")
     pairs = unsettled.join(postings.drop("in_short"), ["token", "label"])
     pairs = pairs.join(_as_other(postings.where("in_short")), ["token", "other_label"])
     return settled.union(_open(pairs, groups, percent).select(labels))
