@@ -52,7 +52,8 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--result-dir", help="publish the returned rows here instead of showing the first ones")
