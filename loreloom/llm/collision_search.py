@@ -2,12 +2,13 @@
 
 Each shard of the vectors is projected on many random lines, with a sorted array per line. A vector collides with a
 query on a line if it lies in a window centred on the query's own projection. Virtual rehashing widens all windows with
-the search radius and counts only the entries that newly fall inside. A vector whose count passes the threshold has its
-true distance computed, and a query is done once its k-th best lies within the radius.
+the search radius, on the same arrays. A vector whose count passes the threshold has its true distance computed, and a
+query is done once its k-th best lies within the radius.
 """
 
 import math
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loreloom.functions.core import named
 from loreloom.llm.arrays import ranges
 from loreloom.operators.joins import Side, tile
 from loreloom.operators.ordering import first_per_group
 
-# Half a window's width in units of the radius, and the factor by which the radius grows.
-_HALF_WIDTH, _GROWTH = 1.2, 2.0
+# Half a window's width in units of the radius, and the least factor by which the radius grows.
+_HALF_WIDTH, _GROWTH = 1.2, 1.1
 
 # Projections are rounded, so windows are wider by this share of the query's length.
 _SLACK = 1e-9
 
+# Comparing every vector's place with a window costs about this many times less per entry than counting one.
+_SWEEP_ADVANTAGE = 30
+
 
 def collision_threshold(lines: int, miss_chance: float) -> int:
     """The count that a vector within the radius fails to reach with at most ``miss_chance`` on independent lines."""
@@ -49,8 +52,11 @@ class _Shard:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray):
         self.ids, self.vectors, self.directions = ids, vectors, directions
         self.projections = directions @ vectors.T
-        self.members = np.argsort(self.projections, axis=1).astype(np.int32).ravel()
+        order = np.argsort(self.projections, axis=1).astype(np.min_scalar_type(len(ids)))
+        self.members, self.places = order.ravel(), np.empty_like(order)
+        np.put_along_axis(self.places, order, np.arange(len(ids)), axis=1)
         self.projections.sort(axis=1)
+        self.line_starts = len(ids) * np.arange(len(directions))
 
     def windows(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """Where each query's window on each line begins and ends among the ``members``."""
@@ -58,14 +64,22 @@ class _Shard:
             [np.searchsorted(line, centre - reach, "left"), np.searchsorted(line, centre + reach, "right")]
             for line, centre in zip(self.projections, centres.T)
         ]
-        return np.transpose(found) + len(self.ids) * np.arange(len(self.projections))
+        return np.transpose(found) + self.line_starts
 
     def first_radius(self, centres: np.ndarray, windows: np.ndarray, k: int) -> np.ndarray:
         """The radius at which a typical window holds some ``k`` entries."""
-        line_starts = len(self.ids) * np.arange(len(self.projections))
-        around = np.clip(windows[:, :1] + [[-k - 1], [k]], line_starts, line_starts + len(self.ids) - 1)
+        around = np.clip(windows[:, :1] + [[-k - 1], [k]], self.line_starts, self.line_starts + len(self.ids) - 1)
         return np.median(np.abs(self.projections.ravel()[around] - centres[:, None]).min(axis=1), axis=1) / _HALF_WIDTH
 
+    def collisions(self, counts: np.ndarray, windows: np.ndarray, wider: np.ndarray) -> np.ndarray:
+        """A query's counts in ``wider`` windows. Few new entries are added singly; for many, a sweep is quicker."""
+        entering = np.abs(wider - windows).ravel()
+        if entering.sum() * _SWEEP_ADVANTAGE < len(self.members):
+            new = self.members[ranges(np.concatenate([wider[0], windows[1]]), entering)]
+            return counts + np.bincount(new, minlength=len(counts))
+        first, width = np.array([wider[0] - self.line_starts, wider[1] - wider[0]], self.places.dtype)[:, :, None]
+        return (self.places - first < width).view(np.uint8).sum(axis=0, dtype=counts.dtype)
+
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, threshold: int, skip_own: bool) -> list:
         """The ids and distances of each query's ``k`` nearest verified vectors."""
         centres, slack = queries @ self.directions.T, _SLACK * np.linalg.norm(queries, axis=1)
@@ -74,14 +88,15 @@ class _Shard:
         radius = self.first_radius(centres, windows, k) + slack
         # In very few dimensions a projection is far from normal, and only a wider window keeps the chance of a hit.
         half_width = _HALF_WIDTH * (1 + 1 / queries.shape[1])
-        counts = np.zeros((len(queries), len(self.ids)), np.uint16)
-        best = [(self.ids[:0], np.zeros(0))] * len(queries)
+        lines = len(self.directions)
+        counts = np.zeros((len(queries), len(self.ids)), np.min_scalar_type(lines))
+        # The half width, in units of a vector's distance, at which it is expected to have each count.
+        width_at = np.array([NormalDist().inv_cdf(0.5 + (count + 0.5) / (2 * lines + 2)) for count in range(lines + 1)])
+        best, kth = [(self.ids[:0], np.zeros(0))] * len(queries), max(len(self.ids) - k - 1, 0)
         bar, going = np.full(len(queries), np.inf), np.arange(len(queries))
         while len(going):
             for row, wider in zip(going, self.windows(centres[going], half_width * radius[going] + slack[going])):
-                starts = np.concatenate([wider[0], windows[row, 1]])
-                entering = self.members[ranges(starts, np.abs(wider - windows[row]).ravel())]
-                now = counts[row] + np.bincount(entering, minlength=len(self.ids))
+                now = self.collisions(counts[row], windows[row], wider)
                 passed = np.flatnonzero((now >= threshold) & (counts[row] < threshold))
                 counts[row], windows[row] = now, wider
                 if len(passed := passed[self.ids[passed] != query_ids[row]] if skip_own else passed):
@@ -91,7 +106,8 @@ class _Shard:
                     best[row] = ids[nearest], distances[nearest]
                     bar[row] = distances[nearest[-1]] if len(nearest) == k else np.inf
             going = going[(bar[going] > radius[going]) & (counts[going].min(axis=1) < threshold)]
-            radius[going] = np.minimum(_GROWTH * radius[going], bar[going])
+            lacking = width_at[threshold] / width_at[np.partition(counts[going].astype(np.int32), kth, axis=1)[:, kth]]
+            radius[going] = np.minimum(_GROWTH * np.maximum(lacking, 1) * radius[going], bar[going])
         return best
 
 
@@ -110,11 +126,12 @@ def _search_tile(
     return {"query_id": asked, "vec_id": np.concatenate(found), "score": np.concatenate(distances)}
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _side(vectors: DataFrame, tile_rows: int) -> Side:
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     usable = vectors.where(F.col("vec_id").isNotNull() & squares.between(math.ulp(0), np.finfo(float).max / 4))
     once = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
-    return once.select("*", *named(dimension=F.size("embedding")))
+    dimension = F.size("embedding").alias("dimension")
+    return Side(once.select("*", dimension), ["vec_id"], tile_rows, census=usable.select(dimension))
 
 
 def nearest_neighbours(
@@ -137,8 +154,7 @@ def nearest_neighbours(
     Rows without id take no part, nor do vectors that are null, zero, or hold a null or non-finite component. Only
     vectors of equal length are compared. Of rows that repeat an id, the least vector counts. Other columns are ignored.
     """
-    blocks, shards = Side(_usable(queries), ["vec_id"], block_queries), Side(_usable(vectors), ["vec_id"], shard_rows)
-    tiles = tile(blocks, shards, ["dimension"])
+    tiles = tile(_side(queries, block_queries), _side(vectors, shard_rows), ["dimension"])
     search = partial(_search_tile, k, lines, collision_threshold(lines, miss_chance), seed, skip_own)
     found = tiles.apply(search, StructType.fromDDL("query_id long, vec_id long, score double"))
     return first_per_group(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
