@@ -127,6 +127,6 @@ def fit_toxicity(
     lexicon = _lexicon(examples, deobfuscator, max_terms)
     model = ToxicityModel(deobfuscator, lexicon["term"].to_numpy(), lexicon["weight"].to_numpy(), leak=0.01)
     matches = text_function(lambda texts: model.matches(texts).to_arrow(), "array<long>", "text")
-    matched = examples.select("label", matches.alias("matches")).orderBy("label", "matches").toArrow()
-    rows = Ragged.of_lists(matched["matches"].to_pylist(), np.int64)
-    return _fit_weights(model, lexicon["belief"].to_numpy(), rows, matched["label"].to_numpy())
+    matched = sorted(examples.select("label", matches.alias("matches")).collect())
+    rows = Ragged.of_lists([example.matches for example in matched], np.int64)
+    return _fit_weights(model, lexicon["belief"].to_numpy(), rows, np.array([example.label for example in matched]))
