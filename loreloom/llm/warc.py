@@ -20,6 +20,7 @@ from loreloom.llm.warc_records import (
     payload_digest,
     read_records,
 )
+from loreloom.operators.evaluation import of_unknown_size
 from loreloom.operators.joins import broadcast_if_small, lookup
 from loreloom.sources.task_files import open_file_system, task_uri
 
@@ -168,7 +169,7 @@ def read_archives(manifest: DataFrame, with_payloads: bool = True) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     archives = manifest.select("archive").dropna().distinct()
-    records = archives.repartition(max(archives.count(), 1)).mapInArrow(read, _RECORDS)
+    records = of_unknown_size(archives.repartition(max(archives.count(), 1)).mapInArrow(read, _RECORDS))
     records = records.withColumn("captured_at", F.col("captured_at").try_cast("timestamp_ntz"))
     return records if with_payloads else records.drop("payload")
 
