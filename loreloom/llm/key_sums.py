@@ -5,6 +5,7 @@ tasks. The other keys are joined, and none of those is hot.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,20 @@ HEAD_ROWS = 1_000_000
 _COUNTS_PER_TASK = 1_000_000
 
 
+class KeyModel(NamedTuple):
+    """A model that scores a text by adding up ``values`` of a table over the keys that ``keys_of`` finds in it.
+
+    ``table`` is stored, and has ``key`` and ``uses`` as ``count_keys`` gives them for the texts to be scored.
+    ``results`` are made from the sums, which are named like the values, and from the number of keys, named ``size``.
+    """
+
+    table: DataFrame
+    keys_of: Keys
+    size: str
+    values: Sequence[str]
+    results: Sequence[Column]
+
+
 def _combined(parts: list[np.ndarray]) -> np.ndarray:
     """Add up sorted arrays whose rows are keys, training counts and counts in all texts."""
     stacked = np.concatenate(parts, axis=1)
@@ -66,28 +81,41 @@ def _head_rule(table: DataFrame, head_rows: int) -> Column:
     return F.lit(True)
 
 
-def sum_by_key(
-    docs: DataFrame, table: DataFrame, values: Sequence[str], keys_of: Keys, head_rows: int = HEAD_ROWS
-) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_keys``, and the sum over its keys of each of the table's ``values``.
-
-    ``table`` is stored, and has ``key`` and ``uses`` as ``count_keys`` gives them for the same texts.
-    """
-    in_head = _head_rule(table, head_rows)
-    head = table.where(in_head).select("key", *values).toArrow()
-    head_keys = pd.Index(head["key"].to_numpy())
-    head_values = {name: np.append(head[name].to_numpy(), 0.0) for name in values}
+def _head_sums(model: KeyModel, in_head: Column) -> Callable[[pa.Array], dict]:
+    """A function that sums the head's values for each text, and lists the text's other keys."""
+    head = model.table.where(in_head).select("key", *model.values).toArrow()
+    head_keys, keys_of, size = pd.Index(head["key"].to_numpy()), model.keys_of, model.size
+    head_values = {name: np.append(head[name].to_numpy(), 0.0) for name in model.values}
 
-    def sum_head(rows: pa.RecordBatch, texts: pa.Array) -> dict:
+    def sum_head(texts: pa.Array) -> dict:
         keys = keys_of(texts)
         places, owners = head_keys.get_indexer(keys.values), keys.owners
         sums = {name: np.bincount(owners, column[places], len(keys)) for name, column in head_values.items()}
-        return {"doc_id": rows["doc_id"], "n_keys": keys.lengths, "rare": keys.where(places < 0).to_arrow()} | sums
-
-    schema = "doc_id long, n_keys long, rare array<long>" + "".join(f", {name} double" for name in values)
-    summed = map_slices(docs.select("doc_id", "text"), sum_head, schema)
-    summed = materialize(summed.withColumn("row", F.monotonically_increasing_id()))
-    rare = lookup(summed.select("row", F.explode("rare").alias("key")), table.where(~in_head), ["key"])
-    rest = rare.groupBy("row").agg(F.struct(*(F.sum(name).alias(name) for name in values)).alias("rest"))
-    totals = {name: F.col(name) + F.coalesce(F.col("rest")[name], F.lit(0.0)) for name in values}
-    return summed.drop("rare").join(rest, "row", "left").select("doc_id", "n_keys", *named(**totals))
+        return {size: keys.lengths, f"{size}_rare": keys.where(places < 0).to_arrow()} | sums
+
+    return sum_head
+
+
+def score_texts(docs: DataFrame, models: Sequence[KeyModel], head_rows: int = HEAD_ROWS) -> DataFrame:
+    """``doc_id`` and the results of all ``models``, from one pass over the texts.
+
+    Every row of ``docs`` gives one row, also if its id is null or repeated. Other columns are ignored.
+    """
+    in_heads = [_head_rule(model.table, head_rows) for model in models]
+    head_sums = list(map(_head_sums, models, in_heads))
+
+    def sum_heads(rows: pa.RecordBatch, texts: pa.Array) -> dict:
+        sums = {name: column for sum_head in head_sums for name, column in sum_head(texts).items()}
+        return {"doc_id": rows["doc_id"]} | sums
+
+    fields = [f"{model.size} long, {model.size}_rare array<long>" for model in models]
+    fields += [f"{name} double" for model in models for name in model.values]
+    summed = map_slices(docs.select("doc_id", "text"), sum_heads, ", ".join(["doc_id long", *fields]))
+    totals = summed = materialize(summed.withColumn("row", F.monotonically_increasing_id()))
+    for model, in_head in zip(models, in_heads):
+        uses = summed.select("row", F.explode(f"{model.size}_rare").alias("key"))
+        sums = F.struct(*(F.sum(name).alias(name) for name in model.values))
+        rest = lookup(uses, model.table.where(~in_head), ["key"]).groupBy("row").agg(sums.alias("rest"))
+        added = {name: F.col(name) + F.coalesce(F.col("rest")[name], F.lit(0.0)) for name in model.values}
+        totals = totals.join(rest, "row", "left").withColumns(added).drop("rest")
+    return totals.select("doc_id", *(result for model in models for result in model.results))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loreloom.llm.arrays import Ragged
-from loreloom.llm.key_sums import HEAD_ROWS, count_keys, sum_by_key
+from loreloom.llm.key_sums import HEAD_ROWS, KeyModel, count_keys, score_texts
 from loreloom.llm.texts import eight_bytes, utf8
 from loreloom.operators.joins import lookup
 from loreloom.session import materialize
@@ -24,6 +24,8 @@ from loreloom.session import materialize
 START, END = 0xFE, 0xFF
 _ALPHABET = 256
 
+ORDER = 5
+
 
 def _grams(order: int, texts: pa.Array) -> Ragged:
     """Each byte with its context as one integer, the byte lowest."""
@@ -86,17 +88,21 @@ def code_lengths(grams: DataFrame, order: int) -> DataFrame:
     return charges.groupBy("key", "uses").agg(F.sum("score").alias("score"))
 
 
-def ppm_scores(docs: DataFrame, is_training: Column, order: int = 5, head_rows: int = HEAD_ROWS) -> DataFrame:
+def fit_ppm(docs: DataFrame, is_training: Column, order: int = ORDER) -> KeyModel:
+    """The model behind ``ppm_scores``, to score ``docs`` in one pass with other models."""
+    if not 0 <= order <= 6:
+        raise ValueError("order must be from 0 to 6")
+    grams_of = partial(_grams, order)
+    table = materialize(code_lengths(count_keys(docs, is_training, grams_of), order))
+    bits_per_byte = -F.col("score") * np.log2(10) / F.col("n_coded")
+    return KeyModel(table, grams_of, "n_coded", ["score"], [F.col("score"), bits_per_byte.alias("bits_per_byte")])
+
+
+def ppm_scores(docs: DataFrame, is_training: Column, order: int = ORDER, head_rows: int = HEAD_ROWS) -> DataFrame:
     """Score every whole ``text`` with contexts of up to ``order`` bytes, learned where ``is_training`` holds.
 
     What is coded is the UTF-8 with A-Z in lower case, and then an end mark. Returns for each row ``doc_id``, ``score``
     (the log10 probability) and ``bits_per_byte``. A null text is empty, repeated rows are each counted and scored, and
     without training rows all bytes are equally likely. Other columns are ignored.
     """
-    if not 0 <= order <= 6:
-        raise ValueError("order must be from 0 to 6")
-    grams_of = partial(_grams, order)
-    table = materialize(code_lengths(count_keys(docs, is_training, grams_of), order))
-    bits_per_byte = -F.col("score") * np.log2(10) / F.col("n_keys")
-    sums = sum_by_key(docs, table, ["score"], grams_of, head_rows)
-    return sums.select("doc_id", "score", bits_per_byte.alias("bits_per_byte"))
+    return score_texts(docs, [fit_ppm(docs, is_training, order)], head_rows)

@@ -13,13 +13,14 @@ from loreloom.llm.byte_pairs import BytePairEncoder, count_tokens
 from loreloom.llm.capture_index import capture_histories
 from loreloom.llm.collision_search import nearest_neighbours
 from loreloom.llm.jaccard import jaccard_join
+from loreloom.llm.key_sums import score_texts
 from loreloom.llm.line_crf import fit_line_field
 from loreloom.llm.packing import assemble_sequences, cut_into_pieces, pack
-from loreloom.llm.ppm import ppm_scores
+from loreloom.llm.ppm import fit_ppm
 from loreloom.llm.quality_rules import apply_quality_rules
 from loreloom.llm.sentence_pieces import PieceCodec
 from loreloom.llm.toxicity import fit_toxicity
-from loreloom.llm.unigram import unigram_scores
+from loreloom.llm.unigram import fit_unigram
 from loreloom.llm.warc import read_archives, resolve_revisits, write_archives
 from loreloom.session import new_shared_folder
 
@@ -45,7 +46,8 @@ def _word_encoder(tokenizer_dir: str | None) -> BytePairEncoder:
 
 
 def _in_fold(fold: int, folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    """A row without id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,7 +86,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document under a byte-context model, beside a word unigram baseline."""
     docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(*_LIKELIHOOD_FOLD)
-    scores = unigram_scores(docs, ~held_out).join(ppm_scores(docs, ~held_out), "doc_id")
+    scores = score_texts(docs, [fit_unigram(docs, ~held_out), fit_ppm(docs, ~held_out)])
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

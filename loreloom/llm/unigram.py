@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loreloom.functions.core import named
 from loreloom.llm.arrays import Ragged
-from loreloom.llm.key_sums import HEAD_ROWS, count_keys, sum_by_key
+from loreloom.llm.key_sums import HEAD_ROWS, KeyModel, count_keys, score_texts
 from loreloom.llm.texts import word_hashes
 
 
@@ -16,6 +16,18 @@ def _tokens(texts: pa.Array) -> Ragged:
     return Ragged.of_lengths(np.insert(words.values, words.offsets[1:], 0), words.lengths + 1)
 
 
+def fit_unigram(docs: DataFrame, is_training: Column) -> KeyModel:
+    """The model behind ``unigram_scores``, to score ``docs`` in one pass with other models."""
+    count = F.col("count")
+    counts = count_keys(docs, is_training, _tokens)
+    total, kinds = counts.agg(F.sum(count), F.count_if(count > 0)).fillna(0).first()
+    chance = (count + 0.5) / (total + 0.5 * (kinds + 1))
+    table = counts.withColumns({"n_known": F.signum(count), "base_score": F.log10(chance)})
+    sizes = named(n_known=F.col("n_known").cast("long"), train_tokens=F.lit(total).cast("long"))
+    results = [F.col("n_tokens"), *sizes, F.col("base_score")]
+    return KeyModel(table, _tokens, "n_tokens", ["n_known", "base_score"], results)
+
+
 def unigram_scores(docs: DataFrame, is_training: Column, head_rows: int = HEAD_ROWS) -> DataFrame:
     """Score every ``text`` by the token counts of the rows where ``is_training`` holds, with half a count added.
 
@@ -23,12 +35,4 @@ def unigram_scores(docs: DataFrame, is_training: Column, head_rows: int = HEAD_R
     row ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens`` and ``base_score``, the log10
     probability. A null text is empty, and repeated rows are each counted and scored. Other columns are ignored.
     """
-    count = F.col("count")
-    counts = count_keys(docs, is_training, _tokens)
-    total, kinds = counts.agg(F.sum(count), F.count_if(count > 0)).fillna(0).first()
-    chance = (count + 0.5) / (total + 0.5 * (kinds + 1))
-    table = counts.withColumns({"n_known": F.signum(count), "base_score": F.log10(chance)})
-    sums = sum_by_key(docs, table, ["n_known", "base_score"], _tokens, head_rows)
-    known, train_tokens = F.col("n_known").cast("long"), F.lit(total).cast("long")
-    sizes = named(n_tokens=F.col("n_keys"), n_known=known, train_tokens=train_tokens)
-    return sums.select("doc_id", *sizes, "base_score")
+    return score_texts(docs, [fit_unigram(docs, is_training)], head_rows)
