@@ -1,19 +1,14 @@
-"""SentencePiece encoding by suffix-array matching, and decoding.
+"""SentencePiece encoding by suffix-array matching, and decoding, for byte-pair and unigram models.
 
-The distinct words of a slice of texts are concatenated and indexed by a suffix array. A binary search for every piece
-of the vocabulary gives the range of its occurrences, each an edge of a lattice. The edges are sorted by position and
-relaxed from left to right. For a byte-pair model, the edge that wins at a position is the one that the merges would
-leave apart from the winner at its own start: a sequence of pieces is the model's encoding exactly if every two
-neighbours are (Berglund and van der Merwe, 2023). The ids therefore equal those of the ``sentencepiece`` library.
+Each distinct word of a slice of texts is encoded once, through the lattices of ``piece_lattices``. The ids equal those
+of the ``sentencepiece`` library. That library adds unigram scores in single precision over a whole text, so it may
+choose otherwise between paths that tie within its rounding; here a word gets the same best path wherever it stands.
 """
 
 import re
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -21,40 +16,56 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from loreloom.functions.core import ColumnOrName
-from loreloom.llm.arrays import Ragged, ranges
-from loreloom.llm.suffix_arrays import SEPARATOR, SuffixArray
+from loreloom.llm.arrays import Ragged, changes
+from loreloom.llm.piece_lattices import MergeLattice, UnigramLattice
+from loreloom.llm.suffix_arrays import SEPARATOR
 from loreloom.llm.texts import binaries, distinct_parts, slice_borders, text_function, utf8
 
 _SPACE_MARK = "▁"
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
-
-# Words are relaxed together, a step per byte, up to this depth. The few that go deeper are finished edge by edge.
-_BULK_DEPTH = 32
-_REMEMBERED_PAIRS = 2_000_003
 _IDS_AT_ONCE = 1 << 20
 
 _PROBE = "Unbelievably  tokenised straightforwardness, internationalisations\n12 qzxjvkwy \U0010fffd"
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only unigram models can rank several encodings of a text."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
 class PieceCodec:
-    """The encoder and decoder of the model at ``path``: byte-pair with byte fallback, and no piece across words."""
+    """The encoder and decoder of the byte-pair or unigram model at ``path``, which may have no piece across words.
+
+    Characters outside the vocabulary become their bytes or, without byte fallback, one unknown piece per run.
+    """
 
     def __init__(self, path: str):
-        self.model = model = SentencePieceProcessor(model_file=path)
+        self.model = model = SentencePieceProcessor(model_file=str(path))
         self.size = model.get_piece_size()
         spelled = [model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in range(self.size)]
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         self.ids = {piece: number for number, piece in enumerate(spelled) if not any(is_(number) for is_ in special)}
-        self.scores = {piece: model.get_score(number) for piece, number in self.ids.items()}
+        if any(" " in piece.lstrip(" ") for piece in self.ids):
+            raise ValueError("only models whose pieces stay within words are supported")
         self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        self._tabulate_merges()
+        self.has_bytes = model.is_byte(int(self.byte_ids[0]))
         self._tabulate_surfaces(spelled)
-        spans_words = any(" " in piece.lstrip(" ") for piece in self.ids)
-        # Pieces that no merges lead to show whether the model matches some strings by another rule.
-        probe = " ".join([_PROBE, *sorted(self.ids.keys() - set(self.patterns.to_pylist()))])
-        if spans_words or self._encode(pa.array([probe])).to_pylist() != [model.encode(probe)]:
-            raise ValueError("only byte-pair models with byte fallback and pieces within words are supported")
-        del self._verdicts
+        scores = {piece: model.get_score(number) for piece, number in self.ids.items()}
+        if _is_unigram(model):
+            self.lattice = UnigramLattice(self.ids, scores, self.size)
+        else:
+            self.lattice = MergeLattice(self.ids, scores, self.size)
+            self._require_plain_merges()
+
+    def _require_plain_merges(self) -> None:
+        """Pieces that no merges lead to show whether the model matches some strings by another rule."""
+        probe = " ".join([_PROBE, *sorted(self.ids.keys() - set(self.lattice.patterns.to_pylist()))])
+        if self._encode(pa.array([probe])).to_pylist() != [self.model.encode(probe)]:
+            raise ValueError("only unigram models and byte-pair models without user-defined pieces are supported")
+        self.lattice.forget()
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of the whole text, without begin or end marks. Null and empty texts have none."""
@@ -63,7 +74,7 @@ class PieceCodec:
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of the ids. Null gives the empty text, a null or foreign id the unknown piece, bad bytes U+FFFD.
 
-        Decoding restores every encoded text, except that the model reads U+2581 as a space.
+        With byte fallback, decoding restores every text as the model normalises it; U+2581 is read as a space.
         """
         return F.arrow_udf(self._decode, "string")(ids)
 
@@ -76,108 +87,19 @@ class PieceCodec:
 
         return text_function(check, "struct<ids: array<int>, round_trip: boolean>", text)
 
-    def _merges(self, text: str) -> Iterator[tuple[list[str], float]]:
-        """The symbols of ``text`` before each merge with that merge's score, and last the result."""
-        symbols = list(text)
-        while True:
-            scores = [self.scores.get(left + right, -np.inf) for left, right in pairwise(symbols)]
-            best = max(scores, default=-np.inf)
-            yield symbols, best
-            if best == -np.inf:
-                return
-            at = scores.index(best)
-            symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2 :]]
-
-    def _tabulate_merges(self) -> None:
-        """For each piece that merges can make: its first and last symbol before each of them, and their scores."""
-        histories = {piece: list(self._merges(piece)) for piece in self.ids}
-        made = {piece: steps for piece, steps in histories.items() if steps[-1][0] == [piece]}
-        self.patterns = pa.array(list(made), pa.large_string())
-        self.pattern_ids = np.array([self.ids[piece] for piece in made], np.int32)
-        self.first_step = np.zeros(self.size, np.int64)
-        self.first_step[self.pattern_ids[1:]] = np.cumsum([len(steps) for steps in made.values()])[:-1]
-        rows = [
-            (self.ids[symbols[0]], self.ids[symbols[-1]], score) for steps in made.values() for symbols, score in steps
-        ]
-        self.step_first, self.step_last, self.step_score = map(np.array, zip(*rows))
-        joins = {
-            self.ids[piece[:cut]] * self.size + self.ids[piece[cut:]]: score
-            for piece, score in self.scores.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in self.ids and piece[cut:] in self.ids
-        }
-        self.joins, self.join_scores = pd.Index(list(joins)), np.array([*joins.values(), -np.inf])
-
     def _tabulate_surfaces(self, spelled: list[str]) -> None:
         surfaces = [
             (piece if piece in self.ids else self.model.decode([at])).encode() for at, piece in enumerate(spelled)
         ]
-        for byte, number in enumerate(self.byte_ids):
+        for byte, number in enumerate(self.byte_ids if self.has_bytes else []):
             surfaces[number] = bytes([byte])
         self.surfaces = Ragged.of_lists(surfaces, np.uint8)
         adds_space = self.model.normalize("a") != "a"
         self.loses_space = np.array([adds_space and piece.startswith(" ") for piece in spelled])
 
-    def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether two pieces stay apart: their own merges, taken best first, always beat the one across the border."""
-        apart, pairs = np.ones(len(left), bool), np.arange(len(left))
-        left, right = self.first_step[left], self.first_step[right]
-        while len(pairs):
-            across = self.join_scores[self.joins.get_indexer(self.step_last[left] * self.size + self.step_first[right])]
-            on_left, on_right = self.step_score[left], self.step_score[right]
-            joined = (across > on_left) & (across >= on_right)
-            apart[pairs[joined]] = False
-            goes_on, left_first = ~joined & (np.maximum(on_left, on_right) > -np.inf), on_left >= on_right
-            pairs, left, right = pairs[goes_on], (left + left_first)[goes_on], (right + ~left_first)[goes_on]
-        return apart
-
-    @cached_property
-    def _verdicts(self) -> np.ndarray:
-        """Recently replayed pairs, each with its verdict in the lowest bit. Every task starts its own."""
-        return np.full(_REMEMBERED_PAIRS, -1)
-
-    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) * self.size + right
-        verdicts = self._verdicts[pairs % _REMEMBERED_PAIRS]
-        unknown = np.flatnonzero(verdicts >> 1 != pairs)
-        numbers, new = pd.factorize(pairs[unknown])
-        self._verdicts[new % _REMEMBERED_PAIRS] = replayed = new << 1 | self._replay(*np.divmod(new, self.size))
-        verdicts[unknown] = replayed[numbers]
-        return (verdicts & 1).astype(bool)
-
-    def _edges(self, words: Ragged) -> list[np.ndarray]:
-        """Each occurrence of a piece as its position above its id, listed by its depth in the word."""
-        patterns = utf8(self.patterns)
-        found = SuffixArray(words.values, int(patterns.lengths.max())).occurrences(patterns)
-        depths = np.minimum(ranges(0, words.lengths), _BULK_DEPTH).astype(np.uint8)[found.values]
-        edges = found.values << 32 | np.repeat(self.pattern_ids, found.lengths)
-        counts = np.bincount(depths, minlength=_BULK_DEPTH + 1)
-        return Ragged.of_lengths(edges[np.argsort(depths, kind="stable")], counts).rows()
-
-    def _relax(self, words: Ragged) -> np.ndarray:
-        """At each position, the last piece in the encoding of its word so far; -1 if there is none, or only a byte."""
-        widths, winners = self.surfaces.lengths, np.full(len(words.values), -1, np.int32)
-        *shallow, deep = self._edges(words)
-        for edges in shallow:
-            starts, pieces = edges >> 32, edges & 0xFFFFFFFF
-            before = winners[starts]
-            wins = np.flatnonzero((before < 0) | self._stay_apart(np.maximum(before, 0), pieces))
-            winners[starts[wins] + widths[pieces[wins]]] = pieces[wins]
-
-        @lru_cache(1 << 16)
-        def stay_apart(*pair: int) -> bool:
-            symbols = [self.model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in pair]
-            return list(self._merges("".join(symbols)))[-1][0] == symbols
-
-        for edge in map(int, np.sort(deep)):
-            start, piece = divmod(edge, 1 << 32)
-            if (before := winners.item(start)) < 0 or stay_apart(before, piece):
-                winners[start + widths[piece]] = piece
-        return winners
-
     def _encode_words(self, bare: Ragged) -> Ragged:
         words = Ragged.of_lengths(np.insert(bare.values, bare.offsets[1:], SEPARATOR), bare.lengths + 1)
-        winners, widths = self._relax(words), np.append(self.surfaces.lengths, 1)
+        winners, widths = self.lattice.relax(words), np.append(self.lattice.widths, 1)
         ends_piece, at = np.zeros(len(winners), bool), words.offsets[1:] - 1
         while len(at):
             ends_piece[at] = True
@@ -191,7 +113,11 @@ class PieceCodec:
         text = utf8(pa.array(normal, pa.large_string()))
         is_space = text.values == 0x20
         distinct, words = distinct_parts(text, is_space & ~np.roll(is_space, 1))
-        return words.expand(self._encode_words(utf8(distinct))).to_arrow()
+        ids = words.expand(self._encode_words(utf8(distinct)))
+        return (ids if self.has_bytes else self._one_unknown_per_run(ids)).to_arrow()
+
+    def _one_unknown_per_run(self, ids: Ragged) -> Ragged:
+        return ids.where((ids.values != self.model.unk_id()) | changes(ids.values) | changes(ids.owners))
 
     def _decode(self, rows: pa.Array) -> pa.Array:
         lengths = rows.value_lengths().fill_null(0).to_numpy()

@@ -1,6 +1,7 @@
 """Byte-pair counts and SentencePiece ids against the libraries that define them."""
 
 import json
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -104,3 +105,44 @@ def test_every_document_survives_the_round_trip(spark, codec):
     found = {row["doc_id"]: (row["ids"], row["round_trip"]) for row in rows_of(document_pieces(spark, data_dir()))}
     assert found == {doc["doc_id"]: (codec.model.encode(doc["text"]), True) for doc in table("documents")}
     assert [row["round_trip"] for row in evaluate(spark, codec.encode_checked, ["a▁b", None])] == [False, True]
+
+
+def field(number: int, value: int | float | bytes) -> bytes:
+    """One field of a protocol buffer, for integers and lengths below 128."""
+    if isinstance(value, bytes):
+        kind, body = 2, bytes([len(value)]) + value
+    else:
+        kind, body = (5, struct.pack("<f", value)) if isinstance(value, float) else (0, bytes([value]))
+    tag = number << 3 | kind
+    return bytes([tag] if tag < 128 else [tag & 127 | 128, tag >> 7]) + body
+
+
+def write_model(path, pieces: list[str], model_type: str, byte_fallback: bool) -> str:
+    """A model file with made-up scores. They are eighths, so that sums are exact in single precision and often tie."""
+    normal, unknown, byte = 1, 2, 6
+    kinds = {"<unk>": unknown} | {f"<0x{at:02X}>": byte for at in range(256 * byte_fallback)}
+    kinds |= {piece.replace(" ", "▁"): normal for piece in pieces}
+    scores = (np.random.default_rng(0).integers(-96, -24, len(kinds)) / 8).tolist()
+    entries = [field(1, text.encode()) + field(2, score) + field(3, kinds[text]) for text, score in zip(kinds, scores)]
+    trainer = field(3, 1 + ["unigram", "bpe", "word", "char"].index(model_type)) + field(35, int(byte_fallback))
+    normaliser = field(1, b"identity") + field(4, 0)
+    path.write_bytes(b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normaliser))
+    return str(path)
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_unigram_pieces_equal_the_librarys(spark, tmp_path, codec, byte_fallback):
+    pieces = [piece for piece in codec.ids if piece not in ("b", "é")]
+    unigram = PieceCodec(write_model(tmp_path / "unigram.model", pieces, "unigram", byte_fallback))
+    draw = np.random.default_rng(1)
+    random_texts = ["".join(draw.choice(FRAGMENTS, size)) for size in draw.integers(0, 40, 1500)]
+    texts = [*ODD_TEXTS, *random_texts, "b", "b", prose(2, 2000).replace(" ", ""), prose(3, 20_000)]
+    ids = evaluate(spark, unigram.encode, texts)
+    assert ids == unigram.model.encode([text or "" for text in texts])
+    assert evaluate(spark, unigram.decode, ids, "array<int>") == list(map(unigram.model.decode, ids))
+    assert evaluate(spark, unigram.encode, [None, ""]) == [[], []]
+
+
+def test_models_of_other_kinds_are_refused(tmp_path, codec):
+    with pytest.raises(ValueError, match="supported"):
+        PieceCodec(write_model(tmp_path / "char.model", list(codec.ids), "char", byte_fallback=True))
