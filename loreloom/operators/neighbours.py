@@ -35,7 +35,7 @@ class Search:
     * ``score``, the rounded cosine (highest first) or squared distance (lowest first), and ``exact_score``;
     * ``candidates`` with ``count_candidates``: how many points the query saw with a cosine of at least ``min_score``.
 
-    ``max_k`` is a bound on every ``k``, if one is known. With it, short lists are cut before they are shuffled.
+    Short lists are cut to the largest ``k`` before they are shuffled. A known bound, ``max_k``, saves looking it up.
     """
 
     query_key: Sequence[str]
@@ -75,7 +75,7 @@ class Search:
         )
         left, right = (side.withColumn("_length", F.size("vector")) for side in (tiles.left, tiles.right))
         hits = Tiles(left, right, [*tiles.key, "_length"], tiles.is_split).apply(*self.tile_scorer(queries, points))
-        hits = (self.merge(hits) if tiles.is_split else hits).where(keep)
+        hits = (self.merge(hits, queries) if tiles.is_split else hits).where(keep)
         if payloads is None:
             return hits
         return lookup(hits, tiles.prune(payloads), [name for name in payloads.columns if name in points.columns])
@@ -109,14 +109,15 @@ class Search:
 
         return first_per_group(points.mapInArrow(score_batches, schema), self.query_key, self._best_first(), k)
 
-    def merge(self, hits: DataFrame) -> DataFrame:
-        """Rank anew the hits that each query got from several disjoint sets of points, and keep its best ``k``."""
+    def merge(self, hits: DataFrame, queries: DataFrame) -> DataFrame:
+        """Rank anew the hits that each of ``queries`` got from disjoint sets of points, and keep its best ``k``."""
+        # Spark limits a window on both sides of the shuffle only by a constant.
+        max_k = self.max_k or queries.agg(F.zeroifnull(F.max("k"))).first()[0]
         per_query = Window.partitionBy(*self.query_key)
         merged = {"rank": F.row_number().over(per_query.orderBy(*self._best_first()))}
         if self.count_candidates:
             merged["candidates"] = F.sum(F.when(F.col("rank") == 1, F.col("candidates"))).over(per_query)
-        ranked = hits.withColumns(merged).where(F.col("rank") <= F.col("k"))
-        return ranked.where(F.col("rank") <= self.max_k) if self.max_k else ranked
+        return hits.withColumns(merged).where((F.col("rank") <= F.col("k")) & (F.col("rank") <= max_k))
 
     def _best_first(self) -> list[ColumnOrName]:
         return [F.desc("score") if self.metric == COSINE else F.asc("score"), *self.point_key]

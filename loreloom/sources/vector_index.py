@@ -113,7 +113,7 @@ class VectorIndex:
 
         crowds = visits.groupBy("shard").agg(F.ceil(F.count("*") / (4 * search.tile_queries)).alias("parts"))
         dealt = lookup(visits, crowds, ["shard"]).withColumn("part", F.pmod(F.xxhash64(*search.query_key), "parts"))
-        return search.merge(dealt.groupBy("shard", "part").applyInArrow(search_shard, schema))
+        return search.merge(dealt.groupBy("shard", "part").applyInArrow(search_shard, schema), visits)
 
 
 @dataclass(frozen=True)

@@ -60,6 +60,13 @@ def test_search_moves_no_payload_and_forms_no_pairs(plan_of):
     assert not re.search("text#|CartesianProduct|NestedLoop", plan)
 
 
+def test_short_lists_are_cut_before_their_shuffle_whatever_each_query_asks_for(spark, plan_of):
+    rows = spark.range(40).selectExpr("0 AS key", "id", "array(float(id), 1F) AS vector")
+    queries = rows.selectExpr("key", "id AS query", "vector", "int(id % 3 + 1) AS k")
+    plan = plan_of(Search(["query"], ["id"], tile_points=10).within_groups(queries, rows, ["key"]))
+    assert "row_number(), 3, Partial" in plan
+
+
 def test_files_that_tasks_read_are_not_broadcast_on_a_guess(spark, tmp_path, plan_of):
     files = scan_folder(spark, tmp_path)
     assert "Broadcast" not in plan_of(files.join(files.select("path"), "path"))
