@@ -14,7 +14,7 @@ from loreloom.operators.validation import check
 from loreloom.plans.knowledge.files import FILE_KEY, current_files
 from loreloom.session import materialize
 from loreloom.sources.datasets import TEXT
-from loreloom.sources.folders import scan_folder
+from loreloom.sources.folders import Folder, is_hidden_from_spark
 from loreloom.sources.workspace import Workspace
 
 PREVIEW_RECORDS = 2000
@@ -90,6 +90,12 @@ def csv_to_json_job(
     return written.select(*FILE_KEY, "row_no", members)
 
 
+def _split_objects(spark: SparkSession, input_path: str) -> DataFrame:
+    """The records of the files that Spark's own reader sees, each as a JSON object in ``value``."""
+    table = spark.read.csv(str(input_path), header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
+    return table.select(F.to_json(F.struct("*")).alias("value"))
+
+
 @job
 def convert_csv(
     spark: SparkSession, job_name: str, input_path: str, output_path: str, *, shared_header: bool = False
@@ -98,11 +104,19 @@ def convert_csv(
 
     By default every file has its own header and is read by one task; one that cannot be read so is quarantined. If
     all files have the same header and no cell holds a line break, ``shared_header`` lets Spark's own reader split
-    files of any size. That reader passes over names that start with '.' or '_'.
+    files of any size. The CSV files that it passes over, such as ``_old.csv``, are still read whole.
     """
-    workspace = Workspace(spark, output_path)
-    if shared_header:
-        table = spark.read.csv(str(input_path), header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
-        return workspace.publish(job_name, table.select(F.to_json(F.struct("*")).alias("value")), TEXT)
-    checked = check(scan_folder(spark, input_path, suffix=".csv"), {"unreadable": F.col("content").isNull()})
-    return convert_files(workspace.quarantine(job_name, checked, *FILE_KEY), workspace, job_name)
+    workspace, folder = Workspace(spark, output_path), Folder(spark, input_path)
+
+    def read_whole(files: DataFrame) -> DataFrame:
+        checked = check(folder.read(files, reader=None), {"unreadable": F.col("content").isNull()})
+        return workspace.quarantine(job_name, checked, *FILE_KEY)
+
+    if not shared_header:
+        return convert_files(read_whole(folder.list(".csv")), workspace, job_name)
+    listed, is_hidden = folder.list(), is_hidden_from_spark("path")
+    passed_over = read_whole(listed.where(is_hidden & has_suffix("path", ".csv")))
+    objects = csv_objects(passed_over).select(F.to_json("record").alias("value"))
+    if not listed.where(~is_hidden & (F.col("size_bytes") > 0)).isEmpty():
+        objects = objects.union(_split_objects(spark, input_path))
+    return workspace.publish(job_name, objects, TEXT)

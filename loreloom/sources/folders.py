@@ -9,12 +9,12 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loreloom.functions.core import named
+from loreloom.functions.core import ColumnOrName, named
 from loreloom.functions.paths import extension
 from loreloom.functions.text import decode_replacing
 from loreloom.operators.evaluation import of_unknown_size
@@ -37,6 +37,11 @@ _PAGES = (
 _TASK_ENTRIES, _TASK_BYTES, _BATCH_BYTES, _MAX_FILE_BYTES = 1000, 64 << 20, 8 << 20, (1 << 31) - (16 << 20)
 
 
+def is_hidden_from_spark(path: ColumnOrName) -> Column:
+    """Whether Spark's own file sources pass over the file at this relative path. Partition folders are visible."""
+    return F.rlike(path, F.lit(r"(?:\A|/)(?:\.|_(?![^/]*=|(?:common_)?metadata[^/]*/))"))
+
+
 def _list(root_uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What lies in each folder; a path that is a file lists itself."""
     file_system, root = open_file_system(root_uri)

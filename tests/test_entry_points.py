@@ -174,6 +174,14 @@ def test_converting_csv_twice_leaves_one_output(spark, tmp_path, shared_header):
     assert list(map(json.loads, lines)) == [{"id": "007", "note": ' a "b"'}, {"id": "8"}]
 
 
+@pytest.mark.parametrize("visible", [[], ["a.csv", "sub/b_c.csv", "_day=1/d.csv", "_metadata/e.csv"]])
+def test_csv_files_with_one_header_are_each_converted_once_whatever_their_name(spark, tmp_path, visible):
+    names = [*visible, "_old.csv", ".draft.csv", "_archive/f.csv", "sub/.cache/g.csv", "_metadata.csv"]
+    folder = write_files(tmp_path / "in", {name: f"name\n{name}\n" for name in names})
+    lines = convert_csv(spark, "nightly", folder, tmp_path / "out", shared_header=True)
+    assert sorted(json.loads(row["value"])["name"] for row in rows_of(lines)) == sorted(names)
+
+
 def test_reviews_from_a_real_tree(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"c/train/pos/1_8.txt": "Fine.", "c/train/urls_pos.txt": "u0\nu1\n"})
     (review,) = rows_of(collect_reviews(spark, folder, tmp_path / "out"))
