ask_cited_job: join texts to hits by write number

Symptom: ask_cited_job shuffled 259 MB for 46 MB of input.
Evidence: both sides of the text join carried the collection name and point id, which no prompt uses; the texts took 43.9 MB and the hits 21.0 MB.
Fix: searches over a write log join payloads on write_seq and a hash of the point key, so the long ids stay behind; stores keep the full key.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 660 -> 566 s, shuffle 2.77 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.48 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 256 -> 256 MB; at 6 GB of input CPU 2733 -> 1962 s, shuffle 21.77 -> 18.99 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.89 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 412 -> 412 MB; with hot keys, at 1 GB of input CPU 686 -> 575 s, shuffle 2.57 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.48 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 223 -> 223 MB.

@@ -31,6 +31,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return facts.join(dimension.withColumns(restated), list(on), how).withColumns(restated)
 
 
+def lookup_by_serial(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` on a key whose first column is a serial number, which only copies of a row share.
+
+    The rest of the key is compared by its hash, which keeps rows apart should a number be given out twice. Long ids
+    are thus not shuffled with the dimension, and with the facts only if a later step reads them.
+    """
+    serial, *rest = on
+    hashed = {"_rest_of_key": F.xxhash64(*rest)}
+    narrow = dimension.dropna(subset=rest).withColumns(hashed).drop(*rest)
+    return lookup(facts.withColumns(hashed), narrow, [serial, *hashed]).drop(*hashed)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Store narrow ``rows``, and mark them for broadcast if they are few. A join with more of them shuffles."""
     stored = materialize(rows)

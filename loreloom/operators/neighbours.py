@@ -61,11 +61,12 @@ class Search:
         point_census: DataFrame | None = None,
         payloads: DataFrame | None = None,
         keep: Column | str = "true",
+        join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = lookup,
     ) -> DataFrame:
         """The hits of each query among the points that equal it in the columns ``on``.
 
-        ``payloads`` has the wide columns of the points. It is joined to the final hits that satisfy ``keep``, on the
-        columns that it shares with ``points``, and so does not travel to the tiles.
+        ``payloads`` has the wide columns of the points. ``join`` adds it to the final hits that satisfy ``keep``, on
+        the columns that it shares with ``points``, and so it does not travel to the tiles.
         """
         tiles = tile(
             Side(queries, self.query_key, self.tile_queries),
@@ -78,7 +79,7 @@ class Search:
         hits = (self.merge(hits, queries) if tiles.is_split else hits).where(keep)
         if payloads is None:
             return hits
-        return lookup(hits, tiles.prune(payloads), [name for name in payloads.columns if name in points.columns])
+        return join(hits, tiles.prune(payloads), [name for name in payloads.columns if name in points.columns])
 
     def over_corpus(self, queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
         """The ``k`` hits of each query among all points, whose vectors have one length.

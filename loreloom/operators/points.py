@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loreloom.functions.vectors import first_filled, is_usable
+from loreloom.operators.joins import lookup, lookup_by_serial
 from loreloom.operators.neighbours import Search
 from loreloom.operators.ordering import latest
 from loreloom.operators.validation import check
@@ -84,4 +85,6 @@ class PointSet:
     def _hits(
         self, search: Search, queries: DataFrame, points: DataFrame, payloads: DataFrame | None, keep: Column | str
     ) -> DataFrame:
-        return search.within_groups(queries, points, ["collection_name"], self.log, payloads, keep)
+        # A log numbers each of its writes. In a store, all points that were indexed from files have the number 0.
+        join = lookup if self.log is self.rows else lookup_by_serial
+        return search.within_groups(queries, points, ["collection_name"], self.log, payloads, keep, join)

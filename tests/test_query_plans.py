@@ -28,6 +28,14 @@ def plan_of(spark, tables, capsys):
     return explained
 
 
+@pytest.fixture
+def shuffles_at_scale(spark, tables, plan_of):
+    """The ``shuffles`` of a job whose tables are too large to be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return lambda name: shuffles(plan_of(all_jobs()[name](session, tables.folder)))
+
+
 def shuffles(plan: str) -> list[str]:
     """The columns that go into each shuffle by key."""
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)
@@ -86,6 +94,11 @@ def test_stored_text_is_shuffled_once_and_never_reaches_a_tile(spark, tables, pl
     assert not any("vector#" in columns for columns in with_text)
 
 
+def test_point_keys_do_not_travel_with_the_texts_of_a_prompt(shuffles_at_scale):
+    with_text = [columns for columns in shuffles_at_scale("ask_cited_job") if "text#" in columns]
+    assert with_text and not any(re.search("point_id#|collection_name#", columns) for columns in with_text)
+
+
 def test_a_corpus_is_searched_where_it_lies_and_without_its_text(plan_of, monkeypatch):
     over_corpus, searches = Search.over_corpus, []
 
