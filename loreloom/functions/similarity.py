@@ -111,5 +111,11 @@ def gestalt_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def word_set_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """``word_set_ratios`` of two text columns. Null text has no words."""
-    return _pairwise(word_set_ratios, or_empty(left), or_empty(right))
+    """``word_set_ratios`` of two text columns. Null text has no words. Equal pairs in a batch are measured once."""
+
+    def measure(lefts: list[str], rights: list[str]) -> list[float]:
+        distinct = set(zip(lefts, rights))
+        ratios = dict(zip(distinct, word_set_ratios(*zip(*distinct)).tolist()))
+        return [ratios[pair] for pair in zip(lefts, rights)]
+
+    return _pairwise(measure, or_empty(left), or_empty(right))

@@ -27,6 +27,16 @@ def first_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """In each group, the first row of every value of the non-null column ``name``. Meant for few values per group.
+
+    Unlike ``dropDuplicates``, this shares its shuffle and its sort with a ranking by the same ``keys`` and ``order``.
+    """
+    earlier = Window.partitionBy(*reversed(keys)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    is_repeat = F.array_contains(F.collect_set(name).over(earlier), F.col(name))
+    return rows.withColumn("_is_repeat", is_repeat).where(~F.col("_is_repeat")).drop("_is_repeat")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest in ``order``."""
     return first_per_group(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")

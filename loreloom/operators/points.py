@@ -56,6 +56,11 @@ class PointSet:
         """What a log of writes leaves stored: for each id, the storable write with the highest ``write_seq``."""
         return cls(latest(with_one_vector(writes).where(is_storable()), POINT_KEY, ["write_seq"]), writes)
 
+    @property
+    def has_copies(self) -> bool:
+        """Whether the log may hold a stored point more than once."""
+        return self.log is not self.rows
+
     def search(
         self,
         queries: DataFrame,
@@ -64,11 +69,14 @@ class PointSet:
         point_tags: Column | None = None,
         carry: Sequence[str] = (),
         keep: Column | str = "true",
+        drop_copies: bool = True,
         **options,
     ) -> DataFrame:
         """Each query's hits in its collection, with the columns ``payload``; ``options`` are those of ``Search``.
 
         The narrow columns ``carry`` travel with the vectors, so that hits which fail ``keep`` fetch no payload.
+        Without ``drop_copies``, a hit comes once for each copy of its payload in the log. That saves a shuffle of the
+        payloads for a caller that can drop the copies in a shuffle of its own.
         """
         tags = [] if point_tags is None else [point_tags.alias("tags")]
         hits = self._hits(
@@ -79,12 +87,13 @@ class PointSet:
             keep,
         )
         # Copies in the log are dropped from the hits, whose partitioning the per-query steps that follow can reuse.
-        has_copies = payload and self.log is not self.rows
-        return hits.repartition(*query_key).dropDuplicates([*query_key, "rank"]) if has_copies else hits
+        if payload and self.has_copies and drop_copies:
+            return hits.repartition(*query_key).dropDuplicates([*query_key, "rank"])
+        return hits
 
     def _hits(
         self, search: Search, queries: DataFrame, points: DataFrame, payloads: DataFrame | None, keep: Column | str
     ) -> DataFrame:
         # A log numbers each of its writes. In a store, all points that were indexed from files have the number 0.
-        join = lookup if self.log is self.rows else lookup_by_serial
+        join = lookup_by_serial if self.has_copies else lookup
         return search.within_groups(queries, points, ["collection_name"], self.log, payloads, keep, join)

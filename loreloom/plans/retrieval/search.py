@@ -7,7 +7,7 @@ from loreloom.functions.similarity import word_set_similarity
 from loreloom.functions.text import cut, non_empty, render
 from loreloom.jobs import job
 from loreloom.operators.matrices import SQUARED_EUCLIDEAN
-from loreloom.operators.ordering import first_per_group
+from loreloom.operators.ordering import first_per_group, without_repeats
 from loreloom.operators.points import PointSet
 from loreloom.plans.retrieval.requests import as_queries, read_requests, requested_k
 from loreloom.sources.collections import open_points
@@ -71,13 +71,18 @@ def hybrid_hits(
     file_types = F.array(F.lower("ext")) if filter_first else None
     has_wanted_type = F.col("wanted_ext").isNull() | (F.lower("ext") == F.col("wanted_ext"))
     columns = {"payload": ["text", "source", "chunk"], "carry": ["ext"], "point_tags": file_types}
+    limits = {"keep": has_wanted_type, "min_score": min_score, "max_k": OVERFETCH * k}
+    # Wording is scored where the text is joined, so questions and texts go no further unless the caller reads them.
     candidates = (
-        points.search(queries, "request_id", keep=has_wanted_type, min_score=min_score, max_k=OVERFETCH * k, **columns)
+        points.search(queries, "request_id", drop_copies=False, **limits, **columns)
         .withColumnRenamed("rank", "vector_rank")
         .withColumn("fuzzy", word_set_similarity("question", "text"))
         .withColumn("blend", VECTOR_WEIGHT * F.col("score") + WORDING_WEIGHT * F.col("fuzzy"))
     )
-    return first_per_group(candidates, ["request_id"], [F.desc("blend"), "vector_rank"], k)
+    best_first = [F.desc("blend"), "vector_rank"]
+    if points.has_copies:
+        candidates = without_repeats(candidates, ["request_id"], best_first, "vector_rank")
+    return first_per_group(candidates, ["request_id"], best_first, k)
 
 
 @job

@@ -142,6 +142,12 @@ def test_similarities_match_their_definitions(pairs):
     assert list(similarity.word_set_ratios(*zip(*pairs))) == [retrieval.fuzzy(*pair) for pair in pairs]
 
 
+def test_repeated_pairs_each_get_their_similarity(spark):
+    texts = ["red fox", None, "a fox", "red fox", "", "grey owl", "a fox"] * 20
+    measured = evaluate(spark, lambda value: similarity.word_set_similarity(F.lit("red fox"), value), texts)
+    assert measured == [retrieval.fuzzy("red fox", value or "") for value in texts]
+
+
 def test_white_space_is_unicodes():
     assert set(text.WHITE_SPACE) == set(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x10000)))))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loreloom.jobs import all_jobs
 from loreloom.operators.joins import lookup
 from loreloom.operators.neighbours import Search
+from loreloom.operators.ordering import first_per_group, without_repeats
 from loreloom.plans.media.probes import read_videos
 from loreloom.plans.media.trimming import keep_segments, trimmed_timeline
 from loreloom.plans.retrieval.search import hybrid_retrieve
@@ -99,6 +100,21 @@ def test_point_keys_do_not_travel_with_the_texts_of_a_prompt(shuffles_at_scale):
     assert with_text and not any(re.search("point_id#|collection_name#", columns) for columns in with_text)
 
 
+def test_texts_go_no_further_than_their_join_unless_they_are_cited(shuffles_at_scale):
+    assert sum("text#" in columns for columns in shuffles_at_scale("hybrid_retrieve")) == 1
+    with_text = [columns for columns in shuffles_at_scale("ask_cited_job") if "text#" in columns]
+    assert len(with_text) == 2 and not any("question#" in columns for columns in with_text)
+
+
+def test_repeats_are_dropped_in_the_shuffle_and_sort_of_a_ranking(spark, plan_of):
+    rows = spark.range(40).selectExpr("id % 2 AS key", "id % 3 AS name", "id")
+    order = [F.desc("id")]
+    ranked = first_per_group(without_repeats(rows, ["key"], order, "name"), ["key"], order, 5)
+    plan = plan_of(ranked)
+    assert len(shuffles(plan)) == 1 and plan.count(") Sort") == 1
+    assert sorted(row.id for row in ranked.collect()) == list(range(34, 40))
+
+
 def test_a_corpus_is_searched_where_it_lies_and_without_its_text(plan_of, monkeypatch):
     over_corpus, searches = Search.over_corpus, []
 
