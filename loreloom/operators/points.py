@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loreloom.functions.core import ColumnOrName
 from loreloom.functions.vectors import first_filled, is_usable
 from loreloom.operators.joins import lookup, lookup_by_serial
 from loreloom.operators.neighbours import Search
@@ -65,7 +66,7 @@ class PointSet:
         self,
         queries: DataFrame,
         *query_key: str,
-        payload: Sequence[str] = (),
+        payload: Sequence[ColumnOrName] = (),
         point_tags: Column | None = None,
         carry: Sequence[str] = (),
         keep: Column | str = "true",

@@ -85,6 +85,15 @@ def route_of(best_score: Column) -> Column:
     return F.when(best_score >= STRONG_SCORE, "kb").when(may_use_web, "web").otherwise("weak_kb")
 
 
+def source_fields() -> list[Column]:
+    """The payload that ``source_line`` reads. A fallback is null unless the field that it stands in for is empty."""
+    return named(
+        doc_id=F.when(F.col("point_id") == "", F.col("doc_id")),
+        title=F.col("title"),
+        source=F.when(or_empty("title") == "", F.col("source")),
+    )
+
+
 def source_line() -> Column:
     """A hit's ``line`` in a list of sources."""
     return render(
@@ -111,7 +120,7 @@ def ask_routed_job(
     requests = Workspace(spark, output_dir).quarantine("ask_requests", checked, "request_id")
     points = open_points(spark, data_dir, store_dir)
     listed = F.least("top_k", F.lit(LISTED_SOURCES))
-    hits = nearest_points(requests, points, listed, payload=["doc_id", "title", "source"], max_k=LISTED_SOURCES)
+    hits = nearest_points(requests, points, listed, payload=source_fields(), max_k=LISTED_SOURCES)
     return with_hits(requests, hits, F.struct("score", source_line())).select("request_id", *routing())
 
 

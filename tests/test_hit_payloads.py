@@ -3,6 +3,8 @@
 import pytest
 
 from loreloom.jobs import all_jobs
+from loreloom.operators.points import PointSet
+from loreloom.plans.retrieval.answers import ask_routed_job
 from loreloom.sources.collections import open_points
 from tests.models import retrieval
 from tests.support import Tables, add_rows, assert_same_rows, frame, rows_of
@@ -63,3 +65,19 @@ def test_points_that_share_a_write_number_keep_their_own_payloads(spark, tmp_pat
     queries = frame(spark, "query int, collection_name string, vector array<float>, k int", asked)
     hits = points.search(queries, "query", payload=["text"]).select("query", "rank", "point_id", "text")
     assert sorted(map(tuple, hits.collect())) == [(0, 1, "x", "a/x"), (0, 2, "y", "a/y"), (1, 1, "x", "b/x")]
+
+
+def test_a_list_of_sources_fetches_no_fallback_that_it_does_not_print(spark, awkward, monkeypatch):
+    search, searches = PointSet.search, []
+
+    def recorded(*arguments, **options):
+        searches.append(search(*arguments, **options))
+        return searches[-1]
+
+    monkeypatch.setattr(PointSet, "search", recorded)
+    ask_routed_job(spark, awkward.folder)
+    (hits,) = searches
+    fetched = {hit.point_id: (hit.doc_id, hit.title, hit.source) for hit in hits.where("request_id = 1").collect()}
+    assert fetched["rewritten"] == (None, "Fresh", None)
+    assert fetched["resent"] == (None, "", "fox.md")
+    assert fetched[""] == ("nameless", None, None)
