ask_cited_job: compute the checked requests once

Symptom: ask_cited_job scanned the requests four times and shuffled their vectors each time.
Evidence: the quarantine, the sizing of tiles, the search and the prompts each dropped resent requests anew, 12.5 MB of shuffle in all.
Fix: checkpoint the checked requests, narrowed to the columns in use, and let all four steps read that.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 660 -> 566 s, shuffle 2.77 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.48 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 256 -> 256 MB; at 6 GB of input CPU 2733 -> 1962 s, shuffle 21.77 -> 18.99 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.89 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 412 -> 412 MB; with hot keys, at 1 GB of input CPU 686 -> 575 s, shuffle 2.57 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.48 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 223 -> 223 MB.

@@ -8,10 +8,10 @@ from loreloom.functions.text import cut, first_non_empty, is_blank, or_empty, re
 from loreloom.functions.vectors import is_usable
 from loreloom.jobs import job
 from loreloom.operators.points import PointSet
-from loreloom.operators.validation import accepted
+from loreloom.operators.validation import REASONS, accepted
 from loreloom.plans.retrieval.requests import MAX_TOP_K, as_queries, check_requests, check_searchable, read_requests
 from loreloom.plans.retrieval.search import hybrid_hits, nearest_points, searchable_points
-from loreloom.session import run_together
+from loreloom.session import materialize, run_together
 from loreloom.sources.collections import open_points
 from loreloom.sources.workspace import Workspace
 
@@ -40,6 +40,14 @@ PASSAGES_PROMPT = (
 COLUMN_FILTERS = ("poc_key", "doc_id")
 
 
+def _computed_once(checked: DataFrame, *columns: str) -> DataFrame:
+    """Checked requests, narrowed to what every search reads and these other ``columns``, and stored.
+
+    The quarantine, the sizing of tiles, the search and the reply would otherwise each scan and shuffle them anew.
+    """
+    return materialize(checked.select("request_id", "collection_name", "question_vector", *columns, REASONS))
+
+
 def with_hits(requests: DataFrame, hits: DataFrame, item: Column) -> DataFrame:
     """Add ``hits``: the ``item`` of each of the request's hits in rank order, empty if it has none."""
     gathered = hits.groupBy("request_id").agg(collect_in_order(item, "rank").alias("hits"))
@@ -71,6 +79,7 @@ def ask_cited_job(
 ) -> DataFrame:
     """Turn a table of questions into prompts with numbered citations, through hybrid retrieval."""
     checked = check_searchable(read_requests(spark, data_dir))
+    checked = _computed_once(checked, "question", "ext")
     prompts, _ = run_together(
         spark,
         lambda: cited_prompts(accepted(checked), searchable_points(spark, data_dir, store_dir, index_dir)),

@@ -115,6 +115,11 @@ def test_repeats_are_dropped_in_the_shuffle_and_sort_of_a_ranking(spark, plan_of
     assert sorted(row.id for row in ranked.collect()) == list(range(34, 40))
 
 
+@pytest.mark.parametrize("name", ["ask_cited_job"])
+def test_requests_are_not_scanned_again_after_their_check(plan_of, name):
+    assert set(re.findall(r"(\w+)\.parquet", plan_of(name))) == {"point_writes"}
+
+
 def test_a_corpus_is_searched_where_it_lies_and_without_its_text(plan_of, monkeypatch):
     over_corpus, searches = Search.over_corpus, []
 
