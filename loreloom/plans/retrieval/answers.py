@@ -126,6 +126,7 @@ def ask_routed_job(
 ) -> DataFrame:
     """Route each valid question to the knowledge base or to web search by its best score, and list its sources."""
     checked = check_requests(read_requests(spark, data_dir))
+    checked = _computed_once(checked, "top_k", "web_fallback", "has_web_key")
     requests = Workspace(spark, output_dir).quarantine("ask_requests", checked, "request_id")
     points = open_points(spark, data_dir, store_dir)
     listed = F.least("top_k", F.lit(LISTED_SOURCES))

@@ -115,7 +115,7 @@ def test_repeats_are_dropped_in_the_shuffle_and_sort_of_a_ranking(spark, plan_of
     assert sorted(row.id for row in ranked.collect()) == list(range(34, 40))
 
 
-@pytest.mark.parametrize("name", ["ask_cited_job"])
+@pytest.mark.parametrize("name", ["ask_cited_job", "ask_routed_job"])
 def test_requests_are_not_scanned_again_after_their_check(plan_of, name):
     assert set(re.findall(r"(\w+)\.parquet", plan_of(name))) == {"point_writes"}
 
